@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import lengths, to_matrix, to_vectors, unit_rows
+from paperloom.functions.matrices import to_matrix, to_vectors, unit_rows
 from paperloom.settings import EMBEDDING_DIMS
 
 
@@ -42,13 +42,3 @@ def unit_length(vector: Column) -> Column:
         return to_vectors(unit_rows(to_matrix(vectors)))
 
     return scale_vectors(vector)
-
-
-def distance(vector: Column, other: Column) -> Column:
-    """The Euclidean distance between two vectors of one size."""
-
-    @F.arrow_udf("double")
-    def measure_distances(vectors: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(lengths(to_matrix(vectors) - to_matrix(others)), pa.float64())
-
-    return measure_distances(vector, other)

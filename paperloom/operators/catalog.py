@@ -5,27 +5,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.dates import typed_date
+from paperloom.operators.selection import with_typed_date
 from paperloom.operators.stages import with_embedded_flag
 from paperloom.schemas import ARTICLE_CATALOG
 
 # What a newer message of an article replaces.
 REVISED_FIELDS = ("source", "title", "publication_date", "journal", "citations_count")
-
-
-def _typed(articles: DataFrame) -> DataFrame:
-    return articles.withColumns(
-        {
-            "publication_date": typed_date(F.col("publication_date")),
-            "citations_count": F.coalesce("citations_count", F.lit(0)),
-        }
-    )
+# What the catalogue stores when a new or revised article gives no value.
+DEFAULTS = {"citations_count": 0}
 
 
 def entries(archive: DataFrame, vectors: DataFrame, created_at: Column) -> DataFrame:
     """A catalogue row for each archived article."""
     return (
-        with_embedded_flag(_typed(archive), vectors)
+        with_embedded_flag(with_typed_date(archive), vectors)
         .withColumns({"created_at": created_at, "updated_at": created_at})
         .select(*ARTICLE_CATALOG.columns)
     )
@@ -33,7 +26,8 @@ def entries(archive: DataFrame, vectors: DataFrame, created_at: Column) -> DataF
 
 def upsert(catalog: DataFrame, revisions: DataFrame, as_of: datetime) -> DataFrame:
     """The catalogue with one revision per id merged in; ``action`` says what befell each row."""
-    incoming = _typed(revisions).select("id", F.struct(*REVISED_FIELDS).alias("revision"))
+    typed = with_typed_date(revisions).fillna(DEFAULTS)
+    incoming = typed.select("id", F.struct(*REVISED_FIELDS).alias("revision"))
     revision, is_stored = F.col("revision"), F.col("stored").isNotNull()
 
     def refreshed(name: str, value: Column) -> Column:

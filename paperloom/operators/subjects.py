@@ -1,29 +1,22 @@
-"""Research subjects, learned from labelled preprints or discovered among embeddings."""
+"""Predicting an article's research subject from its text."""
 
-import math
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.analysis import content_words
 from paperloom.functions.text import title_and_abstract
-from paperloom.functions.vectors import distance, unit_length
 from paperloom.operators.partitioning import collect_if_small, spread
-from paperloom.operators.vector_means import mean_vectors
-from paperloom.sources.scratch import materialize, materialize_measuring
 
 # The classifier has a weight per label and hashed term. These bounds keep it to 128 MB.
 _MAX_MODEL_WEIGHTS = 2**24
 _MAX_FEATURES = 2**16
 _MAX_LABELS = 2**14
 
-_VECTORS_PER_PARTITION = 10_000
-
 
 def classify(archive: DataFrame, trained_before: datetime) -> DataFrame:
     """Predict a main category from the text of every article that is not a training article.
@@ -60,33 +53,3 @@ def classify(archive: DataFrame, trained_before: datetime) -> DataFrame:
         predicted.cast("string").alias("predicted_label"),
         confidence.cast("double").alias("confidence"),
     )
-
-
-def cluster(points: DataFrame, k: int, seed: int = 7) -> DataFrame:
-    """Group one model's points by k-means on their directions.
-
-    Returns ``(article_id, cluster_id, cluster_size, distance)``, where the distance is that from
-    the unit vector to the mean of its cluster.
-    """
-    scaled = spread(points).select(
-        F.col("id").alias("article_id"), unit_length(F.col("vector")).alias("vector")
-    )
-    units, measured = materialize_measuring(scaled, rows=F.count("*"))
-    assigned = units.withColumn("cluster_id", F.lit(0))
-    if measured["rows"]:
-        featured = units.withColumn("features", array_to_vector("vector"))
-        # The seeded start depends on the layout of the rows, so that is made a function of the data.
-        partitions = max(8, math.ceil(measured["rows"] / _VECTORS_PER_PARTITION))
-        laid_out = featured.repartition(partitions, "article_id").sortWithinPartitions("article_id")
-        model = KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster_id").fit(laid_out)
-        assigned = model.transform(featured).drop("features")
-
-    centres = mean_vectors(assigned.withColumn("weight", F.lit(1.0)), ["cluster_id"]).select(
-        "cluster_id", F.col("count").alias("cluster_size"), F.col("vector").alias("centre")
-    )
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
-        "article_id",
-        "cluster_id",
-        "cluster_size",
-        distance(F.col("vector"), F.col("centre")).alias("distance"),
-    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperloom import schemas
 from paperloom.operators import article_messages, catalog, encoders, keywords, stages, subjects
+from paperloom.operators.clustering import cluster
 from paperloom.operators.constraints import CATALOG_RULES
 from paperloom.operators.encoders import Encoder
 from paperloom.operators.partitioning import spread
@@ -135,7 +136,7 @@ def article_catalog(
     accepted, refused = CATALOG_RULES.enforce(warehouse.read(schemas.ARTICLES_RAW))
     warehouse.table(schemas.QUARANTINED_CATALOG_ROWS).replace(refused)
     entries = catalog.entries(accepted, warehouse.read(schemas.ARTICLE_VECTORS), F.lit(as_of))
-    stored = warehouse.table(schemas.ARTICLE_CATALOG).replace(entries)
+    stored = warehouse.table(schemas.ARTICLE_CATALOG).replace(entries.fillna(catalog.DEFAULTS))
     return stored.drop("created_at", "updated_at")
 
 
@@ -218,4 +219,4 @@ def cluster_articles(
 ) -> DataFrame:
     """Discover research areas by grouping article embeddings, without labels."""
     vectors = Warehouse(spark, data_dir, out_dir).read(schemas.ARTICLE_VECTORS)
-    return subjects.cluster(article_points(vectors, model), k)
+    return cluster(article_points(vectors, model), k)
