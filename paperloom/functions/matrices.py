@@ -42,15 +42,15 @@ def cosine(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
     return np.clip(scores, -1, 1, out=scores)
 
 
-def best_cells(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def best_entries(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the ``depths[row]`` highest scores in each row.
 
     Scores that agree to six decimals are tied, and the leftmost of them wins.
     """
-    width = scores.shape[1]
-    order_keys = np.arange(width) - np.floor(scores * 1e6 + 0.5) * width
-    depths = np.minimum(depths, width)
-    deepest = depths.max()
-    leading = np.sort(np.partition(order_keys, deepest - 1, axis=1)[:, :deepest], axis=1)
-    cutoffs = leading[np.arange(len(scores)), depths - 1]
-    return np.nonzero(order_keys <= cutoffs[:, None])
+    depths = np.minimum(depths, scores.shape[1])
+    columns = []
+    for row, depth in zip(scores, depths):
+        near_the_top = np.flatnonzero(row >= np.partition(row, -depth)[-depth] - 2e-6)
+        best_first = np.argsort(-np.floor(row[near_the_top] * 1e6 + 0.5), kind="stable")
+        columns.append(near_the_top[best_first[:depth]])
+    return np.repeat(np.arange(len(scores)), depths), np.concatenate(columns)

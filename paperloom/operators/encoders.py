@@ -17,6 +17,7 @@ TextModel = Callable[[list[str]], np.ndarray]
 
 # Document frequencies are counted per hash bucket, which keeps the broadcast weights to 4 MB.
 _BUCKETS = 2**20
+_TEXTS_PER_CALL = 32
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,13 @@ class Encoder:
     encode: Callable[[Column, Column], Column]
 
 
-def model_encoder(name: str, load: Callable[[], TextModel], batch_size: int = 32) -> Encoder:
+def unit_encodings(model: TextModel, texts: pa.Array) -> np.ndarray:
+    """The model's vectors for one or more texts, scaled to length 1."""
+    starts = range(0, len(texts), _TEXTS_PER_CALL)
+    return unit_rows(np.vstack([model(texts.slice(at, _TEXTS_PER_CALL).tolist()) for at in starts]))
+
+
+def model_encoder(name: str, load: Callable[[], TextModel]) -> Encoder:
     """An encoder that runs a caller's model on ``title [SEP] abstract``.
 
     Each task calls ``load`` once. The model it returns maps a list of texts to a matrix with one
@@ -39,9 +46,7 @@ def model_encoder(name: str, load: Callable[[], TextModel], batch_size: int = 32
         def run_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
             for texts in batches:
-                starts = range(0, len(texts), batch_size)
-                rows = np.vstack([model(texts.slice(at, batch_size).to_pylist()) for at in starts])
-                yield to_vectors(unit_rows(rows).astype(np.float32))
+                yield to_vectors(unit_encodings(model, texts).astype(np.float32))
 
         return run_model(text.encoder_input(text.clean(title), text.clean(abstract)))
 
@@ -84,15 +89,11 @@ def hashing_encoder(articles: DataFrame, dims: int = EMBEDDING_DIMS) -> Encoder:
     return Encoder("hashed-tfidf", lambda title, body: hash_terms(_term_hashes(title, body)))
 
 
-def with_text(articles: DataFrame) -> DataFrame:
-    """The articles whose title or abstract holds a letter or digit."""
-    return articles.filter(text.has_terms(text.title_and_abstract()))
-
-
 def embed(articles: DataFrame, encoder: Encoder) -> DataFrame:
     """A vector for each article that has any text."""
     vector = encoder.encode(F.col("title"), F.col("abstract"))
-    encoded = spread(with_text(articles)).select("id", vector.alias("embedding"))
+    with_text = articles.filter(text.has_terms(text.title_and_abstract()))
+    encoded = spread(with_text).select("id", vector.alias("embedding"))
     return encoded.select(
         F.col("id").alias("article_id"),
         F.lit(encoder.name).alias("embedding_model"),

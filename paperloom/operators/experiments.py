@@ -11,6 +11,7 @@ from paperloom.functions.ids import stable_uuid
 from paperloom.operators import evaluation, recommenders
 from paperloom.operators.engagement import PAIR
 from paperloom.operators.evaluation import METRICS, SETTING
+from paperloom.operators.partitioning import lookup
 from paperloom.operators.vector_search import article_points
 from paperloom.schemas import EVALUATION_RESULTS
 from paperloom.sources.scratch import materialize
@@ -33,7 +34,7 @@ def _rankings(
 ) -> DataFrame:
     """The readers' lists under every ``setting``. Each base ranking is computed only once."""
     depth = max(k, recommenders.BLEND_DEPTH)
-    histories = materialize(train.join(readers, "user_id", "left_semi"))
+    histories = materialize(lookup(train, readers, ["user_id"], "left_semi"))
     points = article_points(vectors, *models)
     by_content = materialize(recommenders.content_based(histories, points, histories, depth))
     by_readers = materialize(recommenders.collaborative(train, depth, readers))

@@ -6,12 +6,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import inner_product
 from paperloom.operators.engagement import PAIR
 from paperloom.operators.partitioning import lookup
 from paperloom.operators.ranking import running_sum, top_k
 from paperloom.operators.recommenders import as_recommendations
-from paperloom.operators.vector_index import unseen_neighbours
+from paperloom.operators.vector_search import largest_products, unseen_neighbours
 from paperloom.sources.scratch import materialize, materialize_measuring
 
 # ALS solves for a reader or article in one task. One with more pairs than this is trained as
@@ -82,7 +81,7 @@ def recommend(
         ).fit(observed)
         readers = _as_points(model.userFactors, numbers, "user_id", rank)
         articles = _as_points(model.itemFactors, numbers, "article_id", rank)
-        best = unseen_neighbours(readers, articles, pairs.select(*PAIR), k, inner_product)
+        best = unseen_neighbours(largest_products, readers, articles, pairs.select(*PAIR), k)
         scored = as_recommendations(best).select(*PAIR, "score")
     by_exact_score = top_k(scored, ["user_id"], [F.desc("score"), "article_id"], k)
     return by_exact_score.select(*PAIR, "rank", "score")

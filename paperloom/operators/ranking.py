@@ -24,8 +24,9 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     """
 
     def first_rows(source: DataFrame, *group: Column | str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return source.withColumn("rank", position).filter(F.col("rank") <= k)
+        # Spark sorts by the first eight bytes of the first key, which many ids have in common.
+        window = Window.partitionBy(F.xxhash64(*keys), *group).orderBy(*order)
+        return source.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(1024)))

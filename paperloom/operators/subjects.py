@@ -1,55 +1,103 @@
-"""Predicting an article's research subject from its text."""
+"""Predicting an article's research subject from its text.
+
+A subject is the mean TF-IDF vector of its training articles, and an article gets the nearest one
+(Han and Karypis, 2000). That needs few examples, trains in one aggregation and predicts without a
+shuffle.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.functions.analysis import content_words
+from paperloom.functions.analysis import index_terms
+from paperloom.functions.matrices import unit_rows
 from paperloom.functions.text import title_and_abstract
-from paperloom.operators.partitioning import collect_if_small, spread
+from paperloom.operators.partitioning import collect_if_small, spread, with_column_once
+from paperloom.sources.scratch import materialize
 
-# The classifier has a weight per label and hashed term. These bounds keep it to 128 MB.
+# Terms are hashed into buckets, as many as keep the broadcast model within 64 MB.
 _MAX_MODEL_WEIGHTS = 2**24
-_MAX_FEATURES = 2**16
+_MAX_BUCKETS = 2**18
 _MAX_LABELS = 2**14
 
 
+def _with_buckets(examples: DataFrame, count: int) -> DataFrame:
+    analysed = with_column_once(examples, "terms", index_terms(F.col("text")))
+    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(count)))
+    return analysed.select("article_id", "label", buckets.alias("buckets"))
+
+
+def _train(training: DataFrame, labels: pa.Table, buckets: int) -> np.ndarray:
+    """A row per bucket with its weight for each of the labels, its IDF already multiplied in."""
+    counts = materialize(
+        _with_buckets(training, buckets)
+        .select("article_id", "label", F.explode("buckets").alias("bucket"))
+        .groupBy("article_id", "label", "bucket")
+        .count()
+    )
+    articles = pc.sum(labels["count"]).as_py()
+    rarities = counts.groupBy("bucket").agg(F.log((articles + 1) / F.count("*")).alias("idf"))
+    weight = F.log1p("count") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("article_id")))
+    sums = (
+        counts.join(F.broadcast(rarities), "bucket")
+        .withColumn("share", weight / length)
+        .groupBy("label", "bucket", "idf")
+        .agg(F.sum("share").alias("total"))
+        .toArrow()
+    )
+    centres, idf = np.zeros((len(labels), buckets)), np.zeros(buckets)
+    rows, columns = pc.index_in(sums["label"], labels["label"]).to_numpy(), sums["bucket"].to_numpy()
+    centres[rows, columns], idf[columns] = sums["total"].to_numpy(), sums["idf"].to_numpy()
+    return np.ascontiguousarray((unit_rows(centres) * idf).T, dtype=np.float32)
+
+
+def _prediction(training: DataFrame, labels: pa.Table, buckets: int) -> Column:
+    """The nearest label of ``buckets``, and its share of the similarities to all labels."""
+    model = training.sparkSession.sparkContext.broadcast(_train(training, labels, buckets))
+    names, frequencies = labels["label"].combine_chunks(), labels["count"].to_numpy()
+
+    @F.arrow_udf("predicted_label string, confidence double")
+    def predict(bucket_lists: pa.Array) -> pa.Array:
+        chosen, shares = [], []
+        for occurrences in bucket_lists.to_numpy(zero_copy_only=False):
+            held, counts = np.unique(occurrences, return_counts=True)
+            scores = np.log1p(counts) @ model.value[held]
+            scores = scores if scores.any() else frequencies
+            chosen.append(scores.argmax())
+            shares.append(scores.max() / scores.sum())
+        columns = [names.take(chosen), pa.array(shares, pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["predicted_label", "confidence"])
+
+    return predict("buckets")
+
+
 def classify(archive: DataFrame, trained_before: datetime) -> DataFrame:
-    """Predict a main category from the text of every article that is not a training article.
+    """Predict a main category for every article that is not a training article.
 
-    Training articles have a category and were collected before the given instant. The model is
-    multinomial naive Bayes on the presence of hashed terms.
+    Training articles have a category and were collected before the given instant. Without any,
+    ``predicted_label`` and ``confidence`` are null.
     """
-    examples = spread(archive).select(
+    examples = spread(archive, "id").select(
         F.col("id").alias("article_id"),
         F.get("arxiv_categories", 0).alias("label"),
-        content_words(title_and_abstract()).alias("words"),
+        title_and_abstract().alias("text"),
         "collected_at",
     )
     is_training = F.col("label").isNotNull() & (F.col("collected_at") < F.lit(trained_before))
     training, others = examples.filter(is_training), examples.filter(~is_training.eqNullSafe(True))
 
-    found = collect_if_small(training.select("label").distinct(), _MAX_LABELS)
-    if found is None:
+    labels = collect_if_small(training.groupBy("label").count(), _MAX_LABELS)
+    if labels is None:
         raise ValueError(f"More than {_MAX_LABELS} main categories; these are not subject labels.")
-    labels = sorted(found["label"].to_pylist())
-    if len(labels) < 2:
-        predicted, confidence = (F.lit(labels[0]), F.lit(1.0)) if labels else (F.lit(None),) * 2
-    else:
-        features = min(_MAX_FEATURES, _MAX_MODEL_WEIGHTS // len(labels))
-        hashing = HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="terms")
-        numbered = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        learner = NaiveBayes(featuresCol="terms", labelCol="class", smoothing=0.05)
-        others = learner.fit(hashing.transform(numbered)).transform(hashing.transform(others))
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return others.select(
-        "article_id",
-        "label",
-        predicted.cast("string").alias("predicted_label"),
-        confidence.cast("double").alias("confidence"),
-    )
+    if not len(labels):
+        unknown = ["string(NULL) AS predicted_label", "double(NULL) AS confidence"]
+        return others.selectExpr("article_id", "label", *unknown)
+    buckets = min(_MAX_BUCKETS, _MAX_MODEL_WEIGHTS // len(labels))
+    prediction = _prediction(training, labels.sort_by("label"), buckets)
+    predicted = _with_buckets(others, buckets).withColumn("prediction", prediction)
+    return predicted.select("article_id", "label", "prediction.*")

@@ -4,24 +4,25 @@ Queries and items are tables of points, ``(model, id, vector)``. Only points of
 compared. Scores are matrix products inside tasks; only each query's best ones leave a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import Measure, best_cells, cosine, to_matrix
+from paperloom.functions.matrices import Measure, best_entries, cosine, inner_product, to_matrix
 from paperloom.functions.vectors import is_usable
-from paperloom.operators.partitioning import TILE, collect_if_small, tile
-from paperloom.operators.ranking import top_scores
+from paperloom.operators.partitioning import TILE, collect_if_small, task_count, tile
+from paperloom.operators.ranking import numbered, top_k, top_scores
+from paperloom.sources.scratch import materialize
 
 # Up to this many queries, 12 MB at 768 dimensions, are broadcast to the items.
 MAX_BROADCAST_QUERIES = 4_096
 # How many queries and items one task compares at a time.
 TILE_SHAPE = (1_024, 4_096)
-_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_PRODUCT = 128
 
 
 def usable_points(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -52,7 +53,7 @@ def _best_pairs(queries: pa.Table, items: pa.Table, measure: Measure) -> pa.Tabl
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
         some = queries.slice(start, _QUERIES_PER_PRODUCT)
         scores = measure(to_matrix(some["vector"]).astype(np.float64, copy=False), item_matrix)
-        rows, columns = best_cells(scores, some["depth"].to_numpy())
+        rows, columns = best_entries(scores, some["depth"].to_numpy())
         pairs = {
             "model": some["model"].take(rows),
             "query_id": some["id"].take(rows),
@@ -97,11 +98,12 @@ def score_within_cells(queries: DataFrame, items: DataFrame, measure: Measure) -
             return _best_pairs(some_queries, some_items, measure)
         return pa.table({})
 
-    # Renaming gives each side columns of its own, even if both come from one table.
-    query_groups, item_groups = (
-        side.toDF(*side.columns).groupBy(*keys, *TILE) for side in (query_tiles, item_tiles)
-    )
-    return query_groups.cogroup(item_groups).applyInArrow(score_tile, schema)
+    def by_tile(side: DataFrame) -> GroupedData:
+        # Renaming gives each side columns of its own, even if both come from one table.
+        own = side.toDF(*side.columns)
+        return own.repartition(task_count(side.sparkSession), *keys, *TILE).groupBy(*keys, *TILE)
+
+    return by_tile(query_tiles).cogroup(by_tile(item_tiles)).applyInArrow(score_tile, schema)
 
 
 def exact_neighbours(
@@ -128,3 +130,66 @@ def exact_neighbours(
 
     scanned = items.select("model", "id", "vector")
     return ranked(scanned.mapInArrow(score_batches, _pair_schema(queries, items)), k)
+
+
+def without_surplus_copies(items: DataFrame, depth: int) -> DataFrame:
+    """Of equal vectors, the ``depth`` with the smallest ids; no ranking that deep holds others."""
+    hashed = items.withColumns({"_long": F.xxhash64("vector"), "_short": F.hash("vector")})
+    return top_k(hashed, ["model", "_long", "_short"], ["id"], depth).select(*items.columns)
+
+
+def largest_products(
+    queries: DataFrame, items: DataFrame, measure: Measure = inner_product
+) -> DataFrame:
+    """Scored pairs that include each query's ``depth`` best items by inner product, in one model.
+
+    Items are put in bands by length, each twice as large as the one before. The longest items give
+    a query a score to beat, and by Cauchy-Schwarz it need only visit the bands that are long
+    enough to beat it (Teflioudi, Gemulla and Mykytiuk, 2015).
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    deepest = queries.agg(F.max("depth")).first()[0] or 1
+    distinct = without_surplus_copies(items, deepest).withColumn("length", length)
+    band = F.ceil(F.log2(F.ceil(F.col("position") / TILE_SHAPE[1]))).cast("int")
+    banded = materialize(
+        numbered(distinct, ["model"], [F.desc("length"), "id"]).withColumn("cell", band)
+    )
+    first_band = score_within_cells(in_one_cell(queries), banded, measure)
+    later_bands = banded.filter(F.col("cell") > 0).groupBy("cell").agg(F.max("length")).collect()
+    if not later_bands:
+        return first_band
+
+    first_band = materialize(first_band)
+    found = first_band.groupBy(F.col("query_id").alias("id")).agg(
+        F.min("score").alias("to_beat"), F.count("*").alias("found")
+    )
+    # Rankings compare six decimals, so a slightly lower score can still tie.
+    promising = F.map_filter(
+        F.create_map(*(F.lit(value) for row in later_bands for value in row)),
+        lambda _, longest: (F.col("found") < F.col("depth"))
+        | (longest * F.col("length") >= F.col("to_beat") - 2e-6),
+    )
+    visits = materialize(
+        queries.withColumn("length", length).join(found, "id").withColumn("cells", promising)
+    )
+    visits = visits.withColumn("cell", F.explode(F.map_keys("cells")))
+    return first_band.unionByName(score_within_cells(visits, banded, measure))
+
+
+def unseen_neighbours(
+    search: Callable[[DataFrame, DataFrame], DataFrame],
+    queries: DataFrame,
+    items: DataFrame,
+    seen: DataFrame,
+    k: int,
+) -> DataFrame:
+    """Each query's best ``k`` items outside ``seen``, a table of their id pairs; see ``ranked``.
+
+    ``search`` gives scored pairs down to each query's ``depth``. A query searches as much deeper
+    as it has seen items, so these never take up its places.
+    """
+    seen = seen.toDF("query_id", "item_id")
+    counts = seen.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("_seen"))
+    depth = k + F.coalesce("_seen", F.lit(0))
+    deeper = queries.join(materialize(counts), "id", "left").withColumn("depth", depth)
+    return ranked(search(deeper, items).join(seen, seen.columns, "left_anti"), k)

@@ -1,12 +1,21 @@
 """Jobs that take archived articles through silver and gold, and add what can be learned of them."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom import schemas
-from paperloom.operators import article_messages, catalog, encoders, keywords, stages, subjects
+from paperloom.operators import (
+    article_messages,
+    catalog,
+    encoders,
+    keywords,
+    language_models,
+    stages,
+    subjects,
+)
 from paperloom.operators.clustering import cluster
 from paperloom.operators.constraints import CATALOG_RULES
 from paperloom.operators.encoders import Encoder
@@ -193,10 +202,35 @@ def embed_articles(
     warehouse = Warehouse(spark, data_dir, out_dir)
     archive = warehouse.read(schemas.ARTICLES_RAW)
     vectors = encoders.embed(archive, encoder or encoders.hashing_encoder(archive))
-    table = warehouse.table(schemas.ARTICLE_EMBEDDINGS)
+    table = warehouse.table(schemas.ARTICLE_VECTORS)
     return table.merge(vectors.withColumn("computed_at", F.lit(as_of))).select(*vectors.columns)
 
 
+def transformer_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str,
+    model_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Embed every article with a pretrained language model, stored under the name ``model``.
+
+    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json`` and must be present on all executors.
+    """
+    encoder = encoders.model_encoder(model, partial(language_models.load_onnx, model_dir))
+    return embed_articles(spark, data_dir, out_dir, encoder=encoder, as_of=as_of)
+
+
+def transformer_keyphrases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str, k: int = 5
+) -> DataFrame:
+    """Give each article's phrases that a pretrained language model finds closest to its text."""
+    archive = Warehouse(spark, data_dir, out_dir).read(schemas.ARTICLES_RAW)
+    return language_models.keyphrases(archive, partial(language_models.load_onnx, model_dir), k)
+
+
 def classify_subject(
     spark: SparkSession,
     data_dir: str,

@@ -63,6 +63,16 @@ def recent_interactions(
     )
 
 
+def recent_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 3
+) -> DataFrame:
+    """Give the recommendation lists that each user was shown last."""
+    logs = Warehouse(spark, data_dir, out_dir).read(schemas.RECOMMENDATION_LOGS)
+    return selection.newest_per_user(logs.dropna(subset="user_id"), "logged_at", k).select(
+        "user_id", "rank", "id", "algorithm", "results_ids", "logged_at"
+    )
+
+
 def users_by_domain(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from paperloom.operators import (
     text_search,
     trigram_search,
 )
-from paperloom.operators.vector_index import VectorIndex, mutual_neighbours
+from paperloom.operators.vector_index import VectorIndex, mutual_neighbours, recall_per_query
 from paperloom.operators.vector_search import article_points, exact_neighbours, query_points
 from paperloom.sources.scratch import materialize
 from paperloom.sources.warehouse import Warehouse
@@ -171,6 +171,17 @@ def approximate_top_k(
     return _as_hits(VectorIndex.from_rows(table.read()).search(queries, k))
 
 
+def vector_index_recall(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 10
+) -> DataFrame:
+    """Measure per query how much of the exact answer the vector index finds.
+
+    Recall drops as articles are embedded after the index was built, which tells when to rebuild it.
+    """
+    exact = cosine_top_k(spark, data_dir, out_dir, k=k)
+    return recall_per_query(approximate_top_k(spark, data_dir, out_dir, k=k), exact)
+
+
 def filtered_vector_search(
     spark: SparkSession,
     data_dir: str,

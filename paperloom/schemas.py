@@ -81,7 +81,14 @@ ARTICLES_RAW = TableSpec(
 )
 ARTICLE_VECTORS = TableSpec(
     "article_vectors",
-    dict(article_id=STRING, embedding_model=STRING, embedding=FLOATS, computed_at=TIMESTAMP),
+    dict(
+        article_id=STRING,
+        embedding_model=STRING,
+        embedding=FLOATS,
+        computed_at=TIMESTAMP,
+        # Written by the embedding jobs. Landed files may lack it.
+        embedding_dims=INT,
+    ),
     key=("article_id", "embedding_model"),
 )
 APP_USERS = TableSpec(
@@ -269,11 +276,6 @@ ARTICLE_CATALOG = TableSpec(
     ),
     key=("id",),
 )
-ARTICLE_EMBEDDINGS = TableSpec(
-    "article_embeddings",
-    dict(**ARTICLE_VECTORS.columns, embedding_dims=INT),
-    key=ARTICLE_VECTORS.key,
-)
 
 # Search indexes
 
@@ -406,6 +408,12 @@ COLLECTION_COUNTERS = TableSpec(
 AUDIT_WARNINGS = TableSpec(
     "audit_warnings", dict(message_id=BIGINT, field=STRING, violation=STRING)
 )
+EXPORTED_DOCUMENTS = TableSpec(
+    "exported_documents",
+    dict(collection=STRING, id=STRING, document=STRING),
+    key=("collection", "id"),
+    partition_by=("collection",),
+)
 
 # Quarantine: refused input, kept whole beside the reason
 

@@ -7,6 +7,8 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches of vectors this small stay in a Python worker's cache and reuse its memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # The JVM's own case mapping spares every executor a slow start-up of the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

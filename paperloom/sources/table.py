@@ -57,7 +57,7 @@ class Table:
             return additions
         rows = self._scan(base)
         if merges:
-            rows = self._without_keys(rows, self._scan(self._paths(merges)))
+            rows = self._matching(rows, self._scan(self._paths(merges)), "left_anti")
         return rows.unionByName(additions)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -81,7 +81,11 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """``append`` the rows whose key is not stored yet; stored rows win."""
-        return self.append(self._without_keys(rows, self.read()) if self.exists() else rows, label)
+        if self.exists():
+            # Narrowing the stored keys first lets few new rows be broadcast to a large table.
+            taken = self._matching(self.read(), rows, "left_semi")
+            rows = self._matching(rows, taken, "left_anti")
+        return self.append(rows, label)
 
     def merge(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their keys; see ``append``."""
@@ -130,10 +134,10 @@ class Table:
         rows = self.spark.read.schema(self.spec.schema).parquet(*map(files.escape_glob, paths))
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), *extra)
 
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         same_key = [F.expr(f"kept.`{name}` <=> other.`{name}`") for name in self.spec.key]
         other_keys = others.select(*self.spec.key).alias("other")
-        return rows.alias("kept").join(other_keys, same_key, "left_anti")
+        return rows.alias("kept").join(other_keys, same_key, how)
 
     def _resolve(self, writes: Sequence[_Write], merges: Sequence[_Write]) -> DataFrame:
         """The rows of ``writes`` that no later one of ``merges`` has replaced."""

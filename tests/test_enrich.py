@@ -116,7 +116,7 @@ def test_embeddings_ignore_case_and_spacing_and_repeat(spark, tmp_path, out):
     )
     assert first == second
     assert first[0] == first[1] != first[2]
-    assert len(tables.stored(spark, out, schemas.ARTICLE_EMBEDDINGS)) == len(titles)
+    assert len(tables.stored(spark, out, schemas.ARTICLE_VECTORS)) == len(titles)
 
 
 def test_classifier_beats_the_commonest_label(spark, data):

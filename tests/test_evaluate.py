@@ -133,7 +133,8 @@ def test_experiment_results(spark, data, tmp_path, out):
     assert len(grouped(rows, *SETTING, "k_value")) == len(rows) == 21
     for row in rows:
         expected = mean_metrics(scores[tuple(row[name] for name in SETTING)], relevant, row["k_value"])
-        slack = {"abs": 1e-9} if row["algorithm"] == "collaborative" else {"rel": 0.1, "abs": 0.002}
+        is_exact = row["algorithm"] == "collaborative" or not relevant
+        slack = {"abs": 1e-9} if is_exact else {"rel": 0.1, "abs": 0.002}
         assert [row[name] for name in METRICS] == pytest.approx(expected, **slack)
         assert row["num_users"] == len(relevant)
         assert row["num_articles"] == len(grouped(train + test, "article_id"))

@@ -11,7 +11,7 @@ from paperloom.plans import search
 from paperloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import best, check_neighbours
-from tests.helpers import assert_same_rows, check_against_sql, grouped, rows_of
+from tests.helpers import Tables, assert_same_rows, check_against_sql, grouped, rows_of
 
 
 @pytest.mark.parametrize(
@@ -128,6 +128,20 @@ def test_approximate_search_builds_its_index_once(spark, data, out):
     assert not Warehouse(spark, data.path, out).table(schemas.VECTOR_INDEX).superseded_paths()
 
 
+def test_recall_shows_when_the_index_is_out_of_date(spark, awkward, tmp_path, out):
+    def recall():
+        rows = search.vector_index_recall(spark, tables.path, out).collect()
+        return sum(row.found_hits for row in rows) / sum(row.exact_hits for row in rows)
+
+    vectors, queries = awkward.rows("article_vectors"), awkward.rows("search_queries")
+    tables = Tables.create(tmp_path / "data", article_vectors=vectors[:30], search_queries=queries)
+    assert recall() == 1
+    tables.land("article_vectors", vectors[30:])
+    assert recall() < 0.5
+    search.approximate_top_k(spark, tables.path, out, recreate=True)
+    assert recall() == 1
+
+
 def test_related_articles(spark, data):
     found = grouped(rows_of(search.related_articles(spark, data.path)), "embedding_model")
     for model, vectors in brute_force.vectors_by_model(data).items():
