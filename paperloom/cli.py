@@ -12,13 +12,35 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from paperloom.plans import collect, enrich, evaluate, export, maintain, publish, recommend, report, search
+from paperloom.plans import (
+    collect,
+    enrich,
+    evaluate,
+    export,
+    maintain,
+    publish,
+    recommend,
+    report,
+    search,
+)
 from paperloom.session import build_session
 from paperloom.sources.scratch import scratch_scope
 from paperloom.streaming import activity, ingest
 from paperloom.streaming.runner import Pace
 
-_MODULES = (collect, publish, maintain, enrich, report, search, recommend, evaluate, export, ingest, activity)
+_MODULES = (
+    collect,
+    publish,
+    maintain,
+    enrich,
+    report,
+    search,
+    recommend,
+    evaluate,
+    export,
+    ingest,
+    activity,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def article_id(source: str, native_id: Column) -> Column:
-    """The service-wide id of an article: its source, then the source's id without ``/`` or ``.``."""
+    """An article's id across sources: its source, then the source's id without ``/`` or ``.``."""
     return F.concat(F.lit(f"{source}_"), F.translate(native_id, "/.", "__"))
 
 

@@ -76,7 +76,7 @@ def refusal(fields: Mapping[str, Column]) -> Column:
 
 
 def delivery_outcome(refused_for: Column, message: Column) -> Column:
-    """``skipped`` if the article is refused, ``failed`` if its message is too big, else ``sent``."""
+    """``skipped`` if refused, ``failed`` if the message is too big for the topic, else ``sent``."""
     return (
         F.when(refused_for.isNotNull(), "skipped")
         .when(F.octet_length(message) > MAX_MESSAGE_BYTES, "failed")

@@ -44,7 +44,8 @@ class Rules:
 
 def split_by_reason(rows: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     """The rows for which ``reason`` is null, and the others with it as a column."""
-    return rows.filter(reason.isNull()), rows.filter(reason.isNotNull()).withColumn("reason", reason)
+    refused = rows.filter(reason.isNotNull()).withColumn("reason", reason)
+    return rows.filter(reason.isNull()), refused
 
 
 # Required columns, longest texts in characters and allowed values, per table.

@@ -60,7 +60,8 @@ def compare_recommenders(
 ) -> DataFrame:
     """Ranking metrics per setting and list length, averaged over readers with held-out pairs.
 
-    The settings are content-based per model, collaborative, and hybrid per alpha on the first model.
+    The settings are content-based per model, collaborative, and hybrid per alpha. The hybrids
+    use the first model.
     """
     split = materialize(evaluation.holdout_split(interactions))
     train, test = evaluation.train_and_test(split)
@@ -103,7 +104,9 @@ def compare_recommenders(
 
 def as_records(results: DataFrame, experiment: str, dataset: str, at: datetime) -> DataFrame:
     """Results as rows of the evaluation table. Recording the same run again gives the same ids."""
-    absent = {name: F.lit(None) for name in EVALUATION_RESULTS.columns if name not in results.columns}
+    absent = {
+        name: F.lit(None) for name in EVALUATION_RESULTS.columns if name not in results.columns
+    }
     described = results.withColumns(
         {
             **absent,

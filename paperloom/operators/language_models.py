@@ -38,7 +38,9 @@ def load_onnx(folder: str, window: int = 512) -> TextModel:
             "attention_mask": part.attention_mask,
             "token_type_ids": part.type_ids,
         }
-        feed = {each.name: np.array([offered[each.name]], np.int64) for each in session.get_inputs()}
+        feed = {
+            each.name: np.array([offered[each.name]], np.int64) for each in session.get_inputs()
+        }
         return session.run(None, feed)[0][0]
 
     def encode(texts: list[str]) -> np.ndarray:

@@ -71,7 +71,9 @@ def filter_articles(
         has_vector = F.array_contains("_models", each.embedded_by) if each.embedded_by else True
         return each.on_columns() & has_vector
 
-    names = F.array_compact(F.array(*(F.when(passes(each), name) for name, each in filters.items())))
+    names = F.array_compact(
+        F.array(*(F.when(passes(each), name) for name, each in filters.items()))
+    )
     return rows.select(F.explode(names).alias("filter_name"), *articles.columns)
 
 

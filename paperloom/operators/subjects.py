@@ -51,7 +51,8 @@ def _train(training: DataFrame, labels: pa.Table, buckets: int) -> np.ndarray:
         .toArrow()
     )
     centres, idf = np.zeros((len(labels), buckets)), np.zeros(buckets)
-    rows, columns = pc.index_in(sums["label"], labels["label"]).to_numpy(), sums["bucket"].to_numpy()
+    rows = pc.index_in(sums["label"], labels["label"]).to_numpy()
+    columns = sums["bucket"].to_numpy()
     centres[rows, columns], idf[columns] = sums["total"].to_numpy(), sums["idf"].to_numpy()
     return np.ascontiguousarray((unit_rows(centres) * idf).T, dtype=np.float32)
 

@@ -33,10 +33,11 @@ def suggest_keywords(articles: DataFrame, queries: DataFrame, threshold: float)
     known = selection.facet_counts(articles, ["keywords"]).select(
         F.col("facet_value").alias("keyword"), "articles"
     )
+    known = known.repartition(task_count(known.sparkSession), "keyword")
     asked = pieces(queries.select("query_id", "query_text"), "query_text", "query_size")
     similarity = _jaccard(F.count("*"), F.max("query_size"), F.max("keyword_size"))
     return (
-        pieces(known.repartition(task_count(known.sparkSession), "keyword"), "keyword", "keyword_size")
+        pieces(known, "keyword", "keyword_size")
         .join(asked, "trigram")
         .groupBy("query_id", "keyword")
         .agg(similarity, F.max("articles").alias("articles"))

@@ -91,8 +91,9 @@ def polls_to_silver(
         collected = _collect_and_publish(warehouse)
         published = article_messages.read_collected(warehouse.read(schemas.PUBLISHED_ARTICLES))
         # An article too large for the topic is still valid, and goes to the archive directly.
-        oversized = collected.filter(F.col("outcome") == "failed").withColumn("msg_key", F.col("id"))
-        copies = published.unionByName(oversized.select(*published.columns))
+        oversized = collected.filter(F.col("outcome") == "failed")
+        columns = ("poll_id", "record_no", *articles.FIELDS)
+        copies = published.select(*columns).union(oversized.select(*columns))
         newcomers = collection.newcomers(copies, archive.read())
     with logged_stage(warehouse, job_id, "silver"):
         silver = stages.silver(newcomers, job_id, as_of)

@@ -104,7 +104,7 @@ def enriched_articles(
     *,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Store silver articles together with their extracted keywords, domain and embedding details."""
+    """Store silver articles with their extracted keywords, domain and embedding details."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     valid, _ = stages.check_archive(warehouse.read(schemas.ARTICLES_RAW))
     silver = materialize(stages.silver(spread(valid), new_job_id(), as_of))
@@ -169,7 +169,8 @@ def upsert_catalog(
         entries = catalog.entries(archive, vectors, F.col("collected_at"))
     messages = warehouse.read(schemas.TOPIC_MESSAGES)
     receipts = materialize(article_messages.received(messages, ["id", *catalog.REVISED_FIELDS]))
-    warehouse.table(schemas.QUARANTINED_REVISIONS).insert_missing(article_messages.invalid(receipts))
+    quarantine = warehouse.table(schemas.QUARANTINED_REVISIONS)
+    quarantine.insert_missing(article_messages.invalid(receipts))
     merged = catalog.upsert(entries, article_messages.latest_revisions(receipts), as_of)
     table.replace(merged)
     return merged.drop("publication_date", "is_embedded")

@@ -24,7 +24,9 @@ from paperloom.sources.warehouse import Warehouse
 def _current_index(warehouse: Warehouse) -> DataFrame:
     """The stored text index if there is one, else the archive analysed on the fly."""
     table = warehouse.table(schemas.TEXT_INDEX)
-    return table.read() if table.exists() else text_index.index(warehouse.read(schemas.ARTICLES_RAW))
+    if table.exists():
+        return table.read()
+    return text_index.index(warehouse.read(schemas.ARTICLES_RAW))
 
 
 def _as_hits(neighbours: DataFrame) -> DataFrame:
@@ -193,7 +195,9 @@ def filtered_vector_search(
 ) -> DataFrame:
     """Find each query's nearest articles among the recent ones of some sources."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    wanted = selection.ArticleFilter(one_of={"source": sources}, at_least={"publication_date": since})
+    wanted = selection.ArticleFilter(
+        one_of={"source": sources}, at_least={"publication_date": since}
+    )
     archive = selection.with_typed_date(warehouse.read(schemas.ARTICLES_RAW))
     eligible = archive.filter(wanted.on_columns())
     hits = materialize(_nearest_among(warehouse, eligible, k))

@@ -20,7 +20,7 @@ def _closed_record(piece: Column, tag: str) -> Column:
 def split_records(polls: DataFrame, source: str) -> DataFrame:
     """One row of ``(poll_id, record_no, fetched_at, xml)`` per record in the source's polls."""
     tag = RECORD_TAGS[source]
-    # The leading blank makes the first piece the one before any record, even if a record comes first.
+    # With the leading blank, piece 0 is never a record, even if the body starts with one.
     pieces = F.split(F.concat(F.lit(" "), "body"), rf"(?=<{tag}[\s/>])")
     return (
         polls.filter(F.col("source") == source)

@@ -41,7 +41,7 @@ def run_stream(
     spark = warehouse.spark
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed exactly once, which also commits its state, however often it is used.
+        # However often it is used, the batch is computed once. That also commits its state.
         with scratch_scope(spark):
             store(materialize(batch, spark), f"{name}-{batch_id}")
 

@@ -60,10 +60,14 @@ def _articles(random: Random) -> list[dict]:
                 "journal": random.choice(["arXiv preprint"] * 4 + ["J Ex", "", None, "j" * 501]),
                 "doi": random.choice(["10.1/x", f"10.1/{number}", "", None]),
                 "citations_count": random.choice([None, 0, 4, 5, 500, 501]),
-                "reference_ids": _some(random, [*ARTICLE_IDS, *[HOT_ARTICLE] * 90, None, "gone"], 4),
+                "reference_ids": _some(
+                    random, [*ARTICLE_IDS, *[HOT_ARTICLE] * 90, None, "gone"], 4
+                ),
                 "pmid": random.choice([None, "", "hot", "hot", "9", f"p{number}"]),
                 "arxiv_id": random.choice([None, None, "", "_v1", "9", "9_v2_v3", f"x{number}_v1"]),
-                "arxiv_categories": random.choice([[CATEGORIES[topic], "x"]] * 9 + [[], [None], None]),
+                "arxiv_categories": random.choice(
+                    [[CATEGORIES[topic], "x"]] * 9 + [[], [None], None]
+                ),
                 "language": _maybe(random, "en"),
                 "collected_at": _maybe(random, hours_ago(random.randrange(12) * 1464)),
                 "processing_status": random.choice(["raw", "silver", "gold", "error", "Raw", None]),
@@ -78,7 +82,9 @@ def _articles(random: Random) -> list[dict]:
 
 def _vector(seed: int, topic: int) -> list[float]:
     centre = np.random.default_rng(topic).normal(size=768)
-    return (np.round(4 * (centre + np.random.default_rng(100 + seed).normal(size=768))) / 16).tolist()
+    return (
+        np.round(4 * (centre + np.random.default_rng(100 + seed).normal(size=768))) / 16
+    ).tolist()
 
 
 ODD_VECTORS = [
@@ -107,7 +113,9 @@ def _vectors(random: Random) -> list[dict]:
     for row, vector in zip(rows[30::9], ODD_VECTORS):
         row["embedding"] = vector
     for article, value in (("plus", 3e38), ("minus", -3e38), ("faint", 1e-40)):
-        rows.append({"article_id": article, "embedding_model": "biobert", "embedding": [value] * 768})
+        rows.append(
+            {"article_id": article, "embedding_model": "biobert", "embedding": [value] * 768}
+        )
     return rows
 
 
@@ -219,8 +227,22 @@ def _pubmed_record(random: Random) -> str:
     def several(make) -> str:
         return "".join(make() for _ in range(random.randrange(4)))
 
-    prose = ["Plain  text", "a &#127; b", "p &lt; 0.05 &amp; é", "Role of <i>X</i> in Y", "a<!--c-->b"]
-    odd_prose = [*prose * 3, "<b>Bold</b> start", "<![CDATA[<raw>]]>", "&#127; &#127;", "\xa0", "", None]
+    prose = [
+        "Plain  text",
+        "a &#127; b",
+        "p &lt; 0.05 &amp; é",
+        "Role of <i>X</i> in Y",
+        "a<!--c-->b",
+    ]
+    odd_prose = [
+        *prose * 3,
+        "<b>Bold</b> start",
+        "<![CDATA[<raw>]]>",
+        "&#127; &#127;",
+        "\xa0",
+        "",
+        None,
+    ]
     names = ["Doe", " Roe ", " ", "", None]
     return (
         random.choice(["<PubmedArticle>", '<PubmedArticle\n Status="x" xmlns="urn:any">'])
@@ -229,19 +251,26 @@ def _pubmed_record(random: Random) -> str:
         + f"{element('ISOAbbreviation', 'J Abbr', None)}</Journal>{date('ArticleDate')}"
         + element("ArticleTitle", *odd_prose)
         + f"<Abstract>{several(lambda: element('AbstractText', *odd_prose))}</Abstract>"
-        + several(lambda: element("Author", element("LastName", *names) + element("ForeName", *names)))
+        + several(
+            lambda: element("Author", element("LastName", *names) + element("ForeName", *names))
+        )
         + f"</Article><OtherAbstract>{element('AbstractText', 'Autre', None)}</OtherAbstract>"
         + several(lambda: element("Keyword", *names, "<i>k</i>"))
         + several(lambda: element("MeshHeading", element("DescriptorName", *names)))
         + '<ArticleId IdType="pubmed">1</ArticleId>'
-        + random.choice(["", '<ArticleId IdType="doi"> 10.1/a</ArticleId>', '<ArticleId IdType="doi"/>'])
+        + random.choice(
+            ["", '<ArticleId IdType="doi"> 10.1/a</ArticleId>', '<ArticleId IdType="doi"/>']
+        )
         + element("Cited", '<ArticleId IdType="doi">10.1/cited</ArticleId><PMID>77</PMID>', None)
         + random.choice(["</PubmedArticle>"] * 9 + ["</PubmedArticle >", "", " & </PubmedArticle>"])
     )
 
 
 def _atom_entry(random: Random) -> str:
-    addresses = ["http://x/abs/2401.1v1"] * 3 + [" http://x/abs/solv-int/99v2 ", "http://x/abs/a/abs/bv"]
+    addresses = ["http://x/abs/2401.1v1"] * 3 + [
+        " http://x/abs/solv-int/99v2 ",
+        "http://x/abs/a/abs/bv",
+    ]
     choices = [
         ["<entry>", '<entry xml:lang="en">'],
         [*(f"<id>{address}</id>" for address in [*addresses, "v.1", "http://x/abs/", ""]), ""],
@@ -249,7 +278,11 @@ def _atom_entry(random: Random) -> str:
         ["<summary> a \x7f b </summary>", "<summary>x<b>y</b></summary>", ""],
         ["<published> 2024-01-03T09:00:00Z</published>", "<published>2024</published>", ""],
         ["<author><name> Sam Doe </name></author><author><name/></author>" * 2, ""],
-        ['<link title="DOI" href="no"/><link title="doi" href="d1"/><link title="doi" href="d2"/>', ""],
+        [
+            '<link title="DOI" href="no"/><link title="doi" href="d1"/>'
+            '<link title="doi" href="d2"/>',
+            "",
+        ],
         ['<arxiv:primary_category term="cs.AI"/>', ""],
         ['<category term="cs.LG"/><category term="cs.lg"/><category term=""/><category/>' * 2, ""],
         ["</entry>"] * 9 + ["", "<open></entry>"],
@@ -278,7 +311,10 @@ def _polls(random: Random) -> list[dict]:
         records = "".join(_pubmed_record(random) for _ in range(size))
         document = f'<?xml version="1.0"?><PubmedArticleSet>{records}</PubmedArticleSet>'
         entries = "".join(_atom_entry(random) for _ in range(size))
-        polls += [("pubmed", document * (2 if size == 1 else 1)), ("arxiv", f"<feed>{entries}</feed>")]
+        polls += [
+            ("pubmed", document * (2 if size == 1 else 1)),
+            ("arxiv", f"<feed>{entries}</feed>"),
+        ]
     return [
         {
             "poll_id": number,
@@ -299,8 +335,33 @@ INSTANTS = [
     "2025-06-20T10:00:00.123456Z",
     "2025-06-20T10:00:00+05:30",
 ]
-ODD_VALUES = [None, "", " ", 12, 12.0, 2**31, -3, 5, True, "12", [], ["a", None], [1, "cs.LG"], {"id": "x"}]
-NON_OBJECTS = [None, "", "null", "12", '"text"', '[{"id": "a"}]', '{"id": "cut', '{"id": "a"} x', "{}{}"]
+ODD_VALUES = [
+    None,
+    "",
+    " ",
+    12,
+    12.0,
+    2**31,
+    -3,
+    5,
+    True,
+    "12",
+    [],
+    ["a", None],
+    [1, "cs.LG"],
+    {"id": "x"},
+]
+NON_OBJECTS = [
+    None,
+    "",
+    "null",
+    "12",
+    '"text"',
+    '[{"id": "a"}]',
+    '{"id": "cut',
+    '{"id": "a"} x',
+    "{}{}",
+]
 
 
 def _spoiled(random: Random, message: dict) -> str:
@@ -315,7 +376,9 @@ def _messages(random: Random) -> list[dict]:
     def article() -> dict:
         topic = random.randrange(4)
         return {
-            "id": random.choice([*ARTICLE_IDS[:12], *(f"new{n}" for n in range(40)), *["hot"] * 25]),
+            "id": random.choice(
+                [*ARTICLE_IDS[:12], *(f"new{n}" for n in range(40)), *["hot"] * 25]
+            ),
             "source": random.choice(["pubmed", "arxiv", "s2orc", "manual"] * 3 + ["ARXIV"]),
             "title": random.choice([_prose(random, topic, 4)] * 9 + [" \x1c", "\x01", "the"]),
             "abstract": _prose(random, topic, random.choice([0, 12, 12])),

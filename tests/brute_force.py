@@ -40,7 +40,13 @@ def analysed(text: str | None) -> list[str]:
 
 def postings(articles: list[dict]) -> list[dict]:
     return [
-        {"article_id": row["id"], "field": field, "term": term, "tf": tf, "field_length": len(words)}
+        {
+            "article_id": row["id"],
+            "field": field,
+            "term": term,
+            "tf": tf,
+            "field_length": len(words),
+        }
         for row in articles
         for field in ("title", "abstract")
         for words in [analysed(row[field])]

@@ -65,7 +65,9 @@ class Tables:
             connection.sql("SET TimeZone = 'UTC'")
             for name in _SPECS:
                 path = self.folder / f"{name}.parquet"
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(
+                    str(path / "*" if path.is_dir() else path)
+                ).create_view(name)
             return pa.table(connection.sql(statement)).to_pylist()
 
     def shared(self, name: str) -> list[dict]:
@@ -120,7 +122,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The rows are equal in any order, floats to nine digits."""
     for one, other in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert one.keys() == other.keys(), f"{list(one)} != {list(other)}"
-        wrong = {name: (one[name], other[name]) for name in one if not _is_close(one[name], other[name])}
+        wrong = {
+            name: (one[name], other[name]) for name in one if not _is_close(one[name], other[name])
+        }
         assert not wrong, f"{wrong!r:.600} in {one!r:.400}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
@@ -154,6 +158,8 @@ def stopped_before_writing(spec):
             raise RuntimeError("stopped by the test")
         return write(table, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(Table, "_write", stop_or_write)
         yield

@@ -76,7 +76,9 @@ def read_pubmed(root, whole):
         "title": clean(first_text(find("ArticleTitle"), whole=whole)),
         "abstract": " ".join(filled(find("AbstractText"), clean, whole)),
         "has_markup": any(map(children, find("ArticleTitle")[:1] + find("AbstractText"))),
-        "journal": clean(first_text(under("Journal", "Title")) or first_text(find("ISOAbbreviation"))),
+        "journal": clean(
+            first_text(under("Journal", "Title")) or first_text(find("ISOAbbreviation"))
+        ),
         "authors": [" ".join(name).strip() for name in names if name[0]],
         "keywords": filled(find("Keyword"), str.strip),
         "mesh_terms": filled(under("MeshHeading", "DescriptorName"), str.strip),
@@ -158,7 +160,9 @@ def test_every_record_is_published_or_quarantined(spark, data, out, job, source)
     expected = records(data, source)
     check_columns(job(spark, data.path, out), valid(expected))
 
-    published = grouped(data.stored(spark, out, schemas.PUBLISHED_ARTICLES), "origin_id", "record_no")
+    published = grouped(
+        data.stored(spark, out, schemas.PUBLISHED_ARTICLES), "origin_id", "record_no"
+    )
     assert len(published) == len(valid(expected))
     for row in valid(expected):
         [message] = published[row["poll_id"], row["record_no"]]
@@ -220,7 +224,9 @@ def test_collection_cycle(spark, data):
     polls, by_poll = data.rows("polls"), grouped(records(data), "poll_id")
 
     def counters(level, run_id, query_text, some_polls):
-        reasons = Counter(r["reason"] for poll in some_polls for r in by_poll.get(poll["poll_id"], []))
+        reasons = Counter(
+            r["reason"] for poll in some_polls for r in by_poll.get(poll["poll_id"], [])
+        )
         times = [poll["fetched_at"] for poll in some_polls]
         return {
             "level": level,
@@ -238,7 +244,10 @@ def test_collection_cycle(spark, data):
     expected = [
         counters("all", None, None, polls),
         *(counters("run", run, None, some) for run, some in grouped(polls, "run_id").items()),
-        *(counters("query", *key, some) for key, some in grouped(polls, "run_id", "query_text").items()),
+        *(
+            counters("query", *key, some)
+            for key, some in grouped(polls, "run_id", "query_text").items()
+        ),
     ]
     check_columns(collect.collection_cycle(spark, data.path), expected)
 
@@ -247,7 +256,9 @@ def new_silver_rows(tables):
     archived, rows = {row["id"] for row in tables.rows("articles_raw")}, []
     for article, copies in grouped(valid(records(tables)), "id").items():
         if article not in archived:
-            first = min(copies, key=lambda row: (row["fetched_at"], row["poll_id"], row["record_no"]))
+            first = min(
+                copies, key=lambda row: (row["fetched_at"], row["poll_id"], row["record_no"])
+            )
             combined = f"{clean(first['title'])} [SEP] {clean(first['abstract'])}"
             typed = {"publication_date": typed_date(first["publication_date"])}
             rows.append({**first, **typed, "copies": len(copies), "text_combined": combined})

@@ -57,7 +57,9 @@ def test_every_article_is_in_silver_or_in_quarantine(spark, data, out):
 
 def test_gold_names_why_it_refuses_a_vector(spark, awkward, out):
     enrich.gold_articles(spark, awkward.path, out)
-    reasons = Counter(row["reason"] for row in awkward.stored(spark, out, schemas.QUARANTINED_VECTORS))
+    reasons = Counter(
+        row["reason"] for row in awkward.stored(spark, out, schemas.QUARANTINED_VECTORS)
+    )
     assert reasons.pop("no_article") > 0
     assert reasons == {"no_vector": 1, "wrong_size": 2, "all_zero": 1, "not_finite": 4}
 
@@ -71,7 +73,9 @@ def test_advancing_resumes_and_then_changes_nothing(spark, awkward, out):
     assert all(row["old_status"] == row["new_status"] for row in again)
     assert_same_rows(only(again, "id", "new_status"), only(moved, "id", "new_status"))
     reached = grouped([row for row in moved if row["picked"]], "new_status")
-    silver, gold = (awkward.stored(spark, out, s) for s in (schemas.ARTICLES_SILVER, schemas.ARTICLES_GOLD))
+    silver, gold = (
+        awkward.stored(spark, out, s) for s in (schemas.ARTICLES_SILVER, schemas.ARTICLES_GOLD)
+    )
     assert_same_rows(only(silver, "id"), only(reached["silver"] + reached["gold"], "id"))
     assert_same_rows(only(gold, "id"), only(reached["gold"], "id"))
 
@@ -111,7 +115,10 @@ def test_embeddings_ignore_case_and_spacing_and_repeat(spark, tmp_path, out):
     articles = [{"id": str(number), "title": title} for number, title in enumerate(titles)]
     tables = Tables.create(tmp_path / "data", articles_raw=articles)
     first, second = (
-        [row["embedding"] for row in rows_of(enrich.embed_articles(spark, tables.path, out).orderBy(1))]
+        [
+            row["embedding"]
+            for row in rows_of(enrich.embed_articles(spark, tables.path, out).orderBy(1))
+        ]
         for _ in range(2)
     )
     assert first == second
@@ -140,7 +147,9 @@ def test_classifier_beats_the_commonest_label(spark, data):
         assert np.mean([row["label"] == row["predicted_label"] for row in judged]) >= baseline + 0.2
 
 
-@pytest.mark.parametrize(("categories", "answer"), [([], (None, None)), (["cs.LG"], ("cs.LG", 1.0))])
+@pytest.mark.parametrize(
+    ("categories", "answer"), [([], (None, None)), (["cs.LG"], ("cs.LG", 1.0))]
+)
 def test_classifier_with_too_few_labels_to_learn_from(spark, tmp_path, categories, answer):
     old = {"id": "old", "arxiv_categories": categories, "collected_at": hours_ago(9000)}
     tables = Tables.create(tmp_path, articles_raw=[old, {"id": "new"}])
@@ -162,7 +171,9 @@ def test_clusters_are_settled_around_their_means(spark, data):
     }
     settled = 0
     for row in rows:
-        away = {n: np.linalg.norm(units[row["article_id"]] - centre) for n, centre in centres.items()}
+        away = {
+            n: np.linalg.norm(units[row["article_id"]] - centre) for n, centre in centres.items()
+        }
         assert row["distance"] == pytest.approx(away[row["cluster_id"]], abs=1e-9)
         assert row["cluster_size"] == len(clusters[row["cluster_id"]])
         settled += away[row["cluster_id"]] <= min(away.values()) + 1e-12
@@ -172,7 +183,9 @@ def test_clusters_are_settled_around_their_means(spark, data):
 def test_clustering_recovers_planted_areas_in_every_run(spark, tmp_path):
     random = np.random.default_rng(3)
     centres = random.normal(size=(10, 768))
-    areas = [area for area, size in enumerate([150, 60, 30, 20, 10, 8, 6, 5, 4, 4]) for _ in range(size)]
+    areas = [
+        area for area, size in enumerate([150, 60, 30, 20, 10, 8, 6, 5, 4, 4]) for _ in range(size)
+    ]
     vectors = [
         {
             "article_id": f"{area}-{number}",

@@ -41,7 +41,9 @@ def sides(tables):
 
 
 def articles_per_user(pairs):
-    return {user: set(grouped(rows, "article_id")) for user, rows in grouped(pairs, "user_id").items()}
+    return {
+        user: set(grouped(rows, "article_id")) for user, rows in grouped(pairs, "user_id").items()
+    }
 
 
 def test_learned_recommendations_beat_popularity(spark, data):
@@ -121,7 +123,9 @@ def test_experiment_results(spark, data, tmp_path, out):
     scores = {("collaborative", None, None): by_readers}
     for model in ("biobert", "scibert", "pubmedbert"):
         whole = content_scores(train, vectors.get(model, {}), seen)
-        scores["content_based", model, None] = {user: dict(best(of, 50)) for user, of in whole.items()}
+        scores["content_based", model, None] = {
+            user: dict(best(of, 50)) for user, of in whole.items()
+        }
     by_content = scores["content_based", "biobert", None]
     for alpha in (0.25, 0.5, 0.75):
         scores["hybrid", "biobert", alpha] = {
@@ -132,7 +136,9 @@ def test_experiment_results(spark, data, tmp_path, out):
 
     assert len(grouped(rows, *SETTING, "k_value")) == len(rows) == 21
     for row in rows:
-        expected = mean_metrics(scores[tuple(row[name] for name in SETTING)], relevant, row["k_value"])
+        expected = mean_metrics(
+            scores[tuple(row[name] for name in SETTING)], relevant, row["k_value"]
+        )
         is_exact = row["algorithm"] == "collaborative" or not relevant
         slack = {"abs": 1e-9} if is_exact else {"rel": 0.1, "abs": 0.002}
         assert [row[name] for name in METRICS] == pytest.approx(expected, **slack)
@@ -140,4 +146,6 @@ def test_experiment_results(spark, data, tmp_path, out):
         assert row["num_articles"] == len(grouped(train + test, "article_id"))
     recorded = data.stored(spark, out, schemas.EVALUATION_RESULTS)
     assert len(grouped(recorded, "id")) == 21
-    assert all(row["experiment_name"] and row["dataset_name"] and row["created_at"] for row in recorded)
+    assert all(
+        row["experiment_name"] and row["dataset_name"] and row["created_at"] for row in recorded
+    )

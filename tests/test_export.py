@@ -15,18 +15,24 @@ def test_documents_hold_the_stored_rows_and_meet_their_schemas(spark, data, out)
     stored = data.stored(spark, out, schemas.EXPORTED_DOCUMENTS)
 
     def check_documents(collection, expected):
-        documents = {row["id"]: json.loads(row["document"]) for row in by_collection.get(collection, [])}
+        documents = {
+            row["id"]: json.loads(row["document"]) for row in by_collection.get(collection, [])
+        }
         for row in expected:
             document = documents[row.get("id", row.get("user_id"))]
             assert_same_rows([{name: document.get(name) for name in row}], [row])
 
     by_collection = grouped(stored, "collection")
-    articles, readers = data.expected(enrich.enriched_articles), data.expected(recommend.profile_summaries)
+    articles, readers = data.expected(enrich.enriched_articles), data.expected(
+        recommend.profile_summaries
+    )
     check_documents("articles_enriched", articles)
     check_documents("user_profiles", readers)
     check_documents("user_profiles", only(data.shared("profiles"), "user_id", "profile_vector"))
     assert len(manifest) == len(stored) == len(articles) + len(readers)
-    assert sum(row["bytes"] for row in manifest) == sum(len(row["document"].encode()) for row in stored)
+    assert sum(row["bytes"] for row in manifest) == sum(
+        len(row["document"].encode()) for row in stored
+    )
     assert not any(row["warnings"] for row in manifest)
 
 

@@ -27,7 +27,13 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_cleaning_deletes_control_characters_last(spark):
-    cases = {None: "", " a\t\n b\xa0c ": "a b c", "a \x00 b": "a  b", "a\x1fb": "a b", "\x00 \x00": " "}
+    cases = {
+        None: "",
+        " a\t\n b\xa0c ": "a b c",
+        "a \x00 b": "a  b",
+        "a\x1fb": "a b",
+        "\x00 \x00": " ",
+    }
     check(spark, text.clean, cases)
 
 
@@ -41,7 +47,9 @@ def test_white_space_is_exactly_that_of_python(spark):
 @given(st.lists(st.text("aZé9ß𝒳試İ²_-. \t\n\x00\x1f\x7f\x85​　"), min_size=60, max_size=60))
 def test_text_functions_agree_with_plain_python(spark, texts):
     def everything(of):
-        return F.struct(text.strip(of), text.clean(of), text.terms(of), F.sort_array(text.trigrams(of)))
+        return F.struct(
+            text.strip(of), text.clean(of), text.terms(of), F.sort_array(text.trigrams(of))
+        )
 
     results = [list(result.values()) for result in apply(spark, everything, texts)]
     assert results == [
@@ -66,13 +74,27 @@ def test_typed_dates(spark):
 
 def test_instants_are_utc_unless_they_say_otherwise(spark):
     noon = datetime(2025, 6, 1, 12, tzinfo=UTC)
-    spellings = ["12:00", "12:00Z", "12:00:00", "12:00:00,0", "14:00+02", "17:30:00+0530", "11:00-01:00"]
+    spellings = [
+        "12:00",
+        "12:00Z",
+        "12:00:00",
+        "12:00:00,0",
+        "14:00+02",
+        "17:30:00+0530",
+        "11:00-01:00",
+    ]
     cases = {f"2025-06-01T{time}": noon for time in spellings}
-    check(spark, dates.parse_instant, cases | dict.fromkeys(["2025-06-01", "2025-06-31T12:00", "now"]))
+    check(
+        spark, dates.parse_instant, cases | dict.fromkeys(["2025-06-01", "2025-06-31T12:00", "now"])
+    )
 
 
 def test_instants_are_written_with_six_fraction_digits(spark):
-    written = ["2025-03-09T02:30:00.000000", "2025-11-02T04:00:00.120000", "1969-12-31T23:59:59.999999"]
+    written = [
+        "2025-03-09T02:30:00.000000",
+        "2025-11-02T04:00:00.120000",
+        "1969-12-31T23:59:59.999999",
+    ]
     cases = {datetime.fromisoformat(f"{each}Z"): each for each in written}
     check(spark, dates.format_instant, cases, "timestamp")
     check(spark, dates.utc_day, {instant: instant.date() for instant in cases}, "timestamp")
@@ -82,8 +104,19 @@ def test_json_values_are_never_converted(spark):
     def count(of):
         return json_values.as_int(json_values.parse_object(of, ["n"])["n"])
 
-    refused = ['{"n": "1"}', '{"n": 1.0}', '{"n": 2147483648}', '{"N": 1}', '{"n": 1},1', '{"n": 1}]']
-    check(spark, count, {'{"n": -2147483648}': -(2**31), '{"n": 1, "n": 2}': 2} | dict.fromkeys(refused))
+    refused = [
+        '{"n": "1"}',
+        '{"n": 1.0}',
+        '{"n": 2147483648}',
+        '{"N": 1}',
+        '{"n": 1},1',
+        '{"n": 1}]',
+    ]
+    check(
+        spark,
+        count,
+        {'{"n": -2147483648}': -(2**31), '{"n": 1, "n": 2}': 2} | dict.fromkeys(refused),
+    )
 
 
 def test_stable_uuids_keep_their_parts_apart(spark):
@@ -95,7 +128,10 @@ def test_stable_uuids_keep_their_parts_apart(spark):
 
 
 def test_stop_words_go_before_stemming_and_folding_comes_last(spark):
-    cases = {"The Ands of cafés, RUNNING Straße Strasse": "and cafe run strasse strass".split(), None: []}
+    cases = {
+        "The Ands of cafés, RUNNING Straße Strasse": "and cafe run strasse strass".split(),
+        None: [],
+    }
     check(spark, index_terms, cases)
 
 

@@ -1,4 +1,4 @@
-"""The jobs that run a caller's language model, on a made-up model that looks tokens up in a table."""
+"""Jobs that run a caller's language model, on a made-up model that only looks tokens up."""
 
 import numpy as np
 import pytest
@@ -16,7 +16,9 @@ def proto(*fields) -> bytes:
     """A protocol buffer message from ``(field number, integer or bytes)`` pairs."""
 
     def varint(number):
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(
+            number // 128
+        )
 
     return b"".join(
         varint(8 * number) + varint(value)
@@ -47,7 +49,10 @@ def model_dir(tmp_path):
 
 
 def test_text_beyond_the_model_window_counts(spark, tmp_path, model_dir):
-    articles = [{"id": "long", "title": "gene " * 600, "abstract": "weather " * 800}, {"id": "none"}]
+    articles = [
+        {"id": "long", "title": "gene " * 600, "abstract": "weather " * 800},
+        {"id": "none"},
+    ]
     tables = Tables.create(tmp_path / "data", articles_raw=articles)
     vectors = enrich.transformer_embeddings(spark, tables.path, model="toy", model_dir=model_dir)
     assert vectors.collect() == [("long", "toy", 3, pytest.approx([0.6, 0, 0.8]))]

@@ -34,7 +34,9 @@ def test_registering_again_leaves_stored_users_alone(spark, awkward, out):
     assert len({row["email"] for row in after}) == len({row["id"] for row in after}) == len(after)
     refused = awkward.stored(spark, out, schemas.QUARANTINED_SIGNUPS)
     assert len(refused) == len({row["change_id"] for row in refused})
-    assert {"not_null:email", "not_null:nom", "max_length:nom"} <= {row["reason"] for row in refused}
+    assert {"not_null:email", "not_null:nom", "max_length:nom"} <= {
+        row["reason"] for row in refused
+    }
 
 
 def test_updating_again_gives_the_same_table(spark, awkward, out):
@@ -67,4 +69,6 @@ def test_expiring_again_removes_nothing(spark, awkward, out):
 
 def test_the_article_store_returns_what_was_written(spark, awkward, out):
     maintain.load_article_store(spark, awkward.path, out)
-    assert_same_rows(awkward.stored(spark, out, schemas.ARTICLE_STORE), awkward.rows("articles_raw"))
+    assert_same_rows(
+        awkward.stored(spark, out, schemas.ARTICLE_STORE), awkward.rows("articles_raw")
+    )

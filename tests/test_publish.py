@@ -72,7 +72,9 @@ def test_the_size_limit_is_inclusive_and_publishing_twice_adds_nothing(spark, tm
         {"message_id": extra, "topic": "articles.raw", "msg_value": frame % ("x" * (room + extra))}
         for extra in (0, 1)
     ]
-    tables = Tables.create(tmp_path / "data", topic_messages=[{**m, "sent_at": NOW} for m in messages])
+    tables = Tables.create(
+        tmp_path / "data", topic_messages=[{**m, "sent_at": NOW} for m in messages]
+    )
     for _ in range(2):
         rows = rows_of(publish.publish_articles(spark, tables.path, out))
         assert {row["message_id"]: row["outcome"] for row in rows} == {0: "sent", 1: "failed"}
@@ -98,7 +100,8 @@ def test_publish_interactions(spark, data, out):
     ]
     stored = data.stored(spark, out, schemas.PUBLISHED_INTERACTIONS)
     assert_same_rows(
-        only(stored, "key", "value"), [{"key": None, "value": row["published_value"]} for row in rows]
+        only(stored, "key", "value"),
+        [{"key": None, "value": row["published_value"]} for row in rows],
     )
     for row in rows:
         row["value"] = json.loads(row.pop("published_value"))
@@ -117,13 +120,17 @@ def test_conform_articles(spark, data):
         count = article.get("citations_count")
         return {**row, "citations_count": count if is_int32(count) else 0}
 
-    expected = [conformed(*each) for each in messages_of(data, "articles.raw") if each[1] is not None]
+    expected = [
+        conformed(*each) for each in messages_of(data, "articles.raw") if each[1] is not None
+    ]
     assert_same_rows(rows_of(publish.conform_articles(spark, data.path)), expected)
 
 
 def test_audit_documents(spark, data):
     tests = {
-        **{key: lambda value: isinstance(value, str) for key in TEXT_DEFAULTS.keys() - {"language"}},
+        **{
+            key: lambda value: isinstance(value, str) for key in TEXT_DEFAULTS.keys() - {"language"}
+        },
         **{key: lambda value: isinstance(value, list) for key in LIST_KEYS},
         "citations_count": is_int32,
         "collected_at": instant,

@@ -34,7 +34,9 @@ def test_filters_never_read_vectors_or_texts(plan_of):
 
 
 def test_per_user_rankings_are_cut_before_the_shuffle(plan_of):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(report.recent_interactions))
+    assert re.search(
+        r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(report.recent_interactions)
+    )
 
 
 def test_a_message_is_parsed_once(plan_of):

@@ -44,7 +44,12 @@ def revised_articles(tables):
 
 def term_statistics(articles):
     return [
-        {"field": field, "term": term, "articles": len(rows), "occurrences": sum(r["tf"] for r in rows)}
+        {
+            "field": field,
+            "term": term,
+            "articles": len(rows),
+            "occurrences": sum(r["tf"] for r in rows),
+        }
         for (field, term), rows in grouped(brute_force.postings(articles), "field", "term").items()
     ]
 
@@ -84,7 +89,9 @@ def test_hybrid_search(spark, data):
     archived, expected = {row["id"] for row in articles}, []
     for query, scores in brute_force.bm25(articles, data.rows("search_queries")).items():
         by_text = ranks(scores)
-        by_vector = ranks({key: of for key, of in cosines.get(query, {}).items() if key in archived})
+        by_vector = ranks(
+            {key: of for key, of in cosines.get(query, {}).items() if key in archived}
+        )
         fused = Counter()
         for article, rank in [*by_text.items(), *by_vector.items()]:
             fused[article] += 1 / (60 + rank)
@@ -123,7 +130,9 @@ def test_match_preprints(spark, data):
 
 def test_approximate_search_builds_its_index_once(spark, data, out):
     first, second = (rows_of(search.approximate_top_k(spark, data.path, out)) for _ in range(2))
-    check_neighbours(first, ("query_id", "article_id", "similarity"), brute_force.query_cosines(data))
+    check_neighbours(
+        first, ("query_id", "article_id", "similarity"), brute_force.query_cosines(data)
+    )
     assert_same_rows(second, first)
     assert not Warehouse(spark, data.path, out).table(schemas.VECTOR_INDEX).superseded_paths()
 

@@ -46,7 +46,9 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, events):
 
 
 def test_tiles_are_small_and_hold_every_pair_once(events):
-    left, right = events.select("key", "id"), events.filter("id < 300").selectExpr("key", "id AS other")
+    left, right = events.select("key", "id"), events.filter("id < 300").selectExpr(
+        "key", "id AS other"
+    )
     tiled, _ = tile(left, right, ["key"], ("id", "other"), (100, 40))
     assert tiled.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] < 150
 
@@ -77,7 +79,9 @@ def test_top_k_equals_a_plain_window(events, k):
 
 
 def test_vector_means_carry_a_key_across_batches(spark, events):
-    rows = events.filter("id < 600").selectExpr("key", "id + 1.0D AS weight", "array(id * 1.0D) AS vector")
+    rows = events.filter("id < 600").selectExpr(
+        "key", "id + 1.0D AS weight", "array(id * 1.0D) AS vector"
+    )
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         means = rows_of(mean_vectors(rows, ["key"]))
     expected = rows.groupBy("key").agg(
@@ -110,7 +114,9 @@ def test_crawlers_cost_no_pair_per_two_articles(spark, tmp_path, monkeypatch):
 
 
 def test_a_long_chain_is_one_component(spark):
-    chains = spark.range(3000).filter("id != 1999").selectExpr("string(id) AS a", "string(id + 1) AS b")
+    chains = spark.range(3000).filter("id != 1999").selectExpr(
+        "string(id) AS a", "string(id + 1) AS b"
+    )
     components = graphs.connected_components(chains).groupBy("leader").count()
     assert sorted(row["count"] for row in components.collect()) == [1001, 2000]
 
@@ -138,11 +144,15 @@ def test_the_vector_index_probes_as_far_as_the_data_needs(spark, monkeypatch, sp
 
 def test_search_by_inner_product_is_exact(spark, cluster_like):
     random = np.random.default_rng(4)
-    items, offered = as_points(spark, random.normal(size=(500, 6)) * random.lognormal(size=(500, 1)))
+    items, offered = as_points(
+        spark, random.normal(size=(500, 6)) * random.lognormal(size=(500, 1))
+    )
     queries, asking = as_points(spark, random.normal(size=(30, 6)))
     seen = [("p0000", item) for item in list(offered)[:495]] + [("p0001", "p0002")]
     truth = {
-        query: {item: np.dot(one, other) for item, other in offered.items() if (query, item) not in seen}
+        query: {
+            item: np.dot(one, other) for item, other in offered.items() if (query, item) not in seen
+        }
         for query, one in asking.items()
     }
     found = unseen_neighbours(largest_products, queries, items, spark.createDataFrame(seen), 10)

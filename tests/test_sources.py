@@ -38,7 +38,15 @@ def test_appends_inserts_and_merges_apply_in_order(spark, table):
     table.merge(pairs(spark, "('c', 3), (NULL, 3), ('d', 3)"))
     table.insert_missing(pairs(spark, "('a', 4), ('d', 4), ('e', 4), (NULL, 4)"))
     table.merge(pairs(spark, "('d', 5), ('d', 6)"))
-    assert contents(table) == [("a", 1), ("b", 1), ("c", 3), ("d", 5), ("d", 6), ("e", 4), (None, 3)]
+    assert contents(table) == [
+        ("a", 1),
+        ("b", 1),
+        ("c", 3),
+        ("d", 5),
+        ("d", 6),
+        ("e", 4),
+        (None, 3),
+    ]
 
 
 def test_a_labelled_write_happens_once_even_after_compaction(spark, table, monkeypatch):
