@@ -7,6 +7,7 @@ statements ``plans/sql/shared/a.sql`` and ``b.sql`` available to it as the table
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def shared_sql(name: str) -> str:
@@ -22,11 +23,16 @@ def _with_shared(statement: str) -> str:
     return f"WITH {tables}\nSELECT * FROM (\n{statement}\n)"
 
 
-def sql_definitions() -> dict[str, str]:
-    """The statement of each job that has one, by job name."""
+def statement_files() -> dict[str, Traversable]:
+    """The file of each job that has a statement, by job name."""
     return {
-        file.name.removesuffix(".sql"): _with_shared(file.read_text("utf-8"))
+        file.name.removesuffix(".sql"): file
         for package in ("paperloom.plans", "paperloom.streaming")
-        for file in sorted((files(package) / "sql").iterdir(), key=lambda file: file.name)
+        for file in (files(package) / "sql").iterdir()
         if file.name.endswith(".sql")
     }
+
+
+def job_sql(name: str) -> str:
+    """A job's statement, ready to run."""
+    return _with_shared(statement_files()[name].read_text("utf-8"))

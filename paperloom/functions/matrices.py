@@ -7,6 +7,9 @@ import pyarrow as pa
 
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Rankings compare six decimals, so a score lower by up to this much may still tie.
+TIE_MARGIN = 2e-6
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as the rows of a matrix. There must be at least one."""
@@ -48,9 +51,17 @@ def best_entries(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np
     Scores that agree to six decimals are tied, and the leftmost of them wins.
     """
     depths = np.minimum(depths, scores.shape[1])
-    columns = []
-    for row, depth in zip(scores, depths):
-        near_the_top = np.flatnonzero(row >= np.partition(row, -depth)[-depth] - 2e-6)
+    columns = [np.empty(0, np.intp)]
+    for number in np.flatnonzero(depths):
+        row, depth = scores[number], depths[number]
+        near_the_top = np.flatnonzero(row >= np.partition(row, -depth)[-depth] - TIE_MARGIN)
         best_first = np.argsort(-np.floor(row[near_the_top] * 1e6 + 0.5), kind="stable")
         columns.append(near_the_top[best_first[:depth]])
     return np.repeat(np.arange(len(scores)), depths), np.concatenate(columns)
+
+
+def update_leading(leading: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's highest values of both matrices, and how many of its ``scores`` can match them."""
+    count = leading.shape[1]
+    leading = np.partition(np.hstack([leading, scores]), -count, axis=1)[:, -count:]
+    return leading, (scores >= leading[:, :1] - TIE_MARGIN).sum(axis=1)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.selection import with_typed_date
-from paperloom.operators.stages import with_embedded_flag
 from paperloom.schemas import ARTICLE_CATALOG
 
 # What a newer message of an article replaces.
@@ -15,10 +14,10 @@ REVISED_FIELDS = ("source", "title", "publication_date", "journal", "citations_c
 DEFAULTS = {"citations_count": 0}
 
 
-def entries(archive: DataFrame, vectors: DataFrame, created_at: Column) -> DataFrame:
-    """A catalogue row for each archived article."""
+def entries(articles: DataFrame, created_at: Column) -> DataFrame:
+    """A catalogue row for each archived article, which must come with ``is_embedded``."""
     return (
-        with_embedded_flag(with_typed_date(archive), vectors)
+        with_typed_date(articles)
         .withColumns({"created_at": created_at, "updated_at": created_at})
         .select(*ARTICLE_CATALOG.columns)
     )

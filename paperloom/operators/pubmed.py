@@ -143,6 +143,7 @@ def resolve_ids(polls: DataFrame, archive: DataFrame) -> DataFrame:
     """For each id that a poll asked for: how often it came, and where else it is known."""
     delivered = (
         well_formed_records(polls, SOURCE, _IDENTITY)
+        .filter(F.size("parts.pmids") > 0)
         .select("poll_id", native_id(F.col("parts")).alias("pmid"))
         .withColumn("requested", F.lit(False))
     )

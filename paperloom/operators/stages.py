@@ -82,10 +82,15 @@ def gold(valid: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def refused_vectors(vectors: DataFrame, valid: DataFrame) -> DataFrame:
-    """The vectors that are unusable or belong to no valid article, with their ``reason``."""
-    matched = flag_matches(vectors, valid.select(F.col("id").alias("article_id")), "matched")
-    reason = F.coalesce(vector_flaw(F.col("embedding")), F.when(~F.col("matched"), "no_article"))
-    return split_by_reason(matched, reason)[1].drop("matched")
+    """The keys of the vectors that are unusable or of no valid article, with the ``reason``."""
+    flaw = vector_flaw(F.col("embedding")).alias("flaw")
+    matched = flag_matches(
+        vectors.select("article_id", "embedding_model", flaw),
+        valid.select(F.col("id").alias("article_id")),
+        "matched",
+    )
+    reason = F.coalesce("flaw", F.when(~F.col("matched"), "no_article"))
+    return split_by_reason(matched, reason)[1].drop("flaw", "matched")
 
 
 def with_embedded_flag(articles: DataFrame, vectors: DataFrame) -> DataFrame:

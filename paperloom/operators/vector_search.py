@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import Measure, best_entries, cosine, inner_product, to_matrix
+from paperloom.functions.matrices import (
+    TIE_MARGIN,
+    Measure,
+    best_entries,
+    cosine,
+    inner_product,
+    to_matrix,
+    update_leading,
+)
 from paperloom.functions.vectors import is_usable
 from paperloom.operators.partitioning import TILE, collect_if_small, task_count, tile
 from paperloom.operators.ranking import numbered, top_k, top_scores
@@ -45,15 +53,31 @@ def query_points(queries: DataFrame) -> DataFrame:
     return usable_points(queries, "query_id", "query_vector")
 
 
-def _best_pairs(queries: pa.Table, items: pa.Table, measure: Measure) -> pa.Table:
-    """Each query's ``depth`` best items, ties by ascending id. Neither table may be empty."""
+def split_by_model(rows: pa.Table) -> dict[str, pa.Table]:
+    models = rows["model"]
+    return {model.as_py(): rows.filter(pc.equal(models, model)) for model in models.unique()}
+
+
+def _best_pairs(
+    queries: pa.Table, items: pa.Table, measure: Measure, leading: np.ndarray | None = None
+) -> pa.Table:
+    """Each query's ``depth`` best items, ties by ascending id. Neither table may be empty.
+
+    ``leading`` holds each query's best scores among earlier items and is brought up to date. Items
+    that fall short of them are left out.
+    """
     by_id = pc.sort_indices(items["id"]).to_numpy()
     item_matrix = to_matrix(items["vector"])[by_id].astype(np.float64, copy=False)
     found = []
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        some = queries.slice(start, _QUERIES_PER_PRODUCT)
+        span = slice(start, start + _QUERIES_PER_PRODUCT)
+        some = queries[span]
         scores = measure(to_matrix(some["vector"]).astype(np.float64, copy=False), item_matrix)
-        rows, columns = best_entries(scores, some["depth"].to_numpy())
+        depths = some["depth"].to_numpy()
+        if leading is not None:
+            leading[span], contenders = update_leading(leading[span], scores)
+            depths = np.minimum(depths, contenders)
+        rows, columns = best_entries(scores, depths)
         pairs = {
             "model": some["model"].take(rows),
             "query_id": some["id"].take(rows),
@@ -106,10 +130,8 @@ def score_within_cells(queries: DataFrame, items: DataFrame, measure: Measure) -
     return by_tile(query_tiles).cogroup(by_tile(item_tiles)).applyInArrow(score_tile, schema)
 
 
-def exact_neighbours(
-    queries: DataFrame, items: DataFrame, k: int, measure: Measure = cosine
-) -> DataFrame:
-    """Each query's ``k`` best items; see ``ranked``.
+def exact_neighbours(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest items by cosine; see ``ranked``.
 
     Few queries are broadcast, and the items are scored as they are read, without a shuffle. More
     queries meet the items in tiles.
@@ -117,16 +139,17 @@ def exact_neighbours(
     queries = queries.select("model", "id", "vector", F.lit(k).alias("depth"))
     few = collect_if_small(queries, MAX_BROADCAST_QUERIES)
     if few is None:
-        return ranked(score_within_cells(in_one_cell(queries), in_one_cell(items), measure), k)
-    shared = items.sparkSession.sparkContext.broadcast(few)
+        return ranked(score_within_cells(in_one_cell(queries), in_one_cell(items), cosine), k)
+    shared = items.sparkSession.sparkContext.broadcast(split_by_model(few))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = shared.value
+        leading = {model: np.full((len(some), k), -np.inf) for model, some in asking.items()}
         for batch in batches:
-            for model in batch["model"].unique():
-                asking = shared.value.filter(pc.equal(shared.value["model"], model))
-                if len(asking):
-                    offered = pa.table(batch.filter(pc.equal(batch["model"], model)))
-                    yield from _best_pairs(asking, offered, measure).to_batches()
+            for model, offered in split_by_model(pa.table(batch)).items():
+                if model in asking:
+                    pairs = _best_pairs(asking[model], offered, cosine, leading[model])
+                    yield from pairs.to_batches()
 
     scanned = items.select("model", "id", "vector")
     return ranked(scanned.mapInArrow(score_batches, _pair_schema(queries, items)), k)
@@ -163,11 +186,10 @@ def largest_products(
     found = first_band.groupBy(F.col("query_id").alias("id")).agg(
         F.min("score").alias("to_beat"), F.count("*").alias("found")
     )
-    # Rankings compare six decimals, so a slightly lower score can still tie.
     promising = F.map_filter(
         F.create_map(*(F.lit(value) for row in later_bands for value in row)),
         lambda _, longest: (F.col("found") < F.col("depth"))
-        | (longest * F.col("length") >= F.col("to_beat") - 2e-6),
+        | (longest * F.col("length") >= F.col("to_beat") - TIE_MARGIN),
     )
     visits = materialize(
         queries.withColumn("length", length).join(found, "id").withColumn("cells", promising)

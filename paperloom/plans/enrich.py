@@ -144,8 +144,9 @@ def article_catalog(
     warehouse = Warehouse(spark, data_dir, out_dir)
     accepted, refused = CATALOG_RULES.enforce(warehouse.read(schemas.ARTICLES_RAW))
     warehouse.table(schemas.QUARANTINED_CATALOG_ROWS).replace(refused)
-    entries = catalog.entries(accepted, warehouse.read(schemas.ARTICLE_VECTORS), F.lit(as_of))
-    stored = warehouse.table(schemas.ARTICLE_CATALOG).replace(entries.fillna(catalog.DEFAULTS))
+    flagged = stages.with_embedded_flag(accepted, warehouse.read(schemas.ARTICLE_VECTORS))
+    entries = catalog.entries(flagged, F.lit(as_of)).fillna(catalog.DEFAULTS)
+    stored = warehouse.table(schemas.ARTICLE_CATALOG).replace(entries)
     return stored.drop("created_at", "updated_at")
 
 
@@ -158,15 +159,16 @@ def upsert_catalog(
 ) -> DataFrame:
     """Merge each article's last valid message into the catalogue, inserting or refreshing it.
 
-    If no catalogue is stored yet, it starts out as the whole archive.
+    If no catalogue is stored yet, it starts out as the whole archive, with nothing marked as
+    embedded. ``article_catalog`` sets those marks.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(schemas.ARTICLE_CATALOG)
     if table.exists():
         entries = table.read()
     else:
-        archive, vectors = map(warehouse.read, (schemas.ARTICLES_RAW, schemas.ARTICLE_VECTORS))
-        entries = catalog.entries(archive, vectors, F.col("collected_at"))
+        archive = warehouse.read(schemas.ARTICLES_RAW).withColumn("is_embedded", F.lit(False))
+        entries = catalog.entries(archive, F.col("collected_at"))
     messages = warehouse.read(schemas.TOPIC_MESSAGES)
     receipts = materialize(article_messages.received(messages, ["id", *catalog.REVISED_FIELDS]))
     quarantine = warehouse.table(schemas.QUARANTINED_REVISIONS)

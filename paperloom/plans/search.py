@@ -15,6 +15,7 @@ from paperloom.operators import (
     text_search,
     trigram_search,
 )
+from paperloom.operators.partitioning import spread
 from paperloom.operators.vector_index import VectorIndex, mutual_neighbours, recall_per_query
 from paperloom.operators.vector_search import article_points, exact_neighbours, query_points
 from paperloom.sources.scratch import materialize
@@ -166,7 +167,7 @@ def approximate_top_k(
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(schemas.VECTOR_INDEX)
     if recreate or not table.exists():
-        points = article_points(warehouse.read(schemas.ARTICLE_VECTORS))
+        points = article_points(spread(warehouse.read(schemas.ARTICLE_VECTORS)))
         # Tuning for longer lists than asked leaves room for queries that are unlike any article.
         table.replace(VectorIndex.build(points, depth=5 * k).to_rows())
     queries = query_points(warehouse.read(schemas.SEARCH_QUERIES))

@@ -415,7 +415,7 @@ EXPORTED_DOCUMENTS = TableSpec(
     partition_by=("collection",),
 )
 
-# Quarantine: refused input, kept whole beside the reason
+# Quarantine: refused input and the reason for refusing it
 
 QUARANTINED_RECORDS = TableSpec(
     "quarantine/records",
@@ -438,5 +438,7 @@ _REFUSED_ARTICLE = dict(**ARTICLES_RAW.columns, reason=STRING)
 QUARANTINED_ARTICLES = TableSpec("quarantine/articles", _REFUSED_ARTICLE, key=("id",))
 QUARANTINED_CATALOG_ROWS = TableSpec("quarantine/catalog", _REFUSED_ARTICLE, key=("id",))
 QUARANTINED_VECTORS = TableSpec(
-    "quarantine/vectors", dict(**ARTICLE_VECTORS.columns, reason=STRING), key=ARTICLE_VECTORS.key
+    "quarantine/vectors",
+    dict(article_id=STRING, embedding_model=STRING, reason=STRING),
+    key=ARTICLE_VECTORS.key,
 )

@@ -92,9 +92,13 @@ class Table:
         stored = self._write(rows, "merge" if self.exists() else "full", label)
         _, later = self._live_writes()
         if sum(write.kind == "merge" for write in later) >= MAX_PENDING_MERGES:
-            self.replace(self.read())
+            self.compact()
         return stored
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which speeds up reading after many small writes."""
+        self.replace(self.read())
+
     def superseded_paths(self) -> list[str]:
         """Folders that are no longer read, which an operator may expire."""
         snapshot, _ = self._live_writes()

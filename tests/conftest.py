@@ -52,8 +52,14 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "2g",
+            # Thousands of tiny queries run fastest with a quick compiler and a compact heap.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Results must not depend on the session's zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from paperloom.definitions import shared_sql, sql_definitions
+from paperloom.definitions import job_sql, shared_sql
 from paperloom.schemas import LANDED_TABLES
 from paperloom.sources.table import Table
 from paperloom.sources.warehouse import Warehouse
@@ -65,9 +65,8 @@ class Tables:
             connection.sql("SET TimeZone = 'UTC'")
             for name in _SPECS:
                 path = self.folder / f"{name}.parquet"
-                connection.read_parquet(
-                    str(path / "*" if path.is_dir() else path)
-                ).create_view(name)
+                pattern = path / "*" if path.is_dir() else path
+                connection.read_parquet(str(pattern)).create_view(name)
             return pa.table(connection.sql(statement)).to_pylist()
 
     def shared(self, name: str) -> list[dict]:
@@ -75,7 +74,7 @@ class Tables:
 
     def expected(self, job) -> list[dict]:
         """What the job's SQL statement returns on these tables."""
-        return self.sql(sql_definitions()[job.__name__])
+        return self.sql(job_sql(job.__name__))
 
     def stored(self, spark, out: str, spec) -> list[dict]:
         """The current rows of a table, as jobs that wrote to ``out`` left it."""

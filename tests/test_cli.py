@@ -5,14 +5,14 @@ from datetime import UTC, date, datetime
 import pyarrow.parquet as pq
 
 from paperloom import cli
-from paperloom.definitions import sql_definitions
+from paperloom.definitions import statement_files
 from paperloom.plans import report
 from tests.helpers import assert_same_rows
 
 
 def test_every_job_is_documented_and_every_statement_has_a_job():
     assert all(job.__doc__ for job in cli.jobs().values())
-    assert sql_definitions().keys() <= cli.jobs().keys()
+    assert statement_files().keys() <= cli.jobs().keys()
     assert "popular_articles" in cli.build_parser().format_help()
 
 

@@ -1,39 +1,42 @@
 """Exported documents."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from paperloom import schemas
 from paperloom.operators import audit
 from paperloom.plans import enrich, export, recommend
-from tests.helpers import assert_same_rows, grouped, only, rows_of
+from tests.helpers import assert_same_rows, only, rows_of
+
+
+def read_document(text):
+    return {
+        key: datetime.fromisoformat(value) if key.endswith("_at") else value
+        for key, value in json.loads(text).items()
+    }
 
 
 def test_documents_hold_the_stored_rows_and_meet_their_schemas(spark, data, out):
     manifest = rows_of(export.export_documents(spark, data.path, out))
     stored = data.stored(spark, out, schemas.EXPORTED_DOCUMENTS)
-
-    def check_documents(collection, expected):
-        documents = {
-            row["id"]: json.loads(row["document"]) for row in by_collection.get(collection, [])
-        }
-        for row in expected:
-            document = documents[row.get("id", row.get("user_id"))]
+    documents = {(row["collection"], row["id"]): read_document(row["document"]) for row in stored}
+
+    articles = data.expected(enrich.enriched_articles)
+    readers = data.expected(recommend.profile_summaries)
+    vectors = only(data.shared("profiles"), "user_id", "profile_vector")
+    for collection, key, rows in (
+        ("articles_enriched", "id", articles),
+        ("user_profiles", "user_id", readers + vectors),
+    ):
+        for row in rows:
+            document = documents[collection, row[key]]
             assert_same_rows([{name: document.get(name) for name in row}], [row])
-
-    by_collection = grouped(stored, "collection")
-    articles, readers = data.expected(enrich.enriched_articles), data.expected(
-        recommend.profile_summaries
-    )
-    check_documents("articles_enriched", articles)
-    check_documents("user_profiles", readers)
-    check_documents("user_profiles", only(data.shared("profiles"), "user_id", "profile_vector"))
-    assert len(manifest) == len(stored) == len(articles) + len(readers)
-    assert sum(row["bytes"] for row in manifest) == sum(
-        len(row["document"].encode()) for row in stored
-    )
-    assert not any(row["warnings"] for row in manifest)
+    assert len(stored) == len(articles) + len(readers)
+    for row in stored:
+        row.update(bytes=len(row.pop("document").encode()), warnings=0)
+    assert_same_rows(manifest, stored)
 
 
 @pytest.mark.parametrize(
