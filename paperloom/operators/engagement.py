@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.operators.partitioning import task_count
 from paperloom.operators.ranking import top_k
 from paperloom.settings import ENGAGED_ACTIONS
 
@@ -41,6 +42,14 @@ def pair_weights(interactions: DataFrame) -> DataFrame:
     )
 
 
+def by_reader(pairs: DataFrame) -> DataFrame:
+    """The pairs in even partitions, each reader's together unless they outgrow a partition.
+
+    What is then summed per reader is mostly complete before it is shuffled.
+    """
+    return pairs.repartitionByRange(task_count(pairs.sparkSession), *PAIR)
+
+
 def recent_pairs(pairs: DataFrame, count: int = RECENT_ARTICLES) -> DataFrame:
     """Each reader's most recently used articles by ``last_at``, with their ``rank``."""
     newest_first = [F.desc_nulls_last("last_at"), "article_id"]

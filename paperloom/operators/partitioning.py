@@ -45,6 +45,23 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def count_elements(rows: DataFrame, elements: Column, name: str, count: str) -> DataFrame:
+    """A row per distinct element of each row's array, with its count, and without a shuffle."""
+    ordered, ends = F.col("_ordered"), F.col("_ends")
+
+    def end_of_run(element: Column, at: Column) -> Column:
+        return F.when(~element.eqNullSafe(F.get(ordered, at + 1)), at)
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(F.get(ordered, end).alias(name), length.alias(count))
+
+    in_order = with_column_once(rows, "_ordered", F.sort_array(elements))
+    in_runs = with_column_once(in_order, "_ends", F.array_compact(F.transform(ordered, end_of_run)))
+    counted = with_column_once(in_runs, "_runs", F.transform(ends, run))
+    return counted.select(*rows.columns, F.inline("_runs"))
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows as an Arrow table, or None if there are more than ``max_rows``."""
     head = rows.limit(max_rows + 1).toArrow()

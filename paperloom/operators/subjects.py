@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from paperloom.functions.analysis import index_terms
 from paperloom.functions.matrices import unit_rows
 from paperloom.functions.text import title_and_abstract
-from paperloom.operators.partitioning import collect_if_small, spread, with_column_once
+from paperloom.operators.partitioning import (
+    collect_if_small,
+    count_elements,
+    spread,
+    with_column_once,
+)
 from paperloom.sources.scratch import materialize
 
 # Terms are hashed into buckets, as many as keep the broadcast model within 64 MB.
@@ -33,12 +38,8 @@ def _with_buckets(examples: DataFrame, count: int) -> DataFrame:
 
 def _train(training: DataFrame, labels: pa.Table, buckets: int) -> np.ndarray:
     """A row per bucket with its weight for each of the labels, its IDF already multiplied in."""
-    counts = materialize(
-        _with_buckets(training, buckets)
-        .select("article_id", "label", F.explode("buckets").alias("bucket"))
-        .groupBy("article_id", "label", "bucket")
-        .count()
-    )
+    counted = count_elements(_with_buckets(training, buckets), F.col("buckets"), "bucket", "count")
+    counts = materialize(counted.drop("buckets"))
     articles = pc.sum(labels["count"]).as_py()
     rarities = counts.groupBy("bucket").agg(F.log((articles + 1) / F.count("*")).alias("idf"))
     weight = F.log1p("count") * F.col("idf")

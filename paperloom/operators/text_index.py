@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.analysis import index_terms
-from paperloom.operators.partitioning import collect_if_small, lookup, spread, with_column_once
+from paperloom.operators.partitioning import (
+    collect_if_small,
+    count_elements,
+    lookup,
+    spread,
+    with_column_once,
+)
 from paperloom.operators.ranking import top_scores
 from paperloom.sources.scratch import materialize
 
@@ -19,18 +25,18 @@ MAX_PUSHED_TERMS = 2_000
 
 
 def index(articles: DataFrame) -> DataFrame:
-    """The index rows ``(article_id, field, term, tf, field_length)`` of the articles."""
+    """The index rows ``(article_id, field, term, tf, field_length)`` of the articles.
+
+    Each article is analysed and counted where it is read, so indexing shuffles no postings.
+    """
     texts = F.map_from_arrays(F.lit(list(FIELDS)), F.array(*FIELDS))
-    fields = spread(articles, "id").select(
+    fields = spread(articles).select(
         F.col("id").alias("article_id"), F.explode(texts).alias("field", "text")
     )
-    return (
-        with_column_once(fields, "terms", index_terms(F.col("text")))
-        .withColumn("field_length", F.size("terms"))
-        .withColumn("term", F.explode(F.array_append("terms", _MARKER)))
-        .groupBy("article_id", "field", "term", "field_length")
-        .agg(F.count("*").cast("int").alias("tf"))
-    )
+    analysed = with_column_once(fields, "terms", index_terms(F.col("text")))
+    measured = analysed.withColumn("field_length", F.size("terms"))
+    counted = count_elements(measured, F.array_append("terms", _MARKER), "term", "tf")
+    return counted.select("article_id", "field", "term", "tf", "field_length")
 
 
 def in_storage_order(index_rows: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def bm25(
         .agg(F.count("*").alias("filled"), F.avg("field_length").alias("mean_length"))
     )
     holding, tf = F.col("articles"), F.col("tf")
-    rarities = (
+    rarities = materialize(
         term_statistics(index_rows)
         .join(wanted, "term")
         .join(F.broadcast(per_field), "field")

@@ -1,6 +1,5 @@
 """Jobs that turn landed PubMed and arXiv responses into articles."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -10,12 +9,10 @@ from pyspark.sql import functions as F
 from paperloom import schemas
 from paperloom.operators import article_messages, articles, arxiv, collection, pubmed, stages
 from paperloom.settings import DEFAULT_AS_OF
-from paperloom.sources.job_log import logged_stage, new_job_id
+from paperloom.sources.job_log import logged_stage, new_job_id, report_delivery
 from paperloom.sources.scratch import materialize_measuring
 from paperloom.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def _collect_and_publish(
     warehouse: Warehouse,
@@ -27,7 +24,7 @@ def _collect_and_publish(
     collected, counts = materialize_measuring(records, **articles.outcome_counts())
     warehouse.table(schemas.PUBLISHED_ARTICLES).insert_missing(collection.messages(collected))
     warehouse.table(schemas.QUARANTINED_RECORDS).insert_missing(collection.unsent(collected))
-    logger.info("%s: %s", ", ".join(sources), {"collected": sum(counts.values()), **counts})
+    report_delivery(warehouse, "+".join(sources), counts)
     return collected
 
 

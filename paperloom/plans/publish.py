@@ -1,18 +1,15 @@
 """Jobs on the JSON messages that senders hand in for the two topics."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom import schemas
 from paperloom.operators import article_messages, articles, audit, interaction_messages
 from paperloom.settings import ARTICLE_TOPIC
+from paperloom.sources.job_log import report_delivery
 from paperloom.sources.scratch import materialize_measuring
 from paperloom.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def publish_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the valid submitted articles keyed by id; say what became of every message."""
@@ -25,7 +22,7 @@ def publish_articles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     quarantine = warehouse.table(schemas.QUARANTINED_SUBMISSIONS)
     topic.insert_missing(article_messages.outgoing(submitted))
     quarantine.insert_missing(article_messages.unsent(submitted))
-    logger.info("%s: %s", ARTICLE_TOPIC, counts)
+    report_delivery(warehouse, "submissions", counts)
     return submitted.drop("msg_value")
 
 

@@ -405,6 +405,11 @@ COLLECTION_COUNTERS = TableSpec(
         end_time=TIMESTAMP,
     ),
 )
+DELIVERY_REPORTS = TableSpec(
+    "delivery_reports",
+    dict(sender=STRING, collected=BIGINT, sent=BIGINT, failed=BIGINT, skipped=BIGINT),
+    key=("sender",),
+)
 AUDIT_WARNINGS = TableSpec(
     "audit_warnings", dict(message_id=BIGINT, field=STRING, violation=STRING)
 )

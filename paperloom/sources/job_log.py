@@ -1,14 +1,23 @@
-"""Progress entries that multi-stage jobs write to the job log."""
+"""What jobs record about their own work: the progress of stages, and delivery counts."""
 
+import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.schemas import JOB_LOGS
+from paperloom.schemas import DELIVERY_REPORTS, JOB_LOGS
 from paperloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+def _one_row(warehouse: Warehouse, **values: object) -> DataFrame:
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return warehouse.spark.range(1, numPartitions=1).select(*columns)
+
 
 def new_job_id() -> str:
     return f"job-{uuid.uuid4()}"
@@ -19,13 +28,8 @@ def logged_stage(warehouse: Warehouse, job_id: str, stage: str) -> Iterator[None
     """Log ``running`` before the block, then ``success`` or ``error``."""
 
     def log(status: str) -> None:
-        entry = warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(job_id).alias("spark_job_id"),
-            F.lit(stage).alias("stage"),
-            F.lit(status).alias("status"),
-            F.current_timestamp().alias("logged_at"),
-        )
-        warehouse.table(JOB_LOGS).append(entry)
+        entry = _one_row(warehouse, spark_job_id=job_id, stage=stage, status=status)
+        warehouse.table(JOB_LOGS).append(entry.withColumn("logged_at", F.current_timestamp()))
 
     log("running")
     try:
@@ -34,3 +38,10 @@ def logged_stage(warehouse: Warehouse, job_id: str, stage: str) -> Iterator[None
         log("error")
         raise
     log("success")
+
+
+def report_delivery(warehouse: Warehouse, sender: str, outcomes: Mapping[str, int]) -> None:
+    """Log and store how many of a sender's articles were sent, failed and skipped."""
+    counts = {"collected": sum(outcomes.values()), **outcomes}
+    logger.info("%s: %s", sender, counts)
+    warehouse.table(DELIVERY_REPORTS).merge(_one_row(warehouse, sender=sender, **counts))

@@ -26,11 +26,11 @@ class _Write(NamedTuple):
     number: str
     kind: str
     attempt: str
-    label: str
+    label: str = ""
 
     @property
     def folder(self) -> str:
-        return "-".join(self)
+        return "-".join(filter(None, self))
 
 
 class Table:

@@ -291,16 +291,16 @@ def test_polls_to_silver_resumes_and_never_doubles(spark, awkward, out):
     assert (logged[("silver", "error")], logged[("silver", "success")]) == (1, 2)
 
 
-def test_an_oversized_article_is_valid_but_not_published(spark, tmp_path, out, caplog):
+def test_an_oversized_article_is_valid_but_not_published(spark, tmp_path, out):
     record = "<PubmedArticle><PMID>{}</PMID><ArticleTitle>{}</ArticleTitle></PubmedArticle>"
     body = record.format(1, "Role of <i>ABC1</i> in yeast") + record.format(2, "試" * 3_500_000)
     poll = {"poll_id": 1, "run_id": 1, "source": "pubmed", "fetched_at": NOW, "body": body}
     tables = Tables.create(tmp_path / "data", polls=[poll])
 
-    with caplog.at_level("INFO", "paperloom"):
-        assert collect.collect_pubmed(spark, tables.path, out, whole_texts=True).count() == 2
+    assert collect.collect_pubmed(spark, tables.path, out, whole_texts=True).count() == 2
 
-    assert "'collected': 2, 'sent': 1, 'failed': 1, 'skipped': 0" in caplog.text
+    counts = {"sender": "pubmed", "collected": 2, "sent": 1, "failed": 1, "skipped": 0}
+    assert tables.stored(spark, out, schemas.DELIVERY_REPORTS) == [counts]
     [message] = tables.stored(spark, out, schemas.PUBLISHED_ARTICLES)
     assert json.loads(message["value"])["title"] == "Role of ABC1 in yeast"
     [refused] = tables.stored(spark, out, schemas.QUARANTINED_RECORDS)

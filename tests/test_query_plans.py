@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from paperloom.operators import text_index
 from paperloom.plans import collect, publish, report, search
 from tests.helpers import session_settings
 
@@ -49,3 +50,9 @@ def test_a_record_is_parsed_once(plan_of):
 
 def test_few_queries_score_vectors_where_they_are_read(plan_of):
     assert "Exchange" not in plan_of(search.cosine_top_k).split("MapInArrow")[1]
+
+
+def test_indexing_needs_no_shuffle(spark, capsys):
+    articles = spark.range(9).selectExpr("id", "string(id) AS title", "'a b' AS abstract")
+    text_index.in_storage_order(text_index.index(articles)).explain()
+    assert "Exchange" not in capsys.readouterr().out
