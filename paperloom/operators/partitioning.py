@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.sources import files
-from paperloom.sources.scratch import materialize
+from paperloom.sources.scratch import materialize_measuring
 
 TILE = ("tile_row", "tile_column")
 
@@ -98,25 +98,29 @@ def tile(
     ids: tuple[str, str],
     shape: tuple[int, int],
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut the work of matching two sides per key into tiles of about ``shape`` rows.
+    """Cut the work of matching two sides per key into tiles of at most about ``shape`` rows.
 
     Both sides gain the ``TILE`` columns. Rows are dealt to tiles by their ``ids`` and copied so
-    that every left row meets every right row of its key in exactly one tile. Keys that one side
+    that every left row meets every right row of its key in exactly one tile. Large tiles need fewer
+    copies, so they are made lower only where too few would leave tasks idle. Keys that one side
     lacks are left out. Both sides are read twice and should be cheap to read.
     """
 
-    def strips(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    def counts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count("*").alias(name))
 
-    grid = materialize(
-        strips(left, shape[0], "_rows").join(strips(right, shape[1], "_columns"), list(keys))
+    grid, measured = materialize_measuring(
+        counts(left, "_left").join(counts(right, "_right"), list(keys)), total=F.sum("_left")
     )
+    per_task = (measured["total"] or 0) / task_count(left.sparkSession)
+    height = min(shape[0], max(per_task, shape[0] / 8))
+    rows, columns = F.ceil(F.col("_left") / height), F.ceil(F.col("_right") / shape[1])
 
-    def own(row_id: str, count: str) -> Column:
-        return F.pmod(F.xxhash64(row_id), count).cast("int")
+    def own(row_id: str, count: Column) -> Column:
+        return F.pmod(F.xxhash64(row_id), count)
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
 
     def place(side: DataFrame, row: Column, column: Column) -> DataFrame:
         return lookup(side, grid, keys).select(
@@ -124,8 +128,8 @@ def tile(
         )
 
     return (
-        place(left, own(ids[0], "_rows"), every("_columns")),
-        place(right, every("_rows"), own(ids[1], "_columns")),
+        place(left, own(ids[0], rows), every(columns)),
+        place(right, every(rows), own(ids[1], columns)),
     )
 
 

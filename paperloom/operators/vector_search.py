@@ -28,8 +28,8 @@ from paperloom.sources.scratch import materialize
 
 # Up to this many queries, 12 MB at 768 dimensions, are broadcast to the items.
 MAX_BROADCAST_QUERIES = 4_096
-# How many queries and items one task compares at a time.
-TILE_SHAPE = (1_024, 4_096)
+# The most queries and items, about 150 MB together, that one task compares at a time.
+TILE_SHAPE = (8_192, 8_192)
 _QUERIES_PER_PRODUCT = 128
 
 

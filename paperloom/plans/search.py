@@ -222,7 +222,7 @@ def related_articles(
 ) -> DataFrame:
     """Give every embedded article its most similar articles under the same model."""
     vectors = Warehouse(spark, data_dir, out_dir).read(schemas.ARTICLE_VECTORS)
-    neighbours = mutual_neighbours(article_points(vectors), k)
+    neighbours = mutual_neighbours(article_points(spread(vectors)), k)
     return neighbours.toDF("embedding_model", "article_id", "neighbour_id", "rank", "similarity")
 
 
