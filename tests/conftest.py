@@ -25,10 +25,15 @@ CLUSTER_LIKE_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "61",
 }
 TINY_LIMITS = {
+    "clustering.GROUP_POINTS": 40,
+    "clustering.MAX_SUMMARY_POINTS": 40,
+    "clustering.POINTS_PER_GROUP": 12,
     "factorization.MAX_PAIRS_PER_SHARD": 50,
+    "item_similarity.ARTICLES_PER_PIECE": 25,
     "item_similarity.LONG_HISTORY": 40,
     "item_similarity.MAX_LONG_HISTORIES": 3,
     "profiles.MAX_BROADCAST_VECTORS": 10,
+    "sparse_products.MAX_VALUES_PER_KEY": 800,
     "text_index.MAX_PUSHED_TERMS": 2,
     "vector_index.MAX_UNINDEXED_ITEMS": 40,
     "vector_index.MIN_CELL_ITEMS": 12,

@@ -101,16 +101,22 @@ def test_crawlers_cost_no_pair_per_two_articles(spark, tmp_path, monkeypatch):
         {"user_id": user, "article_id": article, "action_type": random.choice(["read", "bookmark"])}
         for user, article in uses
     ]
-    summed, sizes = item_similarity._summed, []
+    rank, sizes = item_similarity.top_scores, []
 
-    def counting(products):
-        sizes.append(products.count())
-        return summed(products)
+    def counting(candidates, *arguments):
+        sizes.append(candidates.count())
+        return rank(candidates, *arguments)
 
-    monkeypatch.setattr(item_similarity, "_summed", counting)
+    monkeypatch.setattr(item_similarity, "top_scores", counting)
     tables = Tables.create(tmp_path, interactions=interactions)
     check_against_sql(recommend.item_neighbours, spark, tables)
-    assert sum(sizes) < 60 * len(articles)
+    unordered_pairs = sum(sizes) / 2
+    assert unordered_pairs < 60 * len(articles)
+
+
+def test_neighbours_of_hot_articles_are_exact(spark, awkward, cluster_like, monkeypatch):
+    monkeypatch.setattr(item_similarity, "LONG_HISTORY", 10_000)
+    check_against_sql(recommend.item_neighbours, spark, awkward)
 
 
 def test_a_long_chain_is_one_component(spark):
