@@ -90,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paperloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", dest="data_dir", required=True, help="the landed tables")
         command.add_argument("--out", dest="out_dir", help="the tables that jobs write")

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,14 +27,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Input that is large enough to be read in parallel is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) < cores:
-        return rows
-    size = sum(files.size_of(spark, unquote(path)) for path in paths)
-    tasks = min(cores, math.ceil(size / _SMALLEST_TASK_BYTES))
-    if tasks <= len(paths) or size > cores * _LARGEST_TASK_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = [] if rows.isStreaming else files.input_sizes(rows, max_files=cores - 1)
+    tasks = min(cores, math.ceil(sum(sizes) / _SMALLEST_TASK_BYTES))
+    if tasks <= len(sizes) or sum(sizes) > cores * _LARGEST_TASK_BYTES:
         return rows
     return rows.repartition(tasks, *keys)
 
@@ -62,6 +57,11 @@ def count_elements(rows: DataFrame, elements: Column, name: str, count: str) ->
     return counted.select(*rows.columns, F.inline("_runs"))
 
 
+def has_at_most(rows: DataFrame, max_rows: int) -> bool:
+    """Whether there are no more than ``max_rows`` rows. Reading stops once there are."""
+    return len(rows.select(F.lit(True)).take(max_rows + 1)) <= max_rows
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows as an Arrow table, or None if there are more than ``max_rows``."""
     head = rows.limit(max_rows + 1).toArrow()

@@ -167,7 +167,7 @@ def approximate_top_k(
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(schemas.VECTOR_INDEX)
     if recreate or not table.exists():
-        points = article_points(spread(warehouse.read(schemas.ARTICLE_VECTORS)))
+        points = materialize(article_points(spread(warehouse.read(schemas.ARTICLE_VECTORS))))
         # Tuning for longer lists than asked leaves room for queries that are unlike any article.
         table.replace(VectorIndex.build(points, depth=5 * k).to_rows())
     queries = query_points(warehouse.read(schemas.SEARCH_QUERIES))

@@ -34,6 +34,11 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Unlike the default INT96, these timestamps carry statistics for row-group skipping.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # The activity streams keep their state for good, which would outgrow the heap.
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),
         }
     )

@@ -1,8 +1,9 @@
 """File metadata through Hadoop, so that paths may be on HDFS, an object store or a local disk."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -28,7 +29,11 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, hadoop_path = locate(spark, path)
-    return file_system.getFileStatus(hadoop_path).getLen()
+def input_sizes(rows: DataFrame, max_files: int) -> list[int]:
+    """The length in bytes of each file that ``rows`` are read from; none if there are too many."""
+    # The list stays in the JVM, because fetching a million names would take minutes.
+    addresses = rows._jdf.inputFiles()
+    if len(addresses) > max_files:
+        return []
+    located = (locate(rows.sparkSession, unquote(address)) for address in addresses)
+    return [file_system.getFileStatus(path).getLen() for file_system, path in located]
