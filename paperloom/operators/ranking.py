@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperloom.operators.partitioning import unused_name
 from paperloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -51,7 +52,9 @@ def overall_top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One row per key: the first in ``order``."""
-    return top_k(rows, keys, order, 1).drop("rank")
+    place = unused_name(rows, "place")
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(window)).filter(F.col(place) == 1).drop(place)
 
 
 def in_rank_order(value: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """Spark session settings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -11,6 +14,11 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # The JVM's own case mapping spares every executor a slow start-up of the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The activity streams keep their state for good, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -22,6 +30,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, and restore the earlier ones after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -34,11 +55,6 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Unlike the default INT96, these timestamps carry statistics for row-group skipping.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # The activity streams keep their state for good, which would outgrow the heap.
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),
         }
     )

@@ -8,8 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from paperloom.session import session_settings
 from paperloom.sources import files
 
+# Nothing reads the shuffle files of a finished write again, so they need not wait for a collector.
+_FREE_SHUFFLE_SPACE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -42,7 +46,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    rows.write.parquet(folder)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_SPACE):
+        rows.write.parquet(folder)
     if scoped is None:
         file_system, path = files.locate(spark, folder)
         file_system.deleteOnExit(path)

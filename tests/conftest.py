@@ -14,9 +14,9 @@ from pathlib import Path
 
 import pytest
 
-from paperloom.session import build_session
+from paperloom.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.helpers import Tables, session_settings
+from tests.helpers import Tables
 
 CLUSTER_LIKE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -135,18 +135,6 @@ def check_against_sql(job, spark, tables: Tables, out: str | None = None, **opti
     return rows
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_before_writing(spec):
     """Expect the block to fail, as it is cut off right before it writes to that table."""

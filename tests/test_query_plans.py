@@ -6,7 +6,7 @@ import pytest
 
 from paperloom.operators import text_index
 from paperloom.plans import collect, publish, report, search
-from tests.helpers import session_settings
+from paperloom.session import session_settings
 
 
 @pytest.fixture

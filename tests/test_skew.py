@@ -13,8 +13,9 @@ from paperloom.operators.vector_index import VectorIndex, mutual_neighbours
 from paperloom.operators.vector_means import mean_vectors
 from paperloom.operators.vector_search import largest_products, unseen_neighbours
 from paperloom.plans import recommend
+from paperloom.session import session_settings
 from tests import brute_force
-from tests.helpers import Tables, assert_same_rows, check_against_sql, rows_of, session_settings
+from tests.helpers import Tables, assert_same_rows, check_against_sql, rows_of
 
 
 @pytest.fixture

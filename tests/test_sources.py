@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from paperloom import schemas
 from paperloom.operators import articles, collection
 from paperloom.schemas import TableSpec
+from paperloom.session import session_settings
 from paperloom.sources import kafka, scratch
 from paperloom.sources.responses import read_response_files
 from paperloom.sources.table import Table
-from tests.helpers import NOW, rows_of, session_settings
+from tests.helpers import NOW, rows_of
 
 PAIRS = TableSpec("pairs", {"key": "string", "value": "int"}, key=("key",))
 
