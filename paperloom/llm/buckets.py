@@ -34,7 +34,7 @@ def bucket_count(texts: DataFrame) -> int:
     return max(math.ceil(size / _BYTES_PER_WORD / HELD_RECORDS), 4 * task_count(texts.sparkSession))
 
 
-def records_of(dtype: np.dtype, count: int, **fields) -> np.ndarray:
+def records_of(dtype: np.dtype, count: int, /, **fields) -> np.ndarray:
     """``count`` records with the given fields; the others are zero."""
     records = np.zeros(count, dtype)
     for name, values in fields.items():

@@ -1,27 +1,127 @@
 """The corpus operators as jobs over a folder of tables, each with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.llm import packing, sentence_pieces, vector_approximation
+from paperloom.llm.context_mixing import score_texts, train_context_mixer
+from paperloom.llm.html_extraction import bootstrap_extractor, extract_main_text
 from paperloom.llm.jaccard_join import near_duplicate_groups
+from paperloom.llm.language_id import identify_language, train_language_model
 from paperloom.llm.substring_dedup import remove_repeated_passages
+from paperloom.llm.word_frequencies import count_words, score_by_frequency
 from paperloom.llm.words import single_spaced
+from paperloom.operators.partitioning import lookup
 from paperloom.session import configure
 from paperloom.sources.files import escape_glob
 
+# What ``exact_top_k`` returns, in DuckDB's dialect.
+TOP_INNER_PRODUCTS_SQL = """
+WITH fixed AS (
+    SELECT vec_id, [CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, item.vec_id,
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(query.vector, item.vector)]), 0) AS score
+    FROM fixed AS query JOIN fixed AS item ON query.vec_id <> item.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+    vec_id, CAST(score AS BIGINT) AS score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``NAME.parquet`` in ``data_dir``."""
     return configure(spark).read.parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` folds that models do not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them restores its text."""
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", "n_tokens", "ids", "round_trip")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its markup and boilerplate."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, bootstrap_extractor(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as repeated 50-word passages, and a digest of the words it keeps."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1,024 tokens.
+
+    A checksum stands in for a piece's ids, which therefore need not be shuffled.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    pieces = packing.token_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(pieces, packing.shard_count(documents))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that learned from four fifths of the documents."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(5))
+    identified = identify_language(documents, train_language_model(documents.filter("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all the others.
+
+    Components count in whole 256ths, so scores are exact and the same on every machine.
+    """
+    fixed_point = F.transform("embedding", lambda x: x - x + F.floor(256 * x.cast("double")))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point.alias("vector"))
+    queries = vectors.filter(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+    file = vector_approximation.build_approximation_file(vectors)
+    found = vector_approximation.search(file, queries, k=5)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing, and by word frequencies as a baseline.
+
+    Both learn from nine tenths of the documents.
+    """
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "text",
+        held_out(10).alias("held_out"),
+        F.md5(F.coalesce("text", F.lit(""))).alias("digest"),
+    )
+    training = documents.filter("NOT held_out")
+    corpus = count_words(training)
+    baseline = score_by_frequency(documents.select("digest", "text"), corpus)
+    scored = score_texts(documents, train_context_mixer(training))
+    return lookup(scored, baseline.dropDuplicates(["digest"]), ["digest"]).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )

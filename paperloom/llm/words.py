@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from paperloom.llm.ragged import Ragged, offsets_of
 
 SPACE = 0x20
+# Every batch is looked up together with all remembered words, so it should hold about as many.
 MAX_REMEMBERED_WORDS = 400_000
+MEMO_BATCH_BYTES = 3 << 20
 
 
 def single_spaced(text: Column | str) -> Column:
