@@ -114,8 +114,9 @@ def score_by_frequency(documents: DataFrame, corpus: WordFrequencies) -> DataFra
     end = math.log10(corpus.texts + SMOOTHING)
     total = math.log10(corpus.tokens + SMOOTHING * (corpus.distinct + 1))
     known, logs = (F.coalesce(F.col(rare)[name], F.lit(0)) for name in ("known", "logs"))
+    unknown = (F.col("n_tokens") - 1 - F.col("n_known") - known) * math.log10(SMOOTHING)
     finished = {
         "n_known": F.col("n_known") + known + min(corpus.texts, 1),
-        "base_score": F.col("base_score") + logs + end - F.col("n_tokens") * total,
+        "base_score": F.col("base_score") + logs + unknown + end - F.col("n_tokens") * total,
     }
     return begun.drop(rare).join(joined, row, "left").withColumns(finished).drop(row, rare)
