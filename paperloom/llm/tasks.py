@@ -1,6 +1,8 @@
 """Ways to run NumPy code in Spark tasks on batches of bounded size."""
 
+import ctypes
 import itertools
+import platform
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from operator import itemgetter
@@ -22,6 +24,21 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 1 << 20
 
+# The GNU allocator's options M_TRIM_THRESHOLD and M_MMAP_MAX.
+_ALLOCATOR_OPTIONS = {-1: 256 << 20, -4: 0}
+
+
+def _reuse_memory() -> None:
+    """Let this worker keep the memory of one batch for the next.
+
+    By default every large array goes back to the system when it is freed, and faulting its pages in
+    again can take longer than the arithmetic on them.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        pa.set_memory_pool(pa.system_memory_pool())
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, value)
+
 
 def gathered(pieces: Iterable, enough: int, size: Callable[[Any], int] = len) -> Iterator[list]:
     """Consecutive pieces in lists, each closed as soon as its sizes add up to ``enough``."""
@@ -70,6 +87,7 @@ def with_computed(
     arrow_schema = to_arrow_schema(fields)
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _reuse_memory()
         for columns in compute(resized(arrays, batch_bytes)):
             yield _as_batch(columns, arrow_schema).to_struct_array()
 
@@ -88,6 +106,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        _reuse_memory()
         made = (_as_batch(columns, arrow_schema) for columns in compute(batches))
         for held in gathered(filter(len, made), BATCH_BYTES, lambda batch: batch.nbytes):
             yield pa.concat_batches(held)
