@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.ragged import run_offsets, run_starts
-from paperloom.llm.tasks import Batches, Columns, gathered, grouped_by, groups_in, map_batches
+from paperloom.llm.tasks import Batches, Columns, gathered, groups_in, map_batches
 from paperloom.operators.partitioning import task_count
 
 # About as many records as a task holds at once, and as a bucket receives.
@@ -45,6 +45,8 @@ def records_of(dtype: np.dtype, count: int, /, **fields) -> np.ndarray:
 def joined(pieces: Iterable[np.ndarray]) -> np.ndarray:
     """``np.concatenate`` for records, which copies bytes instead of one field after another."""
     pieces = list(pieces)
+    if len(pieces) == 1:
+        return pieces[0]
     return np.concatenate([piece.view(np.uint8) for piece in pieces]).view(pieces[0].dtype)
 
 
@@ -53,6 +55,13 @@ def in_chunks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     return map(joined, gathered(filter(len, pieces), HELD_RECORDS))
 
 
+def _dealt_in_turn(packed: DataFrame) -> DataFrame:
+    """Buckets are equally full, so each task gets equally many; hashing would give some twice that."""
+    tasks = task_count(packed.sparkSession)
+    task = (F.col("bucket") % tasks).cast("int")
+    return packed.repartitionById(tasks, task).sortWithinPartitions("bucket")
+
+
 @dataclass(frozen=True)
 class Buckets:
     """``count`` buckets for records of ``dtype``; ``bucket_of`` says where each one belongs."""
@@ -75,7 +84,7 @@ class Buckets:
                 yield from (self._pack(records, self.bucket_of(records)) for records in chunks)
 
         for step in (to_spans, to_buckets) if span > 1 else (to_spans,):
-            rows = grouped_by(map_batches(rows, step, _PACKED), "bucket")
+            rows = _dealt_in_turn(map_batches(rows, step, _PACKED))
         return rows
 
     def read(self, batches: Batches) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
