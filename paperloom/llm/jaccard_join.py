@@ -132,6 +132,7 @@ def _rows_and_sets(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, D
     rows = materialize(
         with_computed(spread(texts), "text", describe, "n_shingles long, digest binary")
         .join(candidates.hint("shuffle_hash"), ["doc_id", "n_shingles"], "left")
+        .withColumn("checksum", F.xxhash64("text"))
         .withColumn("text", F.when(F.col("groups").isNotNull(), F.col("text")))
     )
     alike = [F.first(name).alias(name) for name in ("n_shingles", "text", "groups", "typicality")]
@@ -238,8 +239,8 @@ def _rule(words: int, threshold: float) -> Similarity:
 
 def _per_row(rows: DataFrame, ids_by_digest: DataFrame, name: str) -> DataFrame:
     own_or_found = F.when(F.col("doc_id").isNotNull(), F.coalesce(name, "doc_id"))
-    found = lookup(rows.select("doc_id", "n_shingles", "digest"), ids_by_digest, ["digest"], "left")
-    return found.select("doc_id", "n_shingles", own_or_found.alias(name))
+    found = lookup(rows.drop("text", "groups"), ids_by_digest, ["digest"], "left")
+    return found.select("doc_id", "n_shingles", own_or_found.alias(name), "checksum")
 
 
 def similar_pairs(documents: DataFrame, words: int = 5, threshold: float = 0.75) -> SimilarPairs:
@@ -257,19 +258,11 @@ def similar_pairs(documents: DataFrame, words: int = 5, threshold: float = 0.75)
     hosts = memberships.join(blocks, "node").select("group", "block").distinct()
     return SimilarPairs(
         _links(_seated(_tile_seats(blocks, hosts, hosts), sets), rule),
-        _per_row(rows, sets.select("digest", F.col("doc_id").alias("set_id")), "set_id"),
+        _per_row(rows, sets.select("digest", F.col("doc_id").alias("set_id")), "set_id").drop("checksum"),
     )
 
 
-def near_duplicate_groups(
-    documents: DataFrame, words: int = 5, threshold: float = 0.75
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row.
-
-    ``component_id`` is the smallest id that a chain of similar texts leads to, the row's own
-    included, and null for a row without an id. See the module for other odd rows.
-    """
-    rule = _rule(words, threshold)
+def _components(documents: DataFrame, rule: Similarity) -> DataFrame:
     rows, sets = _rows_and_sets(documents, rule)
     memberships = _memberships(sets)
     labelled = _label_within_blocks(_in_blocks(_anchored(memberships), "anchor"), sets, rule)
@@ -288,16 +281,29 @@ def near_duplicate_groups(
     return _per_row(rows, components, "component_id")
 
 
+def near_duplicate_groups(
+    documents: DataFrame, words: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row.
+
+    ``component_id`` is the smallest id that a chain of similar texts leads to, the row's own
+    included, and null for a row without an id. See the module for other odd rows.
+    """
+    return _components(documents, _rule(words, threshold)).drop("checksum")
+
+
 def drop_near_duplicates(
     documents: DataFrame, words: int = 5, threshold: float = 0.75
 ) -> DataFrame:
     """The document with the smallest id of each of the ``near_duplicate_groups``, unchanged.
 
-    Of rows that share that id, the one whose text sorts first stays, a null text last. Rows
-    without an id or without words are similar to nothing, and stay.
+    Rows that repeat both an id and its text stay once: the one whose other columns sort first as
+    JSON. Rows without an id or without words are similar to nothing, and stay.
     """
-    groups = near_duplicate_groups(documents, words, threshold)
-    leading = groups.filter("doc_id = component_id").select("doc_id")
-    kept = documents.join(leading.hint("shuffle_hash"), "doc_id", "left_semi")
-    once = first_per_key(kept, ["doc_id"], [F.asc_nulls_last("text")])
-    return documents.filter(F.col("doc_id").isNull()).unionByName(once)
+    groups = _components(documents, _rule(words, threshold))
+    identity = ["doc_id", unused_name(documents, "checksum")]
+    leading = groups.filter("doc_id = component_id").select("doc_id", "checksum").toDF(*identity)
+    marked = documents.withColumn(identity[1], F.xxhash64("text"))
+    kept = marked.join(leading.hint("shuffle_hash"), identity, "left_semi")
+    once = first_per_key(kept, identity, [F.to_json(F.expr("struct(* EXCEPT (text))"))])
+    return documents.filter(F.col("doc_id").isNull()).unionByName(once.drop(identity[1]))
