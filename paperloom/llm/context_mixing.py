@@ -51,8 +51,8 @@ _INPUTS = ORDER + 3
 _LEVELS = 8
 _GATES = 2 * _LEVELS * _LEVELS
 _MAP_STEPS = 24
-_PRIOR_COUNT = 0.2
-_DAMPING = 30.0
+_PRIOR_COUNT = 0.1
+_DAMPING = 10.0
 _GRAMS_AT_ONCE = 4_096
 _SLICE = 1 << 15
 _BATCH_BYTES = 4 << 20
