@@ -14,6 +14,9 @@ from paperloom.llm.ragged import Ragged, offsets_of
 FEATURE_SLOTS = 1 << 18
 TIE_KINDS = 3
 
+# Transitions are held back harder than features. Otherwise they make short runs too costly.
+_TRANSITION_RIDGE = 20
+
 
 @dataclass(frozen=True)
 class Chains:
@@ -86,7 +89,7 @@ class ChainCrf:
         return normalised(forward * backward)[:, 1], expected
 
 
-def fit_crf(chains: Chains, labels: np.ndarray, passes: int = 60, ridge: float = 1.0) -> ChainCrf:
+def fit_crf(chains: Chains, labels: np.ndarray, passes: int = 120, ridge: float = 0.5) -> ChainCrf:
     """Maximise the labels' likelihood less a ridge penalty, by gradient ascent with Adam steps."""
     used, slots = np.unique(chains.features.values, return_inverse=True)
     compact = Chains(Ragged(slots, chains.features.offsets), chains.ties, chains.offsets)
@@ -97,11 +100,12 @@ def fit_crf(chains: Chains, labels: np.ndarray, passes: int = 60, ridge: float =
     values = np.zeros(len(used) + observed.size)
     model = ChainCrf(values[: len(used)], values[len(used) :].reshape(observed.shape))
     momentum, energy = np.zeros(len(values)), np.zeros(len(values))
+    penalties = np.where(np.arange(len(values)) < len(used), ridge, _TRANSITION_RIDGE * ridge)
     for step in range(1, passes + 1):
         chances, expected = model.marginals(compact)
         errors = np.repeat(labels - chances, chains.features.lengths)
         gradient = np.append(np.bincount(slots, errors, len(used)), observed - expected)
-        gradient -= ridge * values
+        gradient -= penalties * values
         momentum += 0.2 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
         values += 0.3 * (1.05 - step / passes) * momentum / (np.sqrt(energy) + 1)

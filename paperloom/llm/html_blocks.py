@@ -1,6 +1,7 @@
 """Cutting a web page into the leaf blocks of its DOM, and describing each by features."""
 
 import html
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -45,8 +46,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b""", re.IGNORECASE)
 _CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}
 _CLOSED_BY_SIBLING |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), "body": ("head",)}
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _MAX_INHERITED = 32
 _SHORT_BLOCK = 160
+_LEAD_BLOCKS = 6
 
 
 @dataclass(eq=False, slots=True)
@@ -132,8 +135,14 @@ class _Reader:
         self.end_block()
         while self._open:
             self._close()
+        titles = [element.first for element in self.elements if element.tag == "h1"]
         for element in self.elements:
             size = element.stop - element.first
+            holds_titles = titles and element.first <= titles[0] <= titles[-1] < element.stop
+            if element.region != "content" and holds_titles and 2 * size > len(self.page.blocks):
+                # Wrappers of the whole page often have a name such as "with-sidebar".
+                element.region = ""
+            element.named = element if element.region else element.parent and element.parent.named
             in_text = element.tag in TEXT_LEVEL and element.tag != "td" or size == 1
             plain = in_text and element.parent and element.region != "content"
             element.container = element.parent.container if plain else element
@@ -143,7 +152,6 @@ class _Reader:
         parent = self._open[-1]
         element = Element(tag, parent, len(self.page.blocks), depth=parent.depth + 1)
         element.hidden, element.region = hidden or parent.hidden, _region(tag, attributes)
-        element.named = element if element.region else parent.named
         own = {f"in {element.region}"}
         if len(parent.inherited) < _MAX_INHERITED:
             own.add(f"under {tag}")
@@ -197,36 +205,39 @@ def _region_name(element: Element) -> str:
     return element.named.region if element.named else ""
 
 
-def _headline(page: Page) -> int:
+def _prose_value(block: Block) -> float:
+    """How much a block speaks for its container being the article."""
+    region = _region_name(block.element)
+    plain = region in ("", "content") and "in comments" not in block.element.inherited
+    weight = (3 if region else 1) if plain else 0.1
+    return weight * (len(block.text) * max(1 - block.linked, 0)) ** 0.5
+
+
+def _headline(page: Page, values: list[float]) -> int:
     """The number of the block that most looks like the headline, or -1."""
 
-    def merit(number: int) -> tuple:
-        block = page.blocks[number]
-        in_title = len(block.text) if block.text in page.title else 0
-        return in_title, block.element.tag == "h1", "in content" in block.element.inherited, -number
+    def merit(number: int) -> float:
+        block, following = page.blocks[number], values[number + 1 : number + _LEAD_BLOCKS]
+        lead = (1 + sum(itertools.takewhile(bool, following))) * len(block.text) ** 0.5
+        return lead * (2 if block.text in page.title else 1) * (3 if block.element.tag == "h1" else 1)
 
-    headings = [
-        number
-        for number, block in enumerate(page.blocks)
-        if block.element.tag == "h1" or block.element.tag == "h2" and block.text in page.title
-    ]
+    headings = (n for n, block in enumerate(page.blocks) if block.element.tag in ("h1", "h2"))
     return max(headings, key=merit, default=-1)
 
 
-def _likely_article(page: Page, headline: int) -> Element:
+def _likely_article(page: Page, values: list[float], headline: int) -> Element:
     """The container with the most prose, in which prose that follows the headline counts most."""
     prose, lead = Counter(), None
     for number, block in enumerate(page.blocks):
-        element, region = block.element, _region_name(block.element)
-        plain = region in ("", "content") and "in comments" not in element.inherited
-        weight = (3 if region else 1) if plain else 0.01
-        prose[element.container] += weight * (len(block.text) * (1 - block.linked) + 1) ** 0.5
-        if lead is None and 0 <= headline < number and plain and block.linked < 0.5:
-            holds_headline = element.container.first <= headline
-            if element.tag == "p" or holds_headline and element.container.stop > number + 1:
-                lead = element.container
+        element, container = block.element, block.element.container
+        prose[container] += values[number] * (1 if element.tag in TEXT_LEVEL else 0.5)
+        if lead is None and 0 <= headline < number and block.linked < 0.5:
+            beside_headline = element.named is page.blocks[headline].element.named
+            plain = beside_headline or _region_name(element) in ("", "content")
+            if plain and (element.tag == "p" or container.stop > number + 1):
+                lead = container
     if lead is not None:
-        prose[lead] *= 8
+        prose[lead] = 4 * (prose[lead] + 1)
     return max(prose, key=prose.get)
 
 
@@ -238,40 +249,71 @@ def _relation(number: int, element: Element, article: Element) -> str:
     return "paragraph" if element.container is article else "nested"
 
 
+def _story(article: Element, headline: int) -> Element:
+    """The smallest element that holds both the likely article and the headline before it."""
+    while 0 <= headline < article.first:
+        article = article.parent
+    return article
+
+
+def _announced_regions(page: Page, headline: int) -> list[str]:
+    """For each block, the region that a short heading at the top of its element names, if any."""
+    regions = [""] * len(page.blocks)
+    for number, block in enumerate(page.blocks):
+        section, is_heading = block.element.container, block.element.tag in _SUBHEADINGS
+        if is_heading and section.first == number != headline and not regions[number]:
+            named = (_REGION_OF.get(word) for word in block.text.lower().split()[:3])
+            if region := next(filter(None, named), None):
+                regions[number : section.stop] = [region] * (section.stop - number)
+    return regions
+
+
 def block_features(page: Page) -> tuple[list[list[str]], list[int]]:
     """The features of each block, and how closely each is tied to the block before it (0 to 2)."""
     if not page.blocks:
         return [], []
-    headline = _headline(page)
-    article = _likely_article(page, headline)
-    paragraphs = [block.element.tag for block in page.blocks if block.element.container is article]
-    usual_tag = "p" if "p" in paragraphs else "other"
+    values = list(map(_prose_value, page.blocks))
+    headline = _headline(page, values)
+    article = _likely_article(page, values, headline)
+    story, announced = _story(article, headline), _announced_regions(page, headline)
+    paragraphs = Counter(block.element.container for block in page.blocks if block.element.tag == "p")
+    links = Counter(block.element.container for block in page.blocks if block.linked > 0.9)
     features, ties, previous = [], [], None
     for number, block in enumerate(page.blocks):
-        element, text = block.element, block.text
+        element, text, container = block.element, block.text, block.element.container
         place, region = _relation(number, element, article), _region_name(element)
         around = element.named and element.named.first <= article.first < element.named.stop
         if around and element.named.depth <= article.depth:
             region = "around the article"
-        linked, size = min(int(4 * block.linked + 0.75), 4), min(len(text).bit_length(), 10)
+        marked = region in REGION_WORDS and region != "content"
+        in_story = story.first <= number < story.stop
+        order = (number > headline) - (number < headline) if headline >= 0 else None
+        linked, size = min(int(3 * block.linked + 1.05), 4), min(len(text).bit_length(), 10)
         own = [
             f"tag {element.tag}",
             f"place {place}",
             f"region {region}",
+            f"marked {marked}, headline {order == 0}",
+            f"announced {announced[number]}",
             f"{place}, region {region}",
-            f"{place}, {'text' if element.tag in TEXT_LEVEL else 'layout'} among {usual_tag}",
+            f"{place}, text level {element.tag in TEXT_LEVEL}, among p {article in paragraphs}",
             f"{place}, itself {element is article}",
-            f"{place}, linked {linked}",
-            f"linked {linked}",
+            f"{place}, sibling {container.parent is article.parent and container.tag == article.tag}",
+            f"{place}, links beside {container in links}",
+            f"paragraphs beside {container is article or min(paragraphs[container], 4)}",
+            f"{place}, plain text {element.tag in TEXT_LEVEL and not marked and block.linked < 0.9}",
+            f"{place}, story {in_story}, order {order}",
+            f"order {order}",
+            f"linked {linked if block.linked else 0}",
             f"size {size}",
             f"sentence {text[-1] in '.!?'}",
-            f"headline {(number > headline) - (number < headline) if headline >= 0 else None}",
             *element.inherited,
         ]
         if len(text) <= _SHORT_BLOCK:
             own.extend(f"word {word}" for word in text.lower().split()[:4])
         features.append(own)
-        together = previous is not None and previous.container is element.container
+        together = previous is not None and previous.container is container
+        together = together and previous.named is element.named
         ties.append(together + (together and previous.tag == element.tag))
         previous = element
     return features, ties

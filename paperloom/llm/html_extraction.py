@@ -63,7 +63,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 500) -> ChainCrf:
 
 
 def bootstrap_extractor(
-    pages: DataFrame, max_pages: int = 200, layouts: int = 800, seed: int = 0
+    pages: DataFrame, max_pages: int = 200, layouts: int = 1_000, seed: int = 0
 ) -> ChainCrf:
     """Learn from unlabelled ``pages``; see ``html_layouts`` for where the labels come from.
 

@@ -197,7 +197,7 @@ class _Composer:
             lead = self._said(paragraph, self._prose())
             return grouping.format(lead + self._several(0, self._pick(1, 8), self._passage, paragraph))
 
-        text = self._several(1, 3, section)
+        text = self._several(1, self._pick(1, 3), section)
         after = self._maybe(0.3, self._links, "sharing") + self._maybe(0.15, self._comments)
         if self._style in ("semantic", "named"):
             after += self._maybe(0.2, self._short_box, "footer")
