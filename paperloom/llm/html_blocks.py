@@ -286,6 +286,7 @@ def block_features(page: Page) -> tuple[list[list[str]], list[int]]:
         if around and element.named.depth <= article.depth:
             region = "around the article"
         marked = region in REGION_WORDS and region != "content"
+        running = element.tag in TEXT_LEVEL and not marked and block.linked < 0.9
         in_story = story.first <= number < story.stop
         order = (number > headline) - (number < headline) if headline >= 0 else None
         linked, size = min(int(3 * block.linked + 1.05), 4), min(len(text).bit_length(), 10)
@@ -301,7 +302,8 @@ def block_features(page: Page) -> tuple[list[list[str]], list[int]]:
             f"{place}, sibling {container.parent is article.parent and container.tag == article.tag}",
             f"{place}, links beside {container in links}",
             f"paragraphs beside {container is article or min(paragraphs[container], 4)}",
-            f"{place}, plain text {element.tag in TEXT_LEVEL and not marked and block.linked < 0.9}",
+            f"{place}, running text {running}",
+            f"{place}, running text {running}, content {_region_name(element) == 'content'}",
             f"{place}, story {in_story}, order {order}",
             f"order {order}",
             f"linked {linked if block.linked else 0}",
@@ -309,7 +311,8 @@ def block_features(page: Page) -> tuple[list[list[str]], list[int]]:
             f"sentence {text[-1] in '.!?'}",
             *element.inherited,
         ]
-        if len(text) <= _SHORT_BLOCK:
+        # An article may say anything, so its own paragraphs are not judged by their words.
+        if len(text) <= _SHORT_BLOCK and not (running and container is article):
             own.extend(f"word {word}" for word in text.lower().split()[:4])
         features.append(own)
         together = previous is not None and previous.container is container
