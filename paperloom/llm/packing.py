@@ -32,7 +32,6 @@ OPEN_BINS = 8_192
 SHARD_DOCUMENTS = 32_768
 
 _LINE_FEED = 0x0A
-_WORDS_PER_CALL = 256
 
 
 class OpenBins:
@@ -77,11 +76,9 @@ class _ByteLevelEncoder:
     """Encodes texts with a byte-level BPE tokenizer, handing it each distinct word only once."""
 
     def __init__(self, definition: str, space_endings: np.ndarray):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.post_processor = None
+        tokenizer = Tokenizer.from_str(definition)
+        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        [(self._space_symbol, _)] = self._split(" ")
         self._space_endings = space_endings
         self._memo = WordMemo(self._encode_words)
 
@@ -105,13 +102,15 @@ class _ByteLevelEncoder:
         return cuts | (data > SPACE) & (data < ord("0")) & np.roll(letter, 1)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        ids, counts = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.extend(encoded.ids)
-            counts.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        return Ragged(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
+        """Run the tokenizer's two steps directly, which spares it the tracking of offsets."""
+        ids, offsets = [], [0]
+        for word in words.to_pylist():
+            if word.isascii() and word.removeprefix(" ").isalpha():
+                ids += [token.id for token in self._merge(word.replace(" ", self._space_symbol))]
+            else:
+                ids += [token.id for part, _ in self._split(word) for token in self._merge(part)]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
 
 
 def _check_byte_level(definition: str) -> None:
