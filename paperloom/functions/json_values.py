@@ -11,19 +11,26 @@ from pyspark.sql import functions as F
 
 from paperloom import schemas
 
-_END_MARK = "end of the parsed text"
+# Standard JSON only, and no limit on the length of a string or number.
+_READER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 def parse(text: Column) -> Column:
     """The JSON value that makes up the whole text, else null."""
     # Spark stops reading after the first value. Wrapping the text in an array and looking for the
-    # element behind it rejects trailing garbage.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # element behind it rejects trailing garbage. No text can hold its own digest to forge that.
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
 
     def value_if_alone(elements: Column) -> Column:
-        return F.when(F.get(elements, 1).try_cast("string") == _END_MARK, F.get(elements, 0))
+        return F.when(F.get(elements, 1).try_cast("string") == F.md5(text), F.get(elements, 0))
 
-    return F.transform(F.array(as_array(wrapped)), value_if_alone)[0]
+    parsed = F.from_json(wrapped, "variant", _READER_OPTIONS)
+    return F.transform(F.array(as_array(parsed)), value_if_alone)[0]
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
