@@ -109,18 +109,38 @@ def received(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     return checked(messages, fields).select(*_receipt_columns(), *values)
 
 
-def received_for_archive(messages: DataFrame) -> DataFrame:
-    """Like ``received``, with all the archive's columns and their defaults."""
-    return checked(messages, articles.FIELDS).select(*_receipt_columns(), *_archive_columns())
+def arrivals(submitted: DataFrame, published: DataFrame) -> DataFrame:
+    """Submitted messages, and those that collectors and imports have published, as one table.
 
+    ``arrival`` orders them: the submitted ones first. The others have no ``message_id``.
+    """
 
-def searchable(messages: DataFrame) -> DataFrame:
-    """The texts and categories of the valid messages. One mistyped category spoils no others."""
+    def arrival(*parts: Column) -> Column:
+        return F.array(*(part.cast("bigint") for part in parts)).alias("arrival")
+
+    others = published.filter(F.col("origin") != TOPIC_MESSAGES.name).select(
+        F.lit(ARTICLE_TOPIC).alias("topic"),
+        F.col("value").alias("msg_value"),
+        arrival(F.lit(1), F.col("origin_id"), F.col("record_no")),
+    )
+    own = submitted.select("*", arrival(F.lit(0), F.col("message_id")))
+    return own.unionByName(others, allowMissingColumns=True)
+
+
+def received_for_archive(arrived: DataFrame) -> DataFrame:
+    """Like ``received``, for ``arrivals``, with all the archive's columns and their defaults."""
+    columns = ("arrival", *_receipt_columns(), *_archive_columns())
+    return checked(arrived, articles.FIELDS).select(*columns)
+
+
+def searchable(arrived: DataFrame) -> DataFrame:
+    """The texts and categories of valid ``arrivals``. One mistyped category spoils no others."""
     categories = F.col("doc.arxiv_categories").try_cast(STRINGS)
     return (
-        checked(messages, ["abstract", "arxiv_categories"])
+        checked(arrived, ["abstract", "arxiv_categories"])
         .filter(F.col("reason").isNull())
         .select(
+            "arrival",
             "message_id",
             field("id").alias("article_id"),
             field("title").alias("title"),

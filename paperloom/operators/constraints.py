@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.operators.partitioning import lookup
 from paperloom.settings import EMBEDDING_DIMS
 
-NOT_NULL, MAX_LENGTH, RANGE, SIZE = "not_null", "max_length", "range", "size"
+NOT_NULL, MAX_LENGTH, RANGE, SIZE, UNIQUE = "not_null", "max_length", "range", "size", "unique"
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class Rules:
     max_length: Mapping[str, int] = field(default_factory=dict)
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     sizes: Mapping[str, int] = field(default_factory=dict)
+    unique: tuple[str, ...] = ()
 
     def _findings(self) -> list[Column]:
         checks = [
@@ -30,12 +32,19 @@ class Rules:
         return [F.when(is_broken, f"{kind}:{name}") for kind, name, is_broken in checks]
 
     def first_violation(self) -> Column:
-        """The first constraint that a row breaks, as ``kind:column``; null if it breaks none."""
+        """The first constraint that a row breaks by itself, as ``kind:column``, or null."""
         return F.coalesce(*self._findings())
 
-    def violations(self) -> Column:
-        """All the constraints that a row breaks."""
-        return F.array_compact(F.array(*self._findings()))
+    def violations(self, rows: DataFrame, key: Column) -> DataFrame:
+        """``(row_key, violation)`` for all that each row breaks, alone or together with others."""
+        key = key.alias("row_key")
+        found = rows.select(key, F.explode(F.array_compact(F.array(*self._findings()))))
+        for name in self.unique:
+            values = rows.filter(F.col(name).isNotNull()).select(key, F.col(name).alias("value"))
+            repeated = values.groupBy("value").count().filter(F.col("count") > 1)
+            holders = lookup(values, repeated, ["value"], "left_semi")
+            found = found.union(holders.select("row_key", F.lit(f"{UNIQUE}:{name}")))
+        return found.toDF("row_key", "violation")
 
     def enforce(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The accepted rows, and the rejected ones with their ``reason``."""
@@ -48,21 +57,27 @@ def split_by_reason(rows: DataFrame, reason: Column) -> tuple[DataFrame, DataFra
     return rows.filter(reason.isNull()), refused
 
 
-# Required columns, longest texts in characters and allowed values, per table.
+# Required columns, longest texts in characters, allowed values and unique columns, per table.
 USER_RULES = Rules(
     not_null=("email", "nom"),
     max_length={"email": 255, "nom": 255, "prenom": 255, "institution": 500},
+    unique=("id", "email"),
 )
 INTERACTION_RULES = Rules(
     not_null=("user_id", "article_id", "action_type"),
     max_length={"article_id": 255, "action_type": 50, "recommended_by": 50},
     ranges={"rating": (1, 5)},
+    unique=("id",),
 )
-SESSION_RULES = Rules(not_null=("user_id", "token", "expires_at"))
+SESSION_RULES = Rules(not_null=("user_id", "token", "expires_at"), unique=("id", "token"))
 RECOMMENDATION_LOG_RULES = Rules(
-    not_null=("results_ids", "algorithm"), max_length={"algorithm": 50, "embedding_model": 100}
+    not_null=("results_ids", "algorithm"),
+    max_length={"algorithm": 50, "embedding_model": 100},
+    unique=("id",),
 )
 CATALOG_RULES = Rules(
-    not_null=("source", "title"), max_length={"id": 255, "source": 50, "journal": 500}
+    not_null=("source", "title"),
+    max_length={"id": 255, "source": 50, "journal": 500},
+    unique=("id",),
 )
 VECTOR_RULES = Rules(sizes={"embedding": EMBEDDING_DIMS})

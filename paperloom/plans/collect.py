@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paperloom import schemas
 from paperloom.operators import article_messages, articles, arxiv, collection, pubmed, stages
@@ -81,17 +80,14 @@ def polls_to_silver(
 
     An id counts as new until the archive holds it, so the archive is written last. A run that
     stops earlier leaves the same work to the next one, whose writes skip what is already there.
+    An article too large for the topic is quarantined, and claims no id.
     """
     warehouse, job_id = Warehouse(spark, data_dir, out_dir), new_job_id()
     archive = warehouse.table(schemas.ARTICLES_RAW)
     with logged_stage(warehouse, job_id, "bronze"):
-        collected = _collect_and_publish(warehouse)
+        _collect_and_publish(warehouse)
         published = article_messages.read_collected(warehouse.read(schemas.PUBLISHED_ARTICLES))
-        # An article too large for the topic is still valid, and goes to the archive directly.
-        oversized = collected.filter(F.col("outcome") == "failed")
-        columns = ("poll_id", "record_no", *articles.FIELDS)
-        copies = published.select(*columns).union(oversized.select(*columns))
-        newcomers = collection.newcomers(copies, archive.read())
+        newcomers = collection.newcomers(published, archive.read())
     with logged_stage(warehouse, job_id, "silver"):
         silver = stages.silver(newcomers, job_id, as_of)
         warehouse.table(schemas.ARTICLES_SILVER).insert_missing(silver)

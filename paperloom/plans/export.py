@@ -11,11 +11,6 @@ from paperloom.plans import enrich, recommend
 from paperloom.settings import DEFAULT_AS_OF
 from paperloom.sources.warehouse import Warehouse
 
-_MADE_BY = (
-    (schemas.ARTICLES_ENRICHED, enrich.enriched_articles),
-    (schemas.USER_PROFILES, recommend.profile_vectors),
-    (schemas.PROFILE_SUMMARIES, recommend.profile_summaries),
-)
 _SCHEMAS = {"articles_enriched": audit.ENRICHED_ARTICLE, "user_profiles": audit.USER_PROFILE}
 
 
@@ -33,13 +28,13 @@ def export_documents(
 ) -> DataFrame:
     """Store enriched articles and whole reader profiles as JSON, ready for a document store.
 
-    Tables that are not stored yet are built first. The result lists each document with its size
-    and the number of its fields that break the collection's declared schema.
+    The tables behind them are rebuilt first, so nothing outdated or erased is exported. The result
+    lists each document with its size and the number of its fields that break the collection's
+    declared schema.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    for spec, job in _MADE_BY:
-        if not warehouse.table(spec).exists():
-            job(spark, data_dir, warehouse.out_dir, as_of=as_of)
+    for job in (enrich.enriched_articles, recommend.profile_vectors, recommend.profile_summaries):
+        job(spark, data_dir, warehouse.out_dir, as_of=as_of)
     vectors = warehouse.read(schemas.USER_PROFILES)
     profiles = warehouse.read(schemas.PROFILE_SUMMARIES).join(
         vectors.select("user_id", "embedding_model", "profile_vector"), "user_id", "left"

@@ -12,6 +12,19 @@ from paperloom.sources.scratch import materialize
 from paperloom.sources.warehouse import Warehouse
 
 _OWNED_BY_USERS = (schemas.INTERACTIONS, schemas.LOGIN_SESSIONS)
+# Tables that are derived from a user's activity, with the column that names the user.
+_ABOUT_USERS = (
+    (schemas.USER_PROFILES, "user_id"),
+    (schemas.PROFILE_SUMMARIES, "user_id"),
+    (schemas.SERVING_PROFILES, "user_id"),
+    (schemas.LIVE_PROFILES, "user_id"),
+    (schemas.WHOLE_PROFILES, "user_id"),
+    (schemas.READER_PAIRS, "user_id"),
+    (schemas.HOLDOUT_PAIRS, "user_id"),
+    (schemas.INTERACTION_RECEIPTS, "user_id"),
+    (schemas.USER_ACTIVITY, "id"),
+    (schemas.EXPORTED_DOCUMENTS, "id"),
+)
 
 
 def register_users(
@@ -26,8 +39,9 @@ def register_users(
     users = warehouse.table(schemas.APP_USERS)
     accepted, rejected = accounts.check_signups(warehouse.read(schemas.USER_CHANGES))
     warehouse.table(schemas.QUARANTINED_SIGNUPS).insert_missing(rejected)
-    merged = materialize(accounts.register(users.read(), accepted, as_of))
-    users.replace(merged)
+    stored = users.read()
+    added = users.append(accounts.new_users(stored, accepted, as_of))
+    merged = stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
     return merged.drop("last_login")
 
 
@@ -42,21 +56,29 @@ def update_users(
     warehouse = Warehouse(spark, data_dir, out_dir)
     users = warehouse.table(schemas.APP_USERS)
     changes = warehouse.read(schemas.USER_CHANGES)
-    updated = materialize(accounts.update(users.read(), changes, as_of))
-    users.replace(updated)
-    return updated.drop("last_login")
+    stored = users.read()
+    touched = materialize(accounts.update(stored, changes, as_of).filter(F.col("updates") > 0))
+    users.merge(touched)
+    others = stored.join(touched, "id", "left_anti").withColumn("updates", F.lit(0))
+    return touched.unionByName(others).drop("last_login")
 
 
 def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase users with their interactions and sessions, detach their logs; list what remains.
 
-    The accounts go last, so after a stop the next run still finds whom to erase.
+    Their profiles and summaries go too, and their ids are noted so that no stream brings those
+    back. The accounts go last, so after a stop the next run still finds whom to erase.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     users, logs = warehouse.table(schemas.APP_USERS), warehouse.table(schemas.RECOMMENDATION_LOGS)
     changes = warehouse.read(schemas.USER_CHANGES)
     erased = materialize(accounts.users_to_erase(users.read(), changes))
 
+    warehouse.table(schemas.ERASED_USERS).insert_missing(erased)
+    for spec, user_column in _ABOUT_USERS:
+        table = warehouse.table(spec)
+        if table.exists():
+            table.replace(accounts.without_users(table.read(), erased, user_column))
     remaining = {}
     for table in map(warehouse.table, _OWNED_BY_USERS):
         remaining[table.spec.name] = table.replace(accounts.without_users(table.read(), erased))
@@ -101,7 +123,7 @@ def orphan_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def constraint_violations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List every column constraint that a stored row breaks, such as a length or vector size."""
+    """List every constraint that a stored row breaks, such as a length or a unique column."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     checked = (
         (schemas.APP_USERS, constraints.USER_RULES),
@@ -113,10 +135,7 @@ def constraint_violations(
     )
     return reports.stack(
         {
-            spec.name: warehouse.read(spec).select(
-                F.concat_ws("/", *spec.key).alias("row_key"),
-                F.explode(rules.violations()).alias("violation"),
-            )
+            spec.name: rules.violations(warehouse.read(spec), F.concat_ws("/", *spec.key))
             for spec, rules in checked
         }
     )

@@ -1,5 +1,7 @@
 WITH findings AS (
     SELECT 'app_users' AS table_name, id AS row_key, unnest([
+        if(count(id) OVER (PARTITION BY id) > 1, 'unique:id', NULL),
+        if(count(email) OVER (PARTITION BY email) > 1, 'unique:email', NULL),
         if(email IS NULL, 'not_null:email', NULL),
         if(nom IS NULL, 'not_null:nom', NULL),
         if(length(email) > 255, 'max_length:email', NULL),
@@ -9,6 +11,7 @@ WITH findings AS (
     ]) AS violation FROM app_users
     UNION ALL
     SELECT 'interactions', id, unnest([
+        if(count(id) OVER (PARTITION BY id) > 1, 'unique:id', NULL),
         if(user_id IS NULL, 'not_null:user_id', NULL),
         if(article_id IS NULL, 'not_null:article_id', NULL),
         if(action_type IS NULL, 'not_null:action_type', NULL),
@@ -19,12 +22,15 @@ WITH findings AS (
     ]) FROM interactions
     UNION ALL
     SELECT 'login_sessions', id, unnest([
+        if(count(id) OVER (PARTITION BY id) > 1, 'unique:id', NULL),
+        if(count(token) OVER (PARTITION BY token) > 1, 'unique:token', NULL),
         if(user_id IS NULL, 'not_null:user_id', NULL),
         if(token IS NULL, 'not_null:token', NULL),
         if(expires_at IS NULL, 'not_null:expires_at', NULL)
     ]) FROM login_sessions
     UNION ALL
     SELECT 'recommendation_logs', id, unnest([
+        if(count(id) OVER (PARTITION BY id) > 1, 'unique:id', NULL),
         if(results_ids IS NULL, 'not_null:results_ids', NULL),
         if(algorithm IS NULL, 'not_null:algorithm', NULL),
         if(length(algorithm) > 50, 'max_length:algorithm', NULL),
@@ -32,6 +38,7 @@ WITH findings AS (
     ]) FROM recommendation_logs
     UNION ALL
     SELECT 'articles_raw', id, unnest([
+        if(count(id) OVER (PARTITION BY id) > 1, 'unique:id', NULL),
         if(source IS NULL, 'not_null:source', NULL),
         if(title IS NULL, 'not_null:title', NULL),
         if(length(id) > 255, 'max_length:id', NULL),

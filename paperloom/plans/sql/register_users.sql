@@ -1,5 +1,5 @@
-WITH per_email AS (
-    SELECT *
+WITH RECURSIVE signups AS (
+    SELECT DISTINCT *, dense_rank() OVER (ORDER BY changed_at, change_id) AS turn
     FROM user_changes
     WHERE change_type = 'signup'
         AND length(email) <= 255
@@ -8,7 +8,14 @@ WITH per_email AS (
         AND length(coalesce(institution, '')) <= 500
         AND email NOT IN (SELECT email FROM app_users)
         AND user_id NOT IN (SELECT id FROM app_users)
-    QUALIFY row_number() OVER (PARTITION BY email ORDER BY changed_at, change_id) = 1
+), in_turn AS (
+    SELECT 0::BIGINT AS turn, false AS admitted, []::VARCHAR[] AS taken
+    UNION ALL
+    SELECT turn, NOT list_has_any(taken, keys), if(list_has_any(taken, keys), taken, taken || keys)
+    FROM (
+        SELECT signups.turn, taken, ['email ' || email, 'id ' || user_id] AS keys
+        FROM in_turn JOIN signups ON signups.turn = in_turn.turn + 1
+    )
 )
 SELECT * EXCLUDE (last_login), false AS is_new FROM app_users
 UNION ALL
@@ -23,5 +30,5 @@ SELECT
     TIMESTAMPTZ '2025-07-01 00:00:00Z',
     TIMESTAMPTZ '2025-07-01 00:00:00Z',
     true
-FROM per_email
-QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at, change_id) = 1
+FROM signups JOIN in_turn USING (turn)
+WHERE admitted

@@ -253,6 +253,8 @@ ARTICLES_GOLD = TableSpec(
         mesh_terms=STRINGS,
         arxiv_id=STRING,
         arxiv_categories=STRINGS,
+        keywords_extracted=STRINGS,
+        domain=STRING,
         embedding_model=STRING,
         embedding_dims=INT,
         embedding_computed_at=TIMESTAMP,
@@ -281,12 +283,25 @@ ARTICLE_CATALOG = TableSpec(
 
 TEXT_INDEX = TableSpec(
     "text_index",
-    dict(article_id=STRING, field=STRING, term=STRING, tf=INT, field_length=INT),
+    dict(article_id=STRING, field=STRING, term=STRING, tf=INT, field_length=INT, digest=BIGINT),
     key=("article_id",),
 )
 VECTOR_INDEX = TableSpec(
     "vector_index",
-    dict(role=STRING, model=STRING, cell=INT, id=STRING, vector=FLOATS, size=BIGINT, probes=INT),
+    dict(
+        role=STRING,
+        model=STRING,
+        id=STRING,
+        cell=BIGINT,
+        vector=FLOATS,
+        # Of members only.
+        digest=BIGINT,
+        # Of centroids only.
+        level=INT,
+        size=BIGINT,
+        probes=INT,
+    ),
+    key=("role", "model", "id"),
     partition_by=("role",),
 )
 
@@ -316,6 +331,12 @@ PROFILE_SUMMARIES = TableSpec(
     ),
     key=("user_id",),
 )
+SERVING_PROFILES = TableSpec(
+    "serving_profiles",
+    dict(**USER_PROFILES.columns, recent_article_ids=STRINGS),
+    key=("user_id", "embedding_model"),
+)
+ERASED_USERS = TableSpec("erased_users", dict(user_id=STRING), key=("user_id",))
 
 # Evaluation
 
@@ -355,6 +376,12 @@ EVALUATION_RESULTS = TableSpec(
 LIVE_PROFILES = TableSpec(
     "live_profiles", dict(**USER_PROFILES.columns, last_event_at=TIMESTAMP), key=("user_id",)
 )
+READER_PAIRS = TableSpec(
+    "reader_pairs", dict(**_PAIR, last_at=TIMESTAMP), key=("user_id", "article_id")
+)
+WHOLE_PROFILES = TableSpec(
+    "whole_profiles", {**USER_PROFILES.columns, **PROFILE_SUMMARIES.columns}, key=("user_id",)
+)
 DAILY_POPULARITY = TableSpec(
     "daily_popularity",
     dict(
@@ -382,6 +409,10 @@ JOB_STATES = TableSpec(
     key=("spark_job_id",),
 )
 ARTICLE_RECEIPTS = TableSpec("receipts/articles", dict(id=STRING, message_id=BIGINT), key=("id",))
+COLLECTED_RECEIPTS = TableSpec(
+    "receipts/collected", dict(id=STRING, poll_id=BIGINT, copies=BIGINT, is_new=BOOLEAN)
+)
+ANSWER_RECEIPTS = TableSpec("receipts/answers", dict(id=STRING, request_id=STRING), key=("id",))
 INTERACTION_RECEIPTS = TableSpec(
     "receipts/interactions",
     dict(message_id=BIGINT, outcome=STRING, **INTERACTIONS.columns, msg_value=STRING),
@@ -442,6 +473,7 @@ QUARANTINED_SIGNUPS = TableSpec(
 _REFUSED_ARTICLE = dict(**ARTICLES_RAW.columns, reason=STRING)
 QUARANTINED_ARTICLES = TableSpec("quarantine/articles", _REFUSED_ARTICLE, key=("id",))
 QUARANTINED_CATALOG_ROWS = TableSpec("quarantine/catalog", _REFUSED_ARTICLE, key=("id",))
+QUARANTINED_IMPORTS = TableSpec("quarantine/imports", _REFUSED_ARTICLE, key=("id",))
 QUARANTINED_VECTORS = TableSpec(
     "quarantine/vectors",
     dict(article_id=STRING, embedding_model=STRING, reason=STRING),

@@ -1,6 +1,8 @@
 """File metadata through Hadoop, so that paths may be on HDFS, an object store or a local disk."""
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, source = locate(spark, path)
+    if not file_system.rename(source, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write("\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def escape_glob(path: str) -> str:
     """``path`` with its wildcard characters taken literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -29,6 +49,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths of the files that ``rows`` are read from, fetched from the JVM in one call."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    joined = strings.join("\r\n", rows._jdf.inputFiles())
+    return sorted(map(unquote, joined.splitlines()))
+
+
 def input_sizes(rows: DataFrame, max_files: int) -> list[int]:
     """The length in bytes of each file that ``rows`` are read from; none if there are too many."""
     # The list stays in the JVM, because fetching a million names would take minutes.

@@ -1,13 +1,12 @@
-"""Exchanging topics with Kafka. This needs the ``spark-sql-kafka-0-10`` package on the cluster."""
+"""Records of Spark's Kafka source as topic messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.settings import ARTICLE_TOPIC, INTERACTION_TOPIC, MAX_MESSAGE_BYTES
+from paperloom.settings import ARTICLE_TOPIC, INTERACTION_TOPIC
 
 TOPICS = (ARTICLE_TOPIC, INTERACTION_TOPIC)
 _MAX_PARTITIONS = 4_096
-_REQUEST_OVERHEAD_BYTES = 65_536
 
 
 def as_topic_messages(records: DataFrame) -> DataFrame:
@@ -26,24 +25,3 @@ def as_topic_messages(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("sent_at"),
     )
-
-
-def read_topics(spark: SparkSession, servers: str) -> DataFrame:
-    """Both topics as a stream of ``topic_messages`` rows, from their oldest messages on."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(TOPICS),
-        "startingOffsets": "earliest",
-    }
-    return as_topic_messages(spark.readStream.format("kafka").options(**options).load())
-
-
-def write_topic(published: DataFrame, servers: str, topic: str) -> None:
-    """Send the rows of a published topic table, waiting for all replicas to acknowledge them."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "kafka.acks": "all",
-        "kafka.max.request.size": MAX_MESSAGE_BYTES + _REQUEST_OVERHEAD_BYTES,
-        "topic": topic,
-    }
-    published.select("key", "value").write.format("kafka").options(**options).save()

@@ -3,8 +3,12 @@
 Each write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``. So a
 stopped write is invisible, and a job may read a table while it writes the next state of it.
 Nothing is ever deleted here. A table has one writer at a time.
+
+A landed table also has a folder into which others keep dropping files. A full write notes which of
+those it has absorbed, so they are not read again while the files that land later still are.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Sequence
@@ -19,6 +23,8 @@ from paperloom.sources import files
 # Reading resolves pending merges with a join; after this many, the table is rewritten.
 MAX_PENDING_MERGES = 32
 
+_NUMBER_DIGITS = 10
+
 
 class _Write(NamedTuple):
     """A finished write, as told by the name of its folder."""
@@ -34,35 +40,62 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A stored table. Until it is replaced, the Parquet data at ``seed`` are its first rows."""
+    """A stored table. ``seed`` is the Parquet file or folder of its landed rows, if it has any."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, seed: str | None = None):
         self.spark = spark
         self.spec = spec
         self.path = path
         self.seed = seed
+        self._landed_at_last_read: DataFrame | None = None
 
     def exists(self) -> bool:
         return self.seed is not None or bool(self._writes())
 
+    def version(self) -> str:
+        """A digest that changes with every write and every landed file."""
+        names = [write.folder for write in self._writes()]
+        if self.seed:
+            names.extend(self._by_name(self._scan([self.seed])))
+        return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+    def last_label(self) -> str | None:
+        """The label of the newest write, if there is any write."""
+        return next((write.label for write in reversed(self._writes())), None)
+
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist yet."""
         snapshot, later = self._live_writes()
-        base = self._paths([snapshot]) if snapshot else [self.seed] if self.seed else []
+        rows = self._base(snapshot)
         if not later:
-            return self._scan(base)
+            return rows
         merges = [write for write in later if write.kind == "merge"]
-        additions = self._resolve(later, merges)
-        if not base:
-            return additions
-        rows = self._scan(base)
         if merges:
             rows = self._matching(rows, self._scan(self._paths(merges)), "left_anti")
-        return rows.unionByName(additions)
+        return rows.unionByName(self._resolve(later, merges))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, "full", "")
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The landed and the appended rows as a stream. Replacing or merging adds no events.
+
+        ``files_per_batch`` applies to landed files, oldest first; an append always arrives whole.
+        """
+        appends = f"{files.escape_glob(self.path)}/{'[0-9]' * _NUMBER_DIGITS}-add-*"
+        appended = self.spark.readStream.schema(self.spec.schema).parquet(appends)
+        if not self.seed:
+            return appended
+        reader = self.spark.readStream.schema(self.spec.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A stream wants a folder or a pattern. The braces make a pattern that fits a lone file too.
+        folder, _, name = files.escape_glob(self.seed).rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}").unionByName(appended)
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored.
+
+        They stand in for the landed files that the last ``read`` of this object saw.
+        """
+        return self._write(rows, "full", label)
 
     def create(self, rows: DataFrame, recreate: bool = False) -> bool:
         """Write the table if it is absent or ``recreate`` is set; say whether it was written."""
@@ -77,7 +110,7 @@ class Table:
         A label makes the write happen once: if the table already has a write with that label,
         ``rows`` are ignored and the rows of that earlier write are returned.
         """
-        return self._write(rows, "add", label)
+        return self._write_once(rows, "add", label)
 
     def insert_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """``append`` the rows whose key is not stored yet; stored rows win."""
@@ -89,7 +122,7 @@ class Table:
 
     def merge(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their keys; see ``append``."""
-        stored = self._write(rows, "merge" if self.exists() else "full", label)
+        stored = self._write_once(rows, "merge" if self.exists() else "full", label)
         _, later = self._live_writes()
         if sum(write.kind == "merge" for write in later) >= MAX_PENDING_MERGES:
             self.compact()
@@ -97,7 +130,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which speeds up reading after many small writes."""
-        self.replace(self.read())
+        self.replace(self.read(), self.last_label() or "")
 
     def superseded_paths(self) -> list[str]:
         """Folders that are no longer read, which an operator may expire."""
@@ -114,27 +147,57 @@ class Table:
         snapshot = max((write for write in writes if write.kind == "full"), default=None)
         return snapshot, [write for write in writes if snapshot is None or write > snapshot]
 
+    def _by_name(self, landed: DataFrame) -> dict[str, str]:
+        """The paths of landed files by their names within the seed, which survive a move of it."""
+        seed_name = self.seed.rpartition("/")[2]
+        return {path[path.rfind(f"/{seed_name}") :]: path for path in files.input_files(landed)}
+
+    def _absorbed_path(self, snapshot: _Write) -> str:
+        return f"{self.path}/absorbed/{snapshot.folder}.txt"
+
+    def _base(self, snapshot: _Write | None) -> DataFrame:
+        """The snapshot, and the landed rows that it has not absorbed."""
+        if not self.seed:
+            return self._scan(self._paths([snapshot] if snapshot else []))
+        landed = self._landed_at_last_read = self._scan([self.seed])
+        if snapshot is None:
+            return landed
+        absorbed = set(files.read_lines(self.spark, self._absorbed_path(snapshot)))
+        newer = [path for name, path in self._by_name(landed).items() if name not in absorbed]
+        return self._scan(self._paths([snapshot])).unionByName(self._scan(newer))
+
+    def _write_once(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+        earlier = next((write for write in self._writes() if label and write.label == label), None)
+        return self._scan(self._paths([earlier])) if earlier else self._write(rows, kind, label)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
             raise ValueError(f"A label is part of a folder name; {label!r} cannot be one.")
-        writes = self._writes()
-        write = next((write for write in writes if label and write.label == label), None)
-        if write is None:
-            number = int(writes[-1].number) + 1 if writes else 1
-            write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:8], label)
-            typed = rows.selectExpr(
-                *(f"CAST(`{name}` AS {of}) AS `{name}`" for name, of in self.spec.columns.items())
-            )
-            partition_by = self.spec.partition_by if kind == "full" else ()
-            typed.write.partitionBy(*partition_by).parquet(*self._paths([write]))
-        return self._scan(self._paths([write]))
+        number = max((int(write.number) for write in self._writes()), default=0) + 1
+        write = _Write(str(number).zfill(_NUMBER_DIGITS), kind, uuid.uuid4().hex[:8], label)
+        if kind == "full" and self.seed:
+            landed = self._landed_at_last_read or self._scan([self.seed])
+            files.write_lines(self.spark, self._absorbed_path(write), self._by_name(landed))
+        writer = rows.selectExpr(
+            *(f"CAST(`{name}` AS {of}) AS `{name}`" for name, of in self.spec.columns.items())
+        ).write
+        [folder] = self._paths([write])
+        if kind == "add":
+            # Streams do not look for the marker, so the folder gets its name only when it is done.
+            staged = f"{self.path}/staged/{write.folder}"
+            writer.parquet(staged)
+            files.rename(self.spark, staged, folder)
+        else:
+            writer.partitionBy(*(self.spec.partition_by if kind == "full" else ())).parquet(folder)
+        return self._scan([folder])
 
     def _paths(self, writes: Sequence[_Write]) -> list[str]:
         return [f"{self.path}/{write.folder}" for write in writes]
 
     def _scan(self, paths: Sequence[str], *extra: str) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.spec.schema).limit(0)
+            nulls = (f"CAST(NULL AS {of}) AS `{name}`" for name, of in self.spec.columns.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         rows = self.spark.read.schema(self.spec.schema).parquet(*map(files.escape_glob, paths))
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), *extra)
 

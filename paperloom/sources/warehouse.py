@@ -1,12 +1,12 @@
 """The set of tables that a job works on."""
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.schemas import LANDED_TABLES, TableSpec
 from paperloom.session import configure
-from paperloom.sources import files
 from paperloom.sources.scratch import new_folder
 from paperloom.sources.table import Table
 
@@ -14,10 +14,10 @@ from paperloom.sources.table import Table
 class Warehouse:
     """Landed tables in ``data_dir``, overlaid with what jobs have written to ``out_dir``.
 
-    ``data_dir`` holds one ``NAME.parquet`` file or folder per landed table and never changes.
-    Rows added to such a table are stored in ``out_dir`` and read together with the landed ones,
-    so appending never copies it. Without ``out_dir``, writes go to a new folder under
-    ``spark.checkpoint.dir``.
+    ``data_dir`` holds one ``NAME.parquet`` file or folder per landed table. New files may land in
+    such a folder at any time, but no landed file ever changes. Rows that jobs add to a landed table
+    are stored in ``out_dir`` and read together with the landed ones, so appending never copies it.
+    Without ``out_dir``, writes go to a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -37,12 +37,12 @@ class Warehouse:
         return self.table(spec).read()
 
     def read_stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a landed table as a stream, oldest first."""
-        reader = self.spark.readStream.schema(spec.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream wants a folder or a pattern. The braces make a pattern that fits a lone file too.
-        return reader.parquet(f"{files.escape_glob(self.data_dir)}/{{{spec.name}.parquet}}")
+        return self.table(spec).read_stream(files_per_batch)
+
+    def version(self, *specs: TableSpec) -> str:
+        """A label for what is built from these tables, by which to tell when it is out of date."""
+        versions = "".join(self.table(spec).version() for spec in specs)
+        return f"from-{hashlib.sha256(versions.encode()).hexdigest()[:24]}"
 
     def checkpoint_path(self, stream_name: str) -> str:
         return f"{self.out_dir}/checkpoints/{stream_name}"

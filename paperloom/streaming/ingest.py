@@ -5,21 +5,21 @@ message files must land in the order of their messages. Uniqueness is checked ag
 table rather than against stream state: it holds for good, and covers rows that other jobs wrote.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom import schemas
-from paperloom.operators import article_messages, collection, interaction_messages, text_search
+from paperloom.operators import article_messages, collection, text_search
+from paperloom.operators.partitioning import flag_matches
 from paperloom.operators.ranking import first_per_key
 from paperloom.sources.warehouse import Warehouse
-from paperloom.streaming.runner import ONCE, Pace, run_stream
+from paperloom.streaming import flows
+from paperloom.streaming.runner import ONCE, Flow, Pace, run_flows
 
 
-def stream_collect(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = ONCE
-) -> DataFrame:
-    """Parse, validate and publish newly landed polls of both sources; list the topic."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
+def _publish_polls(warehouse: Warehouse, pace: Pace) -> Flow:
     topic = warehouse.table(schemas.PUBLISHED_ARTICLES)
     quarantine = warehouse.table(schemas.QUARANTINED_RECORDS)
 
@@ -28,8 +28,30 @@ def stream_collect(
         quarantine.insert_missing(collection.unsent(collected), label)
 
     polls = warehouse.read_stream(schemas.POLLS, pace.files_per_batch)
-    run_stream(warehouse, "collect", collection.collect(polls), store, pace)
-    return article_messages.read_collected(topic.read()).select(
+    return Flow("collect", collection.collect(polls), store)
+
+
+def _article_arrivals(warehouse: Warehouse, pace: Pace) -> DataFrame:
+    return article_messages.arrivals(
+        warehouse.read_stream(schemas.TOPIC_MESSAGES, pace.files_per_batch),
+        warehouse.read_stream(schemas.PUBLISHED_ARTICLES),
+    )
+
+
+def _store_matches(warehouse: Warehouse, preprints: DataFrame, label: str) -> None:
+    matches, queries = warehouse.table(schemas.QUERY_MATCHES), warehouse.read(schemas.SEARCH_QUERIES)
+    shown = ["article_id", "arrival", "message_id", "title"]
+    found = text_search.holding_all_terms(preprints, queries, shown)
+    matches.insert_missing(first_per_key(found, matches.spec.key, ["arrival"]), label)
+
+
+def stream_collect(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = ONCE
+) -> DataFrame:
+    """Parse, validate and publish newly landed polls of both sources; list the topic."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    run_flows(warehouse, pace, _publish_polls(warehouse, pace))
+    return article_messages.read_collected(warehouse.read(schemas.PUBLISHED_ARTICLES)).select(
         "poll_id", "record_no", "msg_key", "source", "title", "collected_at"
     )
 
@@ -37,7 +59,10 @@ def stream_collect(
 def stream_unique_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = ONCE
 ) -> DataFrame:
-    """Add each new article id to the archive from its first valid message; list the archive."""
+    """Add each new article id to the archive from its first valid message; list the archive.
+
+    Messages are those that senders hand in and those that the library's own jobs publish.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     archive = warehouse.table(schemas.ARTICLES_RAW)
     receipts = warehouse.table(schemas.ARTICLE_RECEIPTS)
@@ -45,13 +70,12 @@ def stream_unique_articles(
 
     def store(arrivals: DataFrame, label: str) -> None:
         quarantine.append(article_messages.invalid(arrivals), label)
-        firsts = first_per_key(article_messages.valid(arrivals), ["id"], ["message_id"])
+        firsts = first_per_key(article_messages.valid(arrivals), ["id"], ["arrival"])
         added = archive.insert_missing(firsts, label)
         receipts.append(firsts.join(added, "id", "left_semi"), label)
 
-    messages = warehouse.read_stream(schemas.TOPIC_MESSAGES, pace.files_per_batch)
-    arrivals = article_messages.received_for_archive(messages)
-    run_stream(warehouse, "unique_articles", arrivals, store, pace)
+    arrivals = article_messages.received_for_archive(_article_arrivals(warehouse, pace))
+    run_flows(warehouse, pace, Flow("unique_articles", arrivals, store))
     listed = archive.read().select("id", "source", "title", "collected_at")
     return listed.join(receipts.read(), "id", "left")
 
@@ -61,22 +85,9 @@ def stream_load_interactions(
 ) -> DataFrame:
     """Load interaction messages under the table's defaults and constraints; list the outcomes."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    interactions = warehouse.table(schemas.INTERACTIONS)
-    receipts = warehouse.table(schemas.INTERACTION_RECEIPTS)
-    quarantine = warehouse.table(schemas.QUARANTINED_INTERACTIONS)
-    is_loaded = F.col("outcome") == "loaded"
-
-    def store(decoded: DataFrame, label: str) -> None:
-        # Outcomes are stored first, or a replay would take the batch's own rows for duplicates.
-        users = warehouse.read(schemas.APP_USERS)
-        outcomes = interaction_messages.admit(decoded, users, interactions.read())
-        settled = receipts.append(outcomes, label)
-        interactions.append(settled.filter(is_loaded), label)
-        quarantine.append(settled.filter(~is_loaded), label)
-
     messages = warehouse.read_stream(schemas.TOPIC_MESSAGES, pace.files_per_batch)
-    run_stream(warehouse, "load_interactions", interaction_messages.decode(messages), store, pace)
-    return receipts.read().drop("id", "recommended_by", "msg_value")
+    run_flows(warehouse, pace, flows.load_interactions(warehouse, "load_interactions", messages))
+    return warehouse.read(schemas.INTERACTION_RECEIPTS).drop("id", "recommended_by", "msg_value")
 
 
 def stream_query_matches(
@@ -84,15 +95,45 @@ def stream_query_matches(
 ) -> DataFrame:
     """Match arriving preprints against the standing queries, storing each match once."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    matches = warehouse.table(schemas.QUERY_MATCHES)
+    preprints = text_search.watched(article_messages.searchable(_article_arrivals(warehouse, pace)))
+    run_flows(warehouse, pace, Flow("query_matches", preprints, partial(_store_matches, warehouse)))
+    return warehouse.read(schemas.QUERY_MATCHES)
 
-    def store(preprints: DataFrame, label: str) -> None:
-        queries = warehouse.read(schemas.SEARCH_QUERIES)
-        shown = ["article_id", "message_id", "title"]
-        found = text_search.holding_all_terms(preprints, queries, shown)
-        matches.insert_missing(first_per_key(found, matches.spec.key, ["message_id"]), label)
 
-    messages = warehouse.read_stream(schemas.TOPIC_MESSAGES, pace.files_per_batch)
-    preprints = text_search.watched(article_messages.searchable(messages))
-    run_stream(warehouse, "query_matches", preprints, store, pace)
-    return matches.read()
+def stream_polls_to_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = ONCE
+) -> DataFrame:
+    """Publish landed polls, then archive and match what the topic delivers; list each published id.
+
+    An id comes with its archived row, its first poll, its number of messages, and the standing
+    queries that any of them matched.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    archive = warehouse.table(schemas.ARTICLES_RAW)
+    receipts = warehouse.table(schemas.COLLECTED_RECEIPTS)
+    first_poll = F.min("poll_id").alias("poll_id")
+
+    def store(published: DataFrame, label: str) -> None:
+        published = published.withColumn("arrival", F.array("poll_id", "record_no"))
+        added = archive.insert_missing(first_per_key(published, ["id"], ["arrival"]), label)
+        copies = published.groupBy("id").agg(first_poll, F.count("*").alias("copies"))
+        receipts.append(flag_matches(copies, added.select("id"), "is_new"), label)
+        preprints = text_search.watched(published).withColumnRenamed("id", "article_id")
+        _store_matches(warehouse, preprints.withColumn("message_id", F.lit(None)), label)
+
+    topic = article_messages.read_collected(warehouse.read_stream(schemas.PUBLISHED_ARTICLES))
+    run_flows(warehouse, pace, _publish_polls(warehouse, pace), Flow("collected", topic, store))
+
+    published = receipts.read().groupBy("id")
+    tallies = published.agg(F.max("is_new").alias("is_new"), first_poll, F.sum("copies").alias("copies"))
+    matched = (
+        warehouse.read(schemas.QUERY_MATCHES)
+        .groupBy(F.col("article_id").alias("id"))
+        .agg(F.sort_array(F.collect_list("query_id")).alias("query_ids"))
+    )
+    return (
+        tallies.join(archive.read(), "id")
+        .join(matched, "id", "left")
+        .withColumn("query_ids", F.coalesce("query_ids", F.array()))
+        .select("id", "is_new", "source", "title", "collected_at", "poll_id", "copies", "query_ids")
+    )

@@ -1,9 +1,11 @@
-"""Running a stream into stored tables so that every row takes effect exactly once."""
+"""Running streams into stored tables so that every row takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from paperloom.sources.scratch import materialize, scratch_scope
 from paperloom.sources.warehouse import Warehouse
@@ -25,35 +27,47 @@ class Pace:
 ONCE = Pace()
 
 
-def run_stream(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    store: Callable[[DataFrame, str], object],
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
-    """Call ``store(batch, label)`` for each micro-batch of ``rows``.
+@dataclass(frozen=True)
+class Flow:
+    """A stream of ``rows``, for each micro-batch of which ``store(batch, label)`` is called.
 
     After a stop, Spark replays the unfinished batch with the same rows and the same label. Passing
     the label on to table writes makes them happen once.
     """
-    spark = warehouse.spark
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # However often it is used, the batch is computed once. That also commits its state.
-        with scratch_scope(spark):
-            store(materialize(batch, spark), f"{name}-{batch_id}")
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .foreachBatch(handle_batch)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    name: str
+    rows: DataFrame
+    store: Callable[[DataFrame, str], object]
+    output_mode: str = "append"
+
+    def start(self, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            # However often it is used, the batch is computed once. That also commits its state.
+            with scratch_scope(warehouse.spark):
+                self.store(materialize(batch, warehouse.spark), f"{self.name}-{batch_id}")
+
+        trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+        return (
+            self.rows.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", warehouse.checkpoint_path(self.name))
+            .foreachBatch(handle_batch)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+def run_flows(warehouse: Warehouse, pace: Pace, *flows: Flow) -> None:
+    """Run flows that feed each other, listed upstream first.
+
+    Without an interval each catches up in its turn. With one they run side by side, and the first
+    to fail stops the others.
+    """
+    with ExitStack() as running:
+        queries = []
+        for flow in flows:
+            queries.append(flow.start(warehouse, pace))
+            running.callback(queries[-1].stop)
+            if not pace.interval:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass
