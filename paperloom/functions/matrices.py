@@ -48,16 +48,16 @@ def cosine(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
 def best_entries(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the ``depths[row]`` highest scores in each row.
 
-    Scores that agree to six decimals are tied, and the leftmost of them wins.
+    Scores that agree to six decimals are tied, and the leftmost of them wins. A score of minus
+    infinity is never among the highest.
     """
-    depths = np.minimum(depths, scores.shape[1])
-    columns = [np.empty(0, np.intp)]
-    for number in np.flatnonzero(depths):
-        row, depth = scores[number], depths[number]
-        near_the_top = np.flatnonzero(row >= np.partition(row, -depth)[-depth] - TIE_MARGIN)
-        best_first = np.argsort(-np.floor(row[near_the_top] * 1e6 + 0.5), kind="stable")
-        columns.append(near_the_top[best_first[:depth]])
-    return np.repeat(np.arange(len(scores)), depths), np.concatenate(columns)
+    deepest = np.clip(depths.max(), 1, scores.shape[1])
+    bars = np.partition(scores, -deepest, axis=1)[:, -deepest] - TIE_MARGIN
+    rows, columns = np.nonzero(scores >= np.where(depths > 0, bars, np.inf)[:, None])
+    columns = columns[np.lexsort([-np.floor(scores[rows, columns] * 1e6 + 0.5), rows])]
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = (places < depths[rows]) & (scores[rows, columns] > -np.inf)
+    return rows[kept], columns[kept]
 
 
 def update_leading(leading: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

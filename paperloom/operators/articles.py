@@ -1,6 +1,6 @@
 """The unified article: its 18 fields, their defaults, its checks and its message form."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,9 @@ def with_defaults(given: Mapping[str, Column]) -> list[Column]:
     return columns
 
 
-def conform(partial: DataFrame, source: str, collected_at: Column) -> DataFrame:
+def conform(
+    partial: DataFrame, source: str, collected_at: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """Bring a table with some of the article columns, such as a bulk import, to the full shape."""
     given = {
         name: F.col(name).try_cast(kind)
@@ -60,7 +62,7 @@ def conform(partial: DataFrame, source: str, collected_at: Column) -> DataFrame:
     }
     for name, fallback in (("source", F.lit(source)), ("collected_at", collected_at)):
         given[name] = F.coalesce(given.get(name, fallback), fallback)
-    return partial.select(*with_defaults(given))
+    return partial.select(*keep, *with_defaults(given))
 
 
 def refusal(fields: Mapping[str, Column]) -> Column:

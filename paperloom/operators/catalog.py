@@ -23,6 +23,15 @@ def entries(articles: DataFrame, created_at: Column) -> DataFrame:
     )
 
 
+def marked(catalog: DataFrame, has_vector: Column, as_of: datetime) -> DataFrame:
+    """The catalogue with ``is_embedded`` set where it is due; ``marked`` says where that is new."""
+    due = has_vector & ~F.col("is_embedded")
+    updated_at = F.when(due, F.lit(as_of)).otherwise(F.col("updated_at"))
+    return catalog.withColumns(
+        {"marked": due, "is_embedded": F.col("is_embedded") | due, "updated_at": updated_at}
+    )
+
+
 def upsert(catalog: DataFrame, revisions: DataFrame, as_of: datetime) -> DataFrame:
     """The catalogue with one revision per id merged in; ``action`` says what befell each row."""
     typed = with_typed_date(revisions).fillna(DEFAULTS)

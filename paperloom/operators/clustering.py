@@ -24,7 +24,6 @@ _STARTS = 20
 _LOCAL_STEPS = 20
 # Refining ends once at most this share of the rows has a nearer centre than its own.
 _UNSETTLED_SHARE = 0.01
-_MAX_PASSES = 100
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -102,7 +101,8 @@ def cluster(points: DataFrame, k: int) -> DataFrame:
         return points.sparkSession.createDataFrame([], schema)
 
     means = _starting_centres(units, measured["count"], k)
-    for _ in range(_MAX_PASSES):
+    # Every pass that moves a row lowers the total squared distance, so this ends.
+    while True:
         centres, means, sizes = means, means.copy(), np.zeros(len(means), np.int64)
         found = mean_vectors(_assigned(units, centres, centres), ["cluster_id"]).toArrow()
         numbers = found["cluster_id"].to_numpy()

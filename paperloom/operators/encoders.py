@@ -76,14 +76,17 @@ def hashing_encoder(articles: DataFrame, dims: int = EMBEDDING_DIMS) -> Encoder:
 
     @F.arrow_udf("array<float>")
     def hash_terms(hash_lists: pa.Array) -> pa.Array:
-        matrix = np.empty((len(hash_lists), dims))
-        for row, occurrences in enumerate(hash_lists.to_numpy(zero_copy_only=False)):
-            terms, counts = np.unique(occurrences, return_counts=True)
-            values = (1 + np.log(counts)) * weights.value[terms % _BUCKETS]
-            slots = terms // _BUCKETS % dims
-            signed = np.bincount(slots, np.copysign(values, terms), dims)
-            # The few terms of a very short text can cancel each other out.
-            matrix[row] = signed if signed.any() else np.bincount(slots, values, dims)
+        occurrences = pa.table({"row": hash_lists.value_parent_indices(), "term": hash_lists.flatten()})
+        counted = occurrences.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+        rows, terms, counts = (column.to_numpy() for column in counted.columns)
+        values = (1 + np.log(counts)) * weights.value[terms % _BUCKETS]
+        cells, shape = rows * dims + terms // _BUCKETS % dims, (len(hash_lists), dims)
+        signed, unsigned = (
+            np.bincount(cells, each, np.prod(shape)).reshape(shape)
+            for each in (np.copysign(values, terms), values)
+        )
+        # The few terms of a very short text can cancel each other out.
+        matrix = np.where(signed.any(axis=1, keepdims=True), signed, unsigned)
         return to_vectors(unit_rows(matrix).astype(np.float32))
 
     return Encoder("hashed-tfidf", lambda title, body: hash_terms(_term_hashes(title, body)))

@@ -1,15 +1,20 @@
 """How strongly, and how recently, each reader engaged with each article."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.partitioning import task_count
 from paperloom.operators.ranking import top_k
 from paperloom.settings import ENGAGED_ACTIONS
+from paperloom.sources.scratch import materialize
 
 # What an event adds to a reader's interest in an article. A rating adds its own value.
 ACTION_WEIGHTS = {"read": 1.0, "download": 2.0, "bookmark": 3.0}
 RECENT_ARTICLES = 20
+# A block of this many pairs needs at most 100 MB of article vectors per model.
+PAIRS_PER_BLOCK = 32_768
 
 PAIR = ("user_id", "article_id")
 
@@ -50,6 +55,13 @@ def by_reader(pairs: DataFrame) -> DataFrame:
     return pairs.repartitionByRange(task_count(pairs.sparkSession), *PAIR)
 
 
+def in_reader_blocks(pairs: DataFrame) -> DataFrame:
+    """Add a ``block`` of bounded size, which holds all of a reader's pairs if they fit."""
+    blocks = max(task_count(pairs.sparkSession), math.ceil(pairs.count() / PAIRS_PER_BLOCK))
+    ranged = pairs.repartitionByRange(blocks, *PAIR)
+    return materialize(ranged.withColumn("block", F.spark_partition_id()))
+
+
 def recent_pairs(pairs: DataFrame, count: int = RECENT_ARTICLES) -> DataFrame:
     """Each reader's most recently used articles by ``last_at``, with their ``rank``."""
     newest_first = [F.desc_nulls_last("last_at"), "article_id"]

@@ -3,46 +3,44 @@
 import math
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.engagement import PAIR
 from paperloom.operators.partitioning import lookup
-from paperloom.operators.ranking import running_sum, top_k
+from paperloom.operators.ranking import numbered, top_k
 from paperloom.operators.recommenders import as_recommendations
-from paperloom.operators.vector_search import largest_products, unseen_neighbours
+from paperloom.operators.vector_index import unseen_neighbours
 from paperloom.sources.scratch import materialize, materialize_measuring
 
-# ALS solves for a reader or article in one task. One with more pairs than this is trained as
-# several shards with a part of the pairs each, and its factors are the sum of theirs.
-MAX_PAIRS_PER_SHARD = 200_000
 _PAIRS_PER_BLOCK = 2_000_000
 _MIN_BLOCKS = 4
 
 
-def _shard_numbers(pairs: DataFrame) -> DataFrame:
-    """Per ``side`` and ``id``: its number of ``shards``, numbered up to ``running``."""
+def _numbers(pairs: DataFrame) -> DataFrame:
+    """The ``position`` of each reader and article on its ``side``, because ALS needs integers."""
     ends = F.map_from_arrays(F.lit(list(PAIR)), F.array(*PAIR))
-    sizes = (
-        pairs.select(F.explode(ends).alias("side", "id"))
-        .groupBy("side", "id")
-        .agg(F.ceil(F.count("*") / MAX_PAIRS_PER_SHARD).alias("shards"))
-    )
-    return materialize(running_sum(sizes, ["side"], ["id"], "shards"))
+    distinct = pairs.select(F.explode(ends).alias("side", "id")).distinct()
+    return materialize(numbered(distinct, ["side"], ["id"]))
 
 
-def _as_points(factors: DataFrame, numbers: DataFrame, side: str, rank: int) -> DataFrame:
-    last = F.col("running")
-    shards = numbers.filter(F.col("side") == side).select(
-        "id", F.explode(F.sequence(last - F.col("shards") + 1, last)).alias("number")
-    )
-    total = F.aggregate(
-        F.collect_list("features"),
-        F.array_repeat(F.lit(0.0), rank),
-        lambda so_far, shard: F.zip_with(so_far, shard, lambda one, other: one + other),
+def _squared_length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+
+
+def for_cosine_search(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sets of points with one more dimension, which makes all items equally long.
+
+    A query's nearest items by cosine are then its best by inner product (Bachrach et al., 2014).
+    """
+    longest = items.agg(F.max(_squared_length())).first()[0] or 1.0
+    to_longest = F.sqrt(longest - _squared_length())
+    # A query of zeros likes all items equally, and any direction will do for it.
+    unless_zero = (_squared_length() == 0).cast("double")
+    return (
+        queries.withColumn("vector", F.array_append("vector", unless_zero)),
+        items.withColumn("vector", F.array_append("vector", to_longest)),
     )
-    joined = shards.join(factors.withColumnRenamed("id", "number"), "number")
-    return materialize(joined.groupBy("id").agg(F.lit("als").alias("model"), total.alias("vector")))
 
 
 def recommend(
@@ -57,12 +55,21 @@ def recommend(
     """Each reader's ``k`` best unused articles by the product of their learned factors.
 
     Confidence in a pair grows with the logarithm of its weight, so rereading has fading returns.
+    Candidates come from a vector index. A score is the product as a share of the most that the
+    reader could give any article.
     """
-    numbers, observed = _shard_numbers(pairs), pairs.select(*PAIR, "weight")
-    for side, other, name in (("user_id", "article_id", "user"), ("article_id", "user_id", "item")):
-        own = numbers.filter(F.col("side") == side).drop("side").withColumnRenamed("id", side)
-        number = F.col("running") - F.pmod(F.xxhash64(other), "shards")
-        observed = lookup(observed, own, [side]).select(*observed.columns, number.alias(name))
+    numbers, observed = _numbers(pairs), pairs.select(*PAIR, "weight")
+
+    def numbers_of(side: str) -> DataFrame:
+        return numbers.filter(F.col("side") == side).select("id", "position")
+
+    def as_points(factors: DataFrame, side: str) -> DataFrame:
+        named = factors.toDF("position", "vector").join(numbers_of(side), "position")
+        vector = F.col("vector").cast("array<double>")
+        return materialize(named.select(F.lit("als").alias("model"), "id", vector))
+
+    for side, name in zip(PAIR, ("user", "item")):
+        observed = lookup(observed, numbers_of(side).toDF(side, name), [side])
     observed, measured = materialize_measuring(
         observed.select("user", "item", F.log1p("weight").alias("rating")), rows=F.count("*")
     )
@@ -79,9 +86,8 @@ def recommend(
             numItemBlocks=blocks,
             seed=seed,
         ).fit(observed)
-        readers = _as_points(model.userFactors, numbers, "user_id", rank)
-        articles = _as_points(model.itemFactors, numbers, "article_id", rank)
-        best = unseen_neighbours(largest_products, readers, articles, pairs.select(*PAIR), k)
+        points = map(as_points, (model.userFactors, model.itemFactors), PAIR)
+        best = unseen_neighbours(*for_cosine_search(*points), pairs.select(*PAIR), k)
         scored = as_recommendations(best).select(*PAIR, "score")
     by_exact_score = top_k(scored, ["user_id"], [F.desc("score"), "article_id"], k)
     return by_exact_score.select(*PAIR, "rank", "score")

@@ -1,11 +1,12 @@
 """Building blocks that keep work evenly spread when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from paperloom.sources import files
 from paperloom.sources.scratch import materialize_measuring
@@ -99,6 +100,39 @@ def flag_matches(facts: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     return joined.fillna({flag: False})
 
 
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Both sides grouped by ``keys`` in all tasks, however few bytes they have."""
+
+    def grouped(side: DataFrame):
+        # Renaming gives each side columns of its own, even if both come from one table.
+        own = side.toDF(*side.columns)
+        return own.repartition(task_count(side.sparkSession), *keys).groupBy(*keys)
+
+    return grouped(left).cogroup(grouped(right))
+
+
+def once_per_block(links: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
+    """Each payload once for every ``block`` of links that names its key, however often it does."""
+    return lookup(links.select("block", key).distinct(), payloads, [key])
+
+
+def map_blocks(
+    links: DataFrame,
+    payloads: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Hand ``compute`` each block's narrow links with the payloads sent ``once_per_block``.
+
+    Unlike a join, this shuffles no copy of a large payload per link.
+    """
+
+    def unless_empty(some_links: pa.Table, some_payloads: pa.Table) -> pa.Table:
+        return compute(some_links, some_payloads) if len(some_payloads) else pa.table({})
+
+    return cogrouped(links, payloads, ["block"]).applyInArrow(unless_empty, schema)
+
+
 def tile(
     left: DataFrame,
     right: DataFrame,

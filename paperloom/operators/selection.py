@@ -54,9 +54,12 @@ def with_typed_date(archive: DataFrame) -> DataFrame:
 
 
 def filter_articles(
-    articles: DataFrame, vectors: DataFrame, filters: Mapping[str, ArticleFilter]
+    articles: DataFrame, vectors: DataFrame | None, filters: Mapping[str, ArticleFilter]
 ) -> DataFrame:
-    """Each article once per filter that it passes, named in ``filter_name``; all in one scan."""
+    """Each article once per filter that it passes, named in ``filter_name``; all in one scan.
+
+    ``vectors`` are needed only by filters that ask for ``embedded_by``.
+    """
     rows = articles.filter(reduce(operator.or_, (each.on_columns() for each in filters.values())))
     models = sorted({each.embedded_by for each in filters.values() if each.embedded_by})
     if models:

@@ -2,15 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions import text
 from paperloom.functions.dates import typed_date
 from paperloom.functions.vectors import is_usable, vector_flaw
+from paperloom.operators import keywords
 from paperloom.operators.constraints import split_by_reason
 from paperloom.operators.partitioning import flag_matches
-from paperloom.operators.ranking import first_per_key
+from paperloom.operators.ranking import in_rank_order
 from paperloom.settings import SOURCES
 
 
@@ -49,10 +50,27 @@ def silver(valid: DataFrame, job_id: str, processed_at: datetime) -> DataFrame:
     )
 
 
-def cleaned_texts(silver_articles: DataFrame) -> DataFrame:
-    """``(id, title, abstract)`` of silver articles, for operators that take either stage."""
-    return silver_articles.select(
-        "id", F.col("title_clean").alias("title"), F.col("abstract_clean").alias("abstract")
+def _cleaned(articles: DataFrame) -> DataFrame:
+    return articles.withColumns({name: text.clean(F.col(name)) for name in ("title", "abstract")})
+
+
+def with_topics(
+    rows: DataFrame, valid: DataFrame, domain_terms: DataFrame, corpus: DataFrame
+) -> DataFrame:
+    """Add ``keywords_extracted`` and ``domain`` to the rows that were made of ``valid`` articles.
+
+    Keywords are the terms of the cleaned texts that are rarest in ``corpus``, all valid articles.
+    """
+    extracted = (
+        keywords.extract(_cleaned(valid), corpus=_cleaned(corpus))
+        .groupBy(F.col("article_id").alias("id"))
+        .agg(in_rank_order("keyword").alias("keywords_extracted"))
+    )
+    domains = keywords.domain_votes(valid, domain_terms).select("article_id", "domain")
+    return (
+        rows.join(extracted, "id", "left")
+        .join(domains.toDF("id", "domain"), "id", "left")
+        .withColumn("keywords_extracted", F.coalesce("keywords_extracted", F.array()))
     )
 
 
@@ -65,20 +83,21 @@ def newest_embeddings(vectors: DataFrame) -> DataFrame:
         F.col("computed_at").alias("embedding_computed_at"),
         "embedding",
     )
-    newest_first = [F.desc_nulls_last("embedding_computed_at"), "embedding_model"]
-    return first_per_key(usable, ["id"], newest_first)
+    # An article has a vector per model at most, and joins by id can reuse this window's shuffle.
+    newest_first = Window.partitionBy("id").orderBy(
+        F.desc_nulls_last("embedding_computed_at"), "embedding_model"
+    )
+    return usable.withColumn("age", F.row_number().over(newest_first)).filter("age = 1").drop("age")
 
 
-def gold(valid: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The valid articles that have a usable vector, cleaned and joined with the newest one."""
+def gold(
+    valid: DataFrame, vectors: DataFrame, domain_terms: DataFrame, corpus: DataFrame
+) -> DataFrame:
+    """The valid articles that have a usable vector: cleaned, ``with_topics`` and the newest one."""
+    dated = _cleaned(valid).withColumn("publication_date", typed_date(F.col("publication_date")))
     # Vectors compress so well that their size on disk would talk the planner into a broadcast.
-    return valid.join(newest_embeddings(vectors).hint("merge"), "id").withColumns(
-        {
-            "title": text.clean(F.col("title")),
-            "abstract": text.clean(F.col("abstract")),
-            "publication_date": typed_date(F.col("publication_date")),
-        }
-    )
+    embeddings = newest_embeddings(vectors).hint("merge")
+    return with_topics(dated, valid, domain_terms, corpus).join(embeddings, "id")
 
 
 def refused_vectors(vectors: DataFrame, valid: DataFrame) -> DataFrame:
@@ -116,6 +135,14 @@ def backlog(archive: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def embedding_actions(archive: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per article, whether its vector is ``kept``, it is ``skipped`` or it is to be ``embedded``."""
+    hopeless = _status_in("error") | ~text.has_terms(text.title_and_abstract())
+    flagged = with_embedded_flag(archive.select("id", hopeless.alias("hopeless")), vectors)
+    action = F.when(F.col("is_embedded"), "kept").when(F.col("hopeless"), "skipped")
+    return flagged.select("id", action.otherwise("embedded").alias("action"))
+
+
 def next_statuses(archive: DataFrame, vectors: DataFrame) -> DataFrame:
     """The articles that are not finished yet, each with the ``new_status`` that it can reach."""
     reachable = (

@@ -1,88 +1,73 @@
 """Predicting an article's research subject from its text.
 
 A subject is the mean TF-IDF vector of its training articles, and an article gets the nearest one
-(Han and Karypis, 2000). That needs few examples, trains in one aggregation and predicts without a
-shuffle.
+(Han and Karypis, 2000). That needs few examples and trains in one aggregation. The model is a table
+that articles are joined to, so it may have any number of subjects.
 """
 
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.analysis import index_terms
-from paperloom.functions.matrices import unit_rows
 from paperloom.functions.text import title_and_abstract
-from paperloom.operators.partitioning import (
-    collect_if_small,
-    count_elements,
-    spread,
-    with_column_once,
-)
+from paperloom.operators.partitioning import count_elements, lookup, spread, with_column_once
 from paperloom.sources.scratch import materialize
 
-# Terms are hashed into buckets, as many as keep the broadcast model within 64 MB.
-_MAX_MODEL_WEIGHTS = 2**24
-_MAX_BUCKETS = 2**18
-_MAX_LABELS = 2**14
+# Terms are hashed into this many buckets, which bounds the rows that one subject has in the model.
+_BUCKETS = 2**18
+# Similarities are summed as whole multiples of this, so the order of summing cannot change them.
+_RESOLUTION = 1e-9
 
 
-def _with_buckets(examples: DataFrame, count: int) -> DataFrame:
+def _bucket_counts(examples: DataFrame) -> DataFrame:
+    """``(article_id, label, bucket, count)`` for the terms of each article."""
     analysed = with_column_once(examples, "terms", index_terms(F.col("text")))
-    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(count)))
-    return analysed.select("article_id", "label", buckets.alias("buckets"))
+    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(_BUCKETS)))
+    hashed = analysed.select("article_id", "label", buckets.alias("buckets"))
+    return count_elements(hashed, F.col("buckets"), "bucket", "count").drop("buckets")
 
 
-def _train(training: DataFrame, labels: pa.Table, buckets: int) -> np.ndarray:
-    """A row per bucket with its weight for each of the labels, its IDF already multiplied in."""
-    counted = count_elements(_with_buckets(training, buckets), F.col("buckets"), "bucket", "count")
-    counts = materialize(counted.drop("buckets"))
-    articles = pc.sum(labels["count"]).as_py()
+def _train(training: DataFrame, articles: int) -> DataFrame:
+    """The ``weight`` of each ``bucket`` for each ``subject``, its IDF already multiplied in."""
+
+    def normalised(value: str, per: str):
+        return F.try_divide(value, F.sqrt(F.sum(F.col(value) ** 2).over(Window.partitionBy(per))))
+
+    counts = materialize(_bucket_counts(training))
     rarities = counts.groupBy("bucket").agg(F.log((articles + 1) / F.count("*")).alias("idf"))
-    weight = F.log1p("count") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("article_id")))
-    sums = (
+    return materialize(
         counts.join(F.broadcast(rarities), "bucket")
-        .withColumn("share", weight / length)
-        .groupBy("label", "bucket", "idf")
+        .withColumn("weight", F.log1p("count") * F.col("idf"))
+        .withColumn("share", normalised("weight", "article_id"))
+        .groupBy(F.col("label").alias("subject"), "bucket", "idf")
         .agg(F.sum("share").alias("total"))
-        .toArrow()
+        .select("subject", "bucket", (normalised("total", "subject") * F.col("idf")).alias("weight"))
     )
-    centres, idf = np.zeros((len(labels), buckets)), np.zeros(buckets)
-    rows = pc.index_in(sums["label"], labels["label"]).to_numpy()
-    columns = sums["bucket"].to_numpy()
-    centres[rows, columns], idf[columns] = sums["total"].to_numpy(), sums["idf"].to_numpy()
-    return np.ascontiguousarray((unit_rows(centres) * idf).T, dtype=np.float32)
-
 
-def _prediction(training: DataFrame, labels: pa.Table, buckets: int) -> Column:
-    """The nearest label of ``buckets``, and its share of the similarities to all labels."""
-    model = training.sparkSession.sparkContext.broadcast(_train(training, labels, buckets))
-    names, frequencies = labels["label"].combine_chunks(), labels["count"].to_numpy()
 
-    @F.arrow_udf("predicted_label string, confidence double")
-    def predict(bucket_lists: pa.Array) -> pa.Array:
-        chosen, shares = [], []
-        for occurrences in bucket_lists.to_numpy(zero_copy_only=False):
-            held, counts = np.unique(occurrences, return_counts=True)
-            scores = np.log1p(counts) @ model.value[held]
-            scores = scores if scores.any() else frequencies
-            chosen.append(scores.argmax())
-            shares.append(scores.max() / scores.sum())
-        columns = [names.take(chosen), pa.array(shares, pa.float64())]
-        return pa.StructArray.from_arrays(columns, ["predicted_label", "confidence"])
-
-    return predict("buckets")
+def _nearest_subjects(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """The nearest subject of each article that has a known term, and its share of all nearness."""
+    nearness = F.ceil(F.log1p("count") * F.col("weight") / _RESOLUTION)
+    return (
+        lookup(_bucket_counts(examples), model, ["bucket"])
+        .groupBy("article_id", "subject")
+        .agg(F.sum(nearness).alias("nearness"))
+        .groupBy("article_id")
+        .agg(
+            F.min_by("subject", F.struct(-F.col("nearness"), "subject")).alias("predicted_label"),
+            (F.max("nearness") / F.sum("nearness")).alias("confidence"),
+        )
+    )
 
 
 def classify(archive: DataFrame, trained_before: datetime) -> DataFrame:
     """Predict a main category for every article that is not a training article.
 
     Training articles have a category and were collected before the given instant. Without any,
-    ``predicted_label`` and ``confidence`` are null.
+    ``predicted_label`` and ``confidence`` are null. An article that shares no term with them gets
+    their commonest category.
     """
     examples = spread(archive, "id").select(
         F.col("id").alias("article_id"),
@@ -93,13 +78,12 @@ def classify(archive: DataFrame, trained_before: datetime) -> DataFrame:
     is_training = F.col("label").isNotNull() & (F.col("collected_at") < F.lit(trained_before))
     training, others = examples.filter(is_training), examples.filter(~is_training.eqNullSafe(True))
 
-    labels = collect_if_small(training.groupBy("label").count(), _MAX_LABELS)
-    if labels is None:
-        raise ValueError(f"More than {_MAX_LABELS} main categories; these are not subject labels.")
-    if not len(labels):
-        unknown = ["string(NULL) AS predicted_label", "double(NULL) AS confidence"]
-        return others.selectExpr("article_id", "label", *unknown)
-    buckets = min(_MAX_BUCKETS, _MAX_MODEL_WEIGHTS // len(labels))
-    prediction = _prediction(training, labels.sort_by("label"), buckets)
-    predicted = _with_buckets(others, buckets).withColumn("prediction", prediction)
-    return predicted.select("article_id", "label", "prediction.*")
+    sizes = training.groupBy("label").count()
+    commonest, its_size, articles = sizes.agg(
+        F.min_by("label", F.struct(-F.col("count"), "label")), F.max("count"), F.sum("count")
+    ).first()
+    nearest = _nearest_subjects(others, _train(training, articles or 0))
+    predicted = others.select("article_id", "label").join(nearest, "article_id", "left")
+    if not articles:
+        return predicted
+    return predicted.fillna({"predicted_label": commonest, "confidence": its_size / articles})

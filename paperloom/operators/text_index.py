@@ -1,6 +1,6 @@
 """The inverted index over titles and abstracts, and BM25 search on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.analysis import index_terms
@@ -24,19 +24,38 @@ _MARKER = ""
 MAX_PUSHED_TERMS = 2_000
 
 
-def index(articles: DataFrame) -> DataFrame:
-    """The index rows ``(article_id, field, term, tf, field_length)`` of the articles.
+def _digest() -> Column:
+    return F.xxhash64(*(F.coalesce(name, F.lit("")) for name in FIELDS))
 
-    Each article is analysed and counted where it is read, so indexing shuffles no postings.
+
+def index(articles: DataFrame, revised: bool = False) -> DataFrame:
+    """The index rows ``(article_id, field, term, tf, field_length, digest)`` of the articles.
+
+    Each article is analysed and counted where it is read, so indexing shuffles no postings. Its
+    markers carry a digest of its text, unless that is a ``revised`` one that overrules the archive.
     """
     texts = F.map_from_arrays(F.lit(list(FIELDS)), F.array(*FIELDS))
     fields = spread(articles).select(
-        F.col("id").alias("article_id"), F.explode(texts).alias("field", "text")
+        F.col("id").alias("article_id"),
+        F.when(~F.lit(revised), _digest()).alias("digest"),
+        texts.alias("texts"),
     )
+    fields = fields.select("article_id", "digest", F.explode("texts").alias("field", "text"))
     analysed = with_column_once(fields, "terms", index_terms(F.col("text")))
     measured = analysed.withColumn("field_length", F.size("terms"))
     counted = count_elements(measured, F.array_append("terms", _MARKER), "term", "tf")
-    return counted.select("article_id", "field", "term", "tf", "field_length")
+    digest = F.when(F.col("term") == _MARKER, F.col("digest")).alias("digest")
+    return counted.select("article_id", "field", "term", "tf", "field_length", digest)
+
+
+def not_indexed(articles: DataFrame, index_rows: DataFrame) -> DataFrame:
+    """The articles that the index holds neither as they are nor in a revised form."""
+    markers = index_rows.filter((F.col("term") == _MARKER) & (F.col("field") == FIELDS[0]))
+    is_current = F.col("digest").isNull() | (F.col("digest") == F.col("current"))
+    stale = articles.select("id", _digest().alias("current")).join(
+        markers, (F.col("id") == F.col("article_id")) & is_current, "left_anti"
+    )
+    return articles.join(materialize(stale), "id", "left_semi")
 
 
 def in_storage_order(index_rows: DataFrame) -> DataFrame:
@@ -46,7 +65,7 @@ def in_storage_order(index_rows: DataFrame) -> DataFrame:
 
 def postings(index_rows: DataFrame) -> DataFrame:
     """The rows of an index that stand for terms of the texts."""
-    return index_rows.filter(F.col("term") != _MARKER)
+    return index_rows.filter(F.col("term") != _MARKER).drop("digest")
 
 
 def term_statistics(index_rows: DataFrame) -> DataFrame:
@@ -66,9 +85,12 @@ def bm25(
     wanted = materialize(
         analysed.select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
     )
-    few_terms = collect_if_small(wanted.select("term").distinct(), MAX_PUSHED_TERMS)
-    if few_terms is not None:
-        index_rows = index_rows.filter(F.col("term").isin(_MARKER, *few_terms["term"].to_pylist()))
+    terms = wanted.select(F.explode(F.array("term", F.lit(_MARKER))).alias("term")).distinct()
+    few_terms = collect_if_small(terms, MAX_PUSHED_TERMS)
+    if few_terms is None:
+        index_rows = lookup(index_rows, materialize(terms), ["term"], "left_semi")
+    else:
+        index_rows = index_rows.filter(F.col("term").isin(few_terms["term"].to_pylist()))
     index_rows = materialize(index_rows)
 
     per_field = (

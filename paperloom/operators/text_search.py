@@ -4,14 +4,14 @@ Query terms meet article terms in an equi-join. The planner broadcasts the query
 table is small and shuffles by term, splitting common terms, when it is not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import clean, terms, title_and_abstract
 from paperloom.operators import keywords, selection, stages
-from paperloom.operators.partitioning import spread
+from paperloom.operators.partitioning import lookup, spread
 from paperloom.operators.ranking import top_k, top_scores
 from paperloom.settings import WATCHED_CATEGORIES
 from paperloom.sources.scratch import materialize
@@ -119,6 +119,33 @@ def faceted_search(
     )
 
 
+def browse(
+    gold: DataFrame,
+    queries: DataFrame,
+    filters: Mapping[str, selection.ArticleFilter],
+    facets: Sequence[str],
+) -> DataFrame:
+    """The ``articles`` per facet value, and the ``total_hits``, of several selections.
+
+    Each of the ``filters`` is a ``selection``. The selection ``keyword`` is made once per query,
+    of the articles that have any of its terms among their extracted keywords.
+    """
+    per, facets = ["selection", "query_id"], list(facets)
+    keyworded = (
+        gold.select("id", *facets, F.explode("keywords_extracted").alias("term"))
+        .join(query_terms(queries), "term")
+        .select(F.lit("keyword").alias("selection"), "query_id", "id", *facets)
+        .distinct()
+    )
+    filtered = selection.filter_articles(gold, None, filters).withColumnRenamed("filter_name", per[0])
+    hits = materialize(
+        keyworded.unionByName(filtered.select(per[0], "id", *facets), allowMissingColumns=True)
+    )
+    totals = hits.groupBy(F.struct(*per).alias("of")).agg(F.count("*").alias("total_hits"))
+    counts = selection.facet_counts(hits, facets, per).withColumn("of", F.struct(*per))
+    return lookup(counts, totals, ["of"]).drop("of")
+
+
 def fuse_rankings(text: DataFrame, vector: DataFrame, k: int, damping: int = 60) -> DataFrame:
     """Merge two rankings per query by reciprocal rank (Cormack, Clarke and Buettcher, 2009)."""
     pair = ["query_id", "article_id"]

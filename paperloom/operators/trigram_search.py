@@ -56,11 +56,12 @@ def _band_keys(elements: Column, threshold: float) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def min_hash_bands(hash_sets: pa.Array) -> pa.Array:
-        keys = np.empty((len(hash_sets), bands), np.int64)
-        for row, hashes in enumerate(hash_sets.to_numpy(zero_copy_only=False)):
-            smallest = (hashes.view(np.uint32)[:, None] * factors + offsets).min(axis=0)
-            keys[row] = (smallest.reshape(mixers.shape) * mixers).sum(axis=1)
-        return to_vectors(keys)
+        hashes = hash_sets.flatten().to_numpy().view(np.uint32)
+        starts = hash_sets.offsets.to_numpy()[:-1] - hash_sets.offsets[0].as_py()
+        smallest = np.column_stack(
+            [np.minimum.reduceat(hashes * a + b, starts) for a, b in zip(factors, offsets)]
+        )
+        return to_vectors((smallest.reshape(-1, *mixers.shape) * mixers).sum(axis=2))
 
     return min_hash_bands(F.transform(elements, lambda element: F.hash(element)))
 

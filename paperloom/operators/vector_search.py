@@ -4,12 +4,12 @@ Queries and items are tables of points, ``(model, id, vector)``. Only points of
 compared. Scores are matrix products inside tasks; only each query's best ones leave a task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.matrices import (
@@ -22,7 +22,7 @@ from paperloom.functions.matrices import (
     update_leading,
 )
 from paperloom.functions.vectors import is_usable
-from paperloom.operators.partitioning import TILE, collect_if_small, task_count, tile
+from paperloom.operators.partitioning import TILE, cogrouped, collect_if_small, tile
 from paperloom.operators.ranking import numbered, top_k, top_scores
 from paperloom.sources.scratch import materialize
 
@@ -64,15 +64,19 @@ def _best_pairs(
     """Each query's ``depth`` best items, ties by ascending id. Neither table may be empty.
 
     ``leading`` holds each query's best scores among earlier items and is brought up to date. Items
-    that fall short of them are left out.
+    that fall short of them are left out, as are those that a query lists as ``masked``.
     """
     by_id = pc.sort_indices(items["id"]).to_numpy()
     item_matrix = to_matrix(items["vector"])[by_id].astype(np.float64, copy=False)
-    found = []
+    item_ids, found = items["id"].take(by_id), []
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
         span = slice(start, start + _QUERIES_PER_PRODUCT)
         some = queries[span]
         scores = measure(to_matrix(some["vector"]).astype(np.float64, copy=False), item_matrix)
+        if "masked" in some.column_names:
+            lists = some["masked"].combine_chunks()
+            at = pc.index_in(lists.flatten(), item_ids).fill_null(-1).to_numpy()
+            scores[lists.value_parent_indices().to_numpy()[at >= 0], at[at >= 0]] = -np.inf
         depths = some["depth"].to_numpy()
         if leading is not None:
             leading[span], contenders = update_leading(leading[span], scores)
@@ -81,7 +85,7 @@ def _best_pairs(
         pairs = {
             "model": some["model"].take(rows),
             "query_id": some["id"].take(rows),
-            "item_id": items["id"].take(by_id[columns]),
+            "item_id": item_ids.take(columns),
             "score": scores[rows, columns],
         }
         found.append(pa.table(pairs))
@@ -99,35 +103,39 @@ def ranked(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def in_one_cell(points: DataFrame) -> DataFrame:
-    return points.withColumn("cell", F.lit(0))
+    return points.withColumn("cell", F.lit(0).cast("bigint"))
 
 
-def score_within_cells(queries: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
+def _with_masks(rows: pa.Table) -> pa.Table:
+    """The rows that are queries, each with the list of the row that masks items for it."""
+    masks, queries = (rows.filter(pc.field(name).is_valid()) for name in ("masked", "vector"))
+    masked = masks["masked"].take(pc.index_in(queries["id"], masks["id"].combine_chunks()))
+    return queries.drop_columns("masked").append_column("masked", masked)
+
+
+def score_within_cells(
+    queries: DataFrame, items: DataFrame, measure: Measure, masks: DataFrame | None = None
+) -> DataFrame:
     """Scored pairs that include each query's ``depth`` best items of the same model and ``cell``.
 
-    Cells are cut into tiles, so a crowded one costs more tasks rather than a larger task.
+    Cells are cut into tiles, so a crowded one costs more tasks rather than a larger task. ``masks``
+    has a row ``(model, cell, id, item_id)`` for each item that a query is to pass over.
     """
     keys = ["model", "cell"]
-    query_tiles, item_tiles = tile(
-        queries.select(*keys, "id", "vector", "depth"),
-        items.select(*keys, "id", "vector"),
-        keys,
-        ("id", "id"),
-        TILE_SHAPE,
-    )
-    schema = _pair_schema(queries, items)
+    asking = queries.select(*keys, "id", "vector", "depth")
+    if masks is not None:
+        lists = masks.groupBy(*keys, "id").agg(F.collect_list("item_id").alias("masked"))
+        asking = asking.unionByName(materialize(lists), allowMissingColumns=True)
+    tiles = tile(asking, items.select(*keys, "id", "vector"), keys, ("id", "id"), TILE_SHAPE)
 
     def score_tile(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
+        if len(some_queries) and "masked" in some_queries.column_names:
+            some_queries = _with_masks(some_queries)
         if len(some_queries) and len(some_items):
             return _best_pairs(some_queries, some_items, measure)
         return pa.table({})
 
-    def by_tile(side: DataFrame) -> GroupedData:
-        # Renaming gives each side columns of its own, even if both come from one table.
-        own = side.toDF(*side.columns)
-        return own.repartition(task_count(side.sparkSession), *keys, *TILE).groupBy(*keys, *TILE)
-
-    return by_tile(query_tiles).cogroup(by_tile(item_tiles)).applyInArrow(score_tile, schema)
+    return cogrouped(*tiles, [*keys, *TILE]).applyInArrow(score_tile, _pair_schema(queries, items))
 
 
 def exact_neighbours(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -157,8 +165,9 @@ def exact_neighbours(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
 def without_surplus_copies(items: DataFrame, depth: int) -> DataFrame:
     """Of equal vectors, the ``depth`` with the smallest ids; no ranking that deep holds others."""
-    hashed = items.withColumns({"_long": F.xxhash64("vector"), "_short": F.hash("vector")})
-    return top_k(hashed, ["model", "_long", "_short"], ["id"], depth).select(*items.columns)
+    hashes = (F.xxhash64("vector").alias("long"), F.hash("vector").alias("short"))
+    kept = top_k(items.select("model", "id", *hashes), ["model", "long", "short"], ["id"], depth)
+    return items.join(materialize(kept.select("model", "id")), ["model", "id"], "left_semi")
 
 
 def largest_products(
@@ -173,7 +182,7 @@ def largest_products(
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     deepest = queries.agg(F.max("depth")).first()[0] or 1
     distinct = without_surplus_copies(items, deepest).withColumn("length", length)
-    band = F.ceil(F.log2(F.ceil(F.col("position") / TILE_SHAPE[1]))).cast("int")
+    band = F.ceil(F.log2(F.ceil(F.col("position") / TILE_SHAPE[1])))
     banded = materialize(
         numbered(distinct, ["model"], [F.desc("length"), "id"]).withColumn("cell", band)
     )
@@ -194,24 +203,5 @@ def largest_products(
     visits = materialize(
         queries.withColumn("length", length).join(found, "id").withColumn("cells", promising)
     )
-    visits = visits.withColumn("cell", F.explode(F.map_keys("cells")))
+    visits = visits.withColumn("cell", F.explode(F.map_keys("cells").cast("array<bigint>")))
     return first_band.unionByName(score_within_cells(visits, banded, measure))
-
-
-def unseen_neighbours(
-    search: Callable[[DataFrame, DataFrame], DataFrame],
-    queries: DataFrame,
-    items: DataFrame,
-    seen: DataFrame,
-    k: int,
-) -> DataFrame:
-    """Each query's best ``k`` items outside ``seen``, a table of their id pairs; see ``ranked``.
-
-    ``search`` gives scored pairs down to each query's ``depth``. A query searches as much deeper
-    as it has seen items, so these never take up its places.
-    """
-    seen = seen.toDF("query_id", "item_id")
-    counts = seen.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("_seen"))
-    depth = k + F.coalesce("_seen", F.lit(0))
-    deeper = queries.join(materialize(counts), "id", "left").withColumn("depth", depth)
-    return ranked(search(deeper, items).join(seen, seen.columns, "left_anti"), k)

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom import schemas
@@ -19,15 +19,29 @@ from paperloom.operators import (
 from paperloom.operators.clustering import cluster
 from paperloom.operators.constraints import CATALOG_RULES
 from paperloom.operators.encoders import Encoder
-from paperloom.operators.partitioning import spread
-from paperloom.operators.ranking import in_rank_order
+from paperloom.operators.partitioning import flag_matches, spread
 from paperloom.operators.vector_search import article_points
+from paperloom.plans import derived
 from paperloom.settings import DEFAULT_AS_OF, DEFAULT_MODEL
 from paperloom.sources.job_log import logged_stage, new_job_id
 from paperloom.sources.scratch import materialize
 from paperloom.sources.warehouse import Warehouse
 
 
+def _catalogue_entries(warehouse: Warehouse) -> DataFrame:
+    """The stored catalogue, or else the whole archive with nothing marked as embedded."""
+    table = warehouse.table(schemas.ARTICLE_CATALOG)
+    if table.exists():
+        return table.read()
+    archive = warehouse.read(schemas.ARTICLES_RAW).withColumn("is_embedded", F.lit(False))
+    return catalog.entries(archive, F.col("collected_at"))
+
+
+def _store_catalogue(warehouse: Warehouse, entries: DataFrame, changed: Column) -> None:
+    table = warehouse.table(schemas.ARTICLE_CATALOG)
+    table.merge(entries.filter(changed) if table.exists() else entries)
+
+
 def pending_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the backlog: archived articles that still need processing or an embedding."""
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -53,13 +67,12 @@ def silver_articles(
 
 
 def gold_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the searchable gold table: each valid article with its newest usable embedding."""
+    """Store each valid article with its newest usable embedding, keywords and domain, for search."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     valid, _ = stages.check_archive(warehouse.read(schemas.ARTICLES_RAW))
     vectors = warehouse.read(schemas.ARTICLE_VECTORS)
     warehouse.table(schemas.QUARANTINED_VECTORS).replace(stages.refused_vectors(vectors, valid))
-    stored = warehouse.table(schemas.ARTICLES_GOLD).replace(stages.gold(valid, vectors))
-    return stored.select(
+    return derived.gold(warehouse).select(
         "id",
         "source",
         "title",
@@ -92,7 +105,9 @@ def advance_articles(
         warehouse.table(schemas.ARTICLES_SILVER).merge(stages.silver(valid, job_id, as_of))
     with logged_stage(warehouse, job_id, "gold"):
         their_vectors = vectors.join(valid, vectors.article_id == valid.id, "left_semi")
-        warehouse.table(schemas.ARTICLES_GOLD).merge(stages.gold(valid, their_vectors))
+        terms, (corpus, _) = warehouse.read(schemas.DOMAIN_TERMS), stages.check_archive(archive)
+        gold = stages.gold(valid, their_vectors, terms, corpus)
+        warehouse.table(schemas.ARTICLES_GOLD).merge(gold)
         warehouse.table(schemas.ARTICLES_RAW).merge(stages.restated(picked))
     return stages.status_report(archive, picked)
 
@@ -107,19 +122,10 @@ def enriched_articles(
     """Store silver articles with their extracted keywords, domain and embedding details."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     valid, _ = stages.check_archive(warehouse.read(schemas.ARTICLES_RAW))
-    silver = materialize(stages.silver(spread(valid), new_job_id(), as_of))
-    extracted = (
-        keywords.extract(stages.cleaned_texts(silver))
-        .groupBy(F.col("article_id").alias("id"))
-        .agg(in_rank_order("keyword").alias("keywords_extracted"))
-    )
-    domains = keywords.domain_votes(silver, warehouse.read(schemas.DOMAIN_TERMS))
-    enriched = (
-        silver.join(extracted, "id", "left")
-        .join(domains.withColumnRenamed("article_id", "id"), "id", "left")
-        .join(stages.newest_embeddings(warehouse.read(schemas.ARTICLE_VECTORS)), "id", "left")
-        .withColumn("keywords_extracted", F.coalesce("keywords_extracted", F.array()))
-    )
+    silver = stages.silver(spread(valid), new_job_id(), as_of)
+    embeddings = stages.newest_embeddings(warehouse.read(schemas.ARTICLE_VECTORS))
+    described = stages.with_topics(silver, valid, warehouse.read(schemas.DOMAIN_TERMS), valid)
+    enriched = described.join(embeddings, "id", "left")
     stored = warehouse.table(schemas.ARTICLES_ENRICHED).replace(enriched)
     return stored.select(
         "id",
@@ -163,18 +169,13 @@ def upsert_catalog(
     embedded. ``article_catalog`` sets those marks.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(schemas.ARTICLE_CATALOG)
-    if table.exists():
-        entries = table.read()
-    else:
-        archive = warehouse.read(schemas.ARTICLES_RAW).withColumn("is_embedded", F.lit(False))
-        entries = catalog.entries(archive, F.col("collected_at"))
     messages = warehouse.read(schemas.TOPIC_MESSAGES)
     receipts = materialize(article_messages.received(messages, ["id", *catalog.REVISED_FIELDS]))
     quarantine = warehouse.table(schemas.QUARANTINED_REVISIONS)
     quarantine.insert_missing(article_messages.invalid(receipts))
-    merged = catalog.upsert(entries, article_messages.latest_revisions(receipts), as_of)
-    table.replace(merged)
+    revisions = article_messages.latest_revisions(receipts)
+    merged = materialize(catalog.upsert(_catalogue_entries(warehouse), revisions, as_of))
+    _store_catalogue(warehouse, merged, F.col("action") != "kept")
     return merged.drop("publication_date", "is_embedded")
 
 
@@ -209,6 +210,33 @@ def embed_articles(
     return table.merge(vectors.withColumn("computed_at", F.lit(as_of))).select(*vectors.columns)
 
 
+def embed_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    encoder: Encoder | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Encode only the articles without a usable vector, and mark them in the catalogue.
+
+    Every article that has a vector but no mark gets one, which also completes a stopped run.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    archive, table = warehouse.read(schemas.ARTICLES_RAW), warehouse.table(schemas.ARTICLE_VECTORS)
+    actions = materialize(stages.embedding_actions(archive, table.read()))
+    has_vector = F.col("action") != "skipped"
+    backlog = archive.join(actions.filter(F.col("action") == "embedded"), "id", "left_semi")
+    vectors = encoders.embed(backlog, encoder or encoders.hashing_encoder(archive))
+    added = table.merge(vectors.withColumn("computed_at", F.lit(as_of))).select(*vectors.columns)
+
+    embedded = actions.filter(has_vector).select("id")
+    entries = flag_matches(_catalogue_entries(warehouse), embedded, "has_vector")
+    _store_catalogue(warehouse, catalog.marked(entries, F.col("has_vector"), as_of), F.col("marked"))
+    report = actions.toDF("article_id", "action").withColumn("is_embedded", has_vector)
+    return report.join(added, "article_id", "left")
+
+
 def transformer_embeddings(
     spark: SparkSession,
     data_dir: str,

@@ -1,11 +1,16 @@
-"""Jobs on the JSON messages that senders hand in for the two topics."""
+"""Jobs on the JSON messages that senders hand in for the two topics, and on imported tables."""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom import schemas
-from paperloom.operators import article_messages, articles, audit, interaction_messages
-from paperloom.settings import ARTICLE_TOPIC
+from paperloom.operators import article_messages, articles, audit, imports, interaction_messages
+from paperloom.operators.partitioning import flag_matches
+from paperloom.settings import ARTICLE_TOPIC, DEFAULT_AS_OF
+from paperloom.sources.files import escape_glob
 from paperloom.sources.job_log import report_delivery
 from paperloom.sources.scratch import materialize_measuring
 from paperloom.sources.warehouse import Warehouse
@@ -37,6 +42,43 @@ def publish_interactions(
     return stamped
 
 
+def import_articles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str = "documents",
+    source: str = "manual",
+    key: str = "doc_id",
+    columns: Sequence[str] = imports.PLAIN_TEXT_COLUMNS,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Publish and archive the rows of a landed table as articles; say what became of each.
+
+    ``key`` is the table's integer id, and ``columns`` are SQL expressions such as ``heading AS
+    title`` for the article columns that it can fill. Stored articles never change, so importing
+    again finds only duplicates.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    rows = spark.read.parquet(escape_glob(f"{warehouse.data_dir}/{table}.parquet"))
+    offered, counts = materialize_measuring(
+        imports.offered(rows, source, key, columns, as_of), **articles.outcome_counts()
+    )
+    is_sent, origin = F.col("outcome") == "sent", f"{source}/{table}"
+    sent, unsent = offered.filter(is_sent), offered.filter(~is_sent).fillna({"reason": "too_large"})
+    warehouse.table(schemas.PUBLISHED_ARTICLES).insert_missing(imports.messages(sent, origin))
+    warehouse.table(schemas.QUARANTINED_IMPORTS).insert_missing(unsent)
+    added = warehouse.table(schemas.ARTICLES_RAW).insert_missing(sent)
+    report_delivery(warehouse, origin, counts)
+    outcome = F.when(F.col("added"), "imported").when(is_sent, "duplicate")
+    return flag_matches(offered, added.select("id"), "added").select(
+        F.col("origin_id").alias(key),
+        outcome.otherwise(F.col("outcome")).alias("outcome"),
+        F.coalesce("reason", F.lit("")).alias("reason"),
+        *articles.FIELDS,
+    )
+
+
 def delivery_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count sent, failed and skipped articles per submitted batch and overall."""
     messages = Warehouse(spark, data_dir, out_dir).read(schemas.TOPIC_MESSAGES)

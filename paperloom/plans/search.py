@@ -1,7 +1,7 @@
 """Jobs that answer the standing queries, and that relate articles to each other."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from paperloom import schemas
 from paperloom.operators import (
     article_messages,
     graphs,
+    reports,
     selection,
+    serving,
     text_index,
     text_search,
     trigram_search,
@@ -18,22 +20,22 @@ from paperloom.operators import (
 from paperloom.operators.partitioning import spread
 from paperloom.operators.vector_index import VectorIndex, mutual_neighbours, recall_per_query
 from paperloom.operators.vector_search import article_points, exact_neighbours, query_points
+from paperloom.plans import derived
+from paperloom.settings import DEFAULT_AS_OF, DEFAULT_MODEL
 from paperloom.sources.scratch import materialize
 from paperloom.sources.warehouse import Warehouse
 
 
 def _current_index(warehouse: Warehouse) -> DataFrame:
-    """The stored text index if there is one, else the archive analysed on the fly."""
-    table = warehouse.table(schemas.TEXT_INDEX)
-    if table.exists():
-        return table.read()
+    """The stored text index, brought up to date, or else the archive analysed on the fly."""
+    if warehouse.table(schemas.TEXT_INDEX).exists():
+        return derived.text_index_rows(warehouse)
     return text_index.index(warehouse.read(schemas.ARTICLES_RAW))
 
 
-def _as_hits(neighbours: DataFrame) -> DataFrame:
-    return neighbours.select(
-        "query_id", F.col("item_id").alias("article_id"), "rank", F.col("score").alias("similarity")
-    )
+def _as_hits(neighbours: DataFrame, *more: str) -> DataFrame:
+    renamed = neighbours.withColumnsRenamed({"item_id": "article_id", "score": "similarity"})
+    return renamed.select("query_id", "article_id", "rank", "similarity", *more)
 
 
 def _nearest_among(warehouse: Warehouse, articles: DataFrame, k: int) -> DataFrame:
@@ -45,22 +47,22 @@ def _nearest_among(warehouse: Warehouse, articles: DataFrame, k: int) -> DataFra
 def build_text_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Analyse all titles and abstracts into the stored inverted index, and list its postings."""
     warehouse = Warehouse(spark, data_dir, out_dir)
+    version = warehouse.version(schemas.ARTICLES_RAW)
     index = text_index.in_storage_order(text_index.index(warehouse.read(schemas.ARTICLES_RAW)))
-    return text_index.postings(warehouse.table(schemas.TEXT_INDEX).replace(index))
+    return text_index.postings(warehouse.table(schemas.TEXT_INDEX).replace(index, version))
 
 
 def update_text_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new and revised articles into the stored text index; report its term statistics.
 
-    Only the messages are analysed and written, unless the index has to be built first.
+    Only the messages, and the archived articles that the index lacks, are analysed and written.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(schemas.TEXT_INDEX)
-    if not table.exists():
-        build_text_index(spark, data_dir, warehouse.out_dir)
+    derived.text_index_rows(warehouse)
     messages = warehouse.read(schemas.TOPIC_MESSAGES)
     receipts = article_messages.received(messages, ["id", *text_index.FIELDS])
-    revised = text_index.index(article_messages.latest_revisions(receipts))
+    revised = text_index.index(article_messages.latest_revisions(receipts), revised=True)
     table.merge(text_index.in_storage_order(revised))
     return text_index.term_statistics(table.read())
 
@@ -126,6 +128,51 @@ def faceted_search(
     )
 
 
+def browse_gold(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    domains: Sequence[str] = ("genomics", "machine learning"),
+    models: Sequence[str] = (DEFAULT_MODEL,),
+    keywords: Sequence[str] = (),
+) -> DataFrame:
+    """Count gold articles by domain, extracted keyword and embedding model, in several selections.
+
+    ``all`` is the whole table. ``domain_model`` has the articles in one of the ``domains``, of one
+    of the ``models`` and, if any are given, with one of the extracted ``keywords``. ``keyword`` is
+    one selection per standing query.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    wanted = selection.ArticleFilter(
+        one_of={"domain": domains, "embedding_model": models},
+        holds_any={"keywords_extracted": keywords} if keywords else {},
+    )
+    return text_search.browse(
+        derived.gold(warehouse),
+        warehouse.read(schemas.SEARCH_QUERIES),
+        {"all": selection.ArticleFilter(), "domain_model": wanted},
+        ("domain", "keywords_extracted", "embedding_model"),
+    )
+
+
+def personalised_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str = DEFAULT_MODEL,
+    k: int = 10,
+    depth: int = 100,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Answer each logged search from gold, by the mean of text relevance and fit to the reader."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    gold, profiles = derived.gold(warehouse), derived.serving_profiles(warehouse, as_of)
+    searches = warehouse.read(schemas.RECOMMENDATION_LOGS)
+    return serving.personalised_hits(searches, gold, profiles, model, k, depth)
+
+
 def trigram_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = 0.3
 ) -> DataFrame:
@@ -163,15 +210,42 @@ def approximate_top_k(
     k: int = 10,
     recreate: bool = False,
 ) -> DataFrame:
-    """Answer the queries from the stored vector index, which is built if absent or on request."""
+    """Answer the queries from the stored vector index, after adding what it lacks.
+
+    ``recreate`` builds the index anew.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    queries = query_points(warehouse.read(schemas.SEARCH_QUERIES))
+    return _as_hits(derived.vector_index(warehouse, recreate).search(queries, k))
+
+
+def update_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    new_since: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+    k: int = 10,
+) -> DataFrame:
+    """Index the older vectors, then add the newer ones; answer the queries after both loads.
+
+    Each hit says whether the second load brought it, and how many vectors its model then had.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(schemas.VECTOR_INDEX)
-    if recreate or not table.exists():
-        points = materialize(article_points(spread(warehouse.read(schemas.ARTICLE_VECTORS))))
-        # Tuning for longer lists than asked leaves room for queries that are unlike any article.
-        table.replace(VectorIndex.build(points, depth=5 * k).to_rows())
+    vectors = spread(warehouse.read(schemas.ARTICLE_VECTORS))
     queries = query_points(warehouse.read(schemas.SEARCH_QUERIES))
-    return _as_hits(VectorIndex.from_rows(table.read()).search(queries, k))
+    is_new = (F.col("computed_at") >= F.lit(new_since)).eqNullSafe(True)
+    ages = vectors.select("embedding_model", "article_id", is_new).toDF("model", "item_id", "is_new")
+
+    def load(offered: DataFrame) -> DataFrame:
+        derived.add_to_vector_index(warehouse, article_points(offered))
+        index = VectorIndex.from_rows(warehouse.read(schemas.VECTOR_INDEX))
+        sizes = index.members.groupBy("model").agg(F.count("*").alias("indexed"))
+        found = materialize(index.search(queries, k)).join(ages, ["model", "item_id"])
+        return _as_hits(found.join(sizes, "model"), "is_new", "indexed")
+
+    loads = {"initial": load(vectors.filter(~is_new)), "update": load(vectors.filter(is_new))}
+    return reports.stack(loads, "load_name")
 
 
 def vector_index_recall(
@@ -179,7 +253,7 @@ def vector_index_recall(
 ) -> DataFrame:
     """Measure per query how much of the exact answer the vector index finds.
 
-    Recall drops as articles are embedded after the index was built, which tells when to rebuild it.
+    Recall drops as the corpus drifts away from the index's cells, which tells when to rebuild it.
     """
     exact = cosine_top_k(spark, data_dir, out_dir, k=k)
     return recall_per_query(approximate_top_k(spark, data_dir, out_dir, k=k), exact)
