@@ -7,10 +7,15 @@ from datetime import date, timedelta
 import numpy as np
 import regex
 
-from paperloom.functions.analysis import STOP_WORDS
 from paperloom.functions.stemming import fold, stem
 from tests.helpers import Tables, grouped
 
+# The English stop words that the index must drop, stated apart from the library's own list.
+STOP_WORDS = (
+    "a an and are as at be but by for if in into is it no not of on or such that the their then "
+    "there these they this to was will with"
+).split()
+
 
 def clean(text: str | None) -> str:
     return "".join(c for c in " ".join((text or "").split()) if c >= " " and c != "\x7f")

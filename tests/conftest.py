@@ -25,23 +25,30 @@ CLUSTER_LIKE_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "61",
 }
 TINY_LIMITS = {
+    "accounts.MAX_CLASHES_IN_ORDER": 4,
     "clustering.GROUP_POINTS": 40,
     "clustering.MAX_SUMMARY_POINTS": 40,
     "clustering.POINTS_PER_GROUP": 12,
-    "factorization.MAX_PAIRS_PER_SHARD": 50,
+    "engagement.PAIRS_PER_BLOCK": 150,
     "item_similarity.ARTICLES_PER_PIECE": 25,
-    "item_similarity.LONG_HISTORY": 40,
-    "item_similarity.MAX_LONG_HISTORIES": 3,
+    "item_similarity.LONG_HISTORY_COST": 2,
     "profiles.MAX_BROADCAST_VECTORS": 10,
     "sparse_products.MAX_VALUES_PER_KEY": 800,
     "text_index.MAX_PUSHED_TERMS": 2,
-    "vector_index.MAX_UNINDEXED_ITEMS": 40,
-    "vector_index.MIN_CELL_ITEMS": 12,
+    "vector_index.MAX_BROADCAST_CENTROIDS": 5,
+    "vector_index.MAX_CELL_ITEMS": 60,
+    "vector_index.PART_ITEMS": 12,
     "vector_search.MAX_BROADCAST_QUERIES": 3,
     "vector_search.TILE_SHAPE": (40, 70),
 }
 
 
+def given_tables(name: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sample,awkward", help="sets of tables to check jobs on")
 
@@ -77,7 +84,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -109,7 +116,7 @@ def data(request, tables):
         request.getfixturevalue("cluster_like")
     if tables in ("sample", "awkward", "empty"):
         return request.getfixturevalue(tables)
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / tables)
+    return given_tables(tables)
 
 
 @pytest.fixture

@@ -132,6 +132,7 @@ def check_against_sql(job, spark, tables: Tables, out: str | None = None, **opti
     """Run a job, hold it to its SQL statement, and return its rows."""
     rows = rows_of(job(spark, tables.path, out, **options))
     assert_same_rows(rows, tables.expected(job))
+    assert rows or not tables.folder.name.startswith("awkward"), "no rows were compared"
     return rows
 
 

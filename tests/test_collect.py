@@ -10,7 +10,6 @@ import pytest
 
 from paperloom import schemas
 from paperloom.operators import articles
-from paperloom.operators.arxiv import CATEGORY_KEYWORDS
 from paperloom.plans import collect
 from tests.brute_force import clean, typed_date
 from tests.helpers import (
@@ -24,6 +23,18 @@ from tests.helpers import (
     stopped_before_writing,
 )
 
+# The keywords that arXiv categories stand for, stated apart from the library's own table.
+CATEGORY_KEYWORDS = {
+    "cs.LG": "machine learning",
+    "cs.AI": "artificial intelligence",
+    "cs.CL": "natural language processing",
+    "cs.CV": "computer vision",
+    "q-bio.GN": "genomics",
+    "q-bio.BM": "biomolecules",
+    "q-bio.NC": "neurons and cognition",
+    "stat.ML": "statistical machine learning",
+}
+
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 

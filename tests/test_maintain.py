@@ -30,7 +30,7 @@ def test_registering_again_leaves_stored_users_alone(spark, awkward, out):
     maintain.register_users(spark, awkward.path, out)
     after = awkward.stored(spark, out, schemas.APP_USERS)
 
-    assert all(row in after for row in before)
+    assert_same_rows(after, before)
     assert len({row["email"] for row in after}) == len({row["id"] for row in after}) == len(after)
     refused = awkward.stored(spark, out, schemas.QUARANTINED_SIGNUPS)
     assert len(refused) == len({row["change_id"] for row in refused})

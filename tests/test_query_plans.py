@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from paperloom.operators import text_index
+from paperloom import schemas
+from paperloom.operators import stages, text_index
 from paperloom.plans import collect, publish, report, search
 from paperloom.session import session_settings
+from paperloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -41,7 +43,7 @@ def test_per_user_rankings_are_cut_before_the_shuffle(plan_of):
 
 
 def test_a_message_is_parsed_once(plan_of):
-    assert plan_of(publish.conform_articles).count("parseJson") == 1
+    assert plan_of(publish.conform_articles).count("from_json") == 1
 
 
 def test_a_record_is_parsed_once(plan_of):
@@ -56,3 +58,11 @@ def test_indexing_needs_no_shuffle(spark, capsys):
     articles = spark.range(9).selectExpr("id", "string(id) AS title", "'a b' AS abstract")
     text_index.in_storage_order(text_index.index(articles)).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_gold_shuffles_its_vectors_once(spark, sample, capsys):
+    tables = (schemas.ARTICLES_RAW, schemas.ARTICLE_VECTORS, schemas.DOMAIN_TERMS)
+    archive, vectors, terms = map(Warehouse(spark, sample.path).read, tables)
+    stages.gold(archive, vectors, terms, archive).explain("formatted")
+    shuffled = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("embedding#" in columns for columns in shuffled) == 1

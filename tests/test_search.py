@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paperloom import schemas
-from paperloom.plans import search
+from paperloom.plans import enrich, search
 from paperloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import best, check_neighbours
@@ -22,6 +23,7 @@ from tests.helpers import Tables, assert_same_rows, check_against_sql, grouped,
         search.watched_matches,
         search.newest_per_query,
         search.faceted_search,
+        search.browse_gold,
         search.trigram_match,
         search.cosine_top_k,
         search.filtered_vector_search,
@@ -137,7 +139,24 @@ def test_approximate_search_builds_its_index_once(spark, data, out):
     assert not Warehouse(spark, data.path, out).table(schemas.VECTOR_INDEX).superseded_paths()
 
 
-def test_recall_shows_when_the_index_is_out_of_date(spark, awkward, tmp_path, out):
+def test_the_text_index_takes_in_articles_that_arrive_later(spark, awkward, tmp_path, out):
+    articles, queries = awkward.rows("articles_raw"), awkward.rows("search_queries")
+    messages = awkward.rows("topic_messages")
+    tables = Tables.create(
+        tmp_path / "data", articles_raw=articles[:40], search_queries=queries, topic_messages=messages
+    )
+    search.build_text_index(spark, tables.path, out)
+    tables.land("articles_raw", articles[40:80])
+    found = rows_of(search.bm25_search(spark, tables.path, out))
+    assert_same_rows(found, bm25_rows(articles[:80], queries))
+    tables.land("articles_raw", articles[80:])
+    updated = rows_of(search.update_text_index(spark, tables.path, out))
+    assert_same_rows(updated, term_statistics(revised_articles(awkward)))
+
+
+def test_the_vector_index_follows_new_changed_and_spoilt_vectors(
+    spark, awkward, cluster_like, tmp_path, out
+):
     def recall():
         rows = search.vector_index_recall(spark, tables.path, out).collect()
         return sum(row.found_hits for row in rows) / sum(row.exact_hits for row in rows)
@@ -146,9 +165,52 @@ def test_recall_shows_when_the_index_is_out_of_date(spark, awkward, tmp_path, ou
     tables = Tables.create(tmp_path / "data", article_vectors=vectors[:30], search_queries=queries)
     assert recall() == 1
     tables.land("article_vectors", vectors[30:])
-    assert recall() < 0.5
-    search.approximate_top_k(spark, tables.path, out, recreate=True)
-    assert recall() == 1
+    assert recall() >= 0.9
+
+    stored = Warehouse(spark, tables.path, out).table(schemas.ARTICLE_VECTORS)
+    altered = "if(hash(article_id) % 2 = 0, NULL, transform(embedding, x -> -x))"
+    stored.merge(stored.read().filter("hash(article_id) < 0").withColumn("embedding", F.expr(altered)))
+    now = Tables.create(tmp_path / "now", article_vectors=rows_of(stored.read()), search_queries=queries)
+    found = rows_of(search.approximate_top_k(spark, tables.path, out))
+    check_neighbours(found, ("query_id", "article_id", "similarity"), brute_force.query_cosines(now))
+
+
+def test_update_vector_index(spark, data, tmp_path):
+    vectors, queries = data.rows("article_vectors"), data.rows("search_queries")
+    old = [row for row in vectors if not row["computed_at"] or row["computed_at"].year < 2025]
+    before = Tables.create(tmp_path, article_vectors=old, search_queries=queries)
+    loads = grouped(rows_of(search.update_vector_index(spark, data.path)), "load_name")
+
+    models, first = {row["query_id"]: row["embedding_model"] for row in queries}, None
+    for name, tables in (("initial", before), ("update", data)):
+        rows, indexed = loads.get(name, []), brute_force.vectors_by_model(tables)
+        first = indexed if first is None else first
+        check_neighbours(rows, ("query_id", "article_id", "similarity"), brute_force.query_cosines(tables))
+        for row in rows:
+            model = models[row["query_id"]]
+            assert row["indexed"] == len(indexed[model])
+            assert row["is_new"] == (row["article_id"] not in first.get(model, {}))
+
+
+def test_personalised_search(spark, data):
+    gold = {row["id"]: row for row in data.expected(enrich.gold_articles)}
+    texts = [row for row in data.shared("clean_articles") if row["id"] in gold]
+    requests = data.rows("recommendation_logs")
+    asked = [{"query_id": text, "query_text": text} for text in grouped(requests, "query_text")]
+    hits = {text: best(scores, 100) for text, scores in brute_force.bm25(texts, asked).items()}
+    tastes = {row["user_id"]: row["profile_vector"] for row in data.shared("profiles")}
+    fits = brute_force.cosines(
+        {user: vector for user, vector in tastes.items() if any(vector)},
+        {key: row["embedding"] for key, row in gold.items() if row["embedding_model"] == "biobert"},
+    )
+    expected = []
+    for request in requests:
+        found, fit = hits[request["query_text"]], fits.get(request["user_id"], {})
+        parts = {key: (score / max(dict(found).values()), fit.get(key, 0.0)) for key, score in found}
+        for rank, (key, score) in enumerate(best({k: sum(p) / 2 for k, p in parts.items()}, 10), 1):
+            row = {"request_id": request["id"], "article_id": key, "rank": rank, "score": score}
+            expected.append({**row, "text_part": parts[key][0], "profile_part": parts[key][1]})
+    assert_same_rows(rows_of(search.personalised_search(spark, data.path)), expected)
 
 
 def test_related_articles(spark, data):

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paperloom.operators import graphs, item_similarity, ranking
+from paperloom.operators import factorization, graphs, item_similarity, ranking, vector_index
 from paperloom.operators.partitioning import TILE, lookup, spread, tile, tiled_join
-from paperloom.operators.vector_index import VectorIndex, mutual_neighbours
+from paperloom.operators.vector_index import VectorIndex, mutual_neighbours, unseen_neighbours
 from paperloom.operators.vector_means import mean_vectors
-from paperloom.operators.vector_search import largest_products, unseen_neighbours
+from paperloom.operators.vector_search import largest_products, ranked
 from paperloom.plans import recommend
 from paperloom.session import session_settings
 from tests import brute_force
@@ -116,10 +116,22 @@ def test_crawlers_cost_no_pair_per_two_articles(spark, tmp_path, monkeypatch):
 
 
 def test_neighbours_of_hot_articles_are_exact(spark, awkward, cluster_like, monkeypatch):
-    monkeypatch.setattr(item_similarity, "LONG_HISTORY", 10_000)
+    monkeypatch.setattr(item_similarity, "LONG_HISTORY_COST", 10_000)
     check_against_sql(recommend.item_neighbours, spark, awkward)
 
 
+@pytest.mark.parametrize("cost", [0.05, 128], ids=["set aside", "in blocks"])
+def test_two_hundred_long_histories(spark, tmp_path, monkeypatch, cost):
+    monkeypatch.setattr(item_similarity, "LONG_HISTORY_COST", cost)
+    random, articles = Random(6), [f"a{number:03}" for number in range(150)]
+    interactions = [
+        {"user_id": f"u{user}", "article_id": article, "action_type": "read"}
+        for user in range(300)
+        for article in random.choices(articles, k=70 if user < 200 else 4)
+    ]
+    check_against_sql(recommend.item_neighbours, spark, Tables.create(tmp_path, interactions=interactions))
+
+
 def test_a_long_chain_is_one_component(spark):
     chains = spark.range(3000).filter("id != 1999").selectExpr(
         "string(id) AS a", "string(id + 1) AS b"
@@ -134,35 +146,70 @@ def as_points(spark, matrix):
     return spark.createDataFrame(rows, "model string, id string, vector array<float>"), vectors
 
 
+@pytest.fixture
+def small_cells(monkeypatch):
+    monkeypatch.setattr(vector_index, "PART_ITEMS", 30)
+    monkeypatch.setattr(vector_index, "MAX_CELL_ITEMS", 150)
+
+
 @pytest.mark.parametrize("spread_of_topics", [0, 5])
-def test_the_vector_index_probes_as_far_as_the_data_needs(spark, monkeypatch, spread_of_topics):
-    monkeypatch.setattr("paperloom.operators.vector_index.MIN_CELL_ITEMS", 20)
-    monkeypatch.setattr("paperloom.operators.vector_index.MAX_UNINDEXED_ITEMS", 100)
+def test_the_vector_index_probes_as_far_as_the_data_needs(spark, small_cells, spread_of_topics):
     random = np.random.default_rng(2)
     topics = spread_of_topics * random.normal(size=(20, 48))
     points, vectors = as_points(spark, np.tile(topics, (45, 1)) + random.normal(size=(900, 48)))
 
-    cells = VectorIndex.build(points, depth=11).cells["model"]
-    assert (cells.probes > len(cells.sizes) / 2) == (spread_of_topics == 0)
+    centroids = VectorIndex.build(points, depth=11).levels[0].centroids.collect()
+    assert (centroids[0].probes > len(centroids) / 2) == (spread_of_topics == 0)
     truth = brute_force.without_self(brute_force.cosines(vectors, vectors))
     found = rows_of(mutual_neighbours(points, 10))
     brute_force.check_neighbours(found, ("query_id", "item_id", "score"), truth, recall=0.95)
 
 
+def test_crowded_cells_are_split_again_in_every_model(spark, small_cells, monkeypatch):
+    monkeypatch.setattr(vector_index, "_MAX_PARTS", 2)
+    monkeypatch.setattr(vector_index, "MAX_CELL_ITEMS", 70)
+    points, _ = as_points(spark, np.random.default_rng(3).normal(size=(160, 4)))
+    models = points.withColumn("model", F.explode(F.lit([f"m{number}" for number in range(40)])))
+    index = VectorIndex.build(models, depth=5)
+    sizes = [row["count"] for row in index.members.groupBy("model", "cell").count().collect()]
+    assert len(index.levels) >= 2 and sum(sizes) == 40 * 160 and max(sizes) <= 70
+
+
+def test_a_reader_who_has_seen_almost_everything_gets_the_rest(spark, small_cells):
+    random = np.random.default_rng(4)
+    items, offered = as_points(spark, random.normal(size=(500, 6)))
+    queries, asking = as_points(spark, random.normal(size=(30, 6)))
+    seen = [("p0000", item) for item in list(offered)[:495]] + [("p0001", "p0002")]
+    truth = brute_force.cosines(asking, offered)
+    for query, item in seen:
+        del truth[query][item]
+    found = unseen_neighbours(queries, items, spark.createDataFrame(seen), 10)
+    brute_force.check_neighbours(rows_of(found), ("query_id", "item_id", "score"), truth)
+
+
+def test_learned_tastes_score_a_falling_share_of_a_growing_catalogue(spark, small_cells):
+    random, shares = np.random.default_rng(5), []
+    readers, _ = as_points(spark, random.normal(size=(100, 6)))
+    for size in (300, 4_800):
+        catalogue, _ = as_points(spark, random.normal(size=(size, 6)))
+        queries, items = factorization.for_cosine_search(readers, catalogue)
+        index = VectorIndex.build(items, 10, queries)
+        pairs = index.probes(queries, 10).join(index.members, vector_index.CELL)
+        shares.append(pairs.count() / (100 * size))
+    assert shares[1] < 0.25 and shares[1] < shares[0] / 2
+
+
 def test_search_by_inner_product_is_exact(spark, cluster_like):
     random = np.random.default_rng(4)
     items, offered = as_points(
         spark, random.normal(size=(500, 6)) * random.lognormal(size=(500, 1))
     )
     queries, asking = as_points(spark, random.normal(size=(30, 6)))
-    seen = [("p0000", item) for item in list(offered)[:495]] + [("p0001", "p0002")]
     truth = {
-        query: {
-            item: np.dot(one, other) for item, other in offered.items() if (query, item) not in seen
-        }
+        query: {item: np.dot(one, other) for item, other in offered.items()}
         for query, one in asking.items()
     }
-    found = unseen_neighbours(largest_products, queries, items, spark.createDataFrame(seen), 10)
+    found = ranked(largest_products(queries.withColumn("depth", F.lit(10)), items), 10)
     brute_force.check_neighbours(rows_of(found), ("query_id", "item_id", "score"), truth, recall=1)
 
 
