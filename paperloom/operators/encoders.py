@@ -76,8 +76,9 @@ def hashing_encoder(articles: DataFrame, dims: int = EMBEDDING_DIMS) -> Encoder:
 
     @F.arrow_udf("array<float>")
     def hash_terms(hash_lists: pa.Array) -> pa.Array:
-        occurrences = pa.table({"row": hash_lists.value_parent_indices(), "term": hash_lists.flatten()})
-        counted = occurrences.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+        occurrences = {"row": hash_lists.value_parent_indices(), "term": hash_lists.flatten()}
+        grouped = pa.table(occurrences).group_by(list(occurrences), use_threads=False)
+        counted = grouped.aggregate([([], "count_all")])
         rows, terms, counts = (column.to_numpy() for column in counted.columns)
         values = (1 + np.log(counts)) * weights.value[terms % _BUCKETS]
         cells, shape = rows * dims + terms // _BUCKETS % dims, (len(hash_lists), dims)

@@ -136,7 +136,7 @@ def backlog(archive: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def embedding_actions(archive: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per article, whether its vector is ``kept``, it is ``skipped`` or it is to be ``embedded``."""
+    """Each article's ``action``: its vector is kept, it is skipped, or it is to be embedded."""
     hopeless = _status_in("error") | ~text.has_terms(text.title_and_abstract())
     flagged = with_embedded_flag(archive.select("id", hopeless.alias("hopeless")), vectors)
     action = F.when(F.col("is_embedded"), "kept").when(F.col("hopeless"), "skipped")

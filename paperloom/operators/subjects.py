@@ -43,7 +43,8 @@ def _train(training: DataFrame, articles: int) -> DataFrame:
         .withColumn("share", normalised("weight", "article_id"))
         .groupBy(F.col("label").alias("subject"), "bucket", "idf")
         .agg(F.sum("share").alias("total"))
-        .select("subject", "bucket", (normalised("total", "subject") * F.col("idf")).alias("weight"))
+        .withColumn("weight", normalised("total", "subject") * F.col("idf"))
+        .select("subject", "bucket", "weight")
     )
 
 

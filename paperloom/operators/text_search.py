@@ -137,9 +137,10 @@ def browse(
         .select(F.lit("keyword").alias("selection"), "query_id", "id", *facets)
         .distinct()
     )
-    filtered = selection.filter_articles(gold, None, filters).withColumnRenamed("filter_name", per[0])
+    filtered = selection.filter_articles(gold, None, filters)
+    filtered = filtered.withColumnRenamed("filter_name", "selection")
     hits = materialize(
-        keyworded.unionByName(filtered.select(per[0], "id", *facets), allowMissingColumns=True)
+        keyworded.unionByName(filtered.select("selection", "id", *facets), allowMissingColumns=True)
     )
     totals = hits.groupBy(F.struct(*per).alias("of")).agg(F.count("*").alias("total_hits"))
     counts = selection.facet_counts(hits, facets, per).withColumn("of", F.struct(*per))

@@ -67,7 +67,7 @@ def silver_articles(
 
 
 def gold_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each valid article with its newest usable embedding, keywords and domain, for search."""
+    """Store each valid article with its newest usable embedding, its keywords and its domain."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     valid, _ = stages.check_archive(warehouse.read(schemas.ARTICLES_RAW))
     vectors = warehouse.read(schemas.ARTICLE_VECTORS)
@@ -232,7 +232,8 @@ def embed_backlog(
 
     embedded = actions.filter(has_vector).select("id")
     entries = flag_matches(_catalogue_entries(warehouse), embedded, "has_vector")
-    _store_catalogue(warehouse, catalog.marked(entries, F.col("has_vector"), as_of), F.col("marked"))
+    entries = catalog.marked(entries, F.col("has_vector"), as_of)
+    _store_catalogue(warehouse, entries, F.col("marked"))
     report = actions.toDF("article_id", "action").withColumn("is_embedded", has_vector)
     return report.join(added, "article_id", "left")
 

@@ -41,7 +41,7 @@ def register_users(
     warehouse.table(schemas.QUARANTINED_SIGNUPS).insert_missing(rejected)
     stored = users.read()
     added = users.append(accounts.new_users(stored, accepted, as_of))
-    merged = stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    merged = stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))
     return merged.drop("last_login")
 
 

@@ -235,7 +235,8 @@ def update_vector_index(
     vectors = spread(warehouse.read(schemas.ARTICLE_VECTORS))
     queries = query_points(warehouse.read(schemas.SEARCH_QUERIES))
     is_new = (F.col("computed_at") >= F.lit(new_since)).eqNullSafe(True)
-    ages = vectors.select("embedding_model", "article_id", is_new).toDF("model", "item_id", "is_new")
+    ages = vectors.select("embedding_model", "article_id", is_new)
+    ages = ages.toDF("model", "item_id", "is_new")
 
     def load(offered: DataFrame) -> DataFrame:
         derived.add_to_vector_index(warehouse, article_points(offered))

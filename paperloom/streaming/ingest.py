@@ -39,7 +39,8 @@ def _article_arrivals(warehouse: Warehouse, pace: Pace) -> DataFrame:
 
 
 def _store_matches(warehouse: Warehouse, preprints: DataFrame, label: str) -> None:
-    matches, queries = warehouse.table(schemas.QUERY_MATCHES), warehouse.read(schemas.SEARCH_QUERIES)
+    matches = warehouse.table(schemas.QUERY_MATCHES)
+    queries = warehouse.read(schemas.SEARCH_QUERIES)
     shown = ["article_id", "arrival", "message_id", "title"]
     found = text_search.holding_all_terms(preprints, queries, shown)
     matches.insert_missing(first_per_key(found, matches.spec.key, ["arrival"]), label)
@@ -125,7 +126,9 @@ def stream_polls_to_archive(
     run_flows(warehouse, pace, _publish_polls(warehouse, pace), Flow("collected", topic, store))
 
     published = receipts.read().groupBy("id")
-    tallies = published.agg(F.max("is_new").alias("is_new"), first_poll, F.sum("copies").alias("copies"))
+    tallies = published.agg(
+        F.max("is_new").alias("is_new"), first_poll, F.sum("copies").alias("copies")
+    )
     matched = (
         warehouse.read(schemas.QUERY_MATCHES)
         .groupBy(F.col("article_id").alias("id"))

@@ -14,6 +14,8 @@ from tests import brute_force
 from tests.brute_force import best, check_neighbours
 from tests.helpers import Tables, assert_same_rows, check_against_sql, grouped, rows_of
 
+HIT = ("query_id", "article_id", "similarity")
+
 
 @pytest.mark.parametrize(
     "job",
@@ -143,7 +145,10 @@ def test_the_text_index_takes_in_articles_that_arrive_later(spark, awkward, tmp_
     articles, queries = awkward.rows("articles_raw"), awkward.rows("search_queries")
     messages = awkward.rows("topic_messages")
     tables = Tables.create(
-        tmp_path / "data", articles_raw=articles[:40], search_queries=queries, topic_messages=messages
+        tmp_path / "data",
+        articles_raw=articles[:40],
+        search_queries=queries,
+        topic_messages=messages,
     )
     search.build_text_index(spark, tables.path, out)
     tables.land("articles_raw", articles[40:80])
@@ -169,10 +174,12 @@ def test_the_vector_index_follows_new_changed_and_spoilt_vectors(
 
     stored = Warehouse(spark, tables.path, out).table(schemas.ARTICLE_VECTORS)
     altered = "if(hash(article_id) % 2 = 0, NULL, transform(embedding, x -> -x))"
-    stored.merge(stored.read().filter("hash(article_id) < 0").withColumn("embedding", F.expr(altered)))
-    now = Tables.create(tmp_path / "now", article_vectors=rows_of(stored.read()), search_queries=queries)
+    half = stored.read().filter("hash(article_id) < 0")
+    stored.merge(half.withColumn("embedding", F.expr(altered)))
+    vectors = rows_of(stored.read())
+    now = Tables.create(tmp_path / "now", article_vectors=vectors, search_queries=queries)
     found = rows_of(search.approximate_top_k(spark, tables.path, out))
-    check_neighbours(found, ("query_id", "article_id", "similarity"), brute_force.query_cosines(now))
+    check_neighbours(found, HIT, brute_force.query_cosines(now))
 
 
 def test_update_vector_index(spark, data, tmp_path):
@@ -185,7 +192,7 @@ def test_update_vector_index(spark, data, tmp_path):
     for name, tables in (("initial", before), ("update", data)):
         rows, indexed = loads.get(name, []), brute_force.vectors_by_model(tables)
         first = indexed if first is None else first
-        check_neighbours(rows, ("query_id", "article_id", "similarity"), brute_force.query_cosines(tables))
+        check_neighbours(rows, HIT, brute_force.query_cosines(tables))
         for row in rows:
             model = models[row["query_id"]]
             assert row["indexed"] == len(indexed[model])
@@ -206,7 +213,8 @@ def test_personalised_search(spark, data):
     expected = []
     for request in requests:
         found, fit = hits[request["query_text"]], fits.get(request["user_id"], {})
-        parts = {key: (score / max(dict(found).values()), fit.get(key, 0.0)) for key, score in found}
+        highest = max(dict(found).values(), default=None)
+        parts = {key: (score / highest, fit.get(key, 0.0)) for key, score in found}
         for rank, (key, score) in enumerate(best({k: sum(p) / 2 for k, p in parts.items()}, 10), 1):
             row = {"request_id": request["id"], "article_id": key, "rank": rank, "score": score}
             expected.append({**row, "text_part": parts[key][0], "profile_part": parts[key][1]})

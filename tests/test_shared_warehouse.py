@@ -34,7 +34,9 @@ def with_loaded_events(tables, folder):
     ],
     ids=["retention", "erasure", "compaction"],
 )
-def test_a_file_landed_after_a_rewrite_is_read(spark, awkward, tmp_path, out, monkeypatch, job, spec, late):
+def test_a_file_landed_after_a_rewrite_is_read(
+    spark, awkward, tmp_path, out, monkeypatch, job, spec, late
+):
     monkeypatch.setattr("paperloom.sources.table.MAX_PENDING_MERGES", 1)
     tables = copy_of(awkward, tmp_path / "landed [files]")
     job(spark, tables.path, out)
@@ -58,7 +60,7 @@ def test_a_file_landed_during_a_rewrite_is_not_lost(spark, tmp_path, out):
 
 
 def test_activity_streams_count_loaded_events_but_no_snapshot(spark, awkward, tmp_path, out):
-    streams = (activity.stream_popular_articles, activity.stream_user_stats, activity.stream_profiles)
+    streams = activity.stream_popular_articles, activity.stream_user_stats, activity.stream_profiles
     for job in (*streams, ingest.stream_load_interactions):
         job(spark, awkward.path, out)
     Warehouse(spark, awkward.path, out).table(schemas.INTERACTIONS).compact()
@@ -100,7 +102,8 @@ def test_erased_users_are_neither_exported_nor_streamed_back(spark, awkward, out
 
 def archived_polls(tables, _):
     stored = grouped(tables.rows("articles_raw"), "id")
-    queries = {r["query_id"]: {*brute_force.terms(r["query_text"])} for r in tables.rows("search_queries")}
+    standing = tables.rows("search_queries")
+    queries = {row["query_id"]: {*brute_force.terms(row["query_text"])} for row in standing}
     watched, rows = {"cs.LG", "q-bio.GN", "q-bio.BM", "cs.AI", "stat.ML"}, []
     for key, copies in grouped(valid(records(tables)), "id").items():
         first = min(copies, key=lambda row: (row["poll_id"], row["record_no"]))
@@ -109,7 +112,7 @@ def archived_polls(tables, _):
             for row in copies
             if watched.intersection(row.get("arxiv_categories", ()))
         ]
-        matched = [query for query, terms in queries.items() if terms and any(map(terms.issubset, texts))]
+        matched = [n for n, terms in queries.items() if terms and any(map(terms.issubset, texts))]
         [row] = only(stored.get(key, [first]), "id", "source", "title", "collected_at")
         row.update(is_new=key not in stored, poll_id=first["poll_id"], copies=len(copies))
         rows.append({**row, "query_ids": sorted(matched)})
@@ -122,7 +125,7 @@ def profiles_with_feedback(tables, folder):
     lists = dict.fromkeys(("top_domains", "top_keywords", "recent_article_ids"), [])
     parts = [
         (grouped(whole.expected(recommend.profile_summaries), "user_id"), lists),
-        (grouped(whole.shared("profiles"), "user_id"), {"total_weight": 0.0, "profile_vector": None}),
+        (grouped(whole.shared("profiles"), "user_id"), dict(total_weight=0.0, profile_vector=None)),
     ]
     rows = whole.expected(activity.stream_user_stats)
     for row in rows:

@@ -21,7 +21,8 @@ def result(spark, tmp_path, out):
     def run(job, columns, options=None, **tables):
         if tables:
             Tables.create(tmp_path / "data", **tables)
-        rows = job(spark, str(tmp_path / "data"), out, **(options or {})).selectExpr(*columns.split())
+        rows = job(spark, str(tmp_path / "data"), out, **(options or {}))
+        rows = rows.selectExpr(*columns.split())
         return sorted(map(tuple, rows.collect()), key=str)
 
     return run
@@ -57,20 +58,22 @@ def test_a_huge_valid_message_fails_to_publish_but_is_read_everywhere(result):
     assert result(publish.delivery_stats, "failed skipped") == [(1, 0), (1, 0)]
     assert result(publish.conform_articles, "length(abstract)") == [(21_000_000,)]
     assert result(publish.audit_documents, "violation") == []
-    assert result(publish.dedup_by_key, "id") == result(ingest.stream_unique_articles, "id") == [("big",)]
+    assert result(publish.dedup_by_key, "id") == [("big",)]
+    assert result(ingest.stream_unique_articles, "id") == [("big",)]
 
 
 def test_only_standard_json_with_nothing_behind_it_is_published(result):
     good = as_json("a")
-    bad = [f'{good},"end of the parsed text"] junk', f"{good}]", good.replace('"', "'"), as_json("a", n=np.nan)]
+    bad = [f'{good},"end of the parsed text"] junk', f"{good}]", good.replace('"', "'")]
+    bad.append(as_json("a", citations_count=np.nan))
     outcomes = result(publish.publish_articles, "outcome", topic_messages=messages(good, *bad))
     assert outcomes == [("sent",), *[("skipped",)] * len(bad)]
 
 
 def test_an_oversized_record_claims_no_id(result):
     def poll(number, summary):
-        entry = f"<entry><id>http://x/abs/1</id><title>T</title><summary>{summary}</summary></entry>"
-        return {"poll_id": number, "source": "arxiv", "fetched_at": hours_ago(-number), "body": entry}
+        body = f"<entry><id>x/abs/1</id><title>T</title><summary>{summary}</summary></entry>"
+        return dict(poll_id=number, source="arxiv", fetched_at=hours_ago(-number), body=body)
 
     polls = [poll(1, "x" * 10_500_000), poll(2, "short")]
     assert result(collect.polls_to_silver, "poll_id copies", polls=polls) == [(2, 1)]
@@ -123,7 +126,11 @@ def test_faceted_search(result):
         articles_raw=archive,
         search_queries=[{"query_id": 1, "query_text": "maps, gene"}],
     )
-    assert found == [("authors", "X", 2, 1, 2), ("authors", "Y", 1, 2, 2), ("source", "pubmed", 1, 2, 2)]
+    assert found == [
+        ("authors", "X", 2, 1, 2),
+        ("authors", "Y", 1, 2, 2),
+        ("source", "pubmed", 1, 2, 2),
+    ]
 
 
 def test_browsing_gold_by_domain_keyword_and_model(result):
@@ -147,7 +154,11 @@ def test_browsing_gold_by_domain_keyword_and_model(result):
         "domain_model": ({"biobert": 1, "genomics": 1, "introns": 1}, 1),
         "keyword": ({"biobert": 1, "exons": 2, "genomics": 2, "scibert": 1}, 2),
     }
-    assert found == [(name, *each, total) for name, (counts, total) in selections.items() for each in counts.items()]
+    assert found == [
+        (name, value, articles, total)
+        for name, (counts, total) in selections.items()
+        for value, articles in counts.items()
+    ]
 
 
 def test_cold_start(result):
@@ -162,22 +173,28 @@ def test_cold_start(result):
 
 
 def test_filter_articles(result):
-    preprint = {"journal": "arXiv preprint", "arxiv_categories": ["cs.LG"], "publication_date": "2020"}
+    preprint = dict(journal="arXiv preprint", arxiv_categories=["cs.LG"], publication_date="2020")
+    topics = ["genomics"] * 2
     archive = [
-        article("both", keywords=["genomics"] * 2, publication_date="2022", doi="d", citations_count=5),
-        article("neither", keywords=["genomics"], publication_date="2021-12", doi="", citations_count=9),
+        article("both", keywords=topics, publication_date="2022", doi="d", citations_count=5),
+        article("neither", keywords=topics, publication_date="2021-12", doi="", citations_count=9),
         article("embedded", **preprint),
         article("other model", **preprint),
     ]
     vectors = [vector("embedded"), vector("other model", "scibert")]
-    found = result(report.filter_articles, "filter_name id", articles_raw=archive, article_vectors=vectors)
-    assert found == [("cited", "both"), ("embedded_preprints", "embedded"), ("recent_topics", "both")]
+    tables = {"articles_raw": archive, "article_vectors": vectors}
+    assert result(report.filter_articles, "filter_name id", **tables) == [
+        ("cited", "both"),
+        ("embedded_preprints", "embedded"),
+        ("recent_topics", "both"),
+    ]
 
 
 def test_a_read_is_credited_to_the_latest_list_of_the_past_day(result):
+    shown = [("old", ["c"], 30), ("first", ["a", "b"], 9), ("last", [None, "a"], 5)]
     logs = [
-        {"id": name, "algorithm": name, "user_id": "u", "results_ids": ids, "logged_at": hours_ago(age)}
-        for name, ids, age in (("old", ["c"], 30), ("first", ["a", "b"], 9), ("last", [None, "a"], 5))
+        dict(id=name, algorithm=name, user_id="u", results_ids=ids, logged_at=hours_ago(age))
+        for name, ids, age in shown
     ]
     found = result(
         evaluate.recommendation_uptake,
@@ -216,7 +233,8 @@ def test_only_the_backlog_is_encoded(spark, result, tmp_path, out):
 
         return {"encoder": encoders.model_encoder("made-up", lambda: model)}
 
-    archive = [article("a"), article("b", "B"), article("c", "?"), article("d", processing_status="error")]
+    archive = [article("a"), article("b", "B"), article("c", "?")]
+    archive.append(article("d", processing_status="error"))
     tables = Tables.create(tmp_path / "data", articles_raw=archive, article_vectors=[vector("a")])
     with stopped_before_writing(schemas.ARTICLE_CATALOG):
         result(enrich.embed_backlog, "action", only_encoding("B"))
