@@ -20,7 +20,7 @@ from paperloom.llm.tasks import Batches, Columns, gathered, groups_in, map_batch
 from paperloom.operators.partitioning import task_count
 
 # About as many records as a task holds at once, and as a bucket receives.
-HELD_RECORDS = 1_000_000
+HELD_RECORDS = 600_000
 # With more buckets than this, rows would hold too few records, and the grouping takes two steps.
 MAX_FAN_OUT = 32_768
 
@@ -56,7 +56,7 @@ def in_chunks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _dealt_in_turn(packed: DataFrame) -> DataFrame:
-    """Buckets are equally full, so each task gets equally many; hashing would give some twice that."""
+    """Buckets are equally full, so each task gets equally many. Hashing would be less even."""
     tasks = task_count(packed.sparkSession)
     task = (F.col("bucket") % tasks).cast("int")
     return packed.repartitionById(tasks, task).sortWithinPartitions("bucket")

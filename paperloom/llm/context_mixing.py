@@ -5,7 +5,7 @@ table of bit counts. Their predictions are added in the logistic domain, with th
 that a gate selects by how well the contexts are known. An adaptive map then refines the result by
 the bits of the current byte.
 
-What a byte costs depends only on its *gram*: the byte and the ``ORDER`` bytes before it. So training
+A byte's cost depends only on its *gram*: the byte and the ``ORDER`` bytes before it. So training
 counts the grams of the whole corpus once. The bit counts follow from those, and the weights and the
 map are learned online in one pass over them: predict, then update. Each bit is predicted with its
 own occurrence left out of the counts, as if it were new. Scoring leaves the model as it is, so a
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.buckets import Buckets, bucket_count, in_chunks, joined, records_of
-from paperloom.llm.hashing import eight_bytes, first_bytes, mix, scaled
-from paperloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from paperloom.llm.hashing import eight_bytes, mix, scaled
+from paperloom.llm.ragged import Ragged, offsets_of, run_starts
 from paperloom.llm.tasks import (
     Batches,
     Columns,
@@ -49,29 +49,35 @@ SHARD_GRAMS = 1_000_000
 # The inputs are a predictor per order from 0, one for the current word, and a constant.
 _INPUTS = ORDER + 3
 _LEVELS = 8
+_STRETCH_STEPS = 64
+_GATE_ORDERS = (ORDER, ORDER - 1)
 _GATES = 2 * _LEVELS * _LEVELS
 _MAP_STEPS = 24
 _PRIOR_COUNT = 0.1
 _DAMPING = 10.0
 _GRAMS_AT_ONCE = 4_096
 _SLICE = 1 << 15
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
 _COUNTED = np.dtype([("gram", "u8"), ("count", "i8")])
 
 # For each byte and each of its bits from the highest: the bit, and the bits before it behind a 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _PARTIAL = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 # The four counts that half a byte needs lie close together, and so share a line of the cache.
-_NODES = np.hstack([_PARTIAL[:, :4], _PARTIAL[np.arange(256) % 16 * 16, :4] + _PARTIAL[:, 4:5] * 16])
+_LOW_NODES = _PARTIAL[:, 4:5] * 16 + _PARTIAL[np.arange(256) % 16 * 16, :4]
+_NODES = np.hstack([_PARTIAL[:, :4], _LOW_NODES])
 
 
 def text_grams(texts: pa.Array) -> Ragged:
     """For each text, every byte that the model reads, above the bytes before it, latest first."""
-    words = split_words(texts, lower=True)
-    spelled = words.spelled.merged(words.offsets)
+    spelled = split_words(texts, lower=True).by_text()
     padded = np.insert(spelled.values, np.repeat(spelled.offsets, ORDER), END_MARK)
-    starts = ranges(spelled.offsets[:-1] + ORDER * np.arange(len(spelled)), spelled.lengths + 1)
-    grams = first_bytes(eight_bytes(padded)[starts], ORDER + 1)
+    # The first mark after a text ends it. The others are only context for the next text.
+    marks = np.repeat(spelled.offsets[1:], ORDER)
+    is_read = np.insert(np.ones(len(spelled.values), bool), marks, False)
+    is_read[spelled.offsets[1:] + ORDER * np.arange(len(spelled))] = True
+    grams = eight_bytes(padded)[: len(is_read)][is_read]
+    grams <<= 8 * (7 - ORDER)
     return Ragged(grams, offsets_of(spelled.lengths + 1))
 
 
@@ -93,12 +99,8 @@ class _Contexts:
         self.bits, self.partial = _BITS[byte].ravel(), _PARTIAL[byte].ravel()
         self.in_long_word = np.repeat(in_word, 8)
 
-    @property
-    def gate_slots(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.slots[ORDER], self.slots[ORDER - 1]
-
     def gates(self, longest: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The weight set of each bit, from the ``_level`` of its two ``gate_slots``."""
+        """The weight set of each bit, from the ``_level`` of its two ``_GATE_ORDERS``."""
         return (longest * _LEVELS + shorter) * 2 + self.in_long_word
 
 
@@ -124,10 +126,9 @@ def _map_cells(logits: np.ndarray, partial: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: what each slot predicts and how well it is known, and what was learned."""
+    """A trained model. Each of its ``slots`` holds a prediction above a ``_level``, in 16 bits."""
 
-    stretches: np.ndarray
-    levels: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
     refinements: np.ndarray
 
@@ -136,11 +137,11 @@ class ContextMixer:
         costs = np.empty(len(grams))
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
             some = slice(start, start + _GRAMS_AT_ONCE)
-            contexts = _Contexts(grams[some], len(self.stretches))
+            contexts = _Contexts(grams[some], len(self.slots))
             inputs = np.ones((_INPUTS, len(contexts.bits)), np.float32)
-            for row, slots in zip(inputs, contexts.slots):
-                self.stretches.take(slots, out=row, mode="clip")
-            gates = contexts.gates(*map(self.levels.take, contexts.gate_slots))
+            held = np.stack([self.slots.take(slots) for slots in contexts.slots])
+            np.divide(held // _LEVELS, np.float32(_STRETCH_STEPS), out=inputs[:-1])
+            gates = contexts.gates(*(held[order] & (_LEVELS - 1) for order in _GATE_ORDERS))
             logits = _mixed(inputs, self.weights, gates)
             logits += self.refinements.take(_map_cells(logits, contexts.partial))
             against = np.where(contexts.bits, -logits, logits)
@@ -170,7 +171,7 @@ class _OnlineLearner:
         for row, slots in zip(inputs, contexts.slots):
             zeros, ones = table.take(slots, axis=0).T
             row[:] = _stretch(zeros - (1 - bits), ones - bits)
-        seen = (np.add(*table.take(slots, axis=0).T) - 1 for slots in contexts.gate_slots)
+        seen = (np.add(*table.take(contexts.slots[order], axis=0).T) - 1 for order in _GATE_ORDERS)
         gates = contexts.gates(*map(_level, seen))
         logits = _mixed(inputs, self.weights, gates)
 
@@ -277,7 +278,7 @@ def _summed_over_tasks(rows: DataFrame, compute, size: int, dtype: type) -> np.n
 
 
 def train_context_mixer(documents: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
-    """Learn from every ``text`` in full. The model takes five bytes times ``2 ** table_bits``.
+    """Learn from every ``text`` in full. The model takes two bytes times ``2 ** table_bits``.
 
     A null text counts as empty and a repeated row counts again. Without any row, every byte costs
     eight bits. Shards of the grams are learned from side by side, and what they learned is merged.
@@ -295,16 +296,24 @@ def train_context_mixer(documents: DataFrame, table_bits: int = TABLE_BITS) -> C
         return counts
 
     table = _summed_over_tasks(shards, count_bits, 2 * size, np.float32).reshape(size, 2)
+    # Every executor keeps a copy on disk of what its tasks are sent.
+    packed = pa.compress(table, "zstd", asbytes=True)
 
     def learn(batches: Batches) -> np.ndarray:
+        counts = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.float32).reshape(size, 2)
         learner = _OnlineLearner()
         for some in _counted_rows(batches):
-            learner.learn(some, table)
+            learner.learn(some, counts)
         return learner.knowledge()
 
     prior = _OnlineLearner().knowledge()
     knowledge = prior + _summed_over_tasks(shards, learn, len(prior), np.float64)
-    return ContextMixer(_stretch(*table.T), _level(np.add(*table.T)), *_OnlineLearner.merged(knowledge))
+    slots = np.empty(size, np.int16)
+    for start in range(0, size, _SLICE):
+        zeros, ones = table[start : start + _SLICE].T
+        steps = np.rint(_stretch(zeros, ones) * _STRETCH_STEPS)
+        slots[start : start + _SLICE] = steps * _LEVELS + _level(zeros + ones)
+    return ContextMixer(slots, *_OnlineLearner.merged(knowledge))
 
 
 def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:

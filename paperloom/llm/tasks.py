@@ -1,11 +1,15 @@
 """Ways to run NumPy code in Spark tasks on batches of bounded size."""
 
 import ctypes
+import gc
 import itertools
+import mmap
 import platform
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from operator import itemgetter
+from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -24,20 +28,31 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 1 << 20
 
+# A worker may keep this much memory from one task for the next.
+_KEPT_BYTES = 240 << 20
 # The GNU allocator's options M_TRIM_THRESHOLD and M_MMAP_MAX.
-_ALLOCATOR_OPTIONS = {-1: 256 << 20, -4: 0}
+_ALLOCATOR_OPTIONS = {-1: _KEPT_BYTES, -4: 0}
 
 
-def _reuse_memory() -> None:
-    """Let this worker keep the memory of one batch for the next.
+@contextmanager
+def _reusing_memory() -> Iterator[None]:
+    """Let this worker keep the memory of one batch for the next, and give back any excess after.
 
     By default every large array goes back to the system when it is freed, and faulting its pages in
     again can take longer than the arithmetic on them.
     """
-    if platform.libc_ver()[0] == "glibc":
-        pa.set_memory_pool(pa.system_memory_pool())
-        for option, value in _ALLOCATOR_OPTIONS.items():
-            ctypes.CDLL(None).mallopt(option, value)
+    if platform.libc_ver()[0] != "glibc":
+        yield
+        return
+    allocator = ctypes.CDLL(None)
+    pa.set_memory_pool(pa.system_memory_pool())
+    for option, value in _ALLOCATOR_OPTIONS.items():
+        allocator.mallopt(option, value)
+    yield
+    _, resident, shared, *_ = map(int, Path("/proc/self/statm").read_text().split())
+    if (resident - shared) * mmap.PAGESIZE > _KEPT_BYTES:
+        gc.collect()
+        allocator.malloc_trim(0)
 
 
 def gathered(pieces: Iterable, enough: int, size: Callable[[Any], int] = len) -> Iterator[list]:
@@ -87,9 +102,9 @@ def with_computed(
     arrow_schema = to_arrow_schema(fields)
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _reuse_memory()
-        for columns in compute(resized(arrays, batch_bytes)):
-            yield _as_batch(columns, arrow_schema).to_struct_array()
+        with _reusing_memory():
+            for columns in compute(resized(arrays, batch_bytes)):
+                yield _as_batch(columns, arrow_schema).to_struct_array()
 
     # Otherwise the planner may copy the call into a later filter, and so run it twice.
     once = F.arrow_udf(run, fields).asNondeterministic()
@@ -106,10 +121,10 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        _reuse_memory()
-        made = (_as_batch(columns, arrow_schema) for columns in compute(batches))
-        for held in gathered(filter(len, made), BATCH_BYTES, lambda batch: batch.nbytes):
-            yield pa.concat_batches(held)
+        with _reusing_memory():
+            made = (_as_batch(columns, arrow_schema) for columns in compute(batches))
+            for held in gathered(filter(len, made), BATCH_BYTES, lambda batch: batch.nbytes):
+                yield pa.concat_batches(held)
 
     return rows.mapInArrow(run, schema)
 

@@ -38,6 +38,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def by_text(self) -> Ragged:
+        """The bytes of each text's words, each word with one space after it."""
+        return self.spelled.merged(self.offsets)
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words as ``spelled``, and for each word its number among them."""
         coded = self.spelled.to_binary().dictionary_encode()
