@@ -54,7 +54,8 @@ class ChainCrf:
     transitions: np.ndarray
 
     def label_scores(self, chains: Chains) -> np.ndarray:
-        sums = Ragged(self.weights[chains.features.values], chains.features.offsets).sums(np.float64)
+        held = Ragged(self.weights[chains.features.values], chains.features.offsets)
+        sums = held.sums(np.float64)
         return np.column_stack([np.zeros(len(sums)), sums])
 
     def decode(self, chains: Chains) -> np.ndarray:
@@ -71,7 +72,7 @@ class ChainCrf:
         return labels
 
     def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of label 1 at each position, and the expected count of each transition."""
+        """The probability of label 1 at each position, and each transition's expected count."""
 
         def normalised(odds: np.ndarray) -> np.ndarray:
             return odds / odds.sum(axis=tuple(range(1, odds.ndim)), keepdims=True)

@@ -51,7 +51,8 @@ class ChatTemplate:
         """The ``(role, text)`` turns that a formatted text holds."""
 
         def turn(marked: Column) -> Column:
-            role = F.substr(F.substring_index(marked, self.separator, 1), F.lit(len(self.start) + 1))
+            head = F.substring_index(marked, self.separator, 1)
+            role = F.substr(head, F.lit(len(self.start) + 1))
             text = F.substring_index(marked, self.separator, -1)
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 

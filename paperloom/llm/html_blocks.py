@@ -43,7 +43,7 @@ _MARKUP = re.compile(
 _END_OF = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in NOT_TEXT}
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""(?i)display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b""")
 _CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}
 _CLOSED_BY_SIBLING |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), "body": ("head",)}
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
@@ -219,7 +219,8 @@ def _headline(page: Page, values: list[float]) -> int:
     def merit(number: int) -> float:
         block, following = page.blocks[number], values[number + 1 : number + _LEAD_BLOCKS]
         lead = (1 + sum(itertools.takewhile(bool, following))) * len(block.text) ** 0.5
-        return lead * (2 if block.text in page.title else 1) * (3 if block.element.tag == "h1" else 1)
+        in_title, is_top_level = block.text in page.title, block.element.tag == "h1"
+        return lead * (2 if in_title else 1) * (3 if is_top_level else 1)
 
     headings = (n for n, block in enumerate(page.blocks) if block.element.tag in ("h1", "h2"))
     return max(headings, key=merit, default=-1)
@@ -249,6 +250,10 @@ def _relation(number: int, element: Element, article: Element) -> str:
     return "paragraph" if element.container is article else "nested"
 
 
+def _are_siblings(one: Element, other: Element) -> bool:
+    return one.parent is other.parent and one.tag == other.tag
+
+
 def _story(article: Element, headline: int) -> Element:
     """The smallest element that holds both the likely article and the headline before it."""
     while 0 <= headline < article.first:
@@ -276,7 +281,7 @@ def block_features(page: Page) -> tuple[list[list[str]], list[int]]:
     headline = _headline(page, values)
     article = _likely_article(page, values, headline)
     story, announced = _story(article, headline), _announced_regions(page, headline)
-    paragraphs = Counter(block.element.container for block in page.blocks if block.element.tag == "p")
+    paragraphs = Counter(each.element.container for each in page.blocks if each.element.tag == "p")
     links = Counter(block.element.container for block in page.blocks if block.linked > 0.9)
     features, ties, previous = [], [], None
     for number, block in enumerate(page.blocks):
@@ -299,7 +304,7 @@ def block_features(page: Page) -> tuple[list[list[str]], list[int]]:
             f"{place}, region {region}",
             f"{place}, text level {element.tag in TEXT_LEVEL}, among p {article in paragraphs}",
             f"{place}, itself {element is article}",
-            f"{place}, sibling {container.parent is article.parent and container.tag == article.tag}",
+            f"{place}, sibling {_are_siblings(container, article)}",
             f"{place}, links beside {container in links}",
             f"paragraphs beside {container is article or min(paragraphs[container], 4)}",
             f"{place}, running text {running}",

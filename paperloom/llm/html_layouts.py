@@ -101,7 +101,8 @@ class _Composer:
             return "<{0}>{1}</{0}>".format(SEMANTIC_TAGS[region], content)
         named = style in ("semantic", "named", "mixed")
         name = self._pick(*REGION_WORDS[region].split()) if named else "x"
-        return '<{0} class="{1}">{2}</{0}>'.format(self._pick("div", "div", "section"), name, content)
+        tag = self._pick("div", "div", "section")
+        return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _wrapped(self, content: str, misleading: bool = False) -> str:
         wrappers = ["{}", "{}", "<div>{}</div>"]
@@ -125,29 +126,35 @@ class _Composer:
     def _short_box(self, region: str) -> str:
         text = f"{self._maybe(0.6, self._stock, region)} {self._phrase(2, 25)}."
         content = self._pick("{}", "<p>{}</p>").format(f"{text} {self._maybe(0.3, self._link)}")
-        return self._box(region, content + self._pick("", "", "<button>OK</button>", self._links("menu")))
+        content += self._pick("", "", "<button>OK</button>", self._links("menu"))
+        return self._box(region, content)
 
     def _advert(self) -> str:
         content = self._pick(self._prose(), self._paragraph(), self._link(9))
         return self._pick(self._box("advert", content), self._short_box("advert"))
 
     def _form(self) -> str:
-        fields = f"<label>{self._stock('form')}</label><input><button>{self._stock('form')}</button>"
+        label, button = self._stock("form"), self._stock("form")
+        fields = f"<label>{label}</label><input><button>{button}</button>"
         return f"<form>{self._maybe(0.5, self._paragraph)}{fields}</form>"
 
     def _teasers(self, region: str) -> str:
         def teaser() -> str:
             return f"<div><h4>{self._link(8)}</h4>{self._paragraph()}</div>"
 
-        options = self._links(region), self._several(1, 3, teaser), self._several(1, 3, self._paragraph)
-        return self._box(region, self._pick("", f"<h3>{self._stock(region)}</h3>") + self._pick(*options))
+        options = [self._links(region), self._several(1, 3, teaser)]
+        options.append(self._several(1, 3, self._paragraph))
+        heading = self._pick("", f"<h3>{self._stock(region)}</h3>")
+        return self._box(region, heading + self._pick(*options))
 
     def _comments(self) -> str:
-        tag, byline = self._pick("div", "div", "li", "article"), self._pick("<b>{}</b>", "<p>{}</p>", "")
+        tag = self._pick("div", "div", "li", "article")
+        byline = self._pick("<b>{}</b>", "<p>{}</p>", "")
         body = self._pick("{}", "{}", "<div>{}</div>", self._box("content", "{}"))
 
         def comment() -> str:
-            said = byline.format(self._phrase(1, 3)) + body.format(self._several(1, 2, self._paragraph))
+            said = byline.format(self._phrase(1, 3))
+            said += body.format(self._several(1, 2, self._paragraph))
             return f"<{tag}>{said}{self._maybe(0.3, self._link)}</{tag}>"
 
         heading = self._pick("", "<h2>{}</h2>", "<h3>{}</h3>").format(self._stock("comments"))
@@ -195,7 +202,8 @@ class _Composer:
 
         def section() -> str:
             lead = self._said(paragraph, self._prose())
-            return grouping.format(lead + self._several(0, self._pick(1, 8), self._passage, paragraph))
+            rest = self._several(0, self._pick(1, 8), self._passage, paragraph)
+            return grouping.format(lead + rest)
 
         text = self._several(1, self._pick(1, 3), section)
         after = self._maybe(0.3, self._links, "sharing") + self._maybe(0.15, self._comments)

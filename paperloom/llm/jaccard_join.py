@@ -85,7 +85,8 @@ def _tiles_in(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _seated(seats: DataFrame, sets: DataFrame, *order: Column) -> DataFrame:
     """The sets of each tile together, the most typical first."""
     content = sets.select("node", "doc_id", "text", "groups", "typicality")
-    return grouped_by(lookup(seats, content, ["node"]), "tile", *order, F.desc("typicality"), "node")
+    seated = lookup(seats, content, ["node"])
+    return grouped_by(seated, "tile", *order, F.desc("typicality"), "node")
 
 
 def _merges(tiles: DataFrame, rule: Similarity) -> DataFrame:
@@ -256,9 +257,10 @@ def similar_pairs(documents: DataFrame, words: int = 5, threshold: float = 0.75)
     memberships = _memberships(sets)
     blocks = _in_blocks(_anchored(memberships), "anchor")
     hosts = memberships.join(blocks, "node").select("group", "block").distinct()
+    set_ids = sets.select("digest", F.col("doc_id").alias("set_id"))
     return SimilarPairs(
         _links(_seated(_tile_seats(blocks, hosts, hosts), sets), rule),
-        _per_row(rows, sets.select("digest", F.col("doc_id").alias("set_id")), "set_id").drop("checksum"),
+        _per_row(rows, set_ids, "set_id").drop("checksum"),
     )
 
 

@@ -1,5 +1,7 @@
 """The corpus operators as jobs over a folder of tables, each with its production settings."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +85,8 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that learned from four fifths of the documents."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(5))
-    identified = identify_language(documents, train_language_model(documents.filter("NOT held_out")))
+    model = train_language_model(documents.filter("NOT held_out"))
+    identified = identify_language(documents, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
@@ -92,8 +95,13 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Components count in whole 256ths, so scores are exact and the same on every machine.
     """
-    fixed_point = F.transform("embedding", lambda x: x - x + F.floor(256 * x.cast("double")))
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point.alias("vector"))
+
+    def in_256ths(component: Column) -> Column:
+        is_finite = F.abs(component) < math.inf
+        return F.when(is_finite, F.floor(256 * component.cast("double")))
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_256ths).alias("vector"))
     queries = vectors.filter(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
     file = vector_approximation.build_approximation_file(vectors)
     found = vector_approximation.search(file, queries, k=5)

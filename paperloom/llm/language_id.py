@@ -145,7 +145,8 @@ def _calibrated(
     """The model with the temperature under which the examples and crops of them are likeliest."""
     chance = np.random.default_rng(seed)
     crops = [*examples, *(_crop(example, chance) for example in examples * 2)]
-    rows, labels = Ragged(np.concatenate(crops), offsets_of(list(map(len, crops)))), np.tile(labels, 3)
+    rows = Ragged(np.concatenate(crops), offsets_of(list(map(len, crops))))
+    labels = np.tile(labels, 3)
     sums = np.column_stack([_sums(weights, rows) for weights in model.table])
     # The sample is balanced, so each example stands for its language's share of the corpus.
     weights = np.exp(model.log_prior[labels]) / np.bincount(labels)[labels]
@@ -191,7 +192,8 @@ def train_language_model(
     aside = len(usable) // _CALIBRATION_SHARE if len(usable) >= 20 * len(languages) else 0
     taught, checked = usable[aside:], usable[:aside] or usable
     steps = min(steps, 200 * len(taught))
-    table, output = _descend([examples[n] for n in taught], labels[taught], len(counts), steps, seed)
+    lessons = [examples[number] for number in taught]
+    table, output = _descend(lessons, labels[taught], len(languages), steps, seed)
     if len(languages) < DIMENSIONS:
         # Both layers are linear, so with few languages their product is the narrower table.
         table, output = table @ output, np.eye(len(languages))

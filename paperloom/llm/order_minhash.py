@@ -51,7 +51,8 @@ def _signature(data: np.ndarray, k: int, order: int, multipliers: np.ndarray) ->
     ]
     chosen = np.hstack(winners)
     if len(winners) > 1:
-        chosen = np.take_along_axis(chosen, _smallest(multipliers * numbered[chosen], order), axis=1)
+        overall = _smallest(multipliers * numbered[chosen], order)
+        chosen = np.take_along_axis(chosen, overall, axis=1)
     selected = located[chosen]
     in_text_order = np.sort(selected << 32 | selected >> 32, axis=1) & 0xFFFFFFFF
     tuples = multipliers[:, 0]
@@ -81,7 +82,8 @@ def fingerprint(
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         for texts in map(Ragged.of_bytes, batches):
-            yield {name: [_signature(texts[row], k, order, multipliers) for row in range(len(texts))]}
+            rows = range(len(texts))
+            yield {name: [_signature(texts[row], k, order, multipliers) for row in rows]}
 
     return with_computed(documents, text, compute, f"`{name}` string")
 
@@ -94,4 +96,5 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         return (tuples[0] == tuples[1]).cast("int")
 
     starts = F.sequence(F.lit(1), F.octet_length(one), F.lit(_DIGITS_PER_TUPLE))
-    return F.aggregate(starts, F.lit(0), lambda total, start: total + agrees(start)) / F.size(starts)
+    agreeing = F.aggregate(starts, F.lit(0), lambda total, start: total + agrees(start))
+    return agreeing / F.size(starts)

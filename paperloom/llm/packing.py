@@ -77,7 +77,8 @@ class _ByteLevelEncoder:
 
     def __init__(self, definition: str, space_endings: np.ndarray):
         tokenizer = Tokenizer.from_str(definition)
-        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
         [(self._space_symbol, _)] = self._split(" ")
         self._space_endings = space_endings
         self._memo = WordMemo(self._encode_words)

@@ -79,7 +79,7 @@ class PieceEncoder:
 
     @classmethod
     def of(cls, processor: SentencePieceProcessor) -> "PieceEncoder":
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
         ids = {
             processor.id_to_piece(number): number
             for number in range(len(processor))

@@ -96,7 +96,8 @@ def _as_walks(edges: np.ndarray) -> Columns:
     edges = edges.take(np.lexsort([edges["position"], edges["source_id"], edges["doc_id"]]))
     place = ("doc_id", "position", "source_id", "source_position")
     edges = edges.compress(run_starts(*(edges[name] for name in place)))
-    shift, stretch = edges["position"] - edges["source_position"], edges["source_position"] // STRETCH
+    shift = edges["position"] - edges["source_position"]
+    stretch = edges["source_position"] // STRETCH
     gaps = edges["position"] - np.arange(len(edges))
     offsets = run_offsets(run_starts(edges["doc_id"], edges["source_id"], shift, stretch, gaps))
     heads = edges.take(offsets[:-1])

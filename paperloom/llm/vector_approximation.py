@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.ragged import Ragged
@@ -97,7 +97,8 @@ class _Block:
         self.ids, low, width = (row[name].values.to_numpy() for name in ("ids", "low", "width"))
         self.shape, self._row = (len(self.ids), len(low)), row
         paired = np.frombuffer(row["cells"].as_buffer(), np.uint8)
-        self._centres = low + (np.resize(np.column_stack(divmod(paired, CELLS)), self.shape) + 0.5) * width
+        cells = np.resize(np.column_stack(divmod(paired, CELLS)), self.shape)
+        self._centres = low + (cells + 0.5) * width
         self._radii = width / 2 + _ROUNDING * (np.abs(low) + CELLS * width)
 
     def bounds(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +153,9 @@ def _visit(
     return map_batches(grouped_by(visits, "visit", F.col("stored").isNull()), run, schema)
 
 
-def _scan_approximations(file: ApproximationFile, queries: DataFrame, groups: int, k: int):
+def _scan_approximations(
+    file: ApproximationFile, queries: DataFrame, groups: int, k: int
+) -> DataFrame:
     """For each query and block, the ``k`` best lower bounds and the best upper bound."""
 
     def answer(block: _Block, rows: pa.RecordBatch, vectors: np.ndarray) -> Columns:
@@ -165,19 +168,22 @@ def _scan_approximations(file: ApproximationFile, queries: DataFrame, groups: in
             "upper": upper.max(axis=1),
         }
 
-    def each_below(count: int):
+    def each_below(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
+    tasks = task_count(queries.sparkSession)
     grouped = queries.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups)))
     return _visit(
-        grouped.repartition(task_count(queries.sparkSession)).withColumn("block", each_below(file.count)),
+        grouped.repartition(tasks).withColumn("block", each_below(file.count)),
         file.blocks.drop("exact").withColumn("group", each_below(groups)),
         answer,
         "query long, block long, lower array<double>, upper double",
     )
 
 
-def _read_exact(file: ApproximationFile, queries: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+def _read_exact(
+    file: ApproximationFile, queries: DataFrame, wanted: DataFrame, k: int
+) -> DataFrame:
     """The ``k`` best vectors of each ``wanted`` pair of query and block, as far as they matter."""
 
     def answer(block: _Block, rows: pa.RecordBatch, vectors: np.ndarray) -> Columns:

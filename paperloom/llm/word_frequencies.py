@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.ragged import Ragged
@@ -40,6 +40,10 @@ class WordFrequencies:
     frequent: int
 
 
+def _word_as_text() -> Column:
+    return F.col("word").cast("string").alias("word")
+
+
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of a batch, and those of each text by their number."""
     words = split_words(texts, lower=True)
@@ -62,9 +66,7 @@ def count_words(documents: DataFrame) -> WordFrequencies:
                 yield {"word": sums["word"], "count": sums["count_sum"]}
 
     partial = map_batches(spread(documents.select("text")), in_task, "word binary, count long")
-    counts = materialize(
-        partial.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("count").alias("count"))
-    )
+    counts = materialize(partial.groupBy(_word_as_text()).agg(F.sum("count").alias("count")))
     octaves = (
         counts.groupBy(F.floor(F.log2("count")))
         .agg(F.max("count").alias("most"), F.count("*").alias("words"), F.sum("count").alias("sum"))
@@ -106,8 +108,9 @@ def score_by_frequency(documents: DataFrame, corpus: WordFrequencies) -> DataFra
     schema = f"n_tokens long, n_known long, base_score double, {rare} array<binary>"
     begun = with_computed(spread(documents), "text", compute, schema, MEMO_BATCH_BYTES)
     begun = materialize(begun.drop("text").withColumn(row, F.monotonically_increasing_id()))
-    wanted = begun.select(row, F.explode(rare).alias("word")).withColumn("word", F.col("word").cast("string"))
-    sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
+    wanted = begun.select(row, F.explode(rare).alias("word")).select(row, _word_as_text())
+    logs = F.sum(F.log10(F.col("count") + SMOOTHING))
+    sums = F.struct(F.count("*").alias("known"), logs.alias("logs"))
     infrequent = corpus.counts.filter(F.col("count") < corpus.frequent).hint("shuffle_hash")
     joined = lookup(wanted, infrequent, ["word"]).groupBy(row).agg(sums.alias(rare))
 

@@ -22,6 +22,7 @@ def said(turns):
 def test_records_of_all_layouts_in_one_table(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image"}, {"type": "text", "text": "!"}]
     answer = {"choices": [{"message": {"content": "A"}}]}
+    speakers = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
     cases = [
         ({"messages": MESSAGES, "unknown": {"nested": 1}}, EXCHANGE),
         ({"messages": MESSAGES, "system": "S"}, [("system", "S"), *EXCHANGE]),
@@ -29,7 +30,7 @@ def test_records_of_all_layouts_in_one_table(spark):
         ({"messages": MESSAGES, "question": "another", "answer": "layout"}, EXCHANGE),
         ({"messages": [{"role": "user", "content": parts}]}, [("user", "Q!")]),
         ({"messages": [{"role": "tool", "content": None}]}, [("tool", None)]),
-        ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
+        ({"conversations": speakers}, EXCHANGE),
         ({"request": {"messages": MESSAGES[:1]}, "response": answer}, EXCHANGE),
         ({"instruction": "Q", "output": "A"}, EXCHANGE),
         ({"instruction": "Q", "input": "I", "output": "A"}, [("user", "Q\n\nI"), EXCHANGE[1]]),
@@ -75,7 +76,8 @@ def test_hostile_and_odd_turns_survive_a_round_trip(spark, template, capsys):
     ]
     rows += [(3, 0, "user", "x" * 300_000), *[(3, 1, "assistant", "twice")] * 2]
     rows += [(3, 2, "assistant", None), (3, None, "user", "unnumbered")]
-    table = spark.createDataFrame(chance.sample(rows, len(rows)), TURNS).selectExpr("*", "1 AS part")
+    table = spark.createDataFrame(chance.sample(rows, len(rows)), TURNS)
+    table = table.selectExpr("*", "'clash' AS part")
     formatted = format_conversations(canonical_turns(table), template, turns_per_part=16)
     read_back = formatted.orderBy(formatted.part.asc_nulls_last()).select(
         "conv_id", template.read_turns("formatted"), template.read_masked("formatted", "loss_spans")

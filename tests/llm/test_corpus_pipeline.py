@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents):
         (None, clean[15]),
     ]
     langs = [f"l{key % 2}" for key in clean] + [None] * len(planted)
-    docs = documents([*clean.items(), *planted], lang=langs, score="kept", n_removed="kept", row="kept")
+    clashing = dict.fromkeys(("score", "n_removed", "row"), "kept")
+    docs = documents([*clean.items(), *planted], lang=langs, **clashing)
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
 
     remaining, dtypes = Counter([*clean, *(key for key, _ in planted)]), docs.dtypes
@@ -31,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents):
         rows, remaining = docs.collect(), remaining - Counter(lost)
         assert docs.dtypes == dtypes and Counter(row.doc_id for row in rows) == remaining
     assert {row.doc_id: row.text for row in rows} == {**clean, 104: own, None: clean[15]}
-    assert all(row.n_chars == len(row.text) and row.score == row.n_removed == "kept" for row in rows)
+    assert all(row.n_chars == len(row.text) for row in rows)
+    assert all(clashing.items() <= row.asDict().items() for row in rows)
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused").collect()
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == remaining

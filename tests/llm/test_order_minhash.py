@@ -18,7 +18,8 @@ def scrambled(number: int, seed: int = 0) -> int:
 def plain_fingerprint(text: str | None, order: int, tuples: int) -> str:
     data, seen, numbered, digits = (text or "").encode(), Counter(), [], ""
     for start in range(max(len(data) - 7, 1)):
-        kmer = scrambled(int.from_bytes(data[start : start + 8], "little"), min(len(data), 8)) % 2**32
+        as_number = int.from_bytes(data[start : start + 8], "little")
+        kmer = scrambled(as_number, min(len(data), 8)) % 2**32
         numbered.append((start, kmer, scrambled(seen[kmer] << 32 | kmer)))
         seen[kmer] += 1
     for number in range(tuples):
