@@ -148,9 +148,8 @@ def _rows_and_sets(documents: DataFrame, rule: Similarity) -> tuple[DataFrame, D
 def _memberships(sets: DataFrame) -> DataFrame:
     """A row per group of several sets and set in it, with the group's most typical set."""
     members = sets.select("node", "n_shingles", "typicality", F.explode("groups").alias("group"))
-    groups = members.groupBy("group").agg(
-        F.max_by("node", "typicality").alias("leader"), F.count("*").alias("members")
-    )
+    leader = F.max(F.struct("typicality", "node"))["node"].alias("leader")
+    groups = members.groupBy("group").agg(leader, F.count("*").alias("members"))
     return materialize(lookup(members.drop("typicality"), groups.filter("members > 1"), ["group"]))
 
 
@@ -160,7 +159,7 @@ def _anchored(memberships: DataFrame) -> DataFrame:
         memberships.groupBy("node", "n_shingles", "leader")
         .agg(F.sum("members").alias("votes"))
         .groupBy("node", "n_shingles")
-        .agg(F.max_by("leader", "votes").alias("anchor"))
+        .agg(F.max(F.struct("votes", "leader"))["leader"].alias("anchor"))
     )
 
 
