@@ -44,6 +44,7 @@ _END_OF = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in NOT_TEXT}
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""(?i)display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b""")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}
 _CLOSED_BY_SIBLING |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), "body": ("head",)}
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
@@ -87,6 +88,11 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
+def _decoded(raw: str) -> str:
+    # Python refuses to read a very long number; it is no code point anyway.
+    return html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw
+
+
 class _Reader:
     """Follows the nesting of a page's tags, and forgives missing or stray ones."""
 
@@ -98,7 +104,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._open[-1].hidden:
-            self._texts.append(html.unescape(raw))
+            self._texts.append(_decoded(raw))
             if self._link_depth is not None:
                 self._linked_chars += len(self._texts[-1].strip())
 
@@ -192,7 +198,7 @@ def parse_page(markup: str | None) -> Page:
             if not closing and not (tag == "svg" and attributes.endswith("/")):
                 start, at = at, _END_OF[tag].search(markup, at).start()
                 if tag == "title":
-                    reader.page.title = " ".join(html.unescape(markup[start:at]).split())
+                    reader.page.title = " ".join(_decoded(markup[start:at]).split())
         elif closing:
             reader.end(tag)
         elif tag:

@@ -107,6 +107,7 @@ def _sample(
     return (
         labelled.filter(F.shiftrightunsigned(draw, 32) < rate * 2**32)
         .select("lang", F.substring("text", start.cast("int"), max_chars).alias("text"))
+        .distinct()
         .orderBy(F.xxhash64("text", "lang"))
         .limit(max_examples)
         .toArrow()

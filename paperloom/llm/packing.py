@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -191,17 +190,19 @@ def place_pieces(
     if open_bins < 1:
         raise ValueError("At least one bin must be open.")
 
-    def place(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        bins, shard = OpenBins(sequence_length, open_bins), TaskContext.get().partitionId()
-        for lengths in batches:
+    def place(batches: Iterator[pa.StructArray]) -> Iterator[Columns]:
+        bins = OpenBins(sequence_length, open_bins)
+        for lengths, shard in (rows.flatten() for rows in batches):
             numbers, offsets = np.array([bins.place(length) for length in lengths.to_pylist()]).T
-            yield {"sequence_id": numbers * shards + shard, "offset": offsets}
+            yield {"sequence_id": numbers * shards + shard.to_numpy(), "offset": offsets}
 
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(SHARD_DOCUMENTS / open_bins)))
     arriving = pieces.repartition(shards).sortWithinPartitions(
         wave, F.desc("length"), "doc_id", "piece"
     )
-    return with_computed(arriving, "length", place, "sequence_id long, offset long", 8 * 1024)
+    # Spark holds back a batch's other columns until it is placed, so batches are short.
+    source = F.struct("length", F.spark_partition_id())
+    return with_computed(arriving, source, place, "sequence_id long, offset long", 16 * 1024)
 
 
 def pack_documents(

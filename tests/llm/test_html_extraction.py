@@ -48,6 +48,7 @@ def model(spark, sample):
     [
         ("<p>a <b>b</b>c<br>d&nbsp;&amp;amp;\n e", ["a bc", "d &amp; e"]),
         ("a<P>&lt;i&gt; 1 < 2", ["a", "<i> 1 < 2"]),
+        pytest.param(f"&#233;&#{'9' * 5000};", ["é\ufffd"], id="endless reference"),
         ('<script>s="</p>x"</SCRIPT><!-- <p>x --><p title="a>b">y<style>z', ["y"]),
         ("<div hidden><p>x</div>a<span style='display:none'>x<span>x</span>x</span>b", ["ab"]),
         ("</div></p><title>x</title><svg/>a<svg><text>x</text></svg>b<p class='cut", ["ab"]),

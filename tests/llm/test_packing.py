@@ -61,7 +61,7 @@ def test_sequences_hold_every_piece_without_gaps(documents, ids_of, monkeypatch)
     rows += [(7, rows[7][1]), (None, "no id"), (-1, None), (-2, " ".join(prose(0, 20_000)))]
     rows += [(-3, " a" * 63), (-4, " a" * 64), (-5, "<|endoftext|>")]
     placed = packing.pack_documents(documents(rows, length="clash"), None, 64, open_bins=100)
-    sequences = packing.assemble_sequences(placed).collect()
+    sequences = packing.assemble_sequences(placed.coalesce(1)).collect()
 
     expected = Counter()
     for key, text in rows:
