@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.ragged import run_offsets, run_starts
-from paperloom.llm.tasks import Batches, Columns, gathered, groups_in, map_batches
-from paperloom.operators.partitioning import task_count
+from paperloom.llm.tasks import Batches, Columns, gathered, groups_in, map_batches, resized
+from paperloom.operators.partitioning import spread, task_count
 
 # About as many records as a task holds at once, and as a bucket receives.
 HELD_RECORDS = 600_000
@@ -34,6 +35,23 @@ def bucket_count(texts: DataFrame) -> int:
     return max(math.ceil(size / _BYTES_PER_WORD / HELD_RECORDS), 4 * task_count(texts.sparkSession))
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` rows such that a task that is run again makes the very same records."""
+    return spread(texts, "doc_id").sortWithinPartitions("doc_id", "text")
+
+
+def distinct_texts(batches: Batches) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The ids and texts of rows ``in_fixed_order``, without the rows that repeat another."""
+    previous = None
+    for rows in resized(batch.to_struct_array() for batch in batches):
+        ids, texts = rows.flatten()
+        repeats = pc.and_(pc.equal(ids[1:], ids[:-1]), pc.equal(texts[1:], texts[:-1]))
+        fresh = np.append(rows[0].as_py() != previous, ~np.asarray(repeats, bool))
+        previous = rows[-1].as_py()
+        if fresh.any():
+            yield ids.to_numpy()[fresh], texts.filter(fresh)
+
+
 def records_of(dtype: np.dtype, count: int, /, **fields) -> np.ndarray:
     """``count`` records with the given fields; the others are zero."""
     records = np.zeros(count, dtype)

@@ -21,12 +21,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paperloom.llm.buckets import Buckets, bucket_count, in_chunks, joined, records_of
+from paperloom.llm.buckets import (
+    Buckets,
+    bucket_count,
+    distinct_texts,
+    in_chunks,
+    in_fixed_order,
+    joined,
+    records_of,
+)
 from paperloom.llm.hashing import hash_spans, hash_strings, mix, scaled
 from paperloom.llm.ragged import Ragged, find, offsets_of, ranges, run_offsets, run_starts
-from paperloom.llm.tasks import Batches, Columns, map_batches, resized
+from paperloom.llm.tasks import Batches, Columns, map_batches
 from paperloom.llm.words import split_words
-from paperloom.operators.partitioning import spread
 
 PARTS = 3
 SUBSETS = tuple(itertools.combinations(range(PARTS), PARTS - 1))
@@ -218,9 +225,8 @@ def _rarest_shared(
     by_set = Buckets(_SIGNATURE, count, home_of_set)
 
     def signatures(batches: Batches) -> Iterator[np.ndarray]:
-        for rows in resized(batch.to_struct_array() for batch in batches):
-            sets = rule.shingle_sets(rows.field("text"))
-            yield from sign(rows.field("doc_id").to_numpy(), sets, count)
+        for ids, some in distinct_texts(batches):
+            yield from sign(ids, rule.shingle_sets(some), count)
 
     def count_in_task(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in in_chunks(signatures(batches)):
@@ -233,9 +239,7 @@ def _rarest_shared(
     def choose(batches: Batches) -> Iterator[Columns]:
         return (_rarest(joined(chunks), spare) for _, chunks in by_set.read(batches))
 
-    # In a fixed order, a task that is run again sets aside the same signatures.
-    ordered = spread(texts, "doc_id").sortWithinPartitions("doc_id", "text")
-    shared = by_set.fill(by_signature.fill(ordered, count_in_task), count_in_bucket)
+    shared = by_set.fill(by_signature.fill(in_fixed_order(texts), count_in_task), count_in_bucket)
     schema = "doc_id long, n_shingles long, groups array<long>, typicality double"
     return map_batches(shared, choose, schema)
 

@@ -21,12 +21,20 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.llm.buckets import Buckets, bucket_count, in_chunks, joined, records_of
+from paperloom.llm.buckets import (
+    Buckets,
+    bucket_count,
+    distinct_texts,
+    in_chunks,
+    in_fixed_order,
+    joined,
+    records_of,
+)
 from paperloom.llm.hashing import hash_spans, hash_strings, mix, scaled
 from paperloom.llm.ragged import Ragged, offsets_of, ranges, run_offsets, run_starts
-from paperloom.llm.tasks import Batches, Columns, map_batches, resized, with_computed
+from paperloom.llm.tasks import Batches, Columns, map_batches, with_computed
 from paperloom.llm.words import Words, split_words
-from paperloom.operators.partitioning import lookup, spread, unused_name
+from paperloom.operators.partitioning import lookup, unused_name
 from paperloom.sources.scratch import materialize
 
 # Walks are cut at multiples of this source position, which bounds the unitigs under one join key.
@@ -127,9 +135,8 @@ def _walks(texts: DataFrame, window: int) -> DataFrame:
     by_document = Buckets(_EDGE, count, home_of_document)
 
     def all_edges(batches: Batches) -> Iterator[np.ndarray]:
-        for rows in resized(batch.to_struct_array() for batch in batches):
-            words = split_words(rows.field("text"))
-            yield _edges(rows.field("doc_id").to_numpy(), words, window, count)
+        for ids, some in distinct_texts(batches):
+            yield _edges(ids, split_words(some), window, count)
 
     def mark_in_task(batches: Batches) -> Iterator[np.ndarray]:
         return map(_mark_repeats, in_chunks(all_edges(batches)))
@@ -143,9 +150,7 @@ def _walks(texts: DataFrame, window: int) -> DataFrame:
     def follow(batches: Batches) -> Iterator[Columns]:
         return (_as_walks(joined(chunks)) for _, chunks in by_document.read(batches))
 
-    # In a fixed order, a task that is run again settles the same edges itself.
-    ordered = spread(texts, "doc_id").sortWithinPartitions("doc_id", "text")
-    repeated = by_document.fill(by_edge.fill(ordered, mark_in_task), mark_in_bucket)
+    repeated = by_document.fill(by_edge.fill(in_fixed_order(texts), mark_in_task), mark_in_bucket)
     schema = "doc_id long, shift int, source_id long, stretch int, enters int, leaves int"
     return map_batches(repeated, follow, schema)
 
