@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.buckets import Buckets, bucket_count, in_chunks, joined, records_of
-from paperloom.llm.hashing import eight_bytes, mix, scaled
+from paperloom.llm.hashing import GOLDEN_GAMMA, eight_bytes, mix, scaled
 from paperloom.llm.ragged import Ragged, offsets_of, run_starts
 from paperloom.llm.tasks import (
     Batches,
@@ -33,6 +33,7 @@ from paperloom.llm.tasks import (
     grouped_by,
     groups_in,
     map_batches,
+    once_per_worker,
     resized,
     with_computed,
 )
@@ -57,6 +58,7 @@ _PRIOR_COUNT = 0.1
 _DAMPING = 10.0
 _GRAMS_AT_ONCE = 4_096
 _SLICE = 1 << 15
+_CACHE_BITS = 22
 _BATCH_BYTES = 3 << 20
 _COUNTED = np.dtype([("gram", "u8"), ("count", "i8")])
 
@@ -150,6 +152,28 @@ class ContextMixer:
         return costs
 
 
+class _CostCache:
+    """The costs of recent grams. A gram's 48 bits, scrambled, give it a place and a tag there."""
+
+    def __init__(self, model: ContextMixer):
+        self._model = model
+        self._entries = np.zeros(1 << _CACHE_BITS, [("tag", "u4"), ("cost", "f4")])
+        # A tag begins with the last bits of its place, so these match no gram.
+        self._entries["tag"] = ~(np.arange(1 << _CACHE_BITS, dtype=np.uint32) << 48 - _CACHE_BITS)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        scrambled = grams * GOLDEN_GAMMA
+        scrambled >>= 16
+        tags, places = scrambled.astype(np.uint32), (scrambled >> 48 - _CACHE_BITS).view(np.int64)
+        found = self._entries.take(places)
+        missed = np.flatnonzero(found["tag"] != tags)
+        coded = pa.array(grams[missed]).dictionary_encode()
+        found["tag"][missed] = tags[missed]
+        found["cost"][missed] = self._model.costs(coded.dictionary.to_numpy())[coded.indices]
+        self._entries[places[missed]] = found.take(missed)
+        return found["cost"]
+
+
 class _OnlineLearner:
     """Weights and refinements that take a Newton step after each batch of predictions.
 
@@ -322,13 +346,12 @@ def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
     Every row is scored on its own and in full. A null text counts as empty, which is just the end
     mark. Other columns stay, unless they have the name of a new one.
     """
+    cache = once_per_worker(documents.sparkSession, lambda: _CostCache(model))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         for grams in map(text_grams, batches):
-            coded = pa.array(grams.values).dictionary_encode()
-            costs = model.costs(coded.dictionary.to_numpy()).take(coded.indices.to_numpy())
-            bits = Ragged(costs, grams.offsets).sums(np.float64)
+            bits = Ragged(cache().costs(grams.values), grams.offsets).sums(np.float64)
             yield {"score": -bits * math.log10(2), "bits_per_byte": bits / grams.lengths}
 
     schema = "score double, bits_per_byte double"
-    return with_computed(spread(documents), "text", compute, schema, _BATCH_BYTES)
+    return with_computed(spread(documents), "text", compute, schema, batch_bytes=1 << 18)

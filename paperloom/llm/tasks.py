@@ -14,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,6 +79,21 @@ def resized(arrays: Iterable[pa.Array], size: int = BATCH_BYTES) -> Iterator[pa.
     return map(pa.concat_arrays, gathered(slices(), size, lambda array: array.nbytes))
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], Any]) -> Callable[[], Any]:
+    """A function for tasks that calls ``make`` once per worker, which keeps a cache warm.
+
+    A worker holds on to a broadcast value for as long as its tasks use it.
+    """
+    shared = spark.sparkContext.broadcast([])
+
+    def made() -> Any:
+        if not shared.value:
+            shared.value.append(make())
+        return shared.value[0]
+
+    return made
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

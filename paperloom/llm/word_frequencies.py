@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.ragged import Ragged
+from paperloom.llm.hashing import hash_strings
+from paperloom.llm.ragged import Ragged, find
 from paperloom.llm.tasks import Batches, Columns, gathered, map_batches, resized, with_computed
 from paperloom.llm.words import MEMO_BATCH_BYTES, split_words
 from paperloom.operators.partitioning import lookup, spread, unused_name
@@ -81,6 +82,25 @@ def count_words(documents: DataFrame) -> WordFrequencies:
     return WordFrequencies(counts, texts, tokens, words + bool(texts), frequent)
 
 
+class _FrequentWords:
+    """Words in the order of their hashes, which is quicker to search than a table is to build."""
+
+    def __init__(self, counts: pa.Table):
+        words = counts["word"].combine_chunks().cast(pa.binary())
+        hashes = hash_strings(Ragged.of_bytes(words))
+        order = np.argsort(hashes)
+        self._hashes, self._words = hashes[order], words.take(order)
+        self._logs = np.log10(counts["count"].to_numpy()[order] + SMOOTHING)
+
+    def logs(self, words: pa.Array) -> np.ndarray:
+        """The log10 of each word's smoothed count, or 0 if it is not among these."""
+        at = find(self._hashes, hash_strings(Ragged.of_bytes(words)))
+        rows, logs = np.flatnonzero(at >= 0), np.zeros(len(words))
+        rows = rows[np.asarray(pc.equal(words.take(rows), self._words.take(at[rows])))]
+        logs[rows] = self._logs[at[rows]]
+        return logs
+
+
 def score_by_frequency(documents: DataFrame, corpus: WordFrequencies) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known`` (those in the corpus) and ``base_score``.
 
@@ -89,19 +109,17 @@ def score_by_frequency(documents: DataFrame, corpus: WordFrequencies) -> DataFra
     scored on its own and in full, a null text as an empty one. Other columns stay, unless they have
     the name of a new one.
     """
-    frequent = corpus.counts.filter(F.col("count") >= corpus.frequent).toArrow()
-    known_words = frequent["word"].combine_chunks().cast(pa.binary())
-    known_logs = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
+    frequent = _FrequentWords(corpus.counts.filter(F.col("count") >= corpus.frequent).toArrow())
     row, rare = unused_name(documents, "row"), unused_name(documents, "rare")
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         for distinct, words in map(_distinct_words, batches):
-            found = pc.index_in(distinct, known_words).fill_null(-1).to_numpy()[words.values]
-            others = words.keep(found < 0)
+            logs = frequent.logs(distinct).take(words.values)
+            others = words.keep(logs == 0)
             yield {
                 "n_tokens": words.lengths + 1,
                 "n_known": words.lengths - others.lengths,
-                "base_score": Ragged(known_logs[found], words.offsets).sums(np.float64),
+                "base_score": Ragged(logs, words.offsets).sums(np.float64),
                 rare: pa.ListArray.from_arrays(others.offsets, distinct.take(others.values)),
             }
 
@@ -111,8 +129,8 @@ def score_by_frequency(documents: DataFrame, corpus: WordFrequencies) -> DataFra
     wanted = begun.select(row, F.explode(rare).alias("word")).select(row, _word_as_text())
     logs = F.sum(F.log10(F.col("count") + SMOOTHING))
     sums = F.struct(F.count("*").alias("known"), logs.alias("logs"))
-    infrequent = corpus.counts.filter(F.col("count") < corpus.frequent).hint("shuffle_hash")
-    joined = lookup(wanted, infrequent, ["word"]).groupBy(row).agg(sums.alias(rare))
+    counted = lookup(wanted, corpus.counts.hint("shuffle_hash"), ["word"])
+    joined = counted.groupBy(row).agg(sums.alias(rare))
 
     end = math.log10(corpus.texts + SMOOTHING)
     total = math.log10(corpus.tokens + SMOOTHING * (corpus.distinct + 1))
