@@ -55,7 +55,7 @@ def add_to_vector_index(warehouse: Warehouse, points: DataFrame, label: str = ""
         lacking = offered.join(index.members, ["model", "id", "digest"], "left_anti")
         changes = index.changes_for(materialize(lacking), _INDEX_DEPTH)
     else:
-        changes = VectorIndex.build(materialize(points), _INDEX_DEPTH)
+        changes = VectorIndex.build(points, _INDEX_DEPTH)
     table.merge(changes.to_rows(), label)
 
 
@@ -72,7 +72,7 @@ def vector_index(warehouse: Warehouse, recreate: bool = False) -> VectorIndex:
         add_to_vector_index(warehouse, points, version)
 
     if recreate:
-        rebuilt = VectorIndex.build(materialize(points), _INDEX_DEPTH)
+        rebuilt = VectorIndex.build(points, _INDEX_DEPTH)
         table.replace(rebuilt.to_rows())
     return VectorIndex.from_rows(_current(warehouse, table.spec, update, schemas.ARTICLE_VECTORS))
 
