@@ -1,4 +1,4 @@
--- Each article message with its parsed object, its string fields and the verdict on it.
+-- Each article message with its parsed object, its string fields and the outcome of checking it.
 WITH objects AS (
     SELECT *, CASE WHEN json_type(TRY_CAST(msg_value AS JSON)) = 'OBJECT' THEN msg_value END AS doc
     FROM topic_messages

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.schemas import LANDED_TABLES, TableSpec
 from paperloom.session import configure
-from paperloom.sources.scratch import new_folder
+from paperloom.sources.scratch import temporary_folder
 from paperloom.sources.table import Table
 
 
@@ -17,7 +17,7 @@ class Warehouse:
     ``data_dir`` holds one ``NAME.parquet`` file or folder per landed table. New files may land in
     such a folder at any time, but no landed file ever changes. Rows that jobs add to a landed table
     are stored in ``out_dir`` and read together with the landed ones, so appending never copies it.
-    Without ``out_dir``, writes go to a new folder under ``spark.checkpoint.dir``.
+    Without ``out_dir``, writes go to a temporary folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -27,7 +27,7 @@ class Warehouse:
 
     @cached_property
     def out_dir(self) -> str:
-        return str(self._out_dir or new_folder(self.spark, "warehouse")).rstrip("/")
+        return str(self._out_dir or temporary_folder(self.spark, "warehouse")).rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
         seed = f"{self.data_dir}/{spec.name}.parquet" if spec in LANDED_TABLES else None
