@@ -26,6 +26,7 @@ from paperloom.llm.ragged import Ragged
 from paperloom.llm.tasks import Batches, Columns, grouped_by, groups_in, map_batches
 from paperloom.operators.partitioning import lookup, task_count
 from paperloom.operators.ranking import top_k
+from paperloom.session import session_settings
 from paperloom.sources.scratch import materialize, materialize_measuring
 
 CELLS = 16
@@ -87,7 +88,9 @@ def build_approximation_file(vectors: DataFrame) -> ApproximationFile:
         "cells binary, exact binary"
     )
     blocks = map_batches(grouped_by(blocked, "block", "vec_id"), _approximate, schema)
-    return ApproximationFile(materialize(blocks), count)
+    # A row takes megabytes, and by default Parquet looks at a row group's size only after 100.
+    with session_settings(vectors.sparkSession, {"parquet.page.size.row.check.min": "1"}):
+        return ApproximationFile(materialize(blocks), count)
 
 
 class _Block:
