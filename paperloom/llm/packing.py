@@ -22,7 +22,7 @@ from paperloom.llm.ragged import Ragged, offsets_of, ranges
 from paperloom.llm.tasks import Batches, Columns, map_batches, resized, with_computed
 from paperloom.llm.tokenizer_files import read_tokenizer_file
 from paperloom.llm.words import MEMO_BATCH_BYTES, SPACE, WordMemo
-from paperloom.operators.partitioning import spread
+from paperloom.operators.partitioning import spread, unused_name
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
@@ -200,9 +200,11 @@ def place_pieces(
     arriving = pieces.repartition(shards).sortWithinPartitions(
         wave, F.desc("length"), "doc_id", "piece"
     )
+    shard = unused_name(pieces, "shard")
+    numbered, source = arriving.withColumn(shard, F.spark_partition_id()), F.struct("length", shard)
     # Spark holds back a batch's other columns until it is placed, so batches are short.
-    source = F.struct("length", F.spark_partition_id())
-    return with_computed(arriving, source, place, "sequence_id long, offset long", 16 * 1024)
+    placed = with_computed(numbered, source, place, "sequence_id long, offset long", 16 * 1024)
+    return placed.drop(shard)
 
 
 def pack_documents(
