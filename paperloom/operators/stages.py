@@ -10,7 +10,7 @@ from paperloom.functions.dates import typed_date
 from paperloom.functions.vectors import is_usable, vector_flaw
 from paperloom.operators import keywords
 from paperloom.operators.constraints import split_by_reason
-from paperloom.operators.partitioning import flag_matches
+from paperloom.operators.partitioning import flag_matches, spread
 from paperloom.operators.ranking import in_rank_order
 from paperloom.settings import SOURCES
 
@@ -51,7 +51,8 @@ def silver(valid: DataFrame, job_id: str, processed_at: datetime) -> DataFrame:
 
 
 def _cleaned(articles: DataFrame) -> DataFrame:
-    return articles.withColumns({name: text.clean(F.col(name)) for name in ("title", "abstract")})
+    cleaned = {name: text.clean(F.col(name)) for name in ("title", "abstract")}
+    return spread(articles, "id").withColumns(cleaned)
 
 
 def with_topics(
