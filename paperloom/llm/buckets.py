@@ -32,7 +32,8 @@ _PACKED = "bucket long, records int, packed binary"
 def bucket_count(texts: DataFrame) -> int:
     """How many buckets it takes to hold about a record per word of the column ``text``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(size / _BYTES_PER_WORD / HELD_RECORDS), 4 * task_count(texts.sparkSession))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / _BYTES_PER_WORD / HELD_RECORDS), cores)
 
 
 def in_fixed_order(texts: DataFrame) -> DataFrame:
