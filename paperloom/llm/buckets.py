@@ -21,7 +21,7 @@ from paperloom.llm.tasks import Batches, Columns, gathered, groups_in, map_batch
 from paperloom.operators.partitioning import spread, task_count
 
 # About as many records as a task holds at once, and as a bucket receives.
-HELD_RECORDS = 600_000
+HELD_RECORDS = 500_000
 # With more buckets than this, rows would hold too few records, and the grouping takes two steps.
 MAX_FAN_OUT = 32_768
 

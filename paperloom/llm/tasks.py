@@ -29,7 +29,7 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 1 << 20
 
 # A worker may keep this much memory from one task for the next.
-_KEPT_BYTES = 240 << 20
+_KEPT_BYTES = 200 << 20
 # The GNU allocator's options M_TRIM_THRESHOLD and M_MMAP_MAX.
 _ALLOCATOR_OPTIONS = {-1: _KEPT_BYTES, -4: 0}
 
