@@ -16,7 +16,7 @@ The model reads a text's words with A-Z in lower case, each followed by a space,
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -280,24 +280,37 @@ def _counted_rows(batches: Batches) -> Iterator[np.ndarray]:
             yield records_of(_COUNTED, len(grams[row]), gram=grams[row], count=counts[row])
 
 
-def _summed_over_tasks(rows: DataFrame, compute, size: int, dtype: type) -> np.ndarray:
-    """The sum of the ``size`` numbers that ``compute`` makes of each partition, slice by slice."""
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, count * np.dtype(dtype).itemsize, "zstd"), dtype)
+
+
+def _summed_over_tasks(
+    rows: DataFrame, compute: Callable[[Batches], np.ndarray], size: int, dtype: type
+) -> np.ndarray:
+    """The sum of the ``size`` doubles that ``compute`` makes of each partition, slice by slice."""
+
+    def length(start: int) -> int:
+        return min(_SLICE, size - start)
 
     def slices(batches: Batches) -> Iterator[Columns]:
         numbers = compute(batches)
         for start in range(0, size, _SLICE):
-            yield {"start": [start], "numbers": [numbers[start : start + _SLICE].tobytes()]}
+            yield {"start": [start], "numbers": [_packed(numbers[start : start + _SLICE])]}
 
     def add(batches: Batches) -> Iterator[Columns]:
         for start, group in groups_in(batches, "start"):
-            parts = itertools.chain.from_iterable(batch["numbers"] for batch in group)
-            total = sum(np.frombuffer(part.as_buffer()) for part in parts)
-            yield {"start": [start], "numbers": [total.astype(dtype).tobytes()]}
+            parts = itertools.chain.from_iterable(batch["numbers"].to_pylist() for batch in group)
+            total = sum(_unpacked(part, length(start), np.float64) for part in parts)
+            yield {"start": [start], "numbers": [_packed(total.astype(dtype))]}
 
     schema, total = "start long, numbers binary", np.zeros(size, dtype)
     sums = map_batches(grouped_by(map_batches(rows, slices, schema), "start"), add, schema)
     for start, numbers in sums.collect():
-        total[start : start + _SLICE] = np.frombuffer(numbers, dtype)
+        total[start : start + _SLICE] = _unpacked(numbers, length(start), dtype)
     return total
 
 
@@ -321,10 +334,10 @@ def train_context_mixer(documents: DataFrame, table_bits: int = TABLE_BITS) -> C
 
     table = _summed_over_tasks(shards, count_bits, 2 * size, np.float32).reshape(size, 2)
     # Every executor keeps a copy on disk of what its tasks are sent.
-    packed = pa.compress(table, "zstd", asbytes=True)
+    packed = _packed(table)
 
     def learn(batches: Batches) -> np.ndarray:
-        counts = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.float32).reshape(size, 2)
+        counts = _unpacked(packed, 2 * size, np.float32).reshape(size, 2)
         learner = _OnlineLearner()
         for some in _counted_rows(batches):
             learner.learn(some, counts)
