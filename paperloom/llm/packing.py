@@ -11,6 +11,7 @@ can map into memory as it is.
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from paperloom.llm.ragged import Ragged, offsets_of, ranges
-from paperloom.llm.tasks import Batches, Columns, map_batches, resized, with_computed
+from paperloom.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    once_per_worker,
+    resized,
+    with_computed,
+)
 from paperloom.llm.tokenizer_files import read_tokenizer_file
 from paperloom.llm.words import MEMO_BATCH_BYTES, SPACE, WordMemo
 from paperloom.operators.partitioning import spread, unused_name
@@ -145,13 +153,11 @@ def token_pieces(
     spark = documents.sparkSession
     definition = read_tokenizer_file(spark, tokenizer_path, DEFAULT_TOKENIZER).decode()
     _check_byte_level(definition)
-    space_endings = _space_endings()
+    encoder = once_per_worker(spark, partial(_ByteLevelEncoder, definition, _space_endings()))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = None
         for rows in resized((batch.to_struct_array() for batch in batches), MEMO_BATCH_BYTES):
-            encoder = encoder or _ByteLevelEncoder(definition, space_endings)
-            encoded = encoder.encode(rows.field("text"))
+            encoded = encoder().encode(rows.field("text"))
             ids = np.insert(encoded.values, encoded.offsets[1:], end_id).astype("<u4")
             counts = encoded.lengths // sequence_length + 1
             owner, piece = np.repeat(np.arange(len(rows)), counts), ranges(0, counts)
