@@ -1,9 +1,9 @@
 """Scoring texts with a logistic context-mixing model (Mahoney, 2005).
 
-A text is predicted bit by bit. Several predictors each hash a context of the bytes before into one
-table of bit counts. Their predictions are added in the logistic domain, with the set of weights
-that a gate selects by how well the contexts are known. An adaptive map then refines the result by
-the bits of the current byte.
+A text is predicted bit by bit. Several predictors each count the bits that follow a context of the
+bytes before. Their predictions are added in the logistic domain, with the set of weights that a
+gate selects by how well the contexts are known. An adaptive map then refines the result by the bits
+of the current byte.
 
 A byte's cost depends only on its *gram*: the byte and the ``ORDER`` bytes before it. So training
 counts the grams of the whole corpus once. The bit counts follow from those, and the weights and the
@@ -11,12 +11,16 @@ map are learned online in one pass over them: predict, then update. Each bit is
 own occurrence left out of the counts, as if it were new. Scoring leaves the model as it is, so a
 text's score does not depend on which texts are scored beside it.
 
+No two contexts share their counts, so the model grows with the corpus and stays in a Spark table.
+Tasks read it in shards of the grams that agree in the three bytes before their last. A shard thus
+has all occurrences of its contexts of three bytes or more. The shorter contexts, whose number the
+alphabet limits, travel with the tasks.
+
 The model reads a text's words with A-Z in lower case, each followed by a space, and an end mark.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,48 +30,45 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.buckets import Buckets, bucket_count, in_chunks, joined, records_of
 from paperloom.llm.hashing import GOLDEN_GAMMA, eight_bytes, mix, scaled
-from paperloom.llm.ragged import Ragged, offsets_of, run_starts
+from paperloom.llm.ragged import Ragged, find, offsets_of, run_starts
 from paperloom.llm.tasks import (
     Batches,
     Columns,
-    grouped_by,
-    groups_in,
     map_batches,
     once_per_worker,
     resized,
     with_computed,
 )
 from paperloom.llm.words import SPACE, split_words
-from paperloom.operators.partitioning import spread
-from paperloom.sources.scratch import materialize_measuring
+from paperloom.operators.partitioning import lookup, spread, unused_name
+from paperloom.sources.scratch import materialize, materialize_measuring
 
 ORDER = 5
 END_MARK = 0x0A
-TABLE_BITS = 23
-# A task that learns from grams gets about this many, which outweighs the table that it sends back.
+# The costs of at most 2 ** FREQUENT_BITS grams travel with the tasks; the others are joined.
+FREQUENT_BITS = 20
+# A task holds about this many grams at once.
 SHARD_GRAMS = 1_000_000
 
 # The inputs are a predictor per order from 0, one for the current word, and a constant.
 _INPUTS = ORDER + 3
 _LEVELS = 8
-_STRETCH_STEPS = 64
 _GATE_ORDERS = (ORDER, ORDER - 1)
 _GATES = 2 * _LEVELS * _LEVELS
 _MAP_STEPS = 24
 _PRIOR_COUNT = 0.1
 _DAMPING = 10.0
 _GRAMS_AT_ONCE = 4_096
-_SLICE = 1 << 15
+_SHARD_ORDER = 3
 _CACHE_BITS = 22
 _BATCH_BYTES = 3 << 20
 _COUNTED = np.dtype([("gram", "u8"), ("count", "i8")])
+# Per predictor, the sorted keys of its contexts below ``_SHARD_ORDER`` and their counts.
+_ShortContexts = list[tuple[np.ndarray, np.ndarray]]
 
 # For each byte and each of its bits from the highest: the bit, and the bits before it behind a 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _PARTIAL = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
-# The four counts that half a byte needs lie close together, and so share a line of the cache.
-_LOW_NODES = _PARTIAL[:, 4:5] * 16 + _PARTIAL[np.arange(256) % 16 * 16, :4]
-_NODES = np.hstack([_PARTIAL[:, :4], _LOW_NODES])
 
 
 def text_grams(texts: pa.Array) -> Ragged:
@@ -83,27 +84,81 @@ def text_grams(texts: pa.Array) -> Ragged:
     return Ragged(grams, offsets_of(spelled.lengths + 1))
 
 
-class _Contexts:
-    """Where the predictors keep their counts for the eight bits of some grams."""
-
-    def __init__(self, grams: np.ndarray, table_size: int):
-        history, byte = grams << 8, (grams >> 56).view(np.int64)
-        contexts = [history >> (64 - 8 * order) for order in range(ORDER + 1)]
-        word, in_word = contexts[0], np.ones(len(grams), bool)
-        for context in contexts[1:]:
-            in_word &= (context & 0xFF != SPACE) & (context & 0xFF != END_MARK)
-            word = np.where(in_word, context, word)
-        nodes, room = _NODES[byte], table_size - _NODES.max()
-        self.slots = [
-            (scaled(mix(context, seed), room)[:, None] + nodes).ravel()
-            for seed, context in enumerate([*contexts, word])
-        ]
-        self.bits, self.partial = _BITS[byte].ravel(), _PARTIAL[byte].ravel()
-        self.in_long_word = np.repeat(in_word, 8)
+def _word_lengths(grams: np.ndarray) -> np.ndarray:
+    """How many of the bytes before each gram's last belong to the current word."""
+    lengths, in_word = np.zeros(len(grams), np.uint64), np.ones(len(grams), bool)
+    for back in range(1, ORDER + 1):
+        byte = (grams >> (56 - 8 * back)).astype(np.uint8)
+        in_word &= (byte != SPACE) & (byte != END_MARK)
+        lengths += in_word
+    return lengths
+
+
+def _keys(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Per predictor, each gram's context in full: its length, its bytes and the byte after it."""
+    history, byte = grams << 8, grams >> 56
+    for length in (*range(ORDER + 1), _word_lengths(grams)):
+        yield (length << 48 | history >> (64 - 8 * length) << 8 | byte).view(np.int64)
+
+
+def _is_short(keys: np.ndarray) -> np.ndarray:
+    return keys < _SHARD_ORDER << 48
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the total count of each."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+class _Predictor:
+    """Counts by sorted ``_keys``, in which the bytes that begin with the same bits are a range."""
 
-    def gates(self, longest: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The weight set of each bit, from the ``_level`` of its two ``_GATE_ORDERS``."""
-        return (longest * _LEVELS + shorter) * 2 + self.in_long_word
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self._keys, self._totals = keys, offsets_of(counts)
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._totals.take(np.searchsorted(self._keys, keys))
+
+    def bit_counts(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and the ones that were seen in the place of each key's eight bits."""
+        keys, numbers = np.unique(keys, return_inverse=True)
+        low, high = self._below(keys & ~0xFF), self._below((keys | 0xFF) + 1)
+        counts = np.empty((2, len(keys), 8))
+        for shift in reversed(range(8)):
+            middle, bit = self._below((keys >> shift | 1) << shift), keys >> shift & 1
+            counts[:, :, 7 - shift] = middle - low, high - middle
+            low, high = np.where(bit, middle, low), np.where(bit, high, middle)
+        return counts.take(numbers, axis=1).reshape(2, -1)
+
+
+def _predictors(shard: np.ndarray, short: _ShortContexts) -> list[_Predictor]:
+    """Predictors with the whole corpus's counts for any gram that belongs in the shard."""
+    predictors = []
+    for keys, everywhere in zip(_keys(shard["gram"]), short):
+        is_long = ~_is_short(keys)
+        own = _summed(keys[is_long], shard["count"][is_long])
+        predictors.append(_Predictor(*map(np.concatenate, zip(everywhere, own))))
+    return predictors
+
+
+class _Predictions:
+    """The mixer's inputs and weight set for each of the eight bits of some grams."""
+
+    def __init__(self, grams: np.ndarray, predictors: list[_Predictor], leave_out: bool = False):
+        byte = (grams >> 56).view(np.int64)
+        self.bits, self.partial = _BITS[byte].ravel(), _PARTIAL[byte].ravel()
+        self.inputs, seen = np.ones((_INPUTS, len(self.bits))), []
+        for row, predictor, keys in zip(self.inputs, predictors, _keys(grams)):
+            zeros, ones = predictor.bit_counts(keys)
+            if leave_out:
+                zeros, ones = zeros - (1 - self.bits), ones - self.bits
+            row[:] = _stretch(zeros, ones)
+            seen.append(zeros + ones)
+        longest, shorter = (_level(seen[order]) for order in _GATE_ORDERS)
+        in_long_word = np.repeat(_word_lengths(grams) == ORDER, 8)
+        self.gates = (longest * _LEVELS + shorter) * 2 + in_long_word
 
 
 def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -126,37 +181,73 @@ def _map_cells(logits: np.ndarray, partial: np.ndarray) -> np.ndarray:
     return partial * _MAP_STEPS + (logits + _MAP_STEPS / 2).clip(0, _MAP_STEPS - 1).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Slots:
+    """The counts of every context: the stored ``count_grams``, and their sums for short contexts.
+
+    There are ``grams`` distinct grams. Those with a count of ``frequent`` or more are few enough
+    for their costs to travel with the tasks.
+    """
+
+    counted: DataFrame
+    short: _ShortContexts
+    grams: int
+    frequent: int
+
+
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. Each of its ``slots`` holds a prediction above a ``_level``, in 16 bits."""
+    """A trained model. It lasts as long as the scratch table behind its ``slots``."""
 
-    slots: np.ndarray
+    slots: Slots
     weights: np.ndarray
     refinements: np.ndarray
 
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the byte of each gram."""
-        costs = np.empty(len(grams))
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            some = slice(start, start + _GRAMS_AT_ONCE)
-            contexts = _Contexts(grams[some], len(self.slots))
-            inputs = np.ones((_INPUTS, len(contexts.bits)), np.float32)
-            held = np.stack([self.slots.take(slots) for slots in contexts.slots])
-            np.divide(held // _LEVELS, np.float32(_STRETCH_STEPS), out=inputs[:-1])
-            gates = contexts.gates(*(held[order] & (_LEVELS - 1) for order in _GATE_ORDERS))
-            logits = _mixed(inputs, self.weights, gates)
-            logits += self.refinements.take(_map_cells(logits, contexts.partial))
-            against = np.where(contexts.bits, -logits, logits)
+    def cost_table(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with its ``cost``, the bits that it takes to code its byte."""
+        short, weights, refinements = self.slots.short, self.weights, self.refinements
+        wanted, measured = materialize_measuring(grams.select("gram").distinct(), rows=F.count("*"))
+        cores = grams.sparkSession.sparkContext.defaultParallelism
+        shards = _shards(self.slots.grams + measured["rows"], at_least=cores)
+
+        def costs(some: np.ndarray, predictors: list[_Predictor]) -> np.ndarray:
+            predicted = _Predictions(some, predictors)
+            logits = _mixed(predicted.inputs, weights, predicted.gates)
+            logits += refinements.take(_map_cells(logits, predicted.partial))
+            against = np.where(predicted.bits, -logits, logits)
             nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            costs[some] = nats.reshape(-1, 8).sum(axis=1) / math.log(2)
-        return costs
+            return (nats.reshape(-1, 8).sum(axis=1) / math.log(2)).astype(np.float32)
+
+        def in_shard(shard: np.ndarray) -> Iterator[Columns]:
+            predictors = _predictors(shard, short)
+            for some in _few_at_once(shard["gram"][shard["count"] == 0]):
+                yield {"gram": some.view(np.int64), "cost": costs(some, predictors)}
+
+        def in_task(batches: Batches) -> Iterator[Columns]:
+            for _, chunks in shards.read(batches):
+                yield from in_shard(joined(chunks))
+
+        # A count of zero marks a gram as wanted and adds nothing to its contexts.
+        asked = wanted.select(F.array("gram").alias("grams"), F.array(F.lit(0)).alias("counts"))
+        grouped = shards.fill(self.slots.counted.unionByName(asked), _counted_records)
+        return map_batches(grouped, in_task, "gram long, cost float")
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The costs of grams that are held in memory, in their order; see ``cost_table``."""
+        distinct, numbers = np.unique(grams.view(np.int64), return_inverse=True)
+        wanted = self.slots.counted.sparkSession.createDataFrame(pa.table({"gram": distinct}))
+        costs = self.cost_table(wanted).toArrow().sort_by("gram")["cost"].to_numpy()
+        return costs.astype(np.float64)[numbers]
 
 
 class _CostCache:
-    """The costs of recent grams. A gram's 48 bits, scrambled, give it a place and a tag there."""
+    """The costs of some sorted grams, and NaN for all others.
 
-    def __init__(self, model: ContextMixer):
-        self._model = model
+    Recent grams need no search: a gram's 48 bits, scrambled, give it a place and a tag there.
+    """
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self._grams, self._costs = grams, np.append(costs, np.float32("nan"))
         self._entries = np.zeros(1 << _CACHE_BITS, [("tag", "u4"), ("cost", "f4")])
         # A tag begins with the last bits of its place, so these match no gram.
         self._entries["tag"] = ~(np.arange(1 << _CACHE_BITS, dtype=np.uint32) << 48 - _CACHE_BITS)
@@ -169,7 +260,8 @@ class _CostCache:
         missed = np.flatnonzero(found["tag"] != tags)
         coded = pa.array(grams[missed]).dictionary_encode()
         found["tag"][missed] = tags[missed]
-        found["cost"][missed] = self._model.costs(coded.dictionary.to_numpy())[coded.indices]
+        at = find(self._grams, coded.dictionary.to_numpy().view(np.int64))
+        found["cost"][missed] = self._costs[at][coded.indices]
         self._entries[places[missed]] = found.take(missed)
         return found["cost"]
 
@@ -188,15 +280,10 @@ class _OnlineLearner:
         self.refinements = np.zeros(256 * _MAP_STEPS)
         self.evidence = np.full(len(self.refinements), _DAMPING)
 
-    def learn(self, counted: np.ndarray, table: np.ndarray) -> None:
-        contexts = _Contexts(counted["gram"], len(table))
-        bits, times = contexts.bits.astype(np.float32), np.repeat(counted["count"], 8)
-        inputs = np.ones((_INPUTS, len(bits)))
-        for row, slots in zip(inputs, contexts.slots):
-            zeros, ones = table.take(slots, axis=0).T
-            row[:] = _stretch(zeros - (1 - bits), ones - bits)
-        seen = (np.add(*table.take(contexts.slots[order], axis=0).T) - 1 for order in _GATE_ORDERS)
-        gates = contexts.gates(*map(_level, seen))
+    def learn(self, counted: np.ndarray, predictors: list[_Predictor]) -> None:
+        predicted = _Predictions(counted["gram"], predictors, leave_out=True)
+        bits, times = predicted.bits, np.repeat(counted["count"], 8)
+        inputs, gates = predicted.inputs, predicted.gates
         logits = _mixed(inputs, self.weights, gates)
 
         def errors_and_slopes(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +299,7 @@ class _OnlineLearner:
             gradient = chosen @ errors[by_gate[gate]]
             self.weights[gate] += np.linalg.solve(self.curvatures[gate], gradient)
 
-        cells = _map_cells(logits, contexts.partial)
+        cells = _map_cells(logits, predicted.partial)
         errors, slopes = errors_and_slopes(_squash(logits + self.refinements[cells]))
         self.evidence += np.bincount(cells, slopes, len(self.evidence))
         self.refinements += np.bincount(cells, errors, len(self.evidence)) / self.evidence
@@ -273,98 +360,130 @@ def count_grams(documents: DataFrame) -> DataFrame:
     return map_batches(grouped, in_bucket, "grams array<long>, counts array<long>")
 
 
-def _counted_rows(batches: Batches) -> Iterator[np.ndarray]:
+def _counted_records(batches: Batches) -> Iterator[np.ndarray]:
     for batch in batches:
-        grams, counts = Ragged.of_lists(batch["grams"]), Ragged.of_lists(batch["counts"])
-        for row in range(len(batch)):
-            yield records_of(_COUNTED, len(grams[row]), gram=grams[row], count=counts[row])
+        grams, counts = (Ragged.of_lists(batch[name]).values for name in ("grams", "counts"))
+        yield records_of(_COUNTED, len(grams), gram=grams, count=counts)
+
 
+def _few_at_once(grams: np.ndarray) -> Iterator[np.ndarray]:
+    return (grams[at : at + _GRAMS_AT_ONCE] for at in range(0, len(grams), _GRAMS_AT_ONCE))
 
-def _packed(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers, "zstd", asbytes=True)
 
+def _shards(grams: int, at_least: int = 1) -> Buckets:
+    """Buckets for so many grams, chosen by their context of ``_SHARD_ORDER`` bytes."""
+    count = max(at_least, math.ceil(grams / SHARD_GRAMS))
 
-def _unpacked(packed: bytes, count: int, dtype: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, count * np.dtype(dtype).itemsize, "zstd"), dtype)
+    def shard_of(counted: np.ndarray) -> np.ndarray:
+        return scaled(mix(counted["gram"] << 8 >> (64 - 8 * _SHARD_ORDER)), count)
 
+    return Buckets(_COUNTED, count, shard_of)
 
-def _summed_over_tasks(
-    rows: DataFrame, compute: Callable[[Batches], np.ndarray], size: int, dtype: type
-) -> np.ndarray:
-    """The sum of the ``size`` doubles that ``compute`` makes of each partition, slice by slice."""
 
-    def length(start: int) -> int:
-        return min(_SLICE, size - start)
+def _short_contexts(counted: DataFrame) -> _ShortContexts:
+    def in_task(batches: Batches) -> Iterator[Columns]:
+        for chunk in in_chunks(_counted_records(batches)):
+            for predictor, keys in enumerate(_keys(chunk["gram"])):
+                is_short = _is_short(keys)
+                keys, counts = _summed(keys[is_short], chunk["count"][is_short])
+                yield {"predictor": np.full(len(keys), predictor), "key": keys, "count": counts}
 
-    def slices(batches: Batches) -> Iterator[Columns]:
-        numbers = compute(batches)
-        for start in range(0, size, _SLICE):
-            yield {"start": [start], "numbers": [_packed(numbers[start : start + _SLICE])]}
+    partial = map_batches(counted, in_task, "predictor long, key long, count long")
+    sums = partial.groupBy("predictor", "key").sum("count").toArrow().sort_by("key")
+    predictors, keys, counts = (column.to_numpy() for column in sums.columns)
+    return [(keys[predictors == each], counts[predictors == each]) for each in range(_INPUTS - 1)]
 
-    def add(batches: Batches) -> Iterator[Columns]:
-        for start, group in groups_in(batches, "start"):
-            parts = itertools.chain.from_iterable(batch["numbers"].to_pylist() for batch in group)
-            total = sum(_unpacked(part, length(start), np.float64) for part in parts)
-            yield {"start": [start], "numbers": [_packed(total.astype(dtype))]}
 
-    schema, total = "start long, numbers binary", np.zeros(size, dtype)
-    sums = map_batches(grouped_by(map_batches(rows, slices, schema), "start"), add, schema)
-    for start, numbers in sums.collect():
-        total[start : start + _SLICE] = _unpacked(numbers, length(start), dtype)
-    return total
+def _frequent_count(counted: DataFrame, max_grams: int) -> int:
+    """A count that no more than ``max_grams`` grams reach."""
+    octaves = (
+        counted.select(F.explode("counts").alias("count"))
+        .groupBy(F.floor(F.log2("count")))
+        .agg(F.max("count").alias("most"), F.count("*").alias("grams"))
+        .collect()
+    )
+    grams = 0
+    for octave in sorted(octaves, key=lambda row: -row["most"]):
+        grams += octave["grams"]
+        if grams > max_grams:
+            return octave["most"] + 1
+    return 1
 
 
-def train_context_mixer(documents: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
-    """Learn from every ``text`` in full. The model takes two bytes times ``2 ** table_bits``.
+def train_context_mixer(documents: DataFrame, frequent_bits: int = FREQUENT_BITS) -> ContextMixer:
+    """Learn from every ``text`` in full, with exact counts for every context.
 
     A null text counts as empty and a repeated row counts again. Without any row, every byte costs
     eight bits. Shards of the grams are learned from side by side, and what they learned is merged.
+    Scoring needs no join for up to ``2 ** frequent_bits`` grams, which changes no score.
     """
-    size = 1 << table_bits
     counted, measured = materialize_measuring(count_grams(documents), grams=F.sum(F.size("grams")))
-    shards = counted.coalesce(max(1, math.ceil((measured["grams"] or 0) / SHARD_GRAMS)))
-
-    def count_bits(batches: Batches) -> np.ndarray:
-        counts = np.zeros(2 * size)
-        for some in _counted_rows(batches):
-            contexts, times = _Contexts(some["gram"], size), np.repeat(some["count"] * 1.0, 8)
-            for slots in contexts.slots:
-                np.add.at(counts, 2 * slots + contexts.bits, times)
-        return counts
-
-    table = _summed_over_tasks(shards, count_bits, 2 * size, np.float32).reshape(size, 2)
-    # Every executor keeps a copy on disk of what its tasks are sent.
-    packed = _packed(table)
-
-    def learn(batches: Batches) -> np.ndarray:
-        counts = _unpacked(packed, 2 * size, np.float32).reshape(size, 2)
-        learner = _OnlineLearner()
-        for some in _counted_rows(batches):
-            learner.learn(some, counts)
-        return learner.knowledge()
-
-    prior = _OnlineLearner().knowledge()
-    knowledge = prior + _summed_over_tasks(shards, learn, len(prior), np.float64)
-    slots = np.empty(size, np.int16)
-    for start in range(0, size, _SLICE):
-        zeros, ones = table[start : start + _SLICE].T
-        steps = np.rint(_stretch(zeros, ones) * _STRETCH_STEPS)
-        slots[start : start + _SLICE] = steps * _LEVELS + _level(zeros + ones)
+    grams, short = measured["grams"] or 0, _short_contexts(counted)
+    shards = _shards(grams)
+
+    def learn(shard: np.ndarray) -> Columns:
+        learner, predictors = _OnlineLearner(), _predictors(shard, short)
+        for some in _few_at_once(shard):
+            learner.learn(some, predictors)
+        numbers = learner.knowledge()
+        return {"place": np.arange(len(numbers)), "number": numbers}
+
+    def in_task(batches: Batches) -> Iterator[Columns]:
+        return (learn(_added_up(chunks)) for _, chunks in shards.read(batches))
+
+    grouped = shards.fill(counted, _counted_records)
+    sums = map_batches(grouped, in_task, "place long, number double").groupBy("place").sum("number")
+    places, numbers = (column.to_numpy() for column in sums.toArrow().columns)
+    knowledge = _OnlineLearner().knowledge()
+    knowledge[places] += numbers
+    slots = Slots(counted, short, grams, _frequent_count(counted, 1 << frequent_bits))
     return ContextMixer(slots, *_OnlineLearner.merged(knowledge))
 
 
+def _frequent_costs(model: ContextMixer) -> tuple[np.ndarray, np.ndarray]:
+    counted = model.slots.counted.select(F.inline(F.arrays_zip("grams", "counts")))
+    frequent = counted.toDF("gram", "count").filter(F.col("count") >= model.slots.frequent)
+    costs = model.cost_table(frequent).toArrow().sort_by("gram")
+    return costs["gram"].to_numpy(), costs["cost"].to_numpy()
+
+
 def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
     """Add each ``text``'s ``score``, its log10 probability, and its ``bits_per_byte``.
 
     Every row is scored on its own and in full. A null text counts as empty, which is just the end
-    mark. Other columns stay, unless they have the name of a new one.
+    mark. Other columns stay, unless they have the name of a new one. The costs of frequent grams
+    travel with the tasks, and those of rare and unseen ones are joined.
     """
-    cache = once_per_worker(documents.sparkSession, lambda: _CostCache(model))
+    frequent = _frequent_costs(model)
+    cache = once_per_worker(documents.sparkSession, lambda: _CostCache(*frequent))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         for grams in map(text_grams, batches):
-            bits = Ragged(cache().costs(grams.values), grams.offsets).sums(np.float64)
-            yield {"score": -bits * math.log10(2), "bits_per_byte": bits / grams.lengths}
+            costs = cache().costs(grams.values)
+            is_rare = np.isnan(costs)
+            costs[is_rare] = 0
+            yield {
+                "bytes": grams.lengths,
+                "bits": Ragged(costs, grams.offsets).sums(np.float64),
+                "rare": Ragged(grams.values.view(np.int64), grams.offsets).keep(is_rare).to_lists(),
+            }
 
-    schema = "score double, bits_per_byte double"
-    return with_computed(spread(documents), "text", compute, schema, batch_bytes=1 << 18)
+    # Scores find their rows by a digest, so that the texts need not be stored again.
+    digest, held = unused_name(documents, "digest"), unused_name(documents, "scores")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keyed = documents.withColumn(digest, F.unhex(F.sha2(text, 256)))
+    texts = spread(keyed.select(digest, "text"))
+    schema = "bytes long, bits double, rare array<long>"
+    begun = with_computed(texts, "text", compute, schema, batch_bytes=1 << 18)
+    begun = begun.drop("text").dropDuplicates([digest])
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+
+    wanted = begun.select("row", F.explode("rare").alias("gram"))
+    costed = lookup(wanted, model.cost_table(wanted), ["gram"])
+    sums = costed.groupBy("row").agg(F.sum("cost").alias("rare_bits"))
+    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0))
+    finished = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("bytes")}
+    together = F.struct(*(value.alias(name) for name, value in finished.items()))
+    scores = begun.join(sums, "row", "left").select(digest, together.alias(held))
+    scored = lookup(keyed, scores, [digest], "left")
+    return scored.withColumns({name: F.col(held)[name] for name in finished}).drop(digest, held)

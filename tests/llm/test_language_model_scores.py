@@ -27,6 +27,28 @@ def plain_grams(text: str | None) -> list[int]:
     return [int.from_bytes(b"\0\0" + read[at : at + 6], "little") for at in range(len(read) - 5)]
 
 
+def plain_bits(text: str | None):
+    """Each bit of a text, the bits of its byte before it, and the context of each predictor."""
+    for gram in plain_grams(text):
+        *before, byte = gram.to_bytes(8, "little")[2:]
+        word = bytes(before).replace(b"\n", b" ").rpartition(b" ")[2]
+        contexts = [*(bytes(before[5 - order :]) for order in range(6)), word]
+        for shift in reversed(range(8)):
+            yield byte >> shift & 1, (byte + 256) >> (shift + 1), contexts
+
+
+def plain_score(text: str | None, counts: Counter, model) -> float:
+    score = 0.0
+    for bit, partial, contexts in plain_bits(text):
+        seen = [(counts[key, partial, 0], counts[key, partial, 1]) for key in enumerate(contexts)]
+        inputs = [*(math.log((ones + 0.1) / (zeros + 0.1)) for zeros, ones in seen), 1]
+        longest, shorter = (min(int(math.log1p(2 * sum(seen[order]))), 7) for order in (5, 4))
+        logit = model.weights[(longest * 8 + shorter) * 2 + (len(contexts[-1]) == 5)] @ inputs
+        logit += model.refinements[partial * 24 + int(min(max(logit + 12, 0), 23))]
+        score -= math.log10(1 + math.exp(-logit if bit else logit))
+    return score
+
+
 def test_all_grams_of_all_rows_are_counted(documents, monkeypatch):
     monkeypatch.setattr("paperloom.llm.buckets.HELD_RECORDS", 50)
     rows = ODD_ROWS + [(n, sentences(n, 20)) for n in range(30)]
@@ -61,6 +83,29 @@ def test_the_model_is_a_distribution_that_prefers_text_like_its_corpus(documents
     assert bits[10] < 0.95 * untaught.costs(text_grams(pa.array([unseen])).values).mean()
 
 
+@pytest.mark.parametrize("options", [{}, {"frequent_bits": 8}, {"frequent_bits": 0}])
+def test_every_context_keeps_its_own_counts(documents, monkeypatch, options):
+    monkeypatch.setattr(context_mixing, "SHARD_GRAMS", 2_000)
+
+    def noise(seed: int) -> str:
+        """Made-up junk in which nearly every long context is new."""
+        return "".join(random.Random(seed).choices("abcdefghijklmnop\x00é語  ", k=400))
+
+    training = ODD_ROWS + [(n, f"{sentences(n, 5)} {noise(n)}") for n in range(10, 40)]
+    counts = Counter(
+        (key, partial, bit)
+        for _, text in training
+        for bit, partial, contexts in plain_bits(text)
+        for key in enumerate(contexts)
+    )
+    model = train_context_mixer(documents(training), **options)
+    rows = [*training[:9], (50, noise(50)), (51, sentences(51, 5)), (52, "#unseen# " * 30)]
+    scored = score_texts(documents(rows, digest="kept", row="kept"), model).collect()
+    assert Counter(row[:4] for row in scored) == Counter((*row, "kept", "kept") for row in rows)
+    expected = [plain_score(row.text, counts, model) for row in scored]
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
 def test_the_job_against_plain_word_counts(spark, documents, tmp_path, monkeypatch):
     monkeypatch.setattr(word_frequencies, "MAX_FREQUENT_WORDS", 40)
     rows = ODD_ROWS + [(n, " ".join(prose(n, 50))) for n in range(5, 80)]
