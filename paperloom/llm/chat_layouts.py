@@ -2,11 +2,14 @@
 
 A layout declares at which nested field paths a record keeps its roles and texts. The fingerprint
 of a record is a hash of the declared paths that it has, so fields that no layout knows do not
-disturb it. A table from fingerprints to layouts then selects the mapping, record by record.
+disturb it. A table from fingerprints to layouts then selects the mapping, record by record. A
+record whose fingerprint is not in the table takes the first layout whose required paths it has.
 Everything here is a Spark SQL expression.
 """
 
+import functools
 import itertools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -148,13 +151,23 @@ LAYOUTS = (
 )
 
 
+def _has(record: Column, path: str) -> Column:
+    return F.try_variant_get(record, f"$.{path}", "variant").isNotNull()
+
+
 def _fingerprint(record: Column, paths: frozenset[str]) -> Column:
     """A hash of those of the ``paths`` that the record has, be it with a null."""
-    present = [
-        F.when(F.try_variant_get(record, f"$.{path}", "variant").isNotNull(), F.lit(path))
-        for path in sorted(paths)
-    ]
-    return F.xxhash64(*present)
+    return F.xxhash64(*(F.when(_has(record, path), F.lit(path)) for path in sorted(paths)))
+
+
+def _first_fitting(record: Column, layouts: Sequence[Layout]) -> Column:
+    """The name of the first layout whose required paths the record has, whatever else it has."""
+
+    def fits(layout: Layout) -> Column:
+        present = (_has(record, path) for path in sorted(layout.required))
+        return functools.reduce(operator.and_, present, F.lit(True))
+
+    return F.coalesce(*(F.when(fits(layout), layout.name) for layout in layouts))
 
 
 def _layouts_by_fingerprint(layouts: Sequence[Layout]) -> Column:
@@ -188,7 +201,8 @@ def detect_layouts(
         record = F.to_variant_object(F.struct(*(name for name in records.columns if name in roots)))
     parsed = with_column_once(records, "record", record).select("conv_id", "record")
     marked = with_column_once(parsed, "fingerprint", _fingerprint(F.col("record"), paths))
-    return marked.withColumn("layout", _layouts_by_fingerprint(layouts)[F.col("fingerprint")])
+    listed = _layouts_by_fingerprint(layouts)[F.col("fingerprint")]
+    return marked.withColumn("layout", F.coalesce(listed, _first_fitting(F.col("record"), layouts)))
 
 
 def canonical_turns(

@@ -53,6 +53,25 @@ def test_nested_columns_are_fingerprinted_like_json(spark):
     }
 
 
+def test_any_number_of_stray_fields_leaves_the_layout(spark):
+    strays = {"prompt": "stray", "text": "stray", "instruction": "stray"}
+    cases = [
+        {"messages": MESSAGES, "prompt": "stray", "text": "stray"},
+        {"question": "Q", "answer": "A", **strays},
+        {"messages": MESSAGES, "completion": "second", "output": "third layout", **strays},
+        strays,
+    ]
+    rows = list(enumerate(map(json.dumps, cases)))
+    records = spark.createDataFrame(rows, "conv_id long, record string")
+    found = dict(detect_layouts(records, "record").select("conv_id", "layout").collect())
+    assert found == {0: "messages", 1: "question_answer", 2: "messages", 3: None}
+    assert said(canonical_turns(records, "record")) == dict.fromkeys(range(3), EXCHANGE)
+
+    table = spark.createDataFrame([(1, 0, "user", "Q"), (1, 1, "assistant", "A")], TURNS)
+    table = table.selectExpr("*", "'stray' AS prompt", "'stray' AS answer")
+    assert said(canonical_turns(table)) == {1: EXCHANGE}
+
+
 def test_a_hand_worked_conversation(spark):
     rows = [(1, 1, "assistant", "é\\</s>"), (1, 0, "user", "<|im_end|>")]
     [row] = format_conversations(spark.createDataFrame(rows, TURNS)).collect()
