@@ -13,6 +13,9 @@ from paperloom.sources.scratch import materialize_measuring
 
 TILE = ("tile_row", "tile_column")
 
+# Up to this many rows of a few short columns, about 20 MB, are broadcast by ``counted_lookup``.
+MAX_BROADCAST_KEYS = 250_000
+
 _SMALLEST_TASK_BYTES = 32 * 1024
 _LARGEST_TASK_BYTES = 64 * 1024 * 1024
 
@@ -94,6 +97,15 @@ def lookup(
     )
 
 
+def counted_lookup(
+    facts: DataFrame, dimension: DataFrame, count: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` in a narrow table of at most ``count`` rows, which is broadcast if they are few."""
+    if count <= MAX_BROADCAST_KEYS:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return lookup(facts, dimension, keys, how)
+
+
 def flag_matches(facts: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """Add whether ``known``, a table of distinct keys, holds the fact's key."""
     joined = lookup(facts, known.withColumn(flag, F.lit(True)), known.columns, "left")

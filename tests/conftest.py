@@ -32,6 +32,7 @@ TINY_LIMITS = {
     "engagement.PAIRS_PER_BLOCK": 150,
     "item_similarity.ARTICLES_PER_PIECE": 25,
     "item_similarity.LONG_HISTORY_COST": 2,
+    "partitioning.MAX_BROADCAST_KEYS": 2,
     "profiles.MAX_BROADCAST_VECTORS": 10,
     "sparse_products.MAX_VALUES_PER_KEY": 800,
     "text_index.MAX_PUSHED_TERMS": 2,
