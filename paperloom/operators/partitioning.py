@@ -100,7 +100,7 @@ def lookup(
 def counted_lookup(
     facts: DataFrame, dimension: DataFrame, count: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``lookup`` in a narrow table of at most ``count`` rows, which is broadcast if they are few."""
+    """``lookup`` in a narrow table of at most ``count`` rows, broadcast if they are few."""
     if count <= MAX_BROADCAST_KEYS:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return lookup(facts, dimension, keys, how)

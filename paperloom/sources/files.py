@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which means the same to readers other than Hadoop's."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
