@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from paperloom.llm import packing, sentence_pieces, vector_approximation
 from paperloom.llm.context_mixing import score_texts, train_context_mixer
+from paperloom.llm.filter_audit import audit_corpus
 from paperloom.llm.html_extraction import bootstrap_extractor, extract_main_text
 from paperloom.llm.jaccard_join import near_duplicate_groups
 from paperloom.llm.language_id import identify_language, train_language_model
 from paperloom.llm.substring_dedup import remove_repeated_passages
+from paperloom.llm.toxicity import score_toxicity, train_toxicity_model
 from paperloom.llm.word_frequencies import count_words, score_by_frequency
 from paperloom.llm.words import single_spaced
 from paperloom.operators.partitioning import lookup
@@ -133,3 +135,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, step by step, in each of their orders."""
+    return audit_corpus(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that learned from four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = train_toxicity_model(documents.join(labels, "doc_id").filter(~held_out(5)))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")

@@ -1,5 +1,6 @@
 """Slow, obvious versions of the corpus operators, and made-up prose to try them on."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -69,3 +70,36 @@ def kept_words(texts: dict, window: int = 50) -> dict:
         key: [word for at, word in enumerate(words_of(text)) if at not in removed[key]]
         for key, text in texts.items()
     }
+
+
+def conversations(rows: list[tuple]) -> dict[int, tuple]:
+    """The ``(role, text)`` turns of each conversation, from ``conv_id, turn, role, text`` rows."""
+    turns = defaultdict(list)
+    for key, turn, role, text in rows:
+        if key is not None:
+            turns[key].append((turn is not None, turn or 0, role or "", text or ""))
+    return {key: tuple(turn[2:] for turn in sorted(own)) for key, own in turns.items()}
+
+
+def trie_nodes(talks: dict[int, tuple]) -> list[tuple]:
+    """The rows of the prefix trie, each found by looking at all conversations or prefixes."""
+    prefixes = {turns[:depth] for turns in talks.values() for depth in range(len(turns) + 1)}
+    members = {p: sorted(k for k, turns in talks.items() if turns[: len(p)] == p) for p in prefixes}
+    parents = [prefix[:-1] for prefix in prefixes if prefix]
+    inner, nodes = set(parents), []
+    for prefix, own in members.items():
+        subtree = [other for other in prefixes if other[: len(prefix)] == prefix]
+        ends = ",".join(str(key) for key in own if talks[key] == prefix)
+        nodes.append(
+            (
+                own[0],
+                len(prefix),
+                members[prefix[:-1]][0] if prefix else None,
+                len(own),
+                parents.count(prefix),
+                sum(other not in inner for other in subtree),
+                sum((len(members[p]) - 1) * len(words_of(p[-1][1])) for p in subtree if p),
+                hashlib.sha256(ends.encode()).hexdigest(),
+            )
+        )
+    return sorted(nodes)
