@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions import json_values
 from paperloom.operators.partitioning import with_column_once
 from paperloom.session import configure
 
@@ -29,6 +30,9 @@ ROLE_NAMES = {
     "developer": "system",
 }
 
+# In a declared path, this stands for any element of a list.
+_ANY_ELEMENT = "[*]."
+
 
 def _string(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "string")
@@ -81,7 +85,8 @@ class Messages:
 
     @property
     def fields(self) -> tuple[str, ...]:
-        return (f"{self.path}[0].{self.role}", f"{self.path}[0].{self.text}")
+        # A message such as a tool call may lack its text, or even its role.
+        return (f"{self.path}{_ANY_ELEMENT}{self.role}",)
 
     def turns(self, record: Column) -> Column:
         names = F.create_map(*map(F.lit, itertools.chain(*ROLE_NAMES.items())))
@@ -152,6 +157,10 @@ LAYOUTS = (
 
 
 def _has(record: Column, path: str) -> Column:
+    listed, is_list, inner = path.partition(_ANY_ELEMENT)
+    if is_list:
+        elements = F.try_variant_get(record, f"$.{listed}", "array<variant>")
+        return F.exists(elements, lambda element: _has(element, inner))
     return F.try_variant_get(record, f"$.{path}", "variant").isNotNull()
 
 
@@ -194,7 +203,7 @@ def detect_layouts(
     configure(records.sparkSession)
     paths = frozenset().union(*(layout.required for layout in layouts))
     if json_column:
-        record = F.try_parse_json(json_column)
+        record = json_values.parse(F.col(json_column))
     else:
         used = paths.union(*({*layout.optional, layout.system or ""} for layout in layouts))
         roots = {"conv_id", *(path.replace("[", ".").partition(".")[0] for path in used)}
@@ -205,6 +214,15 @@ def detect_layouts(
     return marked.withColumn("layout", F.coalesce(listed, _first_fitting(F.col("record"), layouts)))
 
 
+def rejected_records(
+    records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """The ``conv_id`` of each record without a layout, and why: ``no_json`` or ``no_layout``."""
+    unfit = detect_layouts(records, json_column, layouts).filter(F.col("layout").isNull())
+    reason = F.when(F.col("record").isNull(), "no_json").otherwise("no_layout")
+    return unfit.select("conv_id", reason.alias("reason"))
+
+
 def canonical_turns(
     records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
@@ -212,7 +230,8 @@ def canonical_turns(
 
     Each record is converted on its own, so a repeated one gives its turns again. Null ids, turn
     numbers, roles and texts stay null. A record that is no JSON object or fits no layout has no
-    turns; ``detect_layouts`` lists those. Fields and columns that no layout names are ignored.
+    turns; ``rejected_records`` lists those. Texts may have any length, and no records give no rows.
+    Fields and columns that no layout names are ignored.
     """
     record = F.col("record")
     chosen = [F.when(F.col("layout") == layout.name, layout.turns(record)) for layout in layouts]

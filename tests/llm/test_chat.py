@@ -6,7 +6,7 @@ import random
 import pytest
 
 from paperloom.llm.chat_format import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
-from paperloom.llm.chat_layouts import canonical_turns, detect_layouts
+from paperloom.llm.chat_layouts import canonical_turns, detect_layouts, rejected_records
 from tests.helpers import grouped, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -30,6 +30,8 @@ def test_records_of_all_layouts_in_one_table(spark):
         ({"messages": MESSAGES, "question": "another", "answer": "layout"}, EXCHANGE),
         ({"messages": [{"role": "user", "content": parts}]}, [("user", "Q!")]),
         ({"messages": [{"role": "tool", "content": None}]}, [("tool", None)]),
+        ({"messages": [{"role": "tool", "calls": []}, *MESSAGES]}, [("tool", None), *EXCHANGE]),
+        ({"messages": [{"type": "call"}, *MESSAGES]}, [(None, None), *EXCHANGE]),
         ({"conversations": speakers}, EXCHANGE),
         ({"request": {"messages": MESSAGES[:1]}, "response": answer}, EXCHANGE),
         ({"instruction": "Q", "output": "A"}, EXCHANGE),
@@ -44,6 +46,14 @@ def test_records_of_all_layouts_in_one_table(spark):
 
     assert said(canonical_turns(records, "record")) == dict(enumerate(turns for _, turns in cases))
     assert detect_layouts(records, "record").filter("layout IS NULL").count() == len(unreadable)
+    reasons = [row.reason for row in sorted(rejected_records(records, "record").collect())]
+    assert reasons == ["no_layout"] * 3 + ["no_json"] * 2
+
+
+def test_a_turn_of_21_million_characters_survives(spark):
+    record = "to_json(struct(repeat('q', 21000000) AS prompt, 'A' AS completion)) AS record"
+    turns = canonical_turns(spark.range(1).selectExpr("id AS conv_id", record), "record")
+    assert turns.selectExpr("length(text)").collect() == [(21_000_000,), (1,)]
 
 
 def test_nested_columns_are_fingerprinted_like_json(spark):
