@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from paperloom.llm.ragged import Ragged, offsets_of
 
@@ -37,6 +38,17 @@ class Chains:
         features = Ragged(np.array(slots, np.int64) % FEATURE_SLOTS, offsets_of(np.int64(counts)))
         return cls(features, np.array(ties, np.int64), offsets_of(np.int64(lengths)))
 
+    @classmethod
+    def of_lists(cls, features: pa.Array, ties: pa.Array) -> "Chains":
+        """The chains that ``to_lists`` gave."""
+        tied = Ragged.of_lists(ties)
+        return cls(Ragged.of_lists(features.flatten()), tied.values, tied.offsets)
+
+    def to_lists(self) -> tuple[pa.Array, pa.Array]:
+        """For each chain, the features and the ties of its positions."""
+        ties = Ragged(self.ties, self.offsets).to_lists()
+        return pa.ListArray.from_arrays(ties.offsets, self.features.to_lists()), ties
+
     def steps(self) -> Iterator[np.ndarray]:
         """The second position of every chain that has one, then the third, and so on."""
         at, stops = self.offsets[:-1] + 1, self.offsets[1:]

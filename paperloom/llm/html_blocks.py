@@ -6,18 +6,20 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
-# Elements that do not interrupt a block, that have no content, and whose content is not text.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
-)
+# Elements that have no content, and whose content is not text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = ("script", "style", "title", "textarea", "noscript", "template", "svg", "iframe")
+NOT_TEXT = frozenset("script style title textarea noscript template svg iframe annotation".split())
 # Elements that shape running text, as opposed to laying out the page.
 TEXT_LEVEL = frozenset(
     "p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr th td "
     "figure figcaption".split()
 )
+# Elements that interrupt a block. All others, such as those of a formula, are part of its text.
+BLOCK_LEVEL = TEXT_LEVEL | frozenset(
+    "html head body main article section nav aside header footer hgroup address div center br hr "
+    "menu dir details summary dialog search form fieldset legend button select option optgroup "
+    "datalist audio video canvas object frameset noframes marquee".split()
+)
 # Words that tags, classes, ids and roles use for the regions of a page.
 REGION_WORDS = {
     "comments": "comments comment replies reply responses discussion thread feedback reactions",
@@ -32,6 +34,10 @@ REGION_WORDS = {
     "header": "header head masthead banner top topbar brand logo tagline",
     "content": "article main content post entry story text prose primary",
 }
+# Words by which a heading says that what follows is no part of the article.
+OUTSIDE_HEADINGS = frozenset(
+    "comments replies reply advertisement sponsored newsletter subscribe popular trending".split()
+)
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _MARKUP = re.compile(
@@ -48,7 +54,6 @@ _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}
 _CLOSED_BY_SIBLING |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), "body": ("head",)}
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
-_MAX_INHERITED = 32
 _SHORT_BLOCK = 160
 _LEAD_BLOCKS = 6
 
@@ -58,7 +63,8 @@ class Element:
     """A block-level element, which holds the page's blocks from ``first`` up to ``stop``.
 
     ``region`` is what it calls itself, and ``named`` the nearest element that has a region, from
-    itself upward. ``inherited`` has the tags and regions on the way up.
+    itself upward. ``inherited`` has the known tags and the regions on the way up. A section, one
+    chapter of a longer text, passes its paragraphs on to the ``container`` of that text.
     """
 
     tag: str
@@ -71,6 +77,7 @@ class Element:
     inherited: frozenset[str] = frozenset()
     depth: int = 0
     container: "Element | None" = None
+    is_section: bool = False
 
 
 @dataclass(slots=True)
@@ -110,11 +117,13 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         hidden = ("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes)
-        if tag in INLINE and (tag in VOID or not (hidden or self._open_tags[tag])):
+        # A custom element, known by its hyphen, lays out the page unless it stands in running text.
+        is_block = tag in BLOCK_LEVEL or "-" in tag and self._open[-1].tag not in TEXT_LEVEL
+        if not is_block and (tag in VOID or not (hidden or self._open_tags[tag])):
             if tag == "a":
                 self._link_depth = len(self._open)
             return
-        if tag not in INLINE:
+        if is_block:
             self.end_block()
             while self._open[-1].tag in ("p", *_CLOSED_BY_SIBLING.get(tag, ())):
                 self._close()
@@ -124,7 +133,7 @@ class _Reader:
     def end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
-        if tag not in INLINE:
+        if tag in BLOCK_LEVEL or "-" in tag and self._open_tags[tag]:
             self.end_block()
         if self._open_tags[tag]:
             while self._close() != tag:
@@ -151,17 +160,32 @@ class _Reader:
             element.named = element if element.region else element.parent and element.parent.named
             in_text = element.tag in TEXT_LEVEL and element.tag != "td" or size == 1
             plain = in_text and element.parent and element.region != "content"
-            element.container = element.parent.container if plain else element
+            element.is_section = size > 1 and not in_text and self._is_section(element)
+            element.container = element.parent.container if plain or element.is_section else element
         return self.page
 
+    def _is_section(self, element: Element) -> bool:
+        """Whether it opens with a subheading, is all that follows one, or is marked up as such."""
+        parent, opening = element.parent, self.page.blocks[element.first]
+        if not parent or element.tag not in ("div", "section") or element.region not in ("", "content"):
+            return False
+        if opening.element.tag in _SUBHEADINGS:
+            is_outside = OUTSIDE_HEADINGS.intersection(opening.text.lower().split()[:3])
+            return not is_outside and opening.linked < 0.9 and self._is_in_story(parent)
+        if parent.is_section and (element.first - 1, element.stop) == (parent.first, parent.stop):
+            return True
+        return element.tag == "section" and (parent.is_section or parent.tag == "article")
+
+    def _is_in_story(self, element: Element) -> bool:
+        has_headline = self.page.blocks[element.first].element.tag == "h1"
+        return has_headline or element.is_section or _region_name(element) == "content"
+
     def _push(self, tag: str, attributes: str, hidden: bool) -> None:
         parent = self._open[-1]
         element = Element(tag, parent, len(self.page.blocks), depth=parent.depth + 1)
         element.hidden, element.region = hidden or parent.hidden, _region(tag, attributes)
-        own = {f"in {element.region}"}
-        if len(parent.inherited) < _MAX_INHERITED:
-            own.add(f"under {tag}")
-        element.inherited = parent.inherited | own
+        known_tag = tag if tag in BLOCK_LEVEL else "other"
+        element.inherited = parent.inherited | {f"in {element.region}", f"under {known_tag}"}
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -271,7 +295,8 @@ def _announced_regions(page: Page, headline: int) -> list[str]:
     """For each block, the region that a short heading at the top of its element names, if any."""
     regions = [""] * len(page.blocks)
     for number, block in enumerate(page.blocks):
-        section, is_heading = block.element.container, block.element.tag in _SUBHEADINGS
+        section = block.element.container
+        is_heading = block.element.tag in _SUBHEADINGS and not block.element.parent.is_section
         if is_heading and section.first == number != headline and not regions[number]:
             named = (_REGION_OF.get(word) for word in block.text.lower().split()[:3])
             if region := next(filter(None, named), None):

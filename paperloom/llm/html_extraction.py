@@ -6,7 +6,7 @@ article or boilerplate from its ancestors' tags and names, its text, and the lab
 
 import itertools
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -21,8 +21,8 @@ from paperloom.llm.ragged import Ragged
 from paperloom.llm.tasks import Columns, with_computed
 from paperloom.operators.partitioning import spread
 
-# The most markup that a training sample brings together, in characters.
-MAX_SAMPLE_CHARS = 50_000_000
+_EXAMPLE = "features array<array<int>>, ties array<int>, labels array<int>"
+_LONGEST_WORD = 12
 
 
 def _labels(page: Page, main_text: str) -> np.ndarray:
@@ -34,32 +34,53 @@ def _labels(page: Page, main_text: str) -> np.ndarray:
     return labels
 
 
-def _fit(examples: Iterable[tuple[Page, str]]) -> ChainCrf:
-    labels = [np.empty(0, np.int64)]
+def _examples(labelled: Iterable[tuple[Page, str]]) -> dict[str, pa.Array]:
+    """What the field learns of each page: numbers per block, and no markup or text."""
+    labels = []
 
     def chains() -> Iterator[tuple]:
-        for page, main_text in examples:
+        for page, main_text in labelled:
             labels.append(_labels(page, main_text))
             yield block_features(page)
 
-    return fit_crf(Chains.of(chains()), np.concatenate(labels))
+    features, ties = Chains.of(chains()).to_lists()
+    return {"features": features, "ties": ties, "labels": pa.array(labels, ties.type)}
 
 
-def _sample(pages: DataFrame, max_pages: int) -> list:
-    """At most ``max_pages`` rows, chosen by hash among those within their share of the sample."""
-    draw = F.shiftrightunsigned(F.xxhash64("html"), 32)
-    drawn = pages.filter(draw * pages.count() < 2.0**32 * 2 * max_pages)
-    small = drawn.filter(F.length("html") <= MAX_SAMPLE_CHARS // max(max_pages, 1))
-    return small.distinct().orderBy(draw).limit(max_pages).collect()
+def _fit(*examples: pa.Table) -> ChainCrf:
+    joined = pa.concat_tables(examples, promote_options="permissive")
+    features, ties, labels = (joined[name].combine_chunks() for name in ("features", "ties", "labels"))
+    return fit_crf(Chains.of_lists(features, ties), labels.flatten().to_numpy())
+
+
+def _sample(
+    pages: DataFrame, max_pages: int, describe: Callable[[list[dict]], Columns], schema: str
+) -> pa.Table:
+    """What tasks ``describe`` of at most ``max_pages`` distinct rows, chosen by hash alone."""
+    draw = F.shiftrightunsigned(F.xxhash64(*pages.columns), 1)
+    drawn = pages.filter(draw / 2.0**63 * pages.count() < 2 * max_pages).distinct()
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
+        return (describe(rows.to_pylist()) for rows in batches)
+
+    described = with_computed(drawn.withColumn("draw", draw), F.struct("*"), compute, schema)
+    return described.drop(*pages.columns).orderBy("draw").limit(max_pages).toArrow()
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 500) -> ChainCrf:
     """Learn from a sample of at most ``max_pages`` rows of ``html`` and its ``main_text``.
 
-    The main text has one line per block of the article. Rows with a null in either are left out.
+    The main text has one line per block of the article, and pages may have any length. Rows with a
+    null in either column are left out, and a ValueError is raised if that leaves none.
     """
-    sample = _sample(labelled.select("html", "main_text").dropna(), max_pages)
-    return _fit((parse_page(markup), main_text) for markup, main_text in sample)
+
+    def describe(rows: list[dict]) -> Columns:
+        return _examples((parse_page(row["html"]), row["main_text"]) for row in rows)
+
+    sample = _sample(labelled.select("html", "main_text").dropna(), max_pages, describe, _EXAMPLE)
+    if not len(sample):
+        raise ValueError("There is no labelled page to learn from.")
+    return _fit(sample)
 
 
 def bootstrap_extractor(
@@ -67,15 +88,22 @@ def bootstrap_extractor(
 ) -> ChainCrf:
     """Learn from unlabelled ``pages``; see ``html_layouts`` for where the labels come from.
 
-    A sample of at most ``max_pages`` pages is read. Those that label themselves are used as they
-    are, and the sample's words are laid out in ``layouts`` further pages.
+    A sample of at most ``max_pages`` pages of any length is read. Those that label themselves are
+    used as they are, and the sample's words are laid out in ``layouts`` further pages. Without any
+    page, those are made of single letters.
     """
-    sample = [parse_page(row["html"]) for row in _sample(pages.select("html"), max_pages)]
-    found = {word for page in sample for block in page.blocks for word in block.text.split()}
-    words = sorted(word for word in found if len(word) <= 12) + list(string.ascii_lowercase)
-    real = [(page, text) for page in sample if (text := self_labelled(page))]
-    composed = ((parse_page(markup), text) for markup, text in composed_pages(words, layouts, seed))
-    return _fit(itertools.chain(real, composed))
+
+    def describe(rows: list[dict]) -> Columns:
+        parsed = [parse_page(row["html"]) for row in rows]
+        texts = map(self_labelled, parsed)
+        examples = _examples((page if text else Page(), text or "") for page, text in zip(parsed, texts))
+        said = ({word for block in page.blocks for word in block.text.split()} for page in parsed)
+        return examples | {"words": [[w for w in own if len(w) <= _LONGEST_WORD] for own in said]}
+
+    sample = _sample(pages.select("html"), max_pages, describe, f"{_EXAMPLE}, words array<string>")
+    found = sample["words"].combine_chunks().flatten().unique().to_pylist()
+    composed = composed_pages(sorted(found) + list(string.ascii_lowercase), layouts, seed)
+    return _fit(sample, pa.table(_examples((parse_page(page), text) for page, text in composed)))
 
 
 def main_texts(markups: Iterable[str | None], model: ChainCrf) -> list[str]:
@@ -94,8 +122,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds; a ``br`` ends a block. Every row is read on its own and in full, however
-    broken its markup. A page that is null or has no article gives an empty text. Other columns
-    stay, unless they have the name of a new one.
+    broken its markup. A page that is null or has no article gives an empty text, and no rows give
+    no rows. Other columns stay, unless they have the name of a new one.
     """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:

@@ -205,7 +205,14 @@ class _Composer:
             rest = self._several(0, self._pick(1, 8), self._passage, paragraph)
             return grouping.format(lead + rest)
 
-        text = self._several(1, self._pick(1, 3), section)
+        def chapter(tag: str, depth: int) -> str:
+            body = self._said(f"<h{depth}>{{}}</h{depth}>", self._phrase(1, 4)) + section()
+            if depth == 2:
+                body += self._maybe(0.25, self._several, 1, 3, chapter, tag, 3)
+            return f"<{tag}>{body}</{tag}>"
+
+        text = self._maybe(0.2, self._several, 2, 6, chapter, self._pick("section", "div"), 2)
+        text = text or self._several(1, self._pick(1, 3), section)
         after = self._maybe(0.3, self._links, "sharing") + self._maybe(0.15, self._comments)
         if self._style in ("semantic", "named"):
             after += self._maybe(0.2, self._short_box, "footer")

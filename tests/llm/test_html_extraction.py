@@ -47,6 +47,8 @@ def model(spark, sample):
     ("markup", "blocks"),
     [
         ("<p>a <b>b</b>c<br>d&nbsp;&amp;amp;\n e", ["a bc", "d &amp; e"]),
+        ("<p>A <math><mi>x</mi><annotation>x</annotation></math> <label>y</label> B", ["A x y B"]),
+        ("<page-top>a</page-top>b<p>c <unit-name>d</unit-name> e", ["a", "b", "c d e"]),
         ("a<P>&lt;i&gt; 1 < 2", ["a", "<i> 1 < 2"]),
         pytest.param(f"&#233;&#{'9' * 5000};", ["é\ufffd"], id="endless reference"),
         ('<script>s="</p>x"</SCRIPT><!-- <p>x --><p title="a>b">y<style>z', ["y"]),
@@ -64,6 +66,37 @@ def test_hand_written_layouts(model, layout):
     assert main_texts([page], model) == [f"Flood\n{LEAD}\nOutlook\n{MORE}"]
 
 
+def section(title: str, inner: str = "", level: int = 2, tag: str = "section") -> str:
+    return f"<{tag}><h{level}>{title}</h{level}>{inner or TWO_PARAGRAPHS}</{tag}>"
+
+
+TITLES = ("Introduction", "Related work", "Side effects", "Discussion", "Author contributions")
+TWO_PARAGRAPHS = f"<p>{LEAD}</p><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p>"
+SECTIONED = {
+    "siblings": "".join(map(section, TITLES)),
+    "divisions": f"<p>{MORE}</p>" + "".join(section(title, tag="div") for title in TITLES),
+    "nested": section("Methods", section("Search strategy", level=3) * 2) + section("Discussion"),
+    "wrapped bodies": "".join(section(title, f"<div>{TWO_PARAGRAPHS}</div>") for title in TITLES),
+    "abstract apart": section("Abstract") + f"<div>{''.join(map(section, TITLES))}</div>",
+    "untitled": f"<section>{TWO_PARAGRAPHS}</section>" * 9,
+}
+
+
+@pytest.mark.parametrize("body", SECTIONED.values(), ids=SECTIONED)
+@pytest.mark.parametrize("inside", [False, True], ids=["comments after", "comments inside"])
+def test_every_section_of_an_article_is_kept(model, body, inside):
+    remarks = f"<section><h2>3 comments</h2><div><b>Sam</b><p>{RANT}</p></div></section>"
+    ending = f"{remarks}</article>" if inside else f"</article>{remarks}"
+    page = f"<nav>{MENU}</nav><main><article><h1>Flood</h1>{body}{ending}</main><footer>Imprint"
+    lines = [re.sub("<[^>]*>", "", text) for _, text in re.findall(r"<(p|h\d)>(.*?)</\1>", body)]
+    assert main_texts([page], model) == ["\n".join(["Flood", *lines])]
+
+
+def test_an_article_is_known_under_any_number_of_tags():
+    [block] = parse_page("".join(f"<x-{n}>" for n in range(99)) + "<article><p>a").blocks
+    assert "under article" in block.element.inherited and len(block.element.inherited) < 9
+
+
 def test_held_out_layouts(model):
     pages, articles = zip(*composed_pages(prose(7, 5_000), 300, seed=7))
     found, wanted = (
@@ -98,8 +131,15 @@ def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages, bootstrap_extractor(pages, layouts=5)).collect() == []
 
 
-def test_a_site_with_its_own_labels(spark):
-    rows = [(f"<p>{LEAD} {n}</p><footer>{MORE} {n}</footer>", f"{MORE} {n}") for n in range(30)]
+def test_training_needs_a_labelled_page(spark):
+    with pytest.raises(ValueError, match="no labelled page"):
+        train_extractor(spark.createDataFrame([("<p>a", None)], "html string, main_text string"))
+
+
+@pytest.mark.parametrize("script_chars", [0, 1_000_000])
+def test_a_site_with_its_own_labels(spark, script_chars):
+    top = f"<script>{'x' * script_chars}</script><p>{LEAD}"
+    rows = [(f"{top} {n}</p><footer>{MORE} {n}</footer>", f"{MORE} {n}") for n in range(30)]
     labelled = spark.createDataFrame([*rows[1:], (None, None)], "html string, main_text string")
     assert main_texts([rows[0][0]], train_extractor(labelled)) == [rows[0][1]]
 
