@@ -172,6 +172,9 @@ def train_language_model(
     The model is fitted on a bounded sample: at most ``max_examples`` documents, shared equally
     among the languages, and of each an excerpt of at most ``max_chars`` characters. A fifth of them
     is set aside for calibration, unless there are too few. Without any, the model has no languages.
+
+    More than ``MAX_LANGUAGES``, 2,000, distinct labels raise a ValueError: such a column names
+    something else than languages, and the sample would hold under three examples of each.
     """
     labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -1,9 +1,16 @@
 """Language identification by its accuracy on documents that it has not learned from."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from paperloom.llm import jobs
-from paperloom.llm.language_id import identify_language, train_language_model
+from paperloom.llm.language_id import (
+    MAX_LANGUAGES,
+    _subwords,
+    identify_language,
+    train_language_model,
+)
 from tests.llm.plain import prose
 
 # Made-up languages, of which the last two share most syllables.
@@ -52,3 +59,27 @@ def test_too_few_examples_reject_no_text_with_letters(documents, labels, predict
     [row] = identify_language(documents({1: "other"}), model).collect()
     assert (row.lang_pred, row.rejected) == (prediction, False)
     assert identify_language(documents([]), model).collect() == []
+
+
+def test_too_many_labels_are_refused(documents):
+    labels = [f"label {number}" for number in range(MAX_LANGUAGES + 1)]
+    with pytest.raises(ValueError, match="More than 2000"):
+        train_language_model(documents([(1, "word")] * len(labels), lang=labels))
+
+
+def test_rejection_is_calibrated_and_scores_equal_a_sum_over_single_words(documents):
+    langs = [*SYLLABLES] * 100
+    rows = [(n, said(lang, n, 40)) for n, lang in enumerate(langs)]
+    model = train_language_model(documents(rows, lang=langs), steps=4000)
+    truth = np.array(langs * 10)
+    texts = [said(lang, -n - 1, 1 + n % 4) for n, lang in enumerate(truth)]
+    predicted, scores, _ = model.predict(pa.array(texts))
+    right, accepted = predicted == truth, scores >= 0.75
+    assert scores[accepted].mean() == pytest.approx(right[accepted].mean(), abs=0.05)
+    assert right[~accepted].mean() < 0.75
+
+    for text, score in zip(texts[:40], scores):
+        subwords = [row for word in text.split() for row in _subwords(pa.array([word]))[0].values]
+        logits = sum(model.table[:, row] for row in subwords) @ model.output
+        odds = np.exp(logits * model.sharpness / (len(subwords) + model.patience) + model.log_prior)
+        assert score == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
