@@ -53,6 +53,16 @@ def _last_merge(piece: str, scores: dict[str, float]) -> list[str]:
     return symbols
 
 
+def _stretches(lattice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths, longest first, of the runs between places that no piece spans."""
+    places = np.arange(len(lattice))
+    reaches = lattice.shape[1] - 1 - (lattice[:, ::-1] != _NO_PIECE).argmax(axis=1)
+    starts = np.flatnonzero(np.minimum.accumulate((places - reaches)[::-1])[::-1] == places)
+    lengths = np.diff(starts, append=len(lattice))
+    longest_first = np.argsort(-lengths, kind="stable")
+    return starts[longest_first], lengths[longest_first]
+
+
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     try:
         processor.nbest_encode("a", nbest_size=2)
@@ -166,8 +176,9 @@ class PieceEncoder:
         return merged
 
     def _search(self, words: Ragged) -> Ragged:
-        """The best path through each word. Words come longest first, and drop out as they end."""
-        lattice, starts, lengths = self._lattice(words), words.offsets[:-1], words.lengths
+        """The best path through each word. Its stretches advance together, and drop out as they end."""
+        lattice = self._lattice(words)
+        starts, lengths = _stretches(lattice)
         best, last_piece = np.zeros(len(lattice)), np.empty(len(lattice), np.int32)
         for step, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
             ends = starts[:active] + step
@@ -183,7 +194,7 @@ class PieceEncoder:
             winners = np.arange(active), totals.argmax(axis=1)
             best[ends], last_piece[ends] = totals[winners], pieces[winners]
 
-        on_path, ends = np.zeros(len(lattice), bool), words.offsets[1:] - 1
+        on_path, ends = np.zeros(len(lattice), bool), starts + lengths - 1
         while len(ends):
             on_path[ends] = True
             ends = ends - self.lengths[last_piece[ends]]
@@ -252,7 +263,8 @@ def encode(documents: DataFrame, model_path: str | None = None, verify: bool = F
     ``round_trip`` says whether that restores the text: it does not where the model's normalisation
     loses something, as for a literal space mark.
 
-    Each row is encoded on its own and in full. A null text counts as empty and has no ids. Other
+    Each row is encoded on its own and in full, and no rows give no rows. A null text counts as empty
+    and has no ids. Of paths with equal scores, the one with the shorter last piece wins. Other
     columns stay, unless they have the name of a new one.
     """
     model = read_tokenizer_file(documents.sparkSession, model_path, DEFAULT_MODEL)

@@ -1,6 +1,9 @@
 """The batched Viterbi search against the SentencePiece library."""
 
 import os
+import random
+import string
+import time
 
 import pyarrow as pa
 import pytest
@@ -8,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from paperloom.llm import sentence_pieces
+from paperloom.llm import jobs, sentence_pieces
 from paperloom.llm.sentence_pieces import DEFAULT_MODEL, PieceEncoder
 from tests.llm.plain import prose
 
@@ -54,6 +57,20 @@ def test_any_run_of_pieces_is_split_as_by_merging(library, encoder, parts):
     assert ids.values.tolist() == library.encode(text)
 
 
+def test_a_word_of_a_million_letters_takes_seconds(library, encoder):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=1_000_000))
+    started = time.process_time()
+    ids = encoder.encode_words(pa.array([library.normalize(word)]))
+    assert time.process_time() - started < 20
+    assert ids.values.tolist() == library.encode(word)
+
+
+def test_the_sample_documents(spark, sample, library):
+    texts = {row["doc_id"]: row["text"] for row in sample.rows("documents")}
+    found = jobs.sentence_piece_ids(spark, sample.path).collect()
+    assert {row.doc_id: row.ids for row in found} == {k: library.encode(t) for k, t in texts.items()}
+
+
 def test_a_unigram_model_gets_its_best_path_and_unknown_runs(documents, tmp_path):
     # A made-up vocabulary, in which the longest match is not the best.
     scores = {"▁": -2, "a": -3, "b": -3.1, "c": -9, "▁a": -2.5, "▁ab": -2.7, "bc": -1.3, "ab": -4}
