@@ -12,15 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paperloom.llm.hashing import hash_spans, mix, scaled
 from paperloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from paperloom.llm.tasks import Batches, Columns, map_batches, resized, with_computed
 from paperloom.llm.words import split_words
 from paperloom.operators.partitioning import spread
+from paperloom.session import session_settings
 from paperloom.sources.scratch import materialize, materialize_measuring, scratch_scope
 
 GRAM_CHARS = (3, 4, 5, 6, 7)
@@ -29,6 +31,13 @@ SLOT_BITS = 22
 _SLOTS = 1 << SLOT_BITS
 _SLOTS_PER_ROW = 1 << 14
 
+# Where texts get their labels by a join, a Bloom filter of the labelled ids keeps the other texts
+# out of the shuffle. Spark holds that filter to 8 MB, so it need not shy away from many labels.
+_SHUFFLE_ONLY_LABELLED = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
 
 def _grams(words: pa.Array) -> Ragged:
     """The slots of each word's n-grams. Whatever is no letter or digit reads as a word's edge."""
@@ -65,6 +74,13 @@ def held_features(texts: pa.Array, numbers: np.ndarray | None = None) -> Ragged:
     return _as_sets(by_word.take(used.values).merged(used.offsets))
 
 
+def _labelled_features(
+    batches: Batches, numbers: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, Ragged]]:
+    for rows in resized(batch.to_struct_array() for batch in batches):
+        yield rows.field("label").to_numpy(), held_features(rows.field("text"), numbers)
+
+
 def _numbering(slots: np.ndarray) -> np.ndarray:
     numbers = np.full(_SLOTS, -1, np.int32)
     numbers[slots] = np.arange(len(slots))
@@ -86,9 +102,8 @@ def _slot_counts(examples: DataFrame) -> np.ndarray:
 
     def count(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(2 * _SLOTS, np.int32)
-        for rows in resized(batch.to_struct_array() for batch in batches):
-            held = held_features(rows.field("text"))
-            halves = np.repeat(rows.field("label").to_numpy() << SLOT_BITS, held.lengths)
+        for labels, held in _labelled_features(batches):
+            halves = np.repeat(labels << SLOT_BITS, held.lengths)
             np.add.at(counts, halves + held.values, np.int32(1))
         for number, some in enumerate(counts.reshape(-1, _SLOTS_PER_ROW)):
             if some.any():
@@ -115,9 +130,9 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def telling_slots(
-    counts: np.ndarray, texts: np.ndarray, min_evidence: float
+    counts: np.ndarray, texts: np.ndarray, min_evidence: float, min_lift: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The slots whose G statistic against the label reaches ``min_evidence``, and their ratios.
+    """The slots that are clearly commoner under one label, and their log-count ratios.
 
     Counts are smoothed by two texts, which the labels share as they share all ``texts``.
     """
@@ -127,9 +142,10 @@ def telling_slots(
     for seen in (holding, texts[:, None] - holding):
         expected = np.maximum(seen.sum(axis=0), 1) * shares
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    telling = evidence >= min_evidence
-    rates = (holding[:, telling] + 2 * shares) / shares
-    return slots[telling], np.log(rates[1] / rates[0])
+    clean, toxic = holding / shares + 2
+    ratios = np.log(toxic / clean)
+    telling = (evidence >= min_evidence) & (abs(ratios) >= np.log(min_lift))
+    return slots[telling], ratios[telling]
 
 
 def _regression(
@@ -137,16 +153,21 @@ def _regression(
 ) -> ToxicityModel:
     shared = examples.sparkSession.sparkContext.broadcast((slots, ratios))
 
-    def describe(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        numbers = _numbering(shared.value[0])
-        return ({"held": held_features(texts, numbers).to_lists()} for texts in batches)
-
-    @F.udf(VectorUDT(), useArrow=False)
-    def scaled_vector(held: list[int]) -> SparseVector:
-        return SparseVector(len(shared.value[1]), held, shared.value[1][held])
-
-    described = with_computed(examples, "text", describe, "held array<int>")
-    rows = materialize(described.select("label", scaled_vector("held").alias("features")))
+    def describe(batches: Batches) -> Batches:
+        numbers, scales = _numbering(shared.value[0]), shared.value[1]
+        for labels, held in _labelled_features(batches, numbers):
+            # The fields of a sparse vector of Spark ML.
+            vectors = {
+                "type": np.zeros(len(held), np.int8),
+                "size": np.full(len(held), len(scales), np.int32),
+                "indices": held.to_lists(),
+                "values": Ragged(scales[held.values], held.offsets).to_lists(),
+            }
+            features = pa.record_batch(vectors).to_struct_array()
+            yield pa.record_batch({"label": labels, "features": features})
+
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    rows = materialize(examples.mapInArrow(describe, schema))
     # Standardising the features would undo their scaling.
     learner = LogisticRegression(
         regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=60, tol=1e-4
@@ -158,12 +179,13 @@ def _regression(
 
 
 def train_toxicity_model(
-    labelled: DataFrame, min_evidence: float = 10.83, penalty: float = 1.0
+    labelled: DataFrame, min_evidence: float = 10.83, min_lift: float = 3.0, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from the whole ``text`` of every row whose ``toxic`` is 0 or 1; others are ignored.
 
-    An n-gram becomes a feature if its G statistic reaches ``min_evidence``, by default what chance
-    gives once in a thousand. ``penalty`` weighs the size of the weights against the summed loss.
+    An n-gram becomes a feature if it is ``min_lift`` times as common under one label as under the
+    other, and its G statistic reaches ``min_evidence``, by default what chance gives once in a
+    thousand. ``penalty`` weighs the size of the weights against the summed loss.
 
     A null text is empty, and a text that is repeated under one label counts once. Without both
     labels or without any feature, every text gets the smoothed share of toxic texts, which is a
@@ -173,12 +195,13 @@ def train_toxicity_model(
     rows = labelled.select(F.coalesce("text", F.lit("")), F.col("toxic").try_cast("int"))
     distinct = rows.toDF("text", "label").filter(label.isin(0, 1)).distinct()
     with scratch_scope(labelled.sparkSession):
-        examples, found = materialize_measuring(
-            distinct, clean=F.count_if(label == 0), toxic=F.count_if(label == 1)
-        )
+        with session_settings(labelled.sparkSession, _SHUFFLE_ONLY_LABELLED):
+            examples, found = materialize_measuring(
+                distinct, clean=F.count_if(label == 0), toxic=F.count_if(label == 1)
+            )
         texts = np.array([found["clean"], found["toxic"]])
         if texts.all():
-            slots, ratios = telling_slots(_slot_counts(examples), texts, min_evidence)
+            slots, ratios = telling_slots(_slot_counts(examples), texts, min_evidence, min_lift)
             if len(slots):
                 return _regression(examples, slots, ratios, penalty / texts.sum())
     odds = (texts[1] + 1) / (texts[0] + 2)
@@ -204,5 +227,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             log_odds = Ragged(terms[held.values], held.offsets).sums(np.float64) + bias
             yield {"score": np.exp(-np.logaddexp(0, -log_odds))}
 
-    scored = with_computed(spread(documents), "text", compute, "score double", 2 << 20)
+    scored = with_computed(spread(documents), "text", compute, "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
