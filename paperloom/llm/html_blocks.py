@@ -167,7 +167,7 @@ class _Reader:
     def _is_section(self, element: Element) -> bool:
         """Whether it opens with a subheading, is all that follows one, or is marked up as such."""
         parent, opening = element.parent, self.page.blocks[element.first]
-        if not parent or element.tag not in ("div", "section") or element.region not in ("", "content"):
+        if element.tag not in ("div", "section") or element.region not in ("", "content"):
             return False
         if opening.element.tag in _SUBHEADINGS:
             is_outside = OUTSIDE_HEADINGS.intersection(opening.text.lower().split()[:3])

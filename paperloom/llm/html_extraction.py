@@ -49,7 +49,9 @@ def _examples(labelled: Iterable[tuple[Page, str]]) -> dict[str, pa.Array]:
 
 def _fit(*examples: pa.Table) -> ChainCrf:
     joined = pa.concat_tables(examples, promote_options="permissive")
-    features, ties, labels = (joined[name].combine_chunks() for name in ("features", "ties", "labels"))
+    features, ties, labels = (
+        joined[name].combine_chunks() for name in ("features", "ties", "labels")
+    )
     return fit_crf(Chains.of_lists(features, ties), labels.flatten().to_numpy())
 
 
@@ -95,8 +97,8 @@ def bootstrap_extractor(
 
     def describe(rows: list[dict]) -> Columns:
         parsed = [parse_page(row["html"]) for row in rows]
-        texts = map(self_labelled, parsed)
-        examples = _examples((page if text else Page(), text or "") for page, text in zip(parsed, texts))
+        labelled = zip(parsed, map(self_labelled, parsed))
+        examples = _examples((page, text) if text else (Page(), "") for page, text in labelled)
         said = ({word for block in page.blocks for word in block.text.split()} for page in parsed)
         return examples | {"words": [[w for w in own if len(w) <= _LONGEST_WORD] for own in said]}
 

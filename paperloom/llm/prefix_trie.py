@@ -6,7 +6,7 @@ shard deepest first, and each node sends its totals ahead to its parent through
 No shard follows a common opening or a long conversation. A node's load, the turns that its members
 have from there on, bounds its subtree. Subtrees of light load are shards, and are swept first. The
 heavy nodes above them, the trunk, are cut into shards by bands of depth; one sweep across the roots
-of those tells each what lies below it. Of n turns, no shard holds much more than n to the power 2/3.
+of those tells each what lies below it. Of n turns, no shard holds much more than n ** (2/3).
 """
 
 import hashlib

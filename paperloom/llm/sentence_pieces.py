@@ -176,7 +176,7 @@ class PieceEncoder:
         return merged
 
     def _search(self, words: Ragged) -> Ragged:
-        """The best path through each word. Its stretches advance together, and drop out as they end."""
+        """The best path through each word. All stretches advance together until they end."""
         lattice = self._lattice(words)
         starts, lengths = _stretches(lattice)
         best, last_piece = np.zeros(len(lattice)), np.empty(len(lattice), np.int32)
@@ -263,9 +263,9 @@ def encode(documents: DataFrame, model_path: str | None = None, verify: bool = F
     ``round_trip`` says whether that restores the text: it does not where the model's normalisation
     loses something, as for a literal space mark.
 
-    Each row is encoded on its own and in full, and no rows give no rows. A null text counts as empty
-    and has no ids. Of paths with equal scores, the one with the shorter last piece wins. Other
-    columns stay, unless they have the name of a new one.
+    Each row is encoded on its own and in full, and no rows give no rows. A null text counts as
+    empty and has no ids. Of paths with equal scores, the one with the shorter last piece wins.
+    Other columns stay, unless they have the name of a new one.
     """
     model = read_tokenizer_file(documents.sparkSession, model_path, DEFAULT_MODEL)
     processor = SentencePieceProcessor(model_proto=model)

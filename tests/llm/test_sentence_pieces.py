@@ -66,9 +66,9 @@ def test_a_word_of_a_million_letters_takes_seconds(library, encoder):
 
 
 def test_the_sample_documents(spark, sample, library):
-    texts = {row["doc_id"]: row["text"] for row in sample.rows("documents")}
+    expected = {row["doc_id"]: library.encode(row["text"]) for row in sample.rows("documents")}
     found = jobs.sentence_piece_ids(spark, sample.path).collect()
-    assert {row.doc_id: row.ids for row in found} == {k: library.encode(t) for k, t in texts.items()}
+    assert {row.doc_id: row.ids for row in found} == expected
 
 
 def test_a_unigram_model_gets_its_best_path_and_unknown_runs(documents, tmp_path):
