@@ -17,6 +17,7 @@ from paperloom.plans import (
     enrich,
     evaluate,
     export,
+    lookup,
     maintain,
     publish,
     recommend,
@@ -25,7 +26,7 @@ from paperloom.plans import (
 )
 from paperloom.session import build_session
 from paperloom.sources.scratch import scratch_scope
-from paperloom.streaming import activity, ingest
+from paperloom.streaming import activity, ingest, serve
 from paperloom.streaming.runner import Pace
 
 _MODULES = (
@@ -34,12 +35,14 @@ _MODULES = (
     maintain,
     enrich,
     report,
+    lookup,
     search,
     recommend,
     evaluate,
     export,
     ingest,
     activity,
+    serve,
 )
 
 

@@ -10,11 +10,13 @@ Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Rankings compare six decimals, so a score lower by up to this much may still tie.
 TIE_MARGIN = 2e-6
 
+_PAIRS_PER_PRODUCT = 256
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as the rows of a matrix. There must be at least one."""
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
@@ -24,7 +26,7 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 
 def lengths(matrix: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -45,6 +47,21 @@ def cosine(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
     return np.clip(scores, -1, 1, out=scores)
 
 
+def paired_cosines(
+    queries: np.ndarray, items: np.ndarray, query_rows: np.ndarray, item_rows: np.ndarray
+) -> np.ndarray:
+    """The cosine of each listed pair of rows, in double precision."""
+    products = np.empty(len(query_rows))
+    for start in range(0, len(products), _PAIRS_PER_PRODUCT):
+        some = slice(start, start + _PAIRS_PER_PRODUCT)
+        pairs = queries[query_rows[some]], items[item_rows[some]]
+        products[some] = np.einsum("ij,ij->i", *pairs, dtype=np.float64)
+    for matrix, rows in ((queries, query_rows), (items, item_rows)):
+        distinct, places = np.unique(rows, return_inverse=True)
+        products /= lengths(matrix[distinct])[places]
+    return np.clip(products, -1, 1)
+
+
 def best_entries(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the ``depths[row]`` highest scores in each row.
 

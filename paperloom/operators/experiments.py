@@ -12,7 +12,7 @@ from paperloom.operators import evaluation, recommenders
 from paperloom.operators.engagement import PAIR
 from paperloom.operators.evaluation import METRICS, SETTING
 from paperloom.operators.partitioning import lookup
-from paperloom.operators.vector_search import article_points
+from paperloom.operators.vector_index import VectorIndex
 from paperloom.schemas import EVALUATION_RESULTS
 from paperloom.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def _setting(
 def _rankings(
     train: DataFrame,
     readers: DataFrame,
-    vectors: DataFrame,
+    index: VectorIndex,
     models: Sequence[str],
     alphas: Sequence[float],
     k: int,
@@ -35,8 +35,8 @@ def _rankings(
     """The readers' lists under every ``setting``. Each base ranking is computed only once."""
     depth = max(k, recommenders.BLEND_DEPTH)
     histories = materialize(lookup(train, readers, ["user_id"], "left_semi"))
-    points = article_points(vectors, *models)
-    by_content = materialize(recommenders.content_based(histories, points, histories, depth))
+    index = index.of_models(*models)
+    by_content = materialize(recommenders.content_based(histories, index, histories, depth))
     by_readers = materialize(recommenders.collaborative(train, depth, readers))
     main_model = by_content.filter(F.col("model") == models[0])
     blended = recommenders.hybrid(main_model, by_readers, alphas, k)
@@ -53,7 +53,7 @@ def _rankings(
 
 def compare_recommenders(
     interactions: DataFrame,
-    vectors: DataFrame,
+    index: VectorIndex,
     models: Sequence[str],
     alphas: Sequence[float],
     lengths: Sequence[int],
@@ -73,7 +73,7 @@ def compare_recommenders(
 
     readers = relevant.select("user_id")
     hits = (
-        _rankings(train, readers, vectors, models, alphas, max(lengths))
+        _rankings(train, readers, index, models, alphas, max(lengths))
         .join(test, list(PAIR), "left_semi")
         .groupBy("setting", "user_id")
         .agg(F.sort_array(F.collect_list("rank")).alias("hits"))

@@ -52,8 +52,10 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def count_elements(rows: DataFrame, elements: Column, name: str, count: str) -> DataFrame:
-    """A row per distinct element of each row's array, with its count, and without a shuffle."""
+def with_element_counts(
+    rows: DataFrame, column: str, elements: Column, name: str, count: str
+) -> DataFrame:
+    """Add a ``column`` that lists the distinct elements of each row's array with their counts."""
     ordered, ends = F.col("_ordered"), F.col("_ends")
 
     def end_of_run(element: Column, at: Column) -> Column:
@@ -65,7 +67,12 @@ def count_elements(rows: DataFrame, elements: Column, name: str, count: str) ->
 
     in_order = with_column_once(rows, "_ordered", F.sort_array(elements))
     in_runs = with_column_once(in_order, "_ends", F.array_compact(F.transform(ordered, end_of_run)))
-    counted = with_column_once(in_runs, "_runs", F.transform(ends, run))
+    return with_column_once(in_runs, column, F.transform(ends, run)).drop("_ordered", "_ends")
+
+
+def count_elements(rows: DataFrame, elements: Column, name: str, count: str) -> DataFrame:
+    """A row per distinct element of each row's array, with its count, and without a shuffle."""
+    counted = with_element_counts(rows, "_runs", elements, name, count)
     return counted.select(*rows.columns, F.inline("_runs"))
 
 

@@ -18,9 +18,9 @@ STALLED_AFTER = timedelta(hours=1)
 
 
 def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """Tables of equal columns as one, with each row's table named in a leading column."""
+    """Tables as one, with nulls for absent columns. A leading column names each row's table."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
 
 
 def popular_articles(interactions: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from paperloom.functions.vectors import is_usable, vector_flaw
 from paperloom.operators import keywords
 from paperloom.operators.constraints import split_by_reason
 from paperloom.operators.partitioning import flag_matches, spread
-from paperloom.operators.ranking import in_rank_order
 from paperloom.settings import SOURCES
 
 
@@ -56,23 +55,11 @@ def _cleaned(articles: DataFrame) -> DataFrame:
 
 
 def with_topics(
-    rows: DataFrame, valid: DataFrame, domain_terms: DataFrame, corpus: DataFrame
+    rows: DataFrame, valid: DataFrame, domain_terms: DataFrame, extracted: DataFrame
 ) -> DataFrame:
-    """Add ``keywords_extracted`` and ``domain`` to the rows that were made of ``valid`` articles.
-
-    Keywords are the terms of the cleaned texts that are rarest in ``corpus``, all valid articles.
-    """
-    extracted = (
-        keywords.extract(_cleaned(valid), corpus=_cleaned(corpus))
-        .groupBy(F.col("article_id").alias("id"))
-        .agg(in_rank_order("keyword").alias("keywords_extracted"))
-    )
+    """Add the ``extracted`` keywords and a ``domain`` to rows made of ``valid`` articles."""
     domains = keywords.domain_votes(valid, domain_terms).select("article_id", "domain")
-    return (
-        rows.join(extracted, "id", "left")
-        .join(domains.toDF("id", "domain"), "id", "left")
-        .withColumn("keywords_extracted", F.coalesce("keywords_extracted", F.array()))
-    )
+    return rows.join(extracted, "id").join(domains.toDF("id", "domain"), "id", "left")
 
 
 def newest_embeddings(vectors: DataFrame) -> DataFrame:
@@ -92,13 +79,13 @@ def newest_embeddings(vectors: DataFrame) -> DataFrame:
 
 
 def gold(
-    valid: DataFrame, vectors: DataFrame, domain_terms: DataFrame, corpus: DataFrame
+    valid: DataFrame, vectors: DataFrame, domain_terms: DataFrame, extracted: DataFrame
 ) -> DataFrame:
     """The valid articles that have a usable vector: cleaned, ``with_topics`` and the newest one."""
     dated = _cleaned(valid).withColumn("publication_date", typed_date(F.col("publication_date")))
     # Vectors compress so well that their size on disk would talk the planner into a broadcast.
     embeddings = newest_embeddings(vectors).hint("merge")
-    return with_topics(dated, valid, domain_terms, corpus).join(embeddings, "id")
+    return with_topics(dated, valid, domain_terms, extracted).join(embeddings, "id")
 
 
 def refused_vectors(vectors: DataFrame, valid: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.analysis import index_terms
+from paperloom.operators.max_score import top_sums
 from paperloom.operators.partitioning import (
     collect_if_small,
     count_elements,
@@ -11,7 +12,6 @@ from paperloom.operators.partitioning import (
     spread,
     with_column_once,
 )
-from paperloom.operators.ranking import top_scores
 from paperloom.sources.scratch import materialize
 
 FIELDS = ("title", "abstract")
@@ -48,12 +48,19 @@ def index(articles: DataFrame, revised: bool = False) -> DataFrame:
     return counted.select("article_id", "field", "term", "tf", "field_length", digest)
 
 
+def _markers(index_rows: DataFrame) -> DataFrame:
+    return index_rows.filter((F.col("term") == _MARKER) & (F.col("field") == FIELDS[0]))
+
+
+def indexed_ids(index_rows: DataFrame) -> DataFrame:
+    return _markers(index_rows).select(F.col("article_id").alias("id"))
+
+
 def not_indexed(articles: DataFrame, index_rows: DataFrame) -> DataFrame:
     """The articles that the index holds neither as they are nor in a revised form."""
-    markers = index_rows.filter((F.col("term") == _MARKER) & (F.col("field") == FIELDS[0]))
     is_current = F.col("digest").isNull() | (F.col("digest") == F.col("current"))
     stale = articles.select("id", _digest().alias("current")).join(
-        markers, (F.col("id") == F.col("article_id")) & is_current, "left_anti"
+        _markers(index_rows), (F.col("id") == F.col("article_id")) & is_current, "left_anti"
     )
     return articles.join(materialize(stale), "id", "left_semi")
 
@@ -77,38 +84,42 @@ def term_statistics(index_rows: DataFrame) -> DataFrame:
     )
 
 
-def bm25(
-    index_rows: DataFrame, queries: DataFrame, k: int, k1: float = 1.2, b: float = 0.75
-) -> DataFrame:
-    """Each query's best articles by BM25 (Robertson and Zaragoza, 2009), summed over fields."""
-    analysed = with_column_once(queries, "terms", index_terms(F.col("query_text")))
-    wanted = materialize(
-        analysed.select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
-    )
-    terms = wanted.select(F.explode(F.array("term", F.lit(_MARKER))).alias("term")).distinct()
-    few_terms = collect_if_small(terms, MAX_PUSHED_TERMS)
-    if few_terms is None:
-        index_rows = lookup(index_rows, materialize(terms), ["term"], "left_semi")
-    else:
-        index_rows = index_rows.filter(F.col("term").isin(few_terms["term"].to_pylist()))
-    index_rows = materialize(index_rows)
-
+def _impacts(index_rows: DataFrame, k1: float, b: float) -> DataFrame:
+    """What each term adds to each article's score, which is the same for every query."""
     per_field = (
         index_rows.filter((F.col("term") == _MARKER) & (F.col("field_length") > 0))
         .groupBy("field")
         .agg(F.count("*").alias("filled"), F.avg("field_length").alias("mean_length"))
     )
     holding, tf = F.col("articles"), F.col("tf")
-    rarities = materialize(
+    rarities = (
         term_statistics(index_rows)
-        .join(wanted, "term")
         .join(F.broadcast(per_field), "field")
         .withColumn("idf", F.log(1 + (F.col("filled") - holding + 0.5) / (holding + 0.5)))
     )
     saturation = tf + k1 * (1 - b + b * F.col("field_length") / F.col("mean_length"))
-    scores = (
+    return (
         lookup(postings(index_rows), rarities, ["field", "term"])
-        .groupBy("query_id", "article_id")
-        .agg(F.sum(F.col("idf") * tf * (k1 + 1) / saturation).alias("score"))
+        .groupBy("term", "article_id")
+        .agg(F.sum(F.col("idf") * tf * (k1 + 1) / saturation).alias("impact"))
     )
-    return top_scores(scores, ["query_id"], "article_id", k)
+
+
+def bm25(
+    index_rows: DataFrame, queries: DataFrame, k: int, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
+    """Each query's best articles by BM25 (Robertson and Zaragoza, 2009), summed over fields.
+
+    Queries with the same terms are answered once, and ``max_score`` spares them most postings.
+    """
+    analysed = F.sort_array(F.array_distinct(index_terms(F.col("query_text"))))
+    asked = materialize(queries.select("query_id", analysed.alias("terms")))
+    terms = asked.select(F.explode(F.array_append("terms", _MARKER)).alias("term")).distinct()
+    few_terms = collect_if_small(terms, MAX_PUSHED_TERMS)
+    if few_terms is None:
+        index_rows = lookup(index_rows, materialize(terms), ["term"], "left_semi")
+    else:
+        index_rows = index_rows.filter(F.col("term").isin(few_terms["term"].to_pylist()))
+    impacts = materialize(_impacts(materialize(index_rows), k1, b))
+    best = top_sums(asked.select("terms").distinct(), impacts, k)
+    return lookup(asked, best, ["terms"]).drop("terms")

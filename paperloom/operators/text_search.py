@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.text import clean, terms, title_and_abstract
 from paperloom.operators import keywords, selection, stages
 from paperloom.operators.partitioning import lookup, spread
-from paperloom.operators.ranking import top_k, top_scores
+from paperloom.operators.ranking import first_per_key, top_k, top_scores
 from paperloom.settings import WATCHED_CATEGORIES
 from paperloom.sources.scratch import materialize
 
@@ -158,3 +158,21 @@ def fuse_rankings(text: DataFrame, vector: DataFrame, k: int, damping: int = 60)
     )
     scored = both.withColumn("score", text_part + vector_part)
     return top_scores(scored, ["query_id"], "article_id", k)
+
+
+def domain_agreement(
+    hits: DataFrame, archive: DataFrame, queries: DataFrame, domain_terms: DataFrame
+) -> DataFrame:
+    """One row: how many hits and their queries both have a domain, and the share with the same.
+
+    A query's domain is the commonest among the articles that hold all its terms.
+    """
+    domains = materialize(keywords.domain_votes(archive, domain_terms))
+    holding = holding_all_terms(archive, queries, ["id"]).withColumnRenamed("id", "article_id")
+    votes = lookup(holding, domains, ["article_id"]).groupBy("query_id", "domain").count()
+    wanted = first_per_key(votes, ["query_id"], [F.desc("count"), "domain"])
+    judged = lookup(hits, domains, ["article_id"]).join(
+        wanted.select("query_id", F.col("domain").alias("wanted")), "query_id"
+    )
+    agrees = (F.col("domain") == F.col("wanted")).cast("int")
+    return judged.agg(F.count("*").alias("compared"), F.avg(agrees).alias("agreement"))

@@ -1,106 +1,317 @@
 """Stored tables that jobs answer from, each brought up to date before it is handed out.
 
-A write is labelled with the version of the tables it was made from. While that version stands,
-nothing is read but the names of files.
+While its sources stand still, nothing is read of such a table but the names of files. After a
+change, only the rows that it touches are computed and written again.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom import schemas
-from paperloom.operators import engagement, profiles, stages, text_index
-from paperloom.operators.partitioning import spread
-from paperloom.operators.ranking import in_rank_order
+from paperloom.functions.dates import utc_day
+from paperloom.operators import engagement, keywords, lookups, profiles, stages, text_index
+from paperloom.operators.item_similarity import item_neighbours
+from paperloom.operators.latent_semantics import TermSpace, learn_term_space
+from paperloom.operators.partitioning import lookup, spread
 from paperloom.operators.vector_index import VectorIndex
 from paperloom.operators.vector_search import article_points
-from paperloom.schemas import TableSpec
+from paperloom.schemas import ARTICLE_VECTORS, ARTICLES_RAW, TableSpec
+from paperloom.sources.follower import Follower
 from paperloom.sources.scratch import materialize
+from paperloom.sources.table import Table
 from paperloom.sources.warehouse import Warehouse
 
 # Tuning for longer lists than are usually asked leaves room for queries unlike any article.
 _INDEX_DEPTH = 50
 
 
-def _current(
-    warehouse: Warehouse, spec: TableSpec, update: Callable[[str], object], *inputs: TableSpec
-) -> DataFrame:
-    table, version = warehouse.table(spec), warehouse.version(*inputs)
-    if table.last_label() != version:
-        update(version)
+def _touched(follower: Follower, name: str, *sources: tuple[TableSpec, str]) -> DataFrame | None:
+    """The distinct values that the news of each source have in its column; None stands for all."""
+    news = [(follower.news(source), column) for source, column in sources]
+    if any(rows is None for rows, _ in news):
+        return None
+    values = (rows.select(F.col(column).alias(name)) for rows, column in news)
+    return materialize(reduce(DataFrame.union, values).distinct())
+
+
+def _among(rows: DataFrame, column: str, touched: DataFrame | None) -> DataFrame:
+    return rows if touched is None else lookup(rows, touched.toDF(column), [column], "left_semi")
+
+
+def _stands_still(follower: Follower, source: TableSpec) -> bool:
+    news = follower.news(source)
+    return news is not None and news.isEmpty()
+
+
+# Access by key and time
+
+# For each clustered copy: its source, and the columns that give its ``bucket`` and its ``day``.
+_COPIES = {
+    schemas.ARCHIVE_KEYS.name: (ARTICLES_RAW, {"bucket": "id"}),
+    schemas.ARTICLES_BY_ID.name: (ARTICLES_RAW, {"bucket": "id"}),
+    schemas.VECTORS_BY_ID.name: (ARTICLE_VECTORS, {"bucket": "article_id"}),
+    schemas.INTERACTIONS_BY_READER.name: (
+        schemas.INTERACTIONS,
+        {"bucket": "user_id", "day": "event_time"},
+    ),
+    schemas.JOB_LOGS_BY_TIME.name: (schemas.JOB_LOGS, {"day": "logged_at"}),
+}
+
+
+def clustered_copy(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A copy of a table in which ``lookups`` find rows by key or time."""
+    source, origins = _COPIES[spec.name]
+    makers = {"bucket": lookups.bucket_of, "day": utc_day}
+    added = {name: makers[name](F.col(origin)) for name, origin in origins.items()}
+    follower = Follower(warehouse, spec, source)
+    table, rows = follower.table, follower.read(source)
+    if follower.is_current:
+        return table.read()
+    if (appended := follower.news(source, merged_too=False)) is not None:
+        table.append(appended.withColumns(added), follower.label())
+    elif (changed := follower.news(source)) is not None:
+        current = rows.join(changed, list(source.key), "left_semi")
+        table.merge(current.withColumns(added), follower.label())
+    else:
+        table.replace(rows.withColumns(added), follower.label())
     return table.read()
 
 
-def text_index_rows(warehouse: Warehouse) -> DataFrame:
-    """The text index, into which archived articles that are new or changed have been merged."""
-    table = warehouse.table(schemas.TEXT_INDEX)
+def not_archived(warehouse: Warehouse, articles: DataFrame) -> DataFrame:
+    """The articles whose ``id`` the archive lacks. Only the buckets of their ids are read."""
+    keys = clustered_copy(warehouse, schemas.ARCHIVE_KEYS)
+    return articles.join(lookups.with_keys(keys, articles.select("id")), "id", "left_anti")
 
-    def update(version: str) -> None:
-        articles = warehouse.read(schemas.ARTICLES_RAW)
-        if table.exists():
-            articles = text_index.not_indexed(articles, table.read())
-        table.merge(text_index.in_storage_order(text_index.index(articles)), version)
 
-    return _current(warehouse, table.spec, update, schemas.ARTICLES_RAW)
+# Keywords and gold
 
 
-def add_to_vector_index(warehouse: Warehouse, points: DataFrame, label: str = "") -> None:
-    """Add the points that the stored index lacks or holds in another form, in one write."""
-    table = warehouse.table(schemas.VECTOR_INDEX)
-    if table.exists():
-        index = VectorIndex.from_rows(table.read())
-        offered = points.withColumn("digest", F.xxhash64("vector"))
-        lacking = offered.join(index.members, ["model", "id", "digest"], "left_anti")
-        changes = index.changes_for(materialize(lacking), _INDEX_DEPTH)
+def count_terms(
+    table: Table, archive: DataFrame, touched: DataFrame | None, label: str = ""
+) -> None:
+    """Bring the term counts of the ``touched`` ids, or of all, in line with the archive's rows."""
+    valid, _ = stages.check_archive(_among(archive, "id", touched))
+    stored = _among(table.read(), "id", touched) if table.exists() else None
+    table.merge(keywords.changed_counts(valid, stored), label)
+
+
+def _term_frequencies(warehouse: Warehouse) -> DataFrame:
+    follower = Follower(warehouse, schemas.TERM_FREQUENCIES, schemas.TERM_COUNTS)
+    if not follower.is_current:
+        if (changes := follower.news(schemas.TERM_COUNTS)) is not None:
+            follower.table.append(keywords.frequency_deltas(changes), follower.label())
+        else:
+            no_terms = F.array().cast(schemas.STRINGS)
+            counts = follower.read(schemas.TERM_COUNTS).withColumn("former", no_terms)
+            follower.table.replace(keywords.frequency_deltas(counts), follower.label())
+    return follower.table.read()
+
+
+def rank_keywords(warehouse: Warehouse) -> DataFrame:
+    """``(id, keywords_extracted)`` by the stored counts; no text is read.
+
+    A new article shifts the rarity of every term, so all lists are ranked again, but only those
+    that come out differently are written.
+    """
+    follower = Follower(warehouse, schemas.ARTICLE_KEYWORDS, schemas.TERM_COUNTS)
+    table = follower.table
+    if not follower.is_current:
+        frequencies = _term_frequencies(warehouse)
+        lists = keywords.from_counts(follower.read(schemas.TERM_COUNTS), frequencies)
+        table.merge(lists.join(table.read(), lists.columns, "left_anti"), follower.label())
+    return table.read()
+
+
+def article_keywords(warehouse: Warehouse) -> DataFrame:
+    """The extracted keywords of every valid article, after counting the terms of new texts."""
+    follower = Follower(warehouse, schemas.TERM_COUNTS, ARTICLES_RAW)
+    if not follower.is_current:
+        touched = _touched(follower, "id", (ARTICLES_RAW, "id"))
+        count_terms(follower.table, follower.read(ARTICLES_RAW), touched, follower.label())
+    return rank_keywords(warehouse)
+
+
+def refresh_gold(warehouse: Warehouse, arrived: DataFrame | None = None) -> DataFrame:
+    """Gold, after making again each row whose article, vectors or stored keywords have changed.
+
+    A stream names the ids that ``arrived``; otherwise new files tell them.
+    """
+    followed = [(schemas.ARTICLE_KEYWORDS, "id")]
+    if arrived is None:
+        followed += [(ARTICLES_RAW, "id"), (ARTICLE_VECTORS, "article_id")]
+    sources = [schemas.DOMAIN_TERMS, *(source for source, _ in followed)]
+    follower = Follower(warehouse, schemas.ARTICLES_GOLD, *sources)
+    if follower.is_current and arrived is None:
+        return follower.table.read()
+
+    touched = None
+    if _stands_still(follower, schemas.DOMAIN_TERMS):
+        touched = _touched(follower, "id", *followed)
+    if touched is not None and arrived is not None:
+        touched = materialize(touched.union(arrived).distinct())
+
+    def needed(copy: TableSpec) -> DataFrame:
+        source, origins = _COPIES[copy.name]
+        if touched is None:
+            return warehouse.read(source)
+        return lookups.with_keys(clustered_copy(warehouse, copy), touched.toDF(origins["bucket"]))
+
+    rows = stages.gold(
+        stages.check_archive(needed(schemas.ARTICLES_BY_ID))[0],
+        needed(schemas.VECTORS_BY_ID),
+        follower.read(schemas.DOMAIN_TERMS),
+        _among(follower.read(schemas.ARTICLE_KEYWORDS), "id", touched),
+    )
+    if touched is None:
+        follower.table.replace(rows, follower.label())
     else:
-        changes = VectorIndex.build(points, _INDEX_DEPTH)
-    table.merge(changes.to_rows(), label)
+        follower.table.merge(touched.join(rows, "id", "left"), follower.label())
+    return follower.table.read()
 
 
-def vector_index(warehouse: Warehouse, recreate: bool = False) -> VectorIndex:
-    """The index of exactly the usable article vectors; ``recreate`` learns its cells anew."""
-    table = warehouse.table(schemas.VECTOR_INDEX)
-    points = article_points(spread(warehouse.read(schemas.ARTICLE_VECTORS)))
+def gold(warehouse: Warehouse) -> DataFrame:
+    """The searchable gold table."""
+    article_keywords(warehouse)
+    return refresh_gold(warehouse)
 
-    def update(version: str) -> None:
-        if table.exists():
-            members = table.read().filter((F.col("role") == "member") & F.col("cell").isNotNull())
-            spoilt = members.join(points, ["model", "id"], "left_anti")
-            table.merge(spoilt.withColumns(dict.fromkeys(("cell", "vector"), F.lit(None))))
-        add_to_vector_index(warehouse, points, version)
 
+# Text indexes
+
+
+def _merge_postings(follower: Follower, articles: DataFrame) -> None:
+    table = follower.table
+    if table.exists():
+        articles = text_index.not_indexed(articles, table.read())
+    table.merge(text_index.in_storage_order(text_index.index(articles)), follower.label())
+
+
+def text_index_rows(warehouse: Warehouse, recreate: bool = False) -> DataFrame:
+    """The text index of the archive; ``recreate`` analyses all articles, not only changed ones."""
+    follower = Follower(warehouse, schemas.TEXT_INDEX, ARTICLES_RAW)
+    archive = follower.read(ARTICLES_RAW)
     if recreate:
-        rebuilt = VectorIndex.build(points, _INDEX_DEPTH)
-        table.replace(rebuilt.to_rows())
-    return VectorIndex.from_rows(_current(warehouse, table.spec, update, schemas.ARTICLE_VECTORS))
+        postings = text_index.in_storage_order(text_index.index(archive))
+        return follower.table.replace(postings, follower.label())
+    if not follower.is_current:
+        touched = _touched(follower, "id", (ARTICLES_RAW, "id"))
+        _merge_postings(follower, _among(archive, "id", touched))
+    return follower.table.read()
 
 
-def gold(warehouse: Warehouse) -> DataFrame:
-    """The searchable gold table. Keywords depend on the whole corpus, so any change rebuilds it."""
-    inputs = (schemas.ARTICLES_RAW, schemas.ARTICLE_VECTORS, schemas.DOMAIN_TERMS)
+def gold_text_index(warehouse: Warehouse) -> DataFrame:
+    """The text index of gold as it is stored. An article that has left gold has no text in it."""
+    follower = Follower(warehouse, schemas.GOLD_TEXT_INDEX, schemas.ARTICLES_GOLD)
+    if not follower.is_current:
+        texts = follower.read(schemas.ARTICLES_GOLD).select("id", *text_index.FIELDS)
+        if (touched := _touched(follower, "id", (schemas.ARTICLES_GOLD, "id"))) is not None:
+            texts = touched.join(_among(texts, "id", touched), "id", "left")
+        elif follower.table.exists():
+            indexed = text_index.indexed_ids(follower.table.read())
+            gone = indexed.join(texts, "id", "left_anti")
+            texts = texts.unionByName(gone, allowMissingColumns=True)
+        _merge_postings(follower, texts)
+    return follower.table.read()
+
+
+# Vector indexes
+
+
+def update_index(
+    table: Table, points: DataFrame, covered: Callable[[DataFrame], DataFrame], label: str = ""
+) -> None:
+    """Make a stored index hold ``points`` in place of its ``covered`` members, in one write.
+
+    Members that it already holds in that form stay where they are.
+    """
+    if not table.exists():
+        table.merge(VectorIndex.build(points, _INDEX_DEPTH).to_rows(), label)
+        return
+    index, identity = VectorIndex.from_rows(table.read()), ["model", "id"]
+    offered = points.withColumn("digest", F.xxhash64("vector"))
+    lacking = offered.join(index.members, [*identity, "digest"], "left_anti")
+    gone = materialize(covered(index.members).select(*identity).join(points, identity, "left_anti"))
+    staying = replace(index, members=index.members.join(gone, identity, "left_anti"))
+    changes = staying.changes_for(lacking, _INDEX_DEPTH).to_rows()
+    withdrawn = gone.withColumn("role", F.lit("member"))
+    table.merge(changes.unionByName(withdrawn, allowMissingColumns=True), label)
+
+
+def _index(
+    follower: Follower, source: TableSpec, column: str, as_points: Callable[[DataFrame], DataFrame]
+) -> VectorIndex:
+    if not follower.is_current:
+        touched = _touched(follower, "id", (source, column))
+        points = as_points(_among(spread(follower.read(source)), column, touched))
+        update_index(follower.table, points, lambda of: _among(of, "id", touched), follower.label())
+    return VectorIndex.from_rows(follower.table.read())
 
-    def rebuild(version: str) -> None:
-        archive, vectors, terms = map(warehouse.read, inputs)
-        valid, _ = stages.check_archive(archive)
-        rows = stages.gold(valid, vectors, terms, corpus=valid)
-        warehouse.table(schemas.ARTICLES_GOLD).replace(rows, version)
 
-    return _current(warehouse, schemas.ARTICLES_GOLD, rebuild, *inputs)
+def vector_index(warehouse: Warehouse, recreate: bool = False) -> VectorIndex:
+    """The index of exactly the usable article vectors; ``recreate`` learns cells and codes anew."""
+    follower = Follower(warehouse, schemas.VECTOR_INDEX, ARTICLE_VECTORS)
+    if recreate:
+        points = article_points(spread(follower.read(ARTICLE_VECTORS)))
+        rebuilt = VectorIndex.build(points, _INDEX_DEPTH).to_rows()
+        return VectorIndex.from_rows(follower.table.replace(rebuilt, follower.label()))
+    return _index(follower, ARTICLE_VECTORS, "article_id", article_points)
+
+
+def profile_index(warehouse: Warehouse, as_of: datetime) -> VectorIndex:
+    """The index of the ``serving_profiles`` that have a direction."""
+    serving_profiles(warehouse, as_of)
+    follower = Follower(warehouse, schemas.PROFILE_INDEX, schemas.SERVING_PROFILES)
+    return _index(follower, schemas.SERVING_PROFILES, "user_id", profiles.profile_points)
+
+
+# Readers and encoders
 
 
 def serving_profiles(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Each reader's profile under every embedding model, with their most recent articles."""
-    inputs = (schemas.INTERACTIONS, schemas.ARTICLE_VECTORS)
-
-    def rebuild(version: str) -> None:
-        interactions, vectors = map(warehouse.read, inputs)
-        pairs = materialize(engagement.pair_weights(interactions))
-        latest = in_rank_order("article_id").alias("recent_article_ids")
-        recent = engagement.recent_pairs(pairs).groupBy("user_id").agg(latest)
-        rows = profiles.profile_vectors(pairs, article_points(vectors)).join(recent, "user_id")
-        table = warehouse.table(schemas.SERVING_PROFILES)
-        table.replace(rows.withColumn("computed_at", F.lit(as_of)), version)
-
-    return _current(warehouse, schemas.SERVING_PROFILES, rebuild, *inputs)
+    follower = Follower(warehouse, schemas.SERVING_PROFILES, schemas.INTERACTIONS, ARTICLE_VECTORS)
+    table = follower.table
+    if follower.is_current:
+        return table.read()
+
+    encoded = _touched(follower, "article_id", (ARTICLE_VECTORS, "article_id"))
+    readers = None
+    if encoded is not None and encoded.isEmpty():
+        readers = _touched(follower, "user_id", (schemas.INTERACTIONS, "user_id"))
+    events = _among(follower.read(schemas.INTERACTIONS), "user_id", readers)
+    pairs, stored = materialize(engagement.pair_weights(events)), table.read()
+    if encoded is not None:
+        outdated = profiles.outdated_readers(pairs, _among(stored, "user_id", readers), encoded)
+        readers = materialize(outdated)
+
+    articles = article_points(follower.read(ARTICLE_VECTORS))
+    rows = profiles.for_serving(_among(pairs, "user_id", readers), articles)
+    rows = rows.withColumn("computed_at", F.lit(as_of))
+    if readers is None:
+        return table.replace(rows, follower.label())
+    replaced = _among(stored, "user_id", readers).select(*table.spec.key)
+    table.merge(rows.join(replaced, replaced.columns, "full"), follower.label())
+    return table.read()
+
+
+def pairs_and_neighbours(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The pair weights of all interactions, and the item neighbours stored for them."""
+    follower = Follower(warehouse, schemas.ITEM_NEIGHBOURS, schemas.INTERACTIONS)
+    pairs = materialize(engagement.pair_weights(follower.read(schemas.INTERACTIONS)))
+    if not follower.is_current:
+        follower.table.replace(item_neighbours(pairs), follower.label())
+    return pairs, follower.table.read()
+
+
+def term_space(warehouse: Warehouse, articles: DataFrame, relearn: bool = False) -> TermSpace:
+    """The stored text encoder. It is learned from ``articles`` if there is none, or on request."""
+    table = warehouse.table(schemas.TEXT_ENCODER)
+    if relearn or not table.exists():
+        space = learn_term_space(articles)
+        table.replace(space.to_rows(warehouse.spark))
+        return space
+    return TermSpace.from_rows(table.read())

@@ -105,8 +105,8 @@ def advance_articles(
         warehouse.table(schemas.ARTICLES_SILVER).merge(stages.silver(valid, job_id, as_of))
     with logged_stage(warehouse, job_id, "gold"):
         their_vectors = vectors.join(valid, vectors.article_id == valid.id, "left_semi")
-        terms, (corpus, _) = warehouse.read(schemas.DOMAIN_TERMS), stages.check_archive(archive)
-        gold = stages.gold(valid, their_vectors, terms, corpus)
+        terms = warehouse.read(schemas.DOMAIN_TERMS)
+        gold = stages.gold(valid, their_vectors, terms, derived.article_keywords(warehouse))
         warehouse.table(schemas.ARTICLES_GOLD).merge(gold)
         warehouse.table(schemas.ARTICLES_RAW).merge(stages.restated(picked))
     return stages.status_report(archive, picked)
@@ -124,8 +124,8 @@ def enriched_articles(
     valid, _ = stages.check_archive(warehouse.read(schemas.ARTICLES_RAW))
     silver = stages.silver(spread(valid), new_job_id(), as_of)
     embeddings = stages.newest_embeddings(warehouse.read(schemas.ARTICLE_VECTORS))
-    described = stages.with_topics(silver, valid, warehouse.read(schemas.DOMAIN_TERMS), valid)
-    enriched = described.join(embeddings, "id", "left")
+    terms, extracted = warehouse.read(schemas.DOMAIN_TERMS), derived.article_keywords(warehouse)
+    enriched = stages.with_topics(silver, valid, terms, extracted).join(embeddings, "id", "left")
     stored = warehouse.table(schemas.ARTICLES_ENRICHED).replace(enriched)
     return stored.select(
         "id",
@@ -200,12 +200,17 @@ def embed_articles(
     out_dir: str | None = None,
     *,
     encoder: Encoder | None = None,
+    relearn: bool = False,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Encode and store every article's text as a unit vector, by default as hashed TF-IDF."""
+    """Encode and store every article's text as a unit vector, by default with the stored encoder.
+
+    That encoder is learned from the archive once. ``relearn`` replaces it by a new version.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     archive = warehouse.read(schemas.ARTICLES_RAW)
-    vectors = encoders.embed(archive, encoder or encoders.hashing_encoder(archive))
+    encoder = encoder or derived.term_space(warehouse, archive, relearn).encoder(spark)
+    vectors = encoders.embed(archive, encoder)
     table = warehouse.table(schemas.ARTICLE_VECTORS)
     return table.merge(vectors.withColumn("computed_at", F.lit(as_of))).select(*vectors.columns)
 
@@ -227,7 +232,8 @@ def embed_backlog(
     actions = materialize(stages.embedding_actions(archive, table.read()))
     has_vector = F.col("action") != "skipped"
     backlog = archive.join(actions.filter(F.col("action") == "embedded"), "id", "left_semi")
-    vectors = encoders.embed(backlog, encoder or encoders.hashing_encoder(archive))
+    encoder = encoder or derived.term_space(warehouse, archive).encoder(spark)
+    vectors = encoders.embed(backlog, encoder)
     added = table.merge(vectors.withColumn("computed_at", F.lit(as_of))).select(*vectors.columns)
 
     embedded = actions.filter(has_vector).select("id")

@@ -11,6 +11,7 @@ from paperloom import schemas
 from paperloom.operators import evaluation, experiments, factorization, ratings
 from paperloom.operators.engagement import PAIR
 from paperloom.operators.partitioning import flag_matches
+from paperloom.plans import derived
 from paperloom.settings import DEFAULT_AS_OF, EMBEDDING_MODELS
 from paperloom.sources.scratch import materialize
 from paperloom.sources.warehouse import Warehouse
@@ -99,7 +100,7 @@ def experiment_results(
 ) -> DataFrame:
     """Compare the three recommenders on held-out reads, and record the results."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    interactions, vectors = map(warehouse.read, (schemas.INTERACTIONS, schemas.ARTICLE_VECTORS))
-    results = experiments.compare_recommenders(interactions, vectors, models, alphas, lengths)
+    interactions, index = warehouse.read(schemas.INTERACTIONS), derived.vector_index(warehouse)
+    results = experiments.compare_recommenders(interactions, index, models, alphas, lengths)
     records = experiments.as_records(results, experiment, dataset, as_of)
     return warehouse.table(schemas.EVALUATION_RESULTS).merge(records).select(*results.columns)

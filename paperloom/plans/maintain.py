@@ -7,24 +7,12 @@ from pyspark.sql import functions as F
 
 from paperloom import schemas
 from paperloom.operators import accounts, constraints, reports, retention
+from paperloom.plans import removals
 from paperloom.settings import DEFAULT_AS_OF, LOG_RETENTION, MESSAGE_RETENTION
 from paperloom.sources.scratch import materialize
 from paperloom.sources.warehouse import Warehouse
 
-_OWNED_BY_USERS = (schemas.INTERACTIONS, schemas.LOGIN_SESSIONS)
-# Tables that are derived from a user's activity, with the column that names the user.
-_ABOUT_USERS = (
-    (schemas.USER_PROFILES, "user_id"),
-    (schemas.PROFILE_SUMMARIES, "user_id"),
-    (schemas.SERVING_PROFILES, "user_id"),
-    (schemas.LIVE_PROFILES, "user_id"),
-    (schemas.WHOLE_PROFILES, "user_id"),
-    (schemas.READER_PAIRS, "user_id"),
-    (schemas.HOLDOUT_PAIRS, "user_id"),
-    (schemas.INTERACTION_RECEIPTS, "user_id"),
-    (schemas.USER_ACTIVITY, "id"),
-    (schemas.EXPORTED_DOCUMENTS, "id"),
-)
+_REFERRING_TO_USERS = (schemas.INTERACTIONS, schemas.LOGIN_SESSIONS, schemas.RECOMMENDATION_LOGS)
 
 
 def register_users(
@@ -66,25 +54,14 @@ def update_users(
 def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase users with their interactions and sessions, detach their logs; list what remains.
 
-    Their profiles and summaries go too, and their ids are noted so that no stream brings those
-    back. The accounts go last, so after a stop the next run still finds whom to erase.
+    Their profiles and summaries go too. Their ids are noted, by which the streams take back what
+    they have counted for them and count nothing of theirs again.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    users, logs = warehouse.table(schemas.APP_USERS), warehouse.table(schemas.RECOMMENDATION_LOGS)
-    changes = warehouse.read(schemas.USER_CHANGES)
-    erased = materialize(accounts.users_to_erase(users.read(), changes))
-
-    warehouse.table(schemas.ERASED_USERS).insert_missing(erased)
-    for spec, user_column in _ABOUT_USERS:
-        table = warehouse.table(spec)
-        if table.exists():
-            table.replace(accounts.without_users(table.read(), erased, user_column))
-    remaining = {}
-    for table in map(warehouse.table, _OWNED_BY_USERS):
-        remaining[table.spec.name] = table.replace(accounts.without_users(table.read(), erased))
-    remaining[logs.spec.name] = logs.replace(accounts.detach_users(logs.read(), erased))
-    kept_users = users.replace(accounts.without_users(users.read(), erased, "id"))
-    remaining[users.spec.name] = kept_users.withColumn("user_id", F.col("id"))
+    removals.erase_users(warehouse)
+    remaining = {spec.name: warehouse.read(spec) for spec in _REFERRING_TO_USERS}
+    users = warehouse.read(schemas.APP_USERS)
+    remaining[schemas.APP_USERS.name] = users.withColumn("user_id", F.col("id"))
     return reports.stack({name: rows.select("id", "user_id") for name, rows in remaining.items()})
 
 
@@ -95,17 +72,19 @@ def apply_retention(
     *,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Expire old job logs and topic messages; count kept and expired rows per day."""
+    """Expire old job logs and topic messages; count kept and expired rows per day.
+
+    The first run lays both tables out by day. Later ones drop whole days and rewrite only one.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     per_day = {}
-    for spec, time_column, lifetime in (
-        (schemas.JOB_LOGS, "logged_at", LOG_RETENTION),
-        (schemas.TOPIC_MESSAGES, "sent_at", MESSAGE_RETENTION),
+    for spec, lifetime in (
+        (schemas.JOB_LOGS, LOG_RETENTION),
+        (schemas.TOPIC_MESSAGES, MESSAGE_RETENTION),
     ):
-        table, cutoff = warehouse.table(spec), as_of - lifetime
-        rows = table.read()
-        table.replace(retention.unexpired(rows, time_column, cutoff))
-        per_day[spec.name] = retention.expiry_per_day(rows, time_column, cutoff)
+        rows, cutoff = warehouse.read(spec), as_of - lifetime
+        removals.expire(warehouse, spec, cutoff)
+        per_day[spec.name] = retention.expiry_per_day(rows, spec.expires_by, cutoff)
     return reports.stack(per_day)
 
 
@@ -114,7 +93,7 @@ def orphan_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     warehouse = Warehouse(spark, data_dir, out_dir)
     children = {
         spec.name: warehouse.read(spec).select("id", "user_id")
-        for spec in (*_OWNED_BY_USERS, schemas.RECOMMENDATION_LOGS)
+        for spec in _REFERRING_TO_USERS
     }
     orphans = accounts.orphans(reports.stack(children), warehouse.read(schemas.APP_USERS))
     return orphans.select("table_name", "id", "user_id")

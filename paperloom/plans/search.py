@@ -1,6 +1,7 @@
 """Jobs that answer the standing queries, and that relate articles to each other."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from paperloom.operators import (
     text_search,
     trigram_search,
 )
-from paperloom.operators.partitioning import spread
-from paperloom.operators.vector_index import VectorIndex, mutual_neighbours, recall_per_query
+from paperloom.operators.neighbour_descent import mutual_neighbours
+from paperloom.operators.partitioning import flag_matches, spread
+from paperloom.operators.vector_index import VectorIndex, recall_per_query
 from paperloom.operators.vector_search import article_points, exact_neighbours, query_points
 from paperloom.plans import derived
 from paperloom.settings import DEFAULT_AS_OF, DEFAULT_MODEL
@@ -47,9 +49,7 @@ def _nearest_among(warehouse: Warehouse, articles: DataFrame, k: int) -> DataFra
 def build_text_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Analyse all titles and abstracts into the stored inverted index, and list its postings."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    version = warehouse.version(schemas.ARTICLES_RAW)
-    index = text_index.in_storage_order(text_index.index(warehouse.read(schemas.ARTICLES_RAW)))
-    return text_index.postings(warehouse.table(schemas.TEXT_INDEX).replace(index, version))
+    return text_index.postings(derived.text_index_rows(warehouse, recreate=True))
 
 
 def update_text_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -169,8 +169,9 @@ def personalised_search(
     """Answer each logged search from gold, by the mean of text relevance and fit to the reader."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     gold, profiles = derived.gold(warehouse), derived.serving_profiles(warehouse, as_of)
+    index = derived.gold_text_index(warehouse)
     searches = warehouse.read(schemas.RECOMMENDATION_LOGS)
-    return serving.personalised_hits(searches, gold, profiles, model, k, depth)
+    return serving.personalised_hits(searches, gold, index, profiles, model, k, depth)
 
 
 def trigram_match(
@@ -235,18 +236,22 @@ def update_vector_index(
     vectors = spread(warehouse.read(schemas.ARTICLE_VECTORS))
     queries = query_points(warehouse.read(schemas.SEARCH_QUERIES))
     is_new = (F.col("computed_at") >= F.lit(new_since)).eqNullSafe(True)
-    ages = vectors.select("embedding_model", "article_id", is_new)
-    ages = ages.toDF("model", "item_id", "is_new")
+    newer = vectors.filter(is_new).select("embedding_model", "article_id")
 
-    def load(offered: DataFrame) -> DataFrame:
-        derived.add_to_vector_index(warehouse, article_points(offered))
-        index = VectorIndex.from_rows(warehouse.read(schemas.VECTOR_INDEX))
-        sizes = index.members.groupBy("model").agg(F.count("*").alias("indexed"))
-        found = materialize(index.search(queries, k)).join(ages, ["model", "item_id"])
-        return _as_hits(found.join(sizes, "model"), "is_new", "indexed")
+    def load(offered: DataFrame, later: DataFrame) -> DataFrame:
+        table = warehouse.table(schemas.VECTOR_INDEX)
+        derived.update_index(table, article_points(offered), lambda members: members.limit(0))
+        index = VectorIndex.from_rows(table.read())
+        # An earlier run may have stored the vectors of the later load already.
+        members = index.members.join(later.toDF("model", "id"), ["model", "id"], "left_anti")
+        found = materialize(replace(index, members=members).search(queries, k))
+        flagged = flag_matches(found, newer.toDF("model", "item_id"), "is_new")
+        sizes = members.groupBy("model").agg(F.count("*").alias("indexed"))
+        return _as_hits(flagged.join(sizes, "model"), "is_new", "indexed")
 
-    loads = {"initial": load(vectors.filter(~is_new)), "update": load(vectors.filter(is_new))}
-    return reports.stack(loads, "load_name")
+    initial = load(vectors.filter(~is_new), newer)
+    update = load(vectors.filter(is_new), newer.limit(0))
+    return reports.stack({"initial": initial, "update": update}, "load_name")
 
 
 def vector_index_recall(
@@ -296,8 +301,7 @@ def related_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 10
 ) -> DataFrame:
     """Give every embedded article its most similar articles under the same model."""
-    vectors = Warehouse(spark, data_dir, out_dir).read(schemas.ARTICLE_VECTORS)
-    neighbours = mutual_neighbours(article_points(spread(vectors)), k)
+    neighbours = mutual_neighbours(derived.vector_index(Warehouse(spark, data_dir, out_dir)), k)
     return neighbours.toDF("embedding_model", "article_id", "neighbour_id", "rank", "similarity")
 
 

@@ -1,11 +1,11 @@
 """Declared columns and keys of every table that the jobs read or write."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 Columns = dict[str, str]
 
 STRING, INT, BIGINT, DOUBLE, BOOLEAN = "string", "int", "bigint", "double", "boolean"
-DATE, TIMESTAMP = "date", "timestamp"
+DATE, TIMESTAMP, FLOAT, BINARY = "date", "timestamp", "float", "binary"
 STRINGS, FLOATS, DOUBLES = "array<string>", "array<float>", "array<double>"
 
 
@@ -16,12 +16,19 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's folder name, its columns, and the columns by which writes match stored rows."""
+    """A table's folder name, its columns, and the columns by which writes match stored rows.
+
+    ``cluster_by`` orders every write for lookups by those columns. A merged row in which
+    ``required`` is null only removes its key. Rows expire by the time in ``expires_by``.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+    required: str | None = None
+    expires_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -54,6 +61,7 @@ TOPIC_MESSAGES = TableSpec(
         sent_at=TIMESTAMP,
     ),
     key=("message_id",),
+    expires_by="sent_at",
 )
 ARTICLES_RAW = TableSpec(
     "articles_raw",
@@ -168,7 +176,9 @@ RECOMMENDATION_LOGS = TableSpec(
     key=("id",),
 )
 JOB_LOGS = TableSpec(
-    "job_logs", dict(spark_job_id=STRING, stage=STRING, status=STRING, logged_at=TIMESTAMP)
+    "job_logs",
+    dict(spark_job_id=STRING, stage=STRING, status=STRING, logged_at=TIMESTAMP),
+    expires_by="logged_at",
 )
 SEARCH_QUERIES = TableSpec(
     "search_queries",
@@ -262,6 +272,26 @@ ARTICLES_GOLD = TableSpec(
     ),
     key=("id",),
     partition_by=("source",),
+    required="embedding_model",
+)
+TERM_COUNTS = TableSpec(
+    "keywords/counts",
+    dict(
+        id=STRING,
+        digest=BIGINT,
+        counts="array<struct<keyword: string, tf: int>>",
+        # The terms of the text that this row replaces.
+        former=STRINGS,
+    ),
+    key=("id",),
+    required="digest",
+)
+TERM_FREQUENCIES = TableSpec("keywords/frequencies", dict(keyword=STRING, articles=BIGINT))
+ARTICLE_KEYWORDS = TableSpec(
+    "keywords/lists", dict(id=STRING, keywords_extracted=STRINGS), key=("id",)
+)
+TEXT_ENCODER = TableSpec(
+    "text_encoder", dict(name=STRING, term=BIGINT, weight=FLOAT, topics=FLOATS)
 )
 ARTICLE_CATALOG = TableSpec(
     "article_catalog",
@@ -279,6 +309,30 @@ ARTICLE_CATALOG = TableSpec(
     key=("id",),
 )
 
+# Copies for access by key and time
+
+ARCHIVE_KEYS = TableSpec(
+    "lookup/article_ids", dict(bucket=INT, id=STRING), key=("id",), cluster_by=("bucket",)
+)
+ARTICLES_BY_ID = TableSpec(
+    "lookup/articles", dict(bucket=INT, **ARTICLES_RAW.columns), key=("id",), cluster_by=("bucket",)
+)
+VECTORS_BY_ID = TableSpec(
+    "lookup/vectors",
+    dict(bucket=INT, **ARTICLE_VECTORS.columns),
+    key=ARTICLE_VECTORS.key,
+    cluster_by=("bucket",),
+)
+INTERACTIONS_BY_READER = TableSpec(
+    "lookup/interactions",
+    dict(day=DATE, bucket=INT, **INTERACTIONS.columns),
+    key=("id",),
+    cluster_by=("day", "bucket"),
+)
+JOB_LOGS_BY_TIME = TableSpec(
+    "lookup/job_logs", dict(day=DATE, **JOB_LOGS.columns), cluster_by=("day", "logged_at")
+)
+
 # Search indexes
 
 TEXT_INDEX = TableSpec(
@@ -286,6 +340,7 @@ TEXT_INDEX = TableSpec(
     dict(article_id=STRING, field=STRING, term=STRING, tf=INT, field_length=INT, digest=BIGINT),
     key=("article_id",),
 )
+GOLD_TEXT_INDEX = replace(TEXT_INDEX, name="gold_text_index")
 VECTOR_INDEX = TableSpec(
     "vector_index",
     dict(
@@ -296,6 +351,7 @@ VECTOR_INDEX = TableSpec(
         vector=FLOATS,
         # Of members only.
         digest=BIGINT,
+        code=BINARY,
         # Of centroids only.
         level=INT,
         size=BIGINT,
@@ -303,6 +359,15 @@ VECTOR_INDEX = TableSpec(
     ),
     key=("role", "model", "id"),
     partition_by=("role",),
+    required="cell",
+)
+PROFILE_INDEX = replace(
+    VECTOR_INDEX, name="profile_index", columns=VECTOR_INDEX.columns | dict(vector=DOUBLES)
+)
+ITEM_NEIGHBOURS = TableSpec(
+    "item_neighbours",
+    dict(article_id=STRING, neighbour_id=STRING, rank=INT, similarity=DOUBLE, shared_users=BIGINT),
+    key=("article_id", "neighbour_id"),
 )
 
 # Reader tables
@@ -333,10 +398,15 @@ PROFILE_SUMMARIES = TableSpec(
 )
 SERVING_PROFILES = TableSpec(
     "serving_profiles",
-    dict(**USER_PROFILES.columns, recent_article_ids=STRINGS),
+    dict(**USER_PROFILES.columns, recent_article_ids=STRINGS, digest=BIGINT),
     key=("user_id", "embedding_model"),
+    required="digest",
 )
+
+# Removals, which streams read in order to take back what they have counted
+
 ERASED_USERS = TableSpec("erased_users", dict(user_id=STRING), key=("user_id",))
+EXPIRIES = TableSpec("expiries", dict(table_name=STRING, cutoff=TIMESTAMP))
 
 # Evaluation
 
@@ -376,8 +446,23 @@ EVALUATION_RESULTS = TableSpec(
 LIVE_PROFILES = TableSpec(
     "live_profiles", dict(**USER_PROFILES.columns, last_event_at=TIMESTAMP), key=("user_id",)
 )
-READER_PAIRS = TableSpec(
-    "reader_pairs", dict(**_PAIR, last_at=TIMESTAMP), key=("user_id", "article_id")
+LEADING_TOPICS = TableSpec(
+    "changes/leading_topics", dict(user_id=STRING, kind=STRING, entry=STRING, score=BIGINT)
+)
+READER_SIGNALS = TableSpec(
+    "changes/reader_signals", dict(**LEADING_TOPICS.columns, weight=DOUBLE, vector=DOUBLES)
+)
+POPULARITY_CHANGES = TableSpec(
+    "changes/popularity",
+    dict(
+        user_id=STRING,
+        day=DATE,
+        article_id=STRING,
+        events=BIGINT,
+        readers=BIGINT,
+        ratings=BIGINT,
+        rating_sum=DOUBLE,
+    ),
 )
 WHOLE_PROFILES = TableSpec(
     "whole_profiles", {**USER_PROFILES.columns, **PROFILE_SUMMARIES.columns}, key=("user_id",)
@@ -392,6 +477,7 @@ DAILY_POPULARITY = TableSpec(
         nombre_utilisateurs=BIGINT,
     ),
     key=("day", "article_id"),
+    required="nombre_interactions",
 )
 USER_ACTIVITY = TableSpec(
     "user_activity",
@@ -407,6 +493,7 @@ JOB_STATES = TableSpec(
     "job_states",
     dict(spark_job_id=STRING, stage=STRING, status=STRING, last_at=TIMESTAMP),
     key=("spark_job_id",),
+    required="last_at",
 )
 ARTICLE_RECEIPTS = TableSpec("receipts/articles", dict(id=STRING, message_id=BIGINT), key=("id",))
 COLLECTED_RECEIPTS = TableSpec(
@@ -441,6 +528,11 @@ DELIVERY_REPORTS = TableSpec(
     dict(sender=STRING, collected=BIGINT, sent=BIGINT, failed=BIGINT, skipped=BIGINT),
     key=("sender",),
 )
+SEARCH_QUALITY = TableSpec(
+    "search_quality",
+    dict(embedding_model=STRING, compared=BIGINT, agreement=DOUBLE),
+    key=("embedding_model",),
+)
 AUDIT_WARNINGS = TableSpec(
     "audit_warnings", dict(message_id=BIGINT, field=STRING, violation=STRING)
 )

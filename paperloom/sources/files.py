@@ -48,11 +48,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matches(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths within ``parent`` that fit the pattern."""
+    file_system, wanted = locate(spark, f"{escape_glob(parent)}/{pattern}")
+    found = (each.getPath().toString() for each in file_system.globStatus(wanted) or [])
+    return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that Spark has finished writing."""
-    file_system, markers = locate(spark, f"{escape_glob(parent)}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+    return [marker.partition("/")[0] for marker in matches(spark, parent, "*/_SUCCESS")]
 
 
 def input_files(rows: DataFrame) -> list[str]:

@@ -8,13 +8,12 @@ A landed table also has a folder into which others keep dropping files. A full w
 those it has absorbed, so they are not read again while the files that land later still are.
 """
 
-import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.schemas import TableSpec
@@ -22,11 +21,15 @@ from paperloom.sources import files
 
 # Reading resolves pending merges with a join; after this many, the table is rewritten.
 MAX_PENDING_MERGES = 32
+# A lookup opens every append of a clustered table; after this many, the table is rewritten.
+MAX_PENDING_APPENDS = 256
+# A lookup reads whole row groups, so those of a clustered table have at most this many rows.
+CLUSTERED_GROUP_ROWS = 8_192
 
 _NUMBER_DIGITS = 10
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
     """A finished write, as told by the name of its folder."""
 
     number: str
@@ -38,6 +41,10 @@ class _Write(NamedTuple):
     def folder(self) -> str:
         return "-".join(filter(None, self))
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.kind not in ("add", "merge")
+
 
 class Table:
     """A stored table. ``seed`` is the Parquet file or folder of its landed rows, if it has any."""
@@ -52,13 +59,6 @@ class Table:
     def exists(self) -> bool:
         return self.seed is not None or bool(self._writes())
 
-    def version(self) -> str:
-        """A digest that changes with every write and every landed file."""
-        names = [write.folder for write in self._writes()]
-        if self.seed:
-            names.extend(self._by_name(self._scan([self.seed])))
-        return hashlib.sha256("\n".join(names).encode()).hexdigest()
-
     def last_label(self) -> str | None:
         """The label of the newest write, if there is any write."""
         return next((write.label for write in reversed(self._writes())), None)
@@ -66,13 +66,24 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist yet."""
         snapshot, later = self._live_writes()
-        rows = self._base(snapshot)
-        if not later:
-            return rows
+        rows = self._base(snapshot, self._snapshot_folders(snapshot))
         merges = [write for write in later if write.kind == "merge"]
         if merges:
             rows = self._matching(rows, self._scan(self._paths(merges)), "left_anti")
-        return rows.unionByName(self._resolve(later, merges))
+        if later:
+            rows = rows.unionByName(self._resolve(later, merges))
+        return rows.filter(F.col(self.spec.required).isNotNull()) if self.spec.required else rows
+
+    def files(self, rows: DataFrame) -> dict[str, str]:
+        """The paths of the files behind a ``read``, by names that survive a move of the table."""
+        start = re.compile(rf".*/{re.escape(self.spec.name)}(?=/\d+-|\.parquet(/|$))")
+        return {path[start.match(path).end() :]: path for path in files.input_files(rows)}
+
+    def read_additions(self, some_files: Mapping[str, str], merged_too: bool) -> DataFrame | None:
+        """The rows in some of the ``files``, or None if any of those rewrites the table."""
+        kinds = {name.split("-")[1] for name in some_files if name.startswith("/")}
+        allowed = {"add", "merge"} if merged_too else {"add"}
+        return self._scan(list(some_files.values())) if kinds <= allowed else None
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The landed and the appended rows as a stream. Replacing or merging adds no events.
@@ -110,7 +121,10 @@ class Table:
         A label makes the write happen once: if the table already has a write with that label,
         ``rows`` are ignored and the rows of that earlier write are returned.
         """
-        return self._write_once(rows, "add", label)
+        stored = self._write_once(rows, "add", label)
+        if self.spec.cluster_by and len(self._live_writes()[1]) >= MAX_PENDING_APPENDS:
+            self.compact()
+        return stored
 
     def insert_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """``append`` the rows whose key is not stored yet; stored rows win."""
@@ -137,14 +151,14 @@ class Table:
         snapshot, _ = self._live_writes()
         return self._paths([write for write in self._writes() if snapshot and write < snapshot])
 
-    def _writes(self) -> list[_Write]:
+    def _writes(self) -> list[Write]:
         names = files.finished_folders(self.spark, self.path)
-        return sorted(_Write(*name.split("-", 3)) for name in names)
+        return sorted(Write(*name.split("-", 3)) for name in names)
 
-    def _live_writes(self) -> tuple[_Write | None, list[_Write]]:
+    def _live_writes(self) -> tuple[Write | None, list[Write]]:
         """The newest full snapshot, if any, and the writes after it."""
         writes = self._writes()
-        snapshot = max((write for write in writes if write.kind == "full"), default=None)
+        snapshot = max((write for write in writes if write.is_snapshot), default=None)
         return snapshot, [write for write in writes if snapshot is None or write > snapshot]
 
     def _by_name(self, landed: DataFrame) -> dict[str, str]:
@@ -152,19 +166,22 @@ class Table:
         seed_name = self.seed.rpartition("/")[2]
         return {path[path.rfind(f"/{seed_name}") :]: path for path in files.input_files(landed)}
 
-    def _absorbed_path(self, snapshot: _Write) -> str:
+    def _absorbed_path(self, snapshot: Write) -> str:
         return f"{self.path}/absorbed/{snapshot.folder}.txt"
 
-    def _base(self, snapshot: _Write | None) -> DataFrame:
-        """The snapshot, and the landed rows that it has not absorbed."""
+    def _snapshot_folders(self, snapshot: Write | None) -> list[str]:
+        return self._paths([snapshot] if snapshot else [])
+
+    def _base(self, snapshot: Write | None, folders: Sequence[str]) -> DataFrame:
+        """These folders of the snapshot, and the landed rows that it has not absorbed."""
         if not self.seed:
-            return self._scan(self._paths([snapshot] if snapshot else []))
+            return self._scan(folders)
         landed = self._landed_at_last_read = self._scan([self.seed])
         if snapshot is None:
             return landed
         absorbed = set(files.read_lines(self.spark, self._absorbed_path(snapshot)))
         newer = [path for name, path in self._by_name(landed).items() if name not in absorbed]
-        return self._scan(self._paths([snapshot])).unionByName(self._scan(newer))
+        return self._scan(folders).unionByName(self._scan(newer))
 
     def _write_once(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         earlier = next((write for write in self._writes() if label and write.label == label), None)
@@ -174,13 +191,12 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
             raise ValueError(f"A label is part of a folder name; {label!r} cannot be one.")
         number = max((int(write.number) for write in self._writes()), default=0) + 1
-        write = _Write(str(number).zfill(_NUMBER_DIGITS), kind, uuid.uuid4().hex[:8], label)
-        if kind == "full" and self.seed:
+        write = Write(str(number).zfill(_NUMBER_DIGITS), kind, uuid.uuid4().hex[:8], label)
+        if write.is_snapshot and self.seed:
             landed = self._landed_at_last_read or self._scan([self.seed])
             files.write_lines(self.spark, self._absorbed_path(write), self._by_name(landed))
-        writer = rows.selectExpr(
-            *(f"CAST(`{name}` AS {of}) AS `{name}`" for name, of in self.spec.columns.items())
-        ).write
+        casts = (f"CAST(`{name}` AS {of}) AS `{name}`" for name, of in self.spec.columns.items())
+        writer = self._writer(rows.selectExpr(*casts), kind)
         [folder] = self._paths([write])
         if kind == "add":
             # Streams do not look for the marker, so the folder gets its name only when it is done.
@@ -188,10 +204,17 @@ class Table:
             writer.parquet(staged)
             files.rename(self.spark, staged, folder)
         else:
-            writer.partitionBy(*(self.spec.partition_by if kind == "full" else ())).parquet(folder)
+            writer.parquet(folder)
         return self._scan([folder])
 
-    def _paths(self, writes: Sequence[_Write]) -> list[str]:
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        if order := self.spec.cluster_by:
+            # Rebalancing brings equal values together, but splits those that fill several files.
+            clustered = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+            return clustered.write.option("parquet.block.row.count.limit", CLUSTERED_GROUP_ROWS)
+        return rows.write.partitionBy(*(self.spec.partition_by if kind == "full" else ()))
+
+    def _paths(self, writes: Sequence[Write]) -> list[str]:
         return [f"{self.path}/{write.folder}" for write in writes]
 
     def _scan(self, paths: Sequence[str], *extra: str) -> DataFrame:
@@ -206,7 +229,7 @@ class Table:
         other_keys = others.select(*self.spec.key).alias("other")
         return rows.alias("kept").join(other_keys, same_key, how)
 
-    def _resolve(self, writes: Sequence[_Write], merges: Sequence[_Write]) -> DataFrame:
+    def _resolve(self, writes: Sequence[Write], merges: Sequence[Write]) -> DataFrame:
         """The rows of ``writes`` that no later one of ``merges`` has replaced."""
         merges = [merge for merge in merges if merge > writes[0]]
         if not merges:

@@ -1,12 +1,12 @@
 """The set of tables that a job works on."""
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.schemas import LANDED_TABLES, TableSpec
 from paperloom.session import configure
+from paperloom.sources.daily_table import DailyTable
 from paperloom.sources.scratch import temporary_folder
 from paperloom.sources.table import Table
 
@@ -31,7 +31,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         seed = f"{self.data_dir}/{spec.name}.parquet" if spec in LANDED_TABLES else None
-        return Table(self.spark, spec, f"{self.out_dir}/{spec.name}", seed)
+        kind = DailyTable if spec.expires_by else Table
+        return kind(self.spark, spec, f"{self.out_dir}/{spec.name}", seed)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -39,10 +40,5 @@ class Warehouse:
     def read_stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         return self.table(spec).read_stream(files_per_batch)
 
-    def version(self, *specs: TableSpec) -> str:
-        """A label for what is built from these tables, by which to tell when it is out of date."""
-        versions = "".join(self.table(spec).version() for spec in specs)
-        return f"from-{hashlib.sha256(versions.encode()).hexdigest()[:24]}"
-
     def checkpoint_path(self, stream_name: str) -> str:
         return f"{self.out_dir}/checkpoints/{stream_name}"

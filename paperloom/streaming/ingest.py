@@ -3,6 +3,7 @@
 "First" and "earlier" go by ``message_id`` within a batch and by batch order across batches, so
 message files must land in the order of their messages. Uniqueness is checked against the stored
 table rather than against stream state: it holds for good, and covers rows that other jobs wrote.
+The archive's ids are kept in hash buckets for that, of which a batch reads only its own.
 """
 
 from functools import partial
@@ -14,6 +15,7 @@ from paperloom import schemas
 from paperloom.operators import article_messages, collection, text_search
 from paperloom.operators.partitioning import flag_matches
 from paperloom.operators.ranking import first_per_key
+from paperloom.plans import derived
 from paperloom.sources.warehouse import Warehouse
 from paperloom.streaming import flows
 from paperloom.streaming.runner import ONCE, Flow, Pace, run_flows
@@ -72,7 +74,7 @@ def stream_unique_articles(
     def store(arrivals: DataFrame, label: str) -> None:
         quarantine.append(article_messages.invalid(arrivals), label)
         firsts = first_per_key(article_messages.valid(arrivals), ["id"], ["arrival"])
-        added = archive.insert_missing(firsts, label)
+        added = archive.append(derived.not_archived(warehouse, firsts), label)
         receipts.append(firsts.join(added, "id", "left_semi"), label)
 
     arrivals = article_messages.received_for_archive(_article_arrivals(warehouse, pace))
@@ -116,7 +118,8 @@ def stream_polls_to_archive(
 
     def store(published: DataFrame, label: str) -> None:
         published = published.withColumn("arrival", F.array("poll_id", "record_no"))
-        added = archive.insert_missing(first_per_key(published, ["id"], ["arrival"]), label)
+        firsts = first_per_key(published, ["id"], ["arrival"])
+        added = archive.append(derived.not_archived(warehouse, firsts), label)
         copies = published.groupBy("id").agg(first_poll, F.count("*").alias("copies"))
         receipts.append(flag_matches(copies, added.select("id"), "is_new"), label)
         preprints = text_search.watched(published).withColumnRenamed("id", "article_id")

@@ -32,8 +32,12 @@ TINY_LIMITS = {
     "engagement.PAIRS_PER_BLOCK": 150,
     "item_similarity.ARTICLES_PER_PIECE": 25,
     "item_similarity.LONG_HISTORY_COST": 2,
+    "lookups.MAX_PUSHED_BUCKETS": 30,
     "partitioning.MAX_BROADCAST_KEYS": 2,
     "profiles.MAX_BROADCAST_VECTORS": 10,
+    "shortlists.CODES_PER_TILE": 70,
+    "shortlists.KEYS_PER_BLOCK": 1_600,
+    "shortlists.MAX_BROADCAST_ITEMS": 10,
     "sparse_products.MAX_VALUES_PER_KEY": 800,
     "text_index.MAX_PUSHED_TERMS": 2,
     "vector_index.MAX_BROADCAST_CENTROIDS": 5,

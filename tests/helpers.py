@@ -85,6 +85,32 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def rows_scanned(frame) -> int:
+    """Run a query, and count the rows that its file scans could not pass over."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+def writes_of(out: str, spec=None) -> list[Path]:
+    """The folders of the finished writes of one table, or of all, oldest first."""
+    markers = Path(out, spec.name if spec else "").rglob("_SUCCESS")
+    return sorted(marker.parent for marker in markers)
+
+
+def last_written(out: str, spec) -> list[dict]:
+    return pq.read_table(writes_of(out, spec)[-1]).to_pylist()
+
+
 def only(rows: list[dict], *columns: str) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
 

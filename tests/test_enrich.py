@@ -100,8 +100,9 @@ def test_embeddings_put_a_subject_together(spark, data):
     rows = rows_of(enrich.embed_articles(spark, data.path))
 
     assert sorted(row["article_id"] for row in rows) == sorted(articles)
+    assert len(grouped(rows, "embedding_model")) <= 1
     for row in rows:
-        assert (row["embedding_model"], row["embedding_dims"]) == ("hashed-tfidf", 768)
+        assert (row["embedding_model"][:4], row["embedding_dims"]) == ("lsa-", 768)
         assert np.linalg.norm(row["embedding"]) == pytest.approx(1, abs=1e-6)
     labels = {key: label for key, row in articles.items() if (label := main_category(row))}
     labelled = {row["article_id"]: row["embedding"] for row in rows if row["article_id"] in labels}

@@ -63,6 +63,7 @@ def test_indexing_needs_no_shuffle(spark, capsys):
 def test_gold_shuffles_its_vectors_once(spark, sample, capsys):
     tables = (schemas.ARTICLES_RAW, schemas.ARTICLE_VECTORS, schemas.DOMAIN_TERMS)
     archive, vectors, terms = map(Warehouse(spark, sample.path).read, tables)
-    stages.gold(archive, vectors, terms, archive).explain("formatted")
+    extracted = archive.selectExpr("id", "keywords AS keywords_extracted")
+    stages.gold(archive, vectors, terms, extracted).explain("formatted")
     shuffled = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sum("embedding#" in columns for columns in shuffled) == 1

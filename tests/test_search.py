@@ -12,7 +12,14 @@ from paperloom.plans import enrich, search
 from paperloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import best, check_neighbours
-from tests.helpers import Tables, assert_same_rows, check_against_sql, grouped, rows_of
+from tests.helpers import (
+    Tables,
+    assert_same_rows,
+    check_against_sql,
+    grouped,
+    last_written,
+    rows_of,
+)
 
 HIT = ("query_id", "article_id", "similarity")
 
@@ -199,6 +206,13 @@ def test_update_vector_index(spark, data, tmp_path):
             assert row["is_new"] == (row["article_id"] not in first.get(model, {}))
 
 
+def test_offering_the_same_vectors_again_changes_no_answer(spark, sample, out):
+    first, second = (rows_of(search.update_vector_index(spark, sample.path, out)) for _ in range(2))
+    assert not any(row["is_new"] for row in grouped(second, "load_name")["initial"])
+    assert_same_rows(second, first)
+    assert last_written(out, schemas.VECTOR_INDEX) == []
+
+
 def test_personalised_search(spark, data):
     gold = {row["id"]: row for row in data.expected(enrich.gold_articles)}
     texts = [row for row in data.shared("clean_articles") if row["id"] in gold]

@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paperloom.operators import factorization, graphs, item_similarity, ranking, vector_index
+from paperloom.operators.neighbour_descent import mutual_neighbours
 from paperloom.operators.partitioning import TILE, lookup, spread, tile, tiled_join
-from paperloom.operators.vector_index import VectorIndex, mutual_neighbours, unseen_neighbours
+from paperloom.operators.vector_index import VectorIndex, unseen_neighbours
 from paperloom.operators.vector_means import mean_vectors
 from paperloom.operators.vector_search import largest_products, ranked
 from paperloom.plans import recommend
@@ -159,11 +160,13 @@ def test_the_vector_index_probes_as_far_as_the_data_needs(spark, small_cells, sp
     topics = spread_of_topics * random.normal(size=(20, 48))
     points, vectors = as_points(spark, np.tile(topics, (45, 1)) + random.normal(size=(900, 48)))
 
-    centroids = VectorIndex.build(points, depth=11).levels[0].centroids.collect()
+    index = VectorIndex.build(points, depth=11)
+    centroids = index.levels[0].centroids.collect()
     assert (centroids[0].probes > len(centroids) / 2) == (spread_of_topics == 0)
-    truth = brute_force.without_self(brute_force.cosines(vectors, vectors))
-    found = rows_of(mutual_neighbours(points, 10))
-    brute_force.check_neighbours(found, ("query_id", "item_id", "score"), truth, recall=0.95)
+    truth, columns = brute_force.cosines(vectors, vectors), ("query_id", "item_id", "score")
+    brute_force.check_neighbours(rows_of(index.search(points, 10)), columns, truth, recall=0.95)
+    found = rows_of(mutual_neighbours(index, 10))
+    brute_force.check_neighbours(found, columns, brute_force.without_self(truth), recall=0.95)
 
 
 def test_crowded_cells_are_split_again_in_every_model(spark, small_cells, monkeypatch):
@@ -195,7 +198,7 @@ def test_learned_tastes_score_a_falling_share_of_a_growing_catalogue(spark, smal
         catalogue, _ = as_points(spark, random.normal(size=(size, 6)))
         queries, items = factorization.for_cosine_search(readers, catalogue)
         index = VectorIndex.build(items, 10, queries)
-        pairs = index.probes(queries, 10).join(index.members, vector_index.CELL)
+        pairs = index.probes(index.coded(queries), 10).join(index.members, vector_index.CELL)
         shares.append(pairs.count() / (100 * size))
     assert shares[1] < 0.25 and shares[1] < shares[0] / 2
 
