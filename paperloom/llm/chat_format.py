@@ -80,6 +80,7 @@ def format_conversations(
     ``loss_spans`` holds the ``start`` (from 0) and ``length`` of each assistant text, in code
     points. A new ``part`` starts every ``turns_per_part`` turn numbers, so that an endless
     conversation is neither one task's work nor one example; in order, the parts make up the whole.
+    No turns give no rows.
 
     Turns go by their number, then by role and text, and a repeated row is rendered again. Turns
     without a number come last, in a null part. A null role or text counts as empty. Rows without a

@@ -288,7 +288,7 @@ def near_duplicate_groups(
     """``doc_id, n_shingles, component_id`` for each row.
 
     ``component_id`` is the smallest id that a chain of similar texts leads to, the row's own
-    included, and null for a row without an id. See the module for other odd rows.
+    included, and null for a row without an id. No rows give no rows; see the module for odd ones.
     """
     return _components(documents, _rule(words, threshold)).drop("checksum")
 

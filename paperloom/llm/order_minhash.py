@@ -73,7 +73,7 @@ def fingerprint(
 
     A k-mer is ``k`` bytes of the whole text in UTF-8. A shorter text is one k-mer, and a null text
     counts as empty. Equal texts have equal fingerprints, whatever else their rows hold. Other
-    columns stay; one called ``name`` is replaced.
+    columns stay; one called ``name`` is replaced. No rows give no rows.
     """
     if not 1 <= k <= 8 or order < 1 or tuples < 1:
         raise ValueError("A k-mer has 1 to 8 bytes, and there must be a tuple of at least one.")

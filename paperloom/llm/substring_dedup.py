@@ -268,7 +268,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
     There is one result per row, whatever its length. A null text stays null and has no words. A row
     without an id neither loses words nor makes others lose any. Rows that share an id are not
-    earlier than each other, just as repeats within one text stay.
+    earlier than each other, just as repeats within one text stay. No rows give no rows.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

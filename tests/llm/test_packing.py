@@ -1,6 +1,8 @@
 """Packing keeps every token, and places pieces as plain best-fit would."""
 
 import os
+import struct
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from paperloom.llm import packing
+from paperloom.llm import jobs, packing
 from tests.llm.plain import prose
 
 
@@ -87,3 +89,12 @@ def test_a_piece_knows_the_ids_before_it(documents):
 
 def test_no_documents_give_no_rows(documents):
     assert packing.pack_documents(documents([])).collect() == []
+
+
+def test_the_plan_of_the_sample_documents_names_their_ids(spark, sample, ids_of):
+    ids = {row["doc_id"]: [*ids_of(row["text"]), 2] for row in sample.rows("documents")}
+    pieces = jobs.packing_plan(spark, sample.path).collect()
+    assert sum(row.length for row in pieces) == sum(map(len, ids.values()))
+    for row in pieces:
+        packed = struct.pack(f"<{row.length}I", *ids[row.doc_id][row.start :][: row.length])
+        assert row.ids_crc32 == zlib.crc32(packed) and row.offset + row.length <= 1_024
