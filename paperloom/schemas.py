@@ -352,7 +352,7 @@ VECTOR_INDEX = TableSpec(
         # Of members only.
         digest=BIGINT,
         code=BINARY,
-        # Of centroids only.
+        # Of centroids. The size of a codeword is that of its model when it was learned.
         level=INT,
         size=BIGINT,
         probes=INT,

@@ -41,7 +41,7 @@ def test_a_file_landed_after_a_rewrite_is_read(
     tables = copy_of(awkward, tmp_path / "landed [files]")
     job(spark, tables.path, out)
     rewritten = tables.stored(spark, out, spec)
-    assert list((tmp_path / "out" / spec.name).glob("*-full-*"))
+    assert list((tmp_path / "out" / spec.name).glob("*-days-*" if spec.expires_by else "*-full-*"))
 
     tables.land(spec.name, [late])
     expected = [*rewritten, {**dict.fromkeys(spec.columns), **late}]
