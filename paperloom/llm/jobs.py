@@ -145,7 +145,6 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that learned from four fifths of the labels."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity_model(documents.join(labels, "doc_id").filter(~held_out(5)))
-    scored = score_toxicity(documents, model)
+    labels = read_table(spark, data_dir, "labels").filter(~held_out(5))
+    scored = score_toxicity(documents, train_toxicity_model(documents, labels))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")

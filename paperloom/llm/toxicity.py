@@ -31,9 +31,10 @@ SLOT_BITS = 22
 _SLOTS = 1 << SLOT_BITS
 _SLOTS_PER_ROW = 1 << 14
 
-# Where texts get their labels by a join, a Bloom filter of the labelled ids keeps the other texts
-# out of the shuffle. Spark holds that filter to 8 MB, so it need not shy away from many labels.
+# A Bloom filter of the labelled ids keeps the other texts out of their join. Spark holds it to
+# 8 MB, so it need not shy away from many labels. Ids are not hot, so no partition needs splitting.
 _SHUFFLE_ONLY_LABELLED = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
 }
@@ -178,24 +179,38 @@ def _regression(
     return ToxicityModel(slots[used], ratios[used], weights[used], fitted.intercept)
 
 
+def _distinct_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled text once per label. Copies are found by digest, so a text is shuffled once."""
+    text, is_label = F.coalesce("text", F.lit("")), F.col("label").isin(0, 1)
+    texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"))
+    marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).filter(is_label)
+    by_text = texts.drop("text").join(marks.distinct(), "doc_id").groupBy("digest", "label")
+    chosen = materialize(by_text.agg(F.min("doc_id").alias("doc_id"))).filter(is_label)
+    # Labels grow with the corpus, so they are not broadcast to the texts.
+    return texts.join(chosen.hint("merge"), ["doc_id", "digest"]).distinct().select("text", "label")
+
+
 def train_toxicity_model(
-    labelled: DataFrame, min_evidence: float = 10.83, min_lift: float = 3.0, penalty: float = 1.0
+    documents: DataFrame,
+    labels: DataFrame,
+    min_evidence: float = 10.83,
+    min_lift: float = 3.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
-    """Learn from the whole ``text`` of every row whose ``toxic`` is 0 or 1; others are ignored.
+    """Learn from the whole ``text`` of every ``doc_id`` whose ``toxic`` in ``labels`` is 0 or 1.
 
     An n-gram becomes a feature if it is ``min_lift`` times as common under one label as under the
     other, and its G statistic reaches ``min_evidence``, by default what chance gives once in a
     thousand. ``penalty`` weighs the size of the weights against the summed loss.
 
-    A null text is empty, and a text that is repeated under one label counts once. Without both
-    labels or without any feature, every text gets the smoothed share of toxic texts, which is a
-    third for an empty table.
+    Null ids and other labels are ignored, a null text is empty, and a text that is repeated under
+    one label counts once. Without both labels or without any feature, every text gets the smoothed
+    share of toxic texts, which is a third for an empty table.
     """
     label = F.col("label")
-    rows = labelled.select(F.coalesce("text", F.lit("")), F.col("toxic").try_cast("int"))
-    distinct = rows.toDF("text", "label").filter(label.isin(0, 1)).distinct()
-    with scratch_scope(labelled.sparkSession):
-        with session_settings(labelled.sparkSession, _SHUFFLE_ONLY_LABELLED):
+    with scratch_scope(documents.sparkSession):
+        distinct = _distinct_examples(documents, labels)
+        with session_settings(documents.sparkSession, _SHUFFLE_ONLY_LABELLED):
             examples, found = materialize_measuring(
                 distinct, clean=F.count_if(label == 0), toxic=F.count_if(label == 1)
             )

@@ -35,8 +35,11 @@ def labelled():
 @pytest.fixture(scope="module")
 def model(spark, labelled):
     ignored = [(said(1, 5, "kindly"), label) for label in (None, 2)] + labelled[:1] * 300
-    table = spark.createDataFrame(labelled + ignored, "text string, toxic int")
-    return train_toxicity_model(table.selectExpr("*", "1 AS label", "1 AS features"))
+    rows = [(number, *row) for number, row in enumerate(labelled + ignored)]
+    rows += [rows[1], (None, said(2, 5, "kindly"), 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    clashing = table.selectExpr("*", "1 AS label", "1 AS features", "1 AS digest")
+    return train_toxicity_model(clashing, clashing)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
@@ -89,6 +92,7 @@ def test_unseen_and_odd_texts(documents, model):
     ("labels", "score"), [([], 1 / 3), (["0"], 1 / 4), (["1", "1"], 1 / 2), (["0", "1"], 2 / 5)]
 )
 def test_too_few_examples_give_the_share_of_toxic_texts(documents, labels, score):
-    model = train_toxicity_model(documents([(1, None)] * len(labels), toxic=labels))
+    table = documents([(1, None)] * len(labels), toxic=labels)
+    model = train_toxicity_model(table, table)
     [row] = score_toxicity(documents({1: "anything"}), model).collect()
     assert (row.score, row.predicted) == (pytest.approx(score), score >= 0.5)
