@@ -1,20 +1,21 @@
 """Exact top-k search by inner product with vector-approximation files (Weber et al., 1998).
 
 Vectors are stored in blocks. Beside its exact vectors a block holds their approximations: for each
-component, which of 16 cells it lies in, two to a byte. The cells bound a query's score from above
-and below. A high upper bound on the score is what a low lower bound is for a distance.
+component, which of 256 cells it lies in, a byte in place of eight. The cells bound a query's score
+from above and below. A high upper bound on the score is what a low lower bound is for a distance.
 
-1. Every query scans the approximations of every block. Its k-th best lower bound is a score that
-   its results are sure to reach.
-2. A query goes only to the blocks in which an upper bound reaches that score. There, exact vectors
-   are read in the order of their bounds, until no further one can beat the k-th result.
+1. The approximations of a stripe of blocks stream past a group of queries. A query's k-th best
+   lower bound is a score that its results are sure to reach, and only the blocks in which an upper
+   bound reaches it are noted.
+2. A query goes to those few blocks. There, exact vectors are read in the order of their bounds,
+   until no further one can beat the k-th result.
 
-So only the approximations are copied for each group of queries, and no pairs of query and vector
-are shuffled, however many vectors are alike.
+So a query is copied once per stripe and not per block, and no pairs of query and vector are
+shuffled, however many vectors are alike.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.ragged import Ragged
 from paperloom.llm.tasks import Batches, Columns, grouped_by, groups_in, map_batches
-from paperloom.operators.partitioning import lookup, task_count
+from paperloom.operators.partitioning import lookup
 from paperloom.operators.ranking import top_k
 from paperloom.session import session_settings
 from paperloom.sources.scratch import materialize, materialize_measuring
 
-CELLS = 16
+CELLS = 256
 BLOCK_VECTORS = 4_096
+STRIPE_BLOCKS = 256
 GROUP_QUERIES = 8_192
 
 _QUERIES_AT_ONCE = 128
@@ -67,13 +69,12 @@ def _approximate(batches: Batches) -> Iterator[Columns]:
         exact = _matrix(rows["vector"])
         low, width = exact.min(axis=0), np.ptp(exact, axis=0) / CELLS
         cells = np.minimum((exact - low) // np.where(width > 0, width, 1), CELLS - 1)
-        paired = np.resize(cells.astype(np.uint8), ((cells.size + 1) // 2, 2))
         yield {
             "block": [block],
             "ids": [rows["vec_id"].to_numpy()],
             "low": [low],
             "width": [width],
-            "cells": [(paired[:, 0] * CELLS + paired[:, 1]).tobytes()],
+            "cells": [cells.astype(np.uint8).tobytes()],
             "exact": [exact.tobytes()],
         }
 
@@ -99,8 +100,7 @@ class _Block:
     def __init__(self, row: pa.StructScalar):
         self.ids, low, width = (row[name].values.to_numpy() for name in ("ids", "low", "width"))
         self.shape, self._row = (len(self.ids), len(low)), row
-        paired = np.frombuffer(row["cells"].as_buffer(), np.uint8)
-        cells = np.resize(np.column_stack(divmod(paired, CELLS)), self.shape)
+        cells = np.frombuffer(row["cells"].as_buffer(), np.uint8).reshape(self.shape)
         self._centres = low + (cells + 0.5) * width
         self._radii = width / 2 + _ROUNDING * (np.abs(low) + CELLS * width)
 
@@ -132,56 +132,62 @@ class _Block:
         return rows, scores
 
 
-def _visit(
-    queries: DataFrame,
-    blocks: DataFrame,
-    answer: Callable[[_Block, pa.RecordBatch, np.ndarray], Columns],
-    schema: str,
-) -> DataFrame:
-    """Stream the queries of each ``(block, group)`` past the copy of the block that it has."""
-
-    def run(batches: Batches) -> Iterator[Columns]:
-        for _, group in groups_in(batches, "visit"):
-            block = None
-            for rows in group:
-                if rows["stored"][0].is_valid:
-                    block, rows = _Block(rows["stored"][0]), rows[1:]
-                for start in range(0, len(rows) if block else 0, _QUERIES_AT_ONCE):
-                    some = rows[start : start + _QUERIES_AT_ONCE]
-                    yield answer(block, some, _matrix(some["vector"], block.shape[1]))
-
-    content = F.struct(*blocks.drop("block", "group").columns).alias("stored")
-    both = queries.unionByName(blocks.select("block", "group", content), allowMissingColumns=True)
-    visits = both.withColumn("visit", F.shiftleft("block", 32) + F.col("group"))
-    return map_batches(grouped_by(visits, "visit", F.col("stored").isNull()), run, schema)
+def _meetings(queries: DataFrame, blocks: DataFrame, place: str, blocks_first: bool) -> DataFrame:
+    """The queries and the ``stored`` blocks of each ``place`` and ``group``, one kind ahead."""
+    content = F.struct(*blocks.drop("group").columns).alias("stored")
+    both = queries.unionByName(blocks.select(place, "group", content), allowMissingColumns=True)
+    numbered = both.withColumn("meeting", F.shiftleft(place, 32) + F.col("group"))
+    return grouped_by(numbered, "meeting", F.col("stored").isNull() == blocks_first)
 
 
 def _scan_approximations(
-    file: ApproximationFile, queries: DataFrame, groups: int, k: int
+    file: ApproximationFile, queries: DataFrame, count: int, k: int
 ) -> DataFrame:
-    """For each query and block, the ``k`` best lower bounds and the best upper bound."""
-
-    def answer(block: _Block, rows: pa.RecordBatch, vectors: np.ndarray) -> Columns:
-        lower, upper = block.bounds(rows["query_id"].to_numpy(), vectors)
-        depth = min(k, lower.shape[1])
-        return {
-            "query": rows["query"],
-            "block": rows["block"],
-            "lower": list(np.partition(lower, -depth, axis=1)[:, -depth:]),
-            "upper": upper.max(axis=1),
-        }
-
-    def each_below(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    tasks = task_count(queries.sparkSession)
+    """The ``k`` best lower bounds and the best upper bound of each query in blocks that matter."""
+
+    def promising(stored: pa.StructScalar, asking: pa.Table, sure: np.ndarray) -> Iterator[Columns]:
+        block = _Block(stored)
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            vectors = _matrix(asking["vector"][some].combine_chunks(), block.shape[1])
+            lower, upper = block.bounds(asking["query_id"][some].to_numpy(), vectors)
+            depth, highest = min(k, lower.shape[1]), upper.max(axis=1)
+            lower = np.partition(lower, -depth, axis=1)[:, -depth:]
+            sure[some] = np.sort(np.hstack([sure[some], lower]), axis=1)[:, -k:]
+            noted = np.flatnonzero(highest >= sure[some, 0])
+            yield {
+                "query": asking["query"][some].to_numpy()[noted],
+                "block": np.full(len(noted), stored["block"].as_py()),
+                "lower": list(lower[noted]),
+                "upper": highest[noted],
+            }
+
+    def scan(batches: Batches) -> Iterator[Columns]:
+        for _, meeting in groups_in(batches, "meeting"):
+            group, sure = [], None
+            for rows in meeting:
+                ahead = rows["stored"].null_count
+                if sure is None:
+                    group.append(rows[:ahead])
+                if sure is None and ahead < len(rows):
+                    sure = np.full((sum(map(len, group)), k), -np.inf)
+                for stored in rows["stored"][ahead:]:
+                    yield from promising(stored, pa.Table.from_batches(group), sure)
+
+    def each_below(stop: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stop - 1)))
+
+    stripes = math.ceil(file.count / STRIPE_BLOCKS)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    groups = math.ceil(max(count / GROUP_QUERIES, cores / stripes))
     grouped = queries.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups)))
-    return _visit(
-        grouped.repartition(tasks).withColumn("block", each_below(file.count)),
-        file.blocks.drop("exact").withColumn("group", each_below(groups)),
-        answer,
-        "query long, block long, lower array<double>, upper double",
+    striped = file.blocks.drop("exact").withColumn("stripe", F.col("block") % stripes)
+    copies = (
+        grouped.withColumn("stripe", each_below(stripes)),
+        striped.withColumn("group", each_below(groups)),
     )
+    schema = "query long, block long, lower array<double>, upper double"
+    return map_batches(_meetings(*copies, "stripe", blocks_first=False), scan, schema)
 
 
 def _read_exact(
@@ -189,9 +195,9 @@ def _read_exact(
 ) -> DataFrame:
     """The ``k`` best vectors of each ``wanted`` pair of query and block, as far as they matter."""
 
-    def answer(block: _Block, rows: pa.RecordBatch, vectors: np.ndarray) -> Columns:
+    def answer(block: _Block, rows: pa.RecordBatch) -> Columns:
+        vectors, sure = _matrix(rows["vector"], block.shape[1]), rows["sure"].to_numpy()
         _, upper = block.bounds(rows["query_id"].to_numpy(), vectors)
-        sure = rows["sure"].to_numpy()
         best, scores = block.best(vectors, upper, sure, k)
         query, place = np.nonzero(np.isfinite(scores) & (scores >= sure[:, None]))
         return {
@@ -201,15 +207,23 @@ def _read_exact(
             "score": scores[query, place],
         }
 
+    def read(batches: Batches) -> Iterator[Columns]:
+        for _, meeting in groups_in(batches, "meeting"):
+            for rows in meeting:
+                if rows["stored"][0].is_valid:
+                    block, rows = _Block(rows["stored"][0]), rows[1:]
+                for start in range(0, len(rows), _QUERIES_AT_ONCE):
+                    yield answer(block, rows[start : start + _QUERIES_AT_ONCE])
+
     crowds = wanted.groupBy("block").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("groups"))
     visitors = lookup(wanted, crowds, ["block"]).join(queries, "query")
     every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-    return _visit(
+    copies = (
         visitors.withColumn("group", F.pmod(F.xxhash64("query"), "groups")),
         file.blocks.join(crowds, "block").withColumn("group", every_group),
-        answer,
-        "query long, query_id long, vec_id long, score double",
     )
+    schema = "query long, query_id long, vec_id long, score double"
+    return map_batches(_meetings(*copies, "block", blocks_first=True), read, schema)
 
 
 def search(file: ApproximationFile, queries: DataFrame, k: int) -> DataFrame:

@@ -36,9 +36,10 @@ def test_the_sample_embeddings_against_sql(spark, sample):
 
 
 @pytest.mark.parametrize("k", [1, 20])
-def test_many_blocks_with_ties_and_a_third_of_copies(spark, monkeypatch, k):
+def test_many_blocks_with_ties_and_a_third_of_copies(spark, cluster_like, monkeypatch, k):
     monkeypatch.setattr(vector_approximation, "BLOCK_VECTORS", 70)
     monkeypatch.setattr(vector_approximation, "GROUP_QUERIES", 15)
+    monkeypatch.setattr(vector_approximation, "STRIPE_BLOCKS", 4)
     chance = np.random.default_rng(k)
     matrix = chance.integers(-3, 4, (600, 7)) * chance.integers(1, 30, (600, 1)) * 1.0
     matrix[::3], matrix[7] = matrix[1], 0
@@ -46,6 +47,26 @@ def test_many_blocks_with_ties_and_a_third_of_copies(spark, monkeypatch, k):
     assert found(spark, vectors, vectors[::7], k) == plain(vectors, vectors[::7], k)
 
 
+def test_queries_visit_few_blocks_and_read_few_vectors(spark, monkeypatch):
+    read_exact, visits, reads = vector_approximation._read_exact, [], []
+
+    def counted(file, queries, wanted, k):
+        stored = file.blocks.toArrow().to_struct_array()
+        blocks = {row["block"].as_py(): vector_approximation._Block(row) for row in stored}
+        visits.extend(wanted.join(queries, "query").collect())
+        for row in visits:
+            _, upper = blocks[row.block].bounds(np.array([row.query_id]), np.array([row.vector]))
+            reads.append((upper >= row.sure).sum() + vector_approximation._READS_AT_ONCE)
+        return read_exact(file, queries, wanted, k)
+
+    monkeypatch.setattr(vector_approximation, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(vector_approximation, "_read_exact", counted)
+    matrix = np.random.default_rng(0).normal(0, 900, (8_000, 32)).round()
+    vectors = list(enumerate(matrix.tolist()))
+    assert found(spark, vectors, vectors[:20], 5) == plain(vectors, vectors[:20], 5)
+    assert len(visits) < 0.15 * 20 * 80 and sum(reads) < 0.03 * 20 * 8_000
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [-1.0, 1e12, 5.0])]
     unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
