@@ -23,8 +23,9 @@ from paperloom.sources import files
 MAX_PENDING_MERGES = 32
 # A lookup opens every append of a clustered table; after this many, the table is rewritten.
 MAX_PENDING_APPENDS = 256
-# A lookup reads whole row groups, so those of a clustered table have at most this many rows.
-CLUSTERED_GROUP_ROWS = 8_192
+# A lookup of many keys reads whole row groups and one of few keys whole pages, so a clustered table
+# has this many rows in a group and pages in a group.
+CLUSTERED_GROUP_ROWS, PAGES_PER_GROUP = 8_192, 32
 
 _NUMBER_DIGITS = 10
 
@@ -211,7 +212,11 @@ class Table:
         if order := self.spec.cluster_by:
             # Rebalancing brings equal values together, but splits those that fill several files.
             clustered = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
-            return clustered.write.option("parquet.block.row.count.limit", CLUSTERED_GROUP_ROWS)
+            limits = {
+                "parquet.block.row.count.limit": CLUSTERED_GROUP_ROWS,
+                "parquet.page.row.count.limit": CLUSTERED_GROUP_ROWS // PAGES_PER_GROUP,
+            }
+            return clustered.write.options(**limits)
         return rows.write.partitionBy(*(self.spec.partition_by if kind == "full" else ()))
 
     def _paths(self, writes: Sequence[Write]) -> list[str]:
