@@ -1,27 +1,14 @@
 """Reader tastes learned by implicit matrix factorisation (Hu, Koren and Volinsky, 2008)."""
 
-import math
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.engagement import PAIR
-from paperloom.operators.partitioning import lookup
-from paperloom.operators.ranking import numbered, top_k
+from paperloom.operators.least_squares import implicit_factors
+from paperloom.operators.ranking import top_k
 from paperloom.operators.recommenders import as_recommendations
 from paperloom.operators.vector_index import unseen_neighbours
-from paperloom.sources.scratch import materialize, materialize_measuring
-
-_PAIRS_PER_BLOCK = 2_000_000
-_MIN_BLOCKS = 4
-
-
-def _numbers(pairs: DataFrame) -> DataFrame:
-    """The ``position`` of each reader and article on its ``side``, because ALS needs integers."""
-    ends = F.map_from_arrays(F.lit(list(PAIR)), F.array(*PAIR))
-    distinct = pairs.select(F.explode(ends).alias("side", "id")).distinct()
-    return materialize(numbered(distinct, ["side"], ["id"]))
+from paperloom.sources.scratch import materialize
 
 
 def _squared_length() -> Column:
@@ -58,35 +45,15 @@ def recommend(
     Candidates come from a vector index. A score is the product as a share of the most that the
     reader could give any article.
     """
-    numbers, observed = _numbers(pairs), pairs.select(*PAIR, "weight")
-
-    def numbers_of(side: str) -> DataFrame:
-        return numbers.filter(F.col("side") == side).select("id", "position")
 
-    def as_points(factors: DataFrame, side: str) -> DataFrame:
-        named = factors.toDF("position", "vector").join(numbers_of(side), "position")
+    def as_points(factors: DataFrame) -> DataFrame:
         vector = F.col("vector").cast("array<double>")
-        return materialize(named.select(F.lit("als").alias("model"), "id", vector))
+        return materialize(factors.select(F.lit("als").alias("model"), "id", vector))
 
-    for side, name in zip(PAIR, ("user", "item")):
-        observed = lookup(observed, numbers_of(side).toDF(side, name), [side])
-    observed, measured = materialize_measuring(
-        observed.select("user", "item", F.log1p("weight").alias("rating")), rows=F.count("*")
-    )
     scored = pairs.select(*PAIR, F.col("weight").alias("score")).limit(0)
-    if measured["rows"]:
-        blocks = max(_MIN_BLOCKS, math.ceil(measured["rows"] / _PAIRS_PER_BLOCK))
-        model = ALS(
-            rank=rank,
-            maxIter=iterations,
-            regParam=regularization,
-            implicitPrefs=True,
-            alpha=confidence,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=seed,
-        ).fit(observed)
-        points = map(as_points, (model.userFactors, model.itemFactors), PAIR)
+    if not pairs.isEmpty():
+        observed = pairs.withColumn("confidence", confidence * F.log1p("weight"))
+        points = map(as_points, implicit_factors(observed, rank, iterations, regularization, seed))
         best = unseen_neighbours(*for_cosine_search(*points), pairs.select(*PAIR), k)
         scored = as_recommendations(best).select(*PAIR, "score")
     by_exact_score = top_k(scored, ["user_id"], [F.desc("score"), "article_id"], k)

@@ -32,6 +32,8 @@ TINY_LIMITS = {
     "engagement.PAIRS_PER_BLOCK": 150,
     "item_similarity.ARTICLES_PER_PIECE": 25,
     "item_similarity.LONG_HISTORY_COST": 2,
+    "least_squares.MAX_PAIRS_PER_KEY": 25,
+    "least_squares.PAIRS_PER_BLOCK": 150,
     "lookups.MAX_PUSHED_BUCKETS": 30,
     "partitioning.MAX_BROADCAST_KEYS": 2,
     "profiles.MAX_BROADCAST_VECTORS": 10,
