@@ -116,6 +116,37 @@ def test_crawlers_cost_no_pair_per_two_articles(spark, tmp_path, monkeypatch):
     assert unordered_pairs < 60 * len(articles)
 
 
+@pytest.mark.parametrize("values_per_key", [10**6, 900], ids=["in blocks", "some hot articles"])
+def test_pairs_are_cut_in_their_block_despite_a_crawler(spark, monkeypatch, values_per_key):
+    monkeypatch.setattr(item_similarity, "LONG_HISTORY_COST", 2)
+    monkeypatch.setattr("paperloom.operators.sparse_products.MAX_VALUES_PER_KEY", values_per_key)
+    random, k = np.random.default_rng(7), 5
+    shares = np.array([0.9, 0.6, 0.5, *[0.15] * 50])[:, None]
+    weights = random.integers(1, 4, (53, 300)) * (random.random((53, 300)) < shares)
+    weights[3:, 280:] = 0
+    rows = [(f"u{u}", f"a{a:03}", float(weights[u, a])) for u, a in zip(*weights.nonzero())]
+    cut, emitted = item_similarity.top_of_product, []
+
+    def counting(*arguments):
+        emitted.append((best := cut(*arguments)).count())
+        return best
+
+    monkeypatch.setattr(item_similarity, "top_of_product", counting)
+    pairs = spark.createDataFrame(rows, "user_id string, article_id string, weight double")
+    found = sorted(item_similarity.item_neighbours(pairs, k).collect())
+
+    unit = weights / np.linalg.norm(weights, axis=0).clip(min=1)
+    cosines, shared = unit.T @ unit, np.sign(weights).T @ np.sign(weights)
+    np.fill_diagonal(cosines, 0)
+    best = np.argsort(-np.floor(cosines * 1e6 + 0.5), kind="stable")[:, :k]
+    assert found == sorted(
+        (f"a{a:03}", f"a{b:03}", place + 1, pytest.approx(cosines[a, b]), shared[a, b])
+        for (a, place), b in np.ndenumerate(best)
+        if cosines[a, b]
+    )
+    assert 0 < sum(emitted) <= 300 * (k + 1) < np.count_nonzero(weights[3:].T @ weights[3:]) / 20
+
+
 def test_neighbours_of_hot_articles_are_exact(spark, awkward, cluster_like, monkeypatch):
     monkeypatch.setattr(item_similarity, "LONG_HISTORY_COST", 10_000)
     check_against_sql(recommend.item_neighbours, spark, awkward)
