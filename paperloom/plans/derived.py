@@ -53,6 +53,9 @@ def _stands_still(follower: Follower, source: TableSpec) -> bool:
 # For each clustered copy: its source, and the columns that give its ``bucket`` and its ``day``.
 _COPIES = {
     schemas.ARCHIVE_KEYS.name: (ARTICLES_RAW, {"bucket": "id"}),
+    schemas.INTERACTION_KEYS.name: (schemas.INTERACTIONS, {"bucket": "id"}),
+    schemas.USER_KEYS.name: (schemas.APP_USERS, {"bucket": "id"}),
+    schemas.KEYWORDS_BY_ID.name: (ARTICLES_RAW, {"bucket": "id"}),
     schemas.ARTICLES_BY_ID.name: (ARTICLES_RAW, {"bucket": "id"}),
     schemas.VECTORS_BY_ID.name: (ARTICLE_VECTORS, {"bucket": "article_id"}),
     schemas.INTERACTIONS_BY_READER.name: (
@@ -63,9 +66,15 @@ _COPIES = {
 }
 
 
-def clustered_copy(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """A copy of a table in which ``lookups`` find rows by key or time."""
+def clustered_copy(warehouse: Warehouse, spec: TableSpec, owner: str = "") -> DataFrame:
+    """A copy of a table in which ``lookups`` find rows by key or time.
+
+    A table has one writer at a time, so a stream that may run beside other users of the copy names
+    itself as ``owner`` and gets its own.
+    """
     source, origins = _COPIES[spec.name]
+    if owner:
+        spec = replace(spec, name=f"{spec.name}_for_{owner}")
     makers = {"bucket": lookups.bucket_of, "day": utc_day}
     added = {name: makers[name](F.col(origin)) for name, origin in origins.items()}
     follower = Follower(warehouse, spec, source)
@@ -82,10 +91,16 @@ def clustered_copy(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return table.read()
 
 
+def by_key(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, owner: str = "") -> DataFrame:
+    """The rows of a ``clustered_copy`` for one column of keys. Only their buckets are read."""
+    _, origins = _COPIES[spec.name]
+    return lookups.with_keys(clustered_copy(warehouse, spec, owner), keys.toDF(origins["bucket"]))
+
+
 def not_archived(warehouse: Warehouse, articles: DataFrame) -> DataFrame:
-    """The articles whose ``id`` the archive lacks. Only the buckets of their ids are read."""
-    keys = clustered_copy(warehouse, schemas.ARCHIVE_KEYS)
-    return articles.join(lookups.with_keys(keys, articles.select("id")), "id", "left_anti")
+    """The articles whose ``id`` the archive lacks."""
+    archived = by_key(warehouse, schemas.ARCHIVE_KEYS, articles.select("id"))
+    return articles.join(archived, "id", "left_anti")
 
 
 # Keywords and gold
@@ -156,10 +171,8 @@ def refresh_gold(warehouse: Warehouse, arrived: DataFrame | None = None) -> Data
         touched = materialize(touched.union(arrived).distinct())
 
     def needed(copy: TableSpec) -> DataFrame:
-        source, origins = _COPIES[copy.name]
-        if touched is None:
-            return warehouse.read(source)
-        return lookups.with_keys(clustered_copy(warehouse, copy), touched.toDF(origins["bucket"]))
+        source, _ = _COPIES[copy.name]
+        return warehouse.read(source) if touched is None else by_key(warehouse, copy, touched)
 
     rows = stages.gold(
         stages.check_archive(needed(schemas.ARTICLES_BY_ID))[0],

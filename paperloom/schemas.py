@@ -314,6 +314,11 @@ ARTICLE_CATALOG = TableSpec(
 ARCHIVE_KEYS = TableSpec(
     "lookup/article_ids", dict(bucket=INT, id=STRING), key=("id",), cluster_by=("bucket",)
 )
+INTERACTION_KEYS = replace(ARCHIVE_KEYS, name="lookup/interaction_ids")
+USER_KEYS = replace(ARCHIVE_KEYS, name="lookup/user_ids")
+KEYWORDS_BY_ID = replace(
+    ARCHIVE_KEYS, name="lookup/keywords", columns=dict(**ARCHIVE_KEYS.columns, keywords=STRINGS)
+)
 ARTICLES_BY_ID = TableSpec(
     "lookup/articles", dict(bucket=INT, **ARTICLES_RAW.columns), key=("id",), cluster_by=("bucket",)
 )
@@ -444,7 +449,10 @@ EVALUATION_RESULTS = TableSpec(
 # Tables kept current by streams
 
 LIVE_PROFILES = TableSpec(
-    "live_profiles", dict(**USER_PROFILES.columns, last_event_at=TIMESTAMP), key=("user_id",)
+    "live_profiles",
+    dict(bucket=INT, **USER_PROFILES.columns, last_event_at=TIMESTAMP),
+    key=("user_id",),
+    cluster_by=("bucket",),
 )
 LEADING_TOPICS = TableSpec(
     "changes/leading_topics", dict(user_id=STRING, kind=STRING, entry=STRING, score=BIGINT)

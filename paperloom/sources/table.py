@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.schemas import TableSpec
+from paperloom.schemas import BIGINT, TableSpec
 from paperloom.sources import files
 
 # Reading resolves pending merges with a join; after this many, the table is rewritten.
@@ -131,7 +131,7 @@ class Table:
         """``append`` the rows whose key is not stored yet; stored rows win."""
         if self.exists():
             # Narrowing the stored keys first lets few new rows be broadcast to a large table.
-            taken = self._matching(self.read(), rows, "left_semi")
+            taken = self._matching(self._in_range_of(rows), rows, "left_semi")
             rows = self._matching(rows, taken, "left_anti")
         return self.append(rows, label)
 
@@ -229,6 +229,17 @@ class Table:
         rows = self.spark.read.schema(self.spec.schema).parquet(*map(files.escape_glob, paths))
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), *extra)
 
+    def _in_range_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, less those whose numbered keys lie outside the range of ``rows``.
+
+        Polls and messages are numbered as they arrive, so Parquet passes over all older ones.
+        """
+        stored = self.read()
+        for key in (F.col(name) for name in self.spec.key if self.spec.columns[name] == BIGINT):
+            lowest, highest = rows.agg(F.min(key.cast(BIGINT)), F.max(key.cast(BIGINT))).first()
+            stored = stored.filter(key.isNull() | key.between(lowest, highest))
+        return stored
+
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         same_key = [F.expr(f"kept.`{name}` <=> other.`{name}`") for name in self.spec.key]
         other_keys = others.select(*self.spec.key).alias("other")
