@@ -12,9 +12,9 @@ own occurrence left out of the counts, as if it were new. Scoring leaves the mod
 text's score does not depend on which texts are scored beside it.
 
 No two contexts share their counts, so the model grows with the corpus and stays in a Spark table.
-Tasks read it in shards of the grams that agree in the three bytes before their last. A shard thus
-has all occurrences of its contexts of three bytes or more. The shorter contexts, whose number the
-alphabet limits, travel with the tasks.
+Tasks read it in shards of the grams that agree in the two bytes before their last, so a shard has
+all occurrences of its contexts of two bytes or more. A fixed number of the widest such contexts are
+split by a third byte. Only their counts, and those of shorter contexts, travel with the tasks.
 
 The model reads a text's words with A-Z in lower case, each followed by a space, and an end mark.
 """
@@ -49,6 +49,9 @@ END_MARK = 0x0A
 FREQUENT_BITS = 20
 # A task holds about this many grams at once.
 SHARD_GRAMS = 1_000_000
+# So many contexts of two bytes are split over shards. At most 512 counts travel for each of them,
+# and 131,584 for all shorter contexts: 19 MB in all, whatever the corpus holds.
+SPLIT_CONTEXTS = 2_048
 
 # The inputs are a predictor per order from 0, one for the current word, and a constant.
 _INPUTS = ORDER + 3
@@ -59,12 +62,9 @@ _MAP_STEPS = 24
 _PRIOR_COUNT = 0.1
 _DAMPING = 10.0
 _GRAMS_AT_ONCE = 4_096
-_SHARD_ORDER = 3
 _CACHE_BITS = 22
 _BATCH_BYTES = 3 << 20
 _COUNTED = np.dtype([("gram", "u8"), ("count", "i8")])
-# Per predictor, the sorted keys of its contexts below ``_SHARD_ORDER`` and their counts.
-_ShortContexts = list[tuple[np.ndarray, np.ndarray]]
 
 # For each byte and each of its bits from the highest: the bit, and the bits before it behind a 1.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -101,8 +101,17 @@ def _keys(grams: np.ndarray) -> Iterator[np.ndarray]:
         yield (length << 48 | history >> (64 - 8 * length) << 8 | byte).view(np.int64)
 
 
-def _is_short(keys: np.ndarray) -> np.ndarray:
-    return keys < _SHARD_ORDER << 48
+def _is_short(keys: np.ndarray, is_split: np.ndarray) -> np.ndarray:
+    """Whether each key's context may occur in several shards."""
+    return (keys < 2 << 48) | (keys < 3 << 48) & is_split[(keys >> 8).astype(np.uint16)]
+
+
+@dataclass(frozen=True)
+class _ShortContexts:
+    """Which contexts of two bytes are split, and per predictor the short keys with their counts."""
+
+    is_split: np.ndarray
+    counts: list[tuple[np.ndarray, np.ndarray]]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,10 +145,12 @@ class _Predictor:
 def _predictors(shard: np.ndarray, short: _ShortContexts) -> list[_Predictor]:
     """Predictors with the whole corpus's counts for any gram that belongs in the shard."""
     predictors = []
-    for keys, everywhere in zip(_keys(shard["gram"]), short):
-        is_long = ~_is_short(keys)
+    for keys, everywhere in zip(_keys(shard["gram"]), short.counts):
+        is_long = ~_is_short(keys, short.is_split)
         own = _summed(keys[is_long], shard["count"][is_long])
-        predictors.append(_Predictor(*map(np.concatenate, zip(everywhere, own))))
+        places = np.searchsorted(own[0], everywhere[0])
+        merged = (np.insert(local, places, shared) for local, shared in zip(own, everywhere))
+        predictors.append(_Predictor(*merged))
     return predictors
 
 
@@ -208,7 +219,7 @@ class ContextMixer:
         short, weights, refinements = self.slots.short, self.weights, self.refinements
         wanted, measured = materialize_measuring(grams.select("gram").distinct(), rows=F.count("*"))
         cores = grams.sparkSession.sparkContext.defaultParallelism
-        shards = _shards(self.slots.grams + measured["rows"], at_least=cores)
+        shards = _shards(self.slots.grams + measured["rows"], short.is_split, at_least=cores)
 
         def costs(some: np.ndarray, predictors: list[_Predictor]) -> np.ndarray:
             predicted = _Predictions(some, predictors)
@@ -370,28 +381,41 @@ def _few_at_once(grams: np.ndarray) -> Iterator[np.ndarray]:
     return (grams[at : at + _GRAMS_AT_ONCE] for at in range(0, len(grams), _GRAMS_AT_ONCE))
 
 
-def _shards(grams: int, at_least: int = 1) -> Buckets:
-    """Buckets for so many grams, chosen by their context of ``_SHARD_ORDER`` bytes."""
+def _shards(grams: int, is_split: np.ndarray, at_least: int = 1) -> Buckets:
+    """Buckets for so many grams, chosen by a context of two bytes, or three where that is split."""
     count = max(at_least, math.ceil(grams / SHARD_GRAMS))
+    ignored = np.where(is_split, 0, 0xFF).astype(np.uint8)
 
     def shard_of(counted: np.ndarray) -> np.ndarray:
-        return scaled(mix(counted["gram"] << 8 >> (64 - 8 * _SHARD_ORDER)), count)
+        context = counted["gram"] << 8 >> 40
+        return scaled(mix(context | ignored[context >> 8]), count)
 
     return Buckets(_COUNTED, count, shard_of)
 
 
+def _widest_contexts(counted: DataFrame) -> np.ndarray:
+    """For every two bytes, whether they are among the ``SPLIT_CONTEXTS`` that most grams have."""
+    grams = counted.select(F.explode("grams").alias("gram"))
+    widths = grams.groupBy(F.shiftright("gram", 40).bitwiseAND(0xFFFF).alias("context")).count()
+    widest = widths.orderBy(F.desc("count"), "context").take(SPLIT_CONTEXTS)
+    return np.isin(np.arange(1 << 16), [row["context"] for row in widest])
+
+
 def _short_contexts(counted: DataFrame) -> _ShortContexts:
+    is_split = _widest_contexts(counted)
+
     def in_task(batches: Batches) -> Iterator[Columns]:
         for chunk in in_chunks(_counted_records(batches)):
             for predictor, keys in enumerate(_keys(chunk["gram"])):
-                is_short = _is_short(keys)
+                is_short = _is_short(keys, is_split)
                 keys, counts = _summed(keys[is_short], chunk["count"][is_short])
                 yield {"predictor": np.full(len(keys), predictor), "key": keys, "count": counts}
 
     partial = map_batches(counted, in_task, "predictor long, key long, count long")
     sums = partial.groupBy("predictor", "key").sum("count").toArrow().sort_by("key")
     predictors, keys, counts = (column.to_numpy() for column in sums.columns)
-    return [(keys[predictors == each], counts[predictors == each]) for each in range(_INPUTS - 1)]
+    chosen = (predictors == each for each in range(_INPUTS - 1))
+    return _ShortContexts(is_split, [(keys[own], counts[own]) for own in chosen])
 
 
 def _frequent_count(counted: DataFrame, max_grams: int) -> int:
@@ -419,7 +443,7 @@ def train_context_mixer(documents: DataFrame, frequent_bits: int = FREQUENT_BITS
     """
     counted, measured = materialize_measuring(count_grams(documents), grams=F.sum(F.size("grams")))
     grams, short = measured["grams"] or 0, _short_contexts(counted)
-    shards = _shards(grams)
+    shards = _shards(grams, short.is_split)
 
     def learn(shard: np.ndarray) -> Columns:
         learner, predictors = _OnlineLearner(), _predictors(shard, short)

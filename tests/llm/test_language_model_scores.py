@@ -83,9 +83,13 @@ def test_the_model_is_a_distribution_that_prefers_text_like_its_corpus(documents
     assert bits[10] < 0.95 * untaught.costs(text_grams(pa.array([unseen])).values).mean()
 
 
-@pytest.mark.parametrize("options", [{}, {"frequent_bits": 8}, {"frequent_bits": 0}])
-def test_every_context_keeps_its_own_counts(documents, monkeypatch, options):
+@pytest.mark.parametrize(
+    ("options", "split"),
+    [({}, 2_048), ({"frequent_bits": 8}, 2_048), ({"frequent_bits": 0}, 2_048), ({}, 20)],
+)
+def test_every_context_keeps_its_own_counts(documents, monkeypatch, options, split):
     monkeypatch.setattr(context_mixing, "SHARD_GRAMS", 2_000)
+    monkeypatch.setattr(context_mixing, "SPLIT_CONTEXTS", split)
 
     def noise(seed: int) -> str:
         """Made-up junk in which nearly every long context is new."""
@@ -106,6 +110,16 @@ def test_every_context_keeps_its_own_counts(documents, monkeypatch, options):
     assert [row.score for row in scored] == pytest.approx(expected)
 
 
+def test_few_counts_travel_however_varied_the_text(documents, monkeypatch):
+    monkeypatch.setattr(context_mixing, "SPLIT_CONTEXTS", 4)
+    # Made-up junk that holds nearly all 46,656 sequences of three of these characters.
+    alphabet = "abcdefghijklmnopqrstuvwxyz0123456789"
+    junk = {n: "".join(random.Random(n).choices(alphabet, k=20_000)) for n in range(10)}
+    short = train_context_mixer(documents(junk)).slots.short
+    assert short.is_split.sum() == 4
+    assert sum(len(keys) for keys, _ in short.counts) < 2_000
+
+
 def test_the_job_against_plain_word_counts(spark, documents, tmp_path, monkeypatch):
     monkeypatch.setattr(word_frequencies, "MAX_FREQUENT_WORDS", 40)
     rows = ODD_ROWS + [(n, " ".join(prose(n, 50))) for n in range(5, 80)]
