@@ -3,10 +3,12 @@
 This is MaxScore (Turtle and Flood, 1995) as joins. The best postings of each term, its champions,
 give a search a score to beat. Its terms are then ordered by the most they can add. An article can
 only beat that score if the strongest term it holds, together with all weaker terms at their best,
-reaches it. Terms for which no posting can, usually the common ones, are merely looked up.
+reaches it. Terms for which every posting can are read in full, and so are terms with fewer postings
+than those. The others, usually the common ones, are merely looked up for the articles that are
+still in the race. So a term costs a search about the lesser of its postings and the candidates.
 
 ``impacts`` has a row ``(term, article_id, impact)`` for what a term adds to an article's score,
-which must be positive. A search is a sorted array of distinct ``terms``.
+which must be positive.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,56 +19,104 @@ from paperloom.operators.partitioning import lookup
 from paperloom.operators.ranking import top_scores
 from paperloom.sources.scratch import materialize
 
-# A term's postings are joined in this many tiers of impact, so that a search meets only the upper.
+# A term's postings are joined in up to this many tiers of impact, so a search meets only the upper.
 TIERS = 32
 
+_PAIR = ("search", "article_id")
 
-def _per_term(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("term", F.explode("terms"))
 
+def _weighted() -> Column:
+    return (F.col("weight") * F.col("impact")).alias("score")
 
-def _best_of(candidates: DataFrame, impacts: DataFrame, k: int) -> DataFrame:
-    """Each search's ``k`` best candidates by their whole scores."""
-    pairs = _per_term(candidates.select("terms", "article_id").distinct())
-    parts = lookup(pairs, impacts, ["term", "article_id"])
-    scores = parts.groupBy("terms", "article_id").agg(F.sum("impact").alias("score"))
-    return top_scores(scores, ["terms"], "article_id", k)
 
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
 
-def _contenders(bars: DataFrame, ceilings: DataFrame, impacts: DataFrame) -> DataFrame:
-    """The pairs of search and article whose score may reach the search's ``bar``.
 
-    The weakest term brings none: an article with only that term loses to the term's champions.
+def _best_of(candidates: DataFrame, missing: DataFrame, impacts: DataFrame, k: int) -> DataFrame:
+    """Each search's ``k`` best candidates, once its ``missing`` terms are added to their scores."""
+    known = materialize(candidates.select(*_PAIR, "score"))
+    asked = lookup(known.drop("score"), missing.select("search", "term", "weight"), ["search"])
+    found = lookup(asked, impacts, ["term", "article_id"]).select(*_PAIR, _weighted())
+    return top_scores(_summed(known.union(found)), ["search"], "article_id", k)
+
+
+def _planned(wanted: DataFrame, bars: DataFrame, k: int) -> DataFrame:
+    """How each search treats each of its terms, given the ``bar`` that its results must reach.
+
+    A term ``is_read`` in full, or else brings only the articles with the ``needed`` impact. An
+    article stays in the race if the terms that are read give it at least ``enough``.
     """
-    by_strength = Window.partitionBy("terms").orderBy("ceiling", "term")
-    weaker = F.sum("ceiling").over(by_strength.rowsBetween(Window.unboundedPreceding, -1))
-    essential = (
-        lookup(_per_term(bars), ceilings, ["term"])
-        .withColumn("needed", F.greatest(F.col("bar") - weaker - TIE_MARGIN, F.lit(0.0)))
-        .withColumn("is_weakest", weaker.isNull())
-        .filter("NOT is_weakest AND needed <= ceiling")
+    search = Window.partitionBy("search")
+    weaker_terms = search.orderBy("best", "term").rowsBetween(Window.unboundedPreceding, -1)
+    weaker, bar = F.sum("best").over(weaker_terms), F.col("bar") - TIE_MARGIN
+    shortfall = F.greatest(bar - F.coalesce(weaker, F.lit(0.0)), F.lit(0.0))
+    essential = F.sum(F.when(F.col("needed") == 0, F.col("postings")).otherwise(0)).over(search)
+    unread = F.sum(F.when(F.col("is_read"), 0.0).otherwise(F.col("best"))).over(search)
+    return (
+        wanted.join(bars, "search", "left")
+        .fillna({"bar": 0.0})
+        .withColumn("best", F.col("weight") * F.col("ceiling"))
+        .withColumns({"needed": shortfall / F.col("weight"), "is_weakest": weaker.isNull()})
+        .withColumn("is_read", F.col("postings") <= k + essential)
+        .withColumn("enough", bar - unread)
+        .withColumn("needed", F.when(F.col("is_read"), 0.0).otherwise(F.col("needed")))
     )
 
+
+def _met(plans: DataFrame, champions: DataFrame, impacts: DataFrame, k: int) -> DataFrame:
+    """A row for each search and posting with the ``needed`` impact.
+
+    An article with only the weakest term loses to that term's champions, so those will do for it.
+    """
+
     def tier(impact: str) -> Column:
-        return F.floor(F.col(impact) / F.col("ceiling") * TIERS)
+        tiers = F.least(F.lit(TIERS), F.floor(F.col("postings") / k))
+        return F.floor(F.col(impact) / F.col("ceiling") * tiers)
 
-    least = essential.groupBy("term", "ceiling").agg(F.min("needed").alias("least"))
+    by_champions, kept = F.col("is_weakest") & ~F.col("is_read"), ("weight", "is_read", "enough")
+    reaching = plans.filter("needed <= ceiling")
+    scanning = reaching.filter(~by_champions)
+    least = scanning.groupBy("term", "ceiling", "postings").agg(F.min("needed").alias("least"))
     strong = lookup(impacts, least, ["term"]).filter("impact >= least")
     offered = strong.select("term", tier("impact").alias("tier"), "article_id", "impact")
     tiers = F.explode(F.sequence(tier("needed"), tier("ceiling"))).alias("tier")
-    wanted = essential.select("terms", "term", "needed", tiers)
-    return lookup(offered, wanted, ["term", "tier"]).filter("impact >= needed")
+    wanted = scanning.select("search", "term", "needed", *kept, tiers)
+    scanned, listed = (
+        rows.filter("impact >= needed").select(*_PAIR, "impact", *kept)
+        for rows in (
+            lookup(offered, wanted, ["term", "tier"]),
+            lookup(reaching.filter(by_champions), champions, ["term"]),
+        )
+    )
+    return scanned.union(listed)
 
 
-def top_sums(searches: DataFrame, impacts: DataFrame, k: int) -> DataFrame:
-    """``(terms, article_id, rank, score)``: exactly the ``top_scores`` of all summed impacts.
+def top_weighted_sums(wanted: DataFrame, impacts: DataFrame, k: int) -> DataFrame:
+    """``(search, article_id, rank, score)``: exactly the ``top_scores`` of all weighted sums.
 
-    The impacts are read several times and should be cheap to read.
+    ``wanted`` has a row ``(search, term, weight)`` for each distinct term of a search. Weights are
+    at least 1, and unless all are 1, impacts are whole millionths: a term then ranks its articles
+    alike under every weight. The impacts are read several times and should be cheap to read.
     """
     champions = materialize(top_scores(impacts, ["term"], "article_id", k, "impact"))
-    leaders = materialize(_best_of(lookup(_per_term(searches), champions, ["term"]), impacts, k))
-    # A search with fewer than k leaders has already met every posting of its terms.
-    bars = leaders.filter(F.col("rank") == k).select("terms", F.col("score").alias("bar"))
-    ceiling = (F.col("impact") + TIE_MARGIN).alias("ceiling")
-    contenders = _contenders(bars, champions.filter("rank = 1").select("term", ceiling), impacts)
-    return _best_of(leaders.unionByName(contenders, allowMissingColumns=True), impacts, k)
+    lists = impacts.groupBy("term").agg(
+        F.count("*").alias("postings"), (F.max("impact") + TIE_MARGIN).alias("ceiling")
+    )
+    partial = _summed(lookup(wanted, champions, ["term"]).select(*_PAIR, _weighted()))
+    promising = top_scores(partial, ["search"], "article_id", 2 * k)
+    leaders = _best_of(promising.withColumn("score", F.lit(0.0)), wanted, impacts, k)
+    bars = leaders.filter(F.col("rank") == k).select("search", F.col("score").alias("bar"))
+    plans = materialize(_planned(lookup(wanted, lists, ["term"]), bars, k))
+
+    read = F.sum(F.when(F.col("is_read"), _weighted()).otherwise(0.0)).alias("score")
+    racing = _met(plans, champions, impacts, k).groupBy(*_PAIR, "enough").agg(read)
+    return _best_of(racing.filter("score >= enough"), plans.filter("NOT is_read"), impacts, k)
+
+
+def top_sums(searches: DataFrame, impacts: DataFrame, k: int) -> DataFrame:
+    """``top_weighted_sums`` for searches that are sorted arrays of distinct, equal ``terms``."""
+    wanted = searches.select(
+        F.col("terms").alias("search"), F.explode("terms").alias("term"), F.lit(1.0).alias("weight")
+    )
+    return top_weighted_sums(wanted, impacts, k).withColumnRenamed("search", "terms")

@@ -23,6 +23,9 @@ _MARKER = ""
 # Up to this many query terms are pushed into the scan of the index as a filter.
 MAX_PUSHED_TERMS = 2_000
 
+# How slowly repeats of a term stop counting in BM25, and how much a text's length holds them back.
+K1, B = 1.2, 0.75
+
 
 def _digest() -> Column:
     return F.xxhash64(*(F.coalesce(name, F.lit("")) for name in FIELDS))
@@ -84,6 +87,16 @@ def term_statistics(index_rows: DataFrame) -> DataFrame:
     )
 
 
+def rarity(filled: Column, holding: Column) -> Column:
+    """BM25's weight for a term that ``holding`` of ``filled`` texts have."""
+    return F.log(1 + (filled - holding + 0.5) / (holding + 0.5))
+
+
+def saturation(tf: Column, relative_length: Column, k1: float = K1, b: float = B) -> Column:
+    """BM25's weight for ``tf`` occurrences in a text of that many times the mean length."""
+    return tf * (k1 + 1) / (tf + k1 * (1 - b + b * relative_length))
+
+
 def _impacts(index_rows: DataFrame, k1: float, b: float) -> DataFrame:
     """What each term adds to each article's score, which is the same for every query."""
     per_field = (
@@ -91,22 +104,21 @@ def _impacts(index_rows: DataFrame, k1: float, b: float) -> DataFrame:
         .groupBy("field")
         .agg(F.count("*").alias("filled"), F.avg("field_length").alias("mean_length"))
     )
-    holding, tf = F.col("articles"), F.col("tf")
     rarities = (
         term_statistics(index_rows)
         .join(F.broadcast(per_field), "field")
-        .withColumn("idf", F.log(1 + (F.col("filled") - holding + 0.5) / (holding + 0.5)))
+        .withColumn("idf", rarity(F.col("filled"), F.col("articles")))
     )
-    saturation = tf + k1 * (1 - b + b * F.col("field_length") / F.col("mean_length"))
+    saturated = saturation(F.col("tf"), F.col("field_length") / F.col("mean_length"), k1, b)
     return (
         lookup(postings(index_rows), rarities, ["field", "term"])
         .groupBy("term", "article_id")
-        .agg(F.sum(F.col("idf") * tf * (k1 + 1) / saturation).alias("impact"))
+        .agg(F.sum(F.col("idf") * saturated).alias("impact"))
     )
 
 
 def bm25(
-    index_rows: DataFrame, queries: DataFrame, k: int, k1: float = 1.2, b: float = 0.75
+    index_rows: DataFrame, queries: DataFrame, k: int, k1: float = K1, b: float = B
 ) -> DataFrame:
     """Each query's best articles by BM25 (Robertson and Zaragoza, 2009), summed over fields.
 

@@ -151,6 +151,12 @@ def article_keywords(warehouse: Warehouse) -> DataFrame:
     return rank_keywords(warehouse)
 
 
+def keyword_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``article_keywords``, and the term counts and frequency deltas that they come from."""
+    lists = article_keywords(warehouse)
+    return lists, warehouse.read(schemas.TERM_COUNTS), _term_frequencies(warehouse)
+
+
 def refresh_gold(warehouse: Warehouse, arrived: DataFrame | None = None) -> DataFrame:
     """Gold, after making again each row whose article, vectors or stored keywords have changed.
 

@@ -11,6 +11,7 @@ from paperloom import schemas
 from paperloom.operators import (
     article_messages,
     graphs,
+    keyword_search,
     reports,
     selection,
     serving,
@@ -305,6 +306,14 @@ def related_articles(
     return neighbours.toDF("embedding_model", "article_id", "neighbour_id", "rank", "similarity")
 
 
+def similar_by_text(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 10
+) -> DataFrame:
+    """Give every valid article, embedded or not, the articles that best match its keywords."""
+    stored = derived.keyword_tables(Warehouse(spark, data_dir, out_dir))
+    return keyword_search.similar_articles(*stored, k)
+
+
 def citation_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each archived article's influence in the citation graph."""
     return graphs.citation_rank(Warehouse(spark, data_dir, out_dir).read(schemas.ARTICLES_RAW))
