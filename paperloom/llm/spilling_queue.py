@@ -1,67 +1,108 @@
 """A priority queue for one task that keeps a bounded number of entries in memory."""
 
 import heapq
+import itertools
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Generator, Iterable, Iterator
+from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+# This many runs of one level are merged into one run of the next.
+FAN_IN = 16
+
 _ENTRIES_PER_READ = 1_024
 
 
-class SpillingQueue(ExitStack):
+class _Run(NamedTuple):
+    """A sorted file: its smallest unread entry and the ``rest``. Paths break ties between heads."""
+
+    head: tuple
+    path: str
+    level: int
+    rest: Generator[tuple, None, None]
+
+
+def _as_batches(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    entries = iter(entries)
+    while some := list(itertools.islice(entries, _ENTRIES_PER_READ)):
+        yield pa.record_batch({str(place): values for place, values in enumerate(zip(*some))})
+
+
+class SpillingQueue(AbstractContextManager):
     """Tuples, smallest first. Once ``capacity`` are held, they become a sorted run in ``folder``.
 
-    Runs are merged as they are read back. Their names are unique, so a retried task never meets
-    those of a lost one, and the queue removes them when its ``with`` block ends.
+    Runs are merged level by level, so open files and their buffers grow only with the logarithm of
+    the entries. Their names are unique, so a retried task never meets those of a lost one. The
+    queue removes each run once it is read, and the remaining ones when its ``with`` block ends.
     """
 
     def __init__(self, folder: str, capacity: int):
-        super().__init__()
         self._folder, self._capacity = folder, capacity
         self._held: list[tuple] = []
-        self._runs: list[tuple[tuple, int, Iterator[tuple]]] = []
+        self._runs: list[_Run] = []
+        self._files: dict[str, FileSystem] = {}
+
+    def __exit__(self, *failure) -> None:
+        for run in self._runs:
+            run.rest.close()
+        for path in list(self._files):
+            self._remove(path)
 
     def push(self, entry: tuple) -> None:
         heapq.heappush(self._held, entry)
         if len(self._held) >= self._capacity:
-            self._advance(self._written(sorted(self._held)))
+            self._add_run(sorted(self._held), 0)
             self._held = []
 
     def pop_through(self, key: tuple) -> Iterator[tuple]:
         """Take out, in order, the entries whose leading values are at most ``key``."""
         while True:
-            if self._runs and (not self._held or self._runs[0][0] < self._held[0]):
-                if self._runs[0][0][: len(key)] > key:
+            if self._runs and (not self._held or self._runs[0].head < self._held[0]):
+                if self._runs[0].head[: len(key)] > key:
                     return
-                entry, _, run = heapq.heappop(self._runs)
+                run = heapq.heappop(self._runs)
                 self._advance(run)
-                yield entry
+                yield run.head
             elif self._held and self._held[0][: len(key)] <= key:
                 yield heapq.heappop(self._held)
             else:
                 return
 
-    def _advance(self, run: Iterator[tuple]) -> None:
-        if (head := next(run, None)) is not None:
-            heapq.heappush(self._runs, (head, id(run), run))
+    def _advance(self, run: _Run) -> None:
+        if (head := next(run.rest, None)) is None:
+            self._remove(run.path)
+        else:
+            heapq.heappush(self._runs, run._replace(head=head))
+
+    def _add_run(self, entries: Iterable[tuple], level: int) -> None:
+        path = self._write(entries)
+        self._advance(_Run((), path, level, self._read(path)))
+        peers = [run for run in self._runs if run.level == level]
+        if len(peers) >= FAN_IN:
+            self._runs = sorted(run for run in self._runs if run.level != level)
+            unread = (itertools.chain([run.head], run.rest) for run in peers)
+            self._add_run(heapq.merge(*unread), level + 1)
+            for run in peers:
+                self._remove(run.path)
 
-    def _written(self, entries: list[tuple]) -> Iterator[tuple]:
+    def _write(self, entries: Iterable[tuple]) -> str:
         file_system, folder = FileSystem.from_uri(self._folder)
-        path = f"{folder}/run-{uuid.uuid4().hex}"
-        table = pa.table({str(place): values for place, values in enumerate(zip(*entries))})
+        path, batches = f"{folder}/run-{uuid.uuid4().hex}", _as_batches(entries)
+        first = next(batches)
         with file_system.open_output_stream(path) as file:
-            self.callback(file_system.delete_file, path)
-            with pa.ipc.new_stream(file, table.schema) as writer:
-                writer.write_table(table, _ENTRIES_PER_READ)
-
-        def read_back() -> Iterator[tuple]:
-            with file_system.open_input_stream(path) as stored:
-                for batch in pa.ipc.open_stream(stored):
-                    yield from zip(*batch.to_pydict().values())
-
-        run = read_back()
-        self.callback(run.close)
-        return run
+            self._files[path] = file_system
+            with pa.ipc.new_stream(file, first.schema) as writer:
+                for batch in itertools.chain([first], batches):
+                    writer.write_batch(batch)
+        return path
+
+    def _read(self, path: str) -> Generator[tuple, None, None]:
+        with self._files[path].open_input_stream(path) as stored:
+            for batch in pa.ipc.open_stream(stored):
+                yield from zip(*batch.to_pydict().values())
+
+    def _remove(self, path: str) -> None:
+        self._files.pop(path).delete_file(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm import prefix_trie as module
 from paperloom.llm.prefix_trie import prefix_trie
-from paperloom.llm.spilling_queue import SpillingQueue
+from paperloom.llm.spilling_queue import FAN_IN, SpillingQueue
 from tests.llm import plain
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -90,3 +90,27 @@ def test_the_queue_equals_a_heap_and_removes_its_runs(tmp_path, capacity):
         assert any(tmp_path.iterdir()) == (capacity < 6_000)
         assert list(queue.pop_through((now + 900,))) == sorted(heap)
     assert not any(tmp_path.iterdir())
+
+
+def test_many_spills_keep_few_files_and_read_ones_go_at_once(tmp_path):
+    chance, most_files = random.Random(0), 0
+    entries = [(chance.randrange(500), chance.randbytes(1)) for _ in range(3 * 5 * FAN_IN**2 + 99)]
+    with SpillingQueue(tmp_path.as_uri(), 5) as queue:
+        for entry in entries:
+            queue.push(entry)
+            most_files = max(most_files, len(list(tmp_path.iterdir())))
+        assert list(queue.pop_through((500,))) == sorted(entries)
+        assert not any(tmp_path.iterdir())
+    assert FAN_IN < most_files < 3 * FAN_IN
+
+
+def test_a_failed_attempt_removes_only_its_own_runs(tmp_path):
+    entries = [(number,) for number in range(100)]
+    with SpillingQueue(tmp_path.as_uri(), 3) as other:
+        with pytest.raises(RuntimeError), SpillingQueue(tmp_path.as_uri(), 3) as failing:
+            for entry in reversed(entries):
+                other.push(entry)
+                failing.push(entry)
+            raise RuntimeError("stopped by the test")
+        assert list(other.pop_through((100,))) == entries
+        assert not any(tmp_path.iterdir())
