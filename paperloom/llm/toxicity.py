@@ -1,8 +1,9 @@
 """A linear classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-A text's features say which hashed n-grams its words hold. Each is worth the log of how much
-likelier toxic texts are to hold it than others, and a logistic regression on those values learns
-how far to trust it (Wang and Manning, 2012). Counts and regression cover all labelled texts.
+A text's features say which hashed n-grams its words hold, and which of those recur. Each is worth
+the log of how much likelier toxic texts are to have it than others, and a logistic regression on
+those values learns how far to trust it (Wang and Manning, 2012). Counts and regression cover all
+labelled texts.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperloom.llm.hashing import hash_spans, mix, scaled
-from paperloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from paperloom.llm.ragged import Ragged, offsets_of, ranges, run_offsets, run_starts
 from paperloom.llm.tasks import Batches, Columns, map_batches, resized, with_computed
 from paperloom.llm.words import split_words
 from paperloom.operators.partitioning import spread
@@ -27,6 +28,9 @@ from paperloom.sources.scratch import materialize, materialize_measuring, scratc
 
 GRAM_CHARS = (3, 4, 5, 6, 7)
 SLOT_BITS = 22
+# A long text holds most n-grams by chance. One recurs if the text's distinct words hold it at least
+# twice, and at least once for every so many of them.
+WORDS_PER_RECURRENCE = 128
 
 _SLOTS = 1 << SLOT_BITS
 _SLOTS_PER_ROW = 1 << 14
@@ -54,13 +58,30 @@ def _grams(words: pa.Array) -> Ragged:
     return Ragged(scaled(hashes, _SLOTS).astype(np.int32), offsets_of(fitting)[bounds])
 
 
-def _as_sets(rows: Ragged) -> Ragged:
-    """Each row's distinct values, ascending."""
+def _sorted_keys(rows: Ragged) -> np.ndarray:
+    """Each value with the number of its row in the upper half, ascending."""
     keys = np.repeat(np.arange(len(rows)) << 32, rows.lengths)
     keys |= rows.values
     keys.sort()
+    return keys
+
+
+def _as_sets(keys: np.ndarray, rows: int) -> Ragged:
+    """Each row's distinct values, from ``_sorted_keys``."""
     keys = keys[run_starts(keys)]
-    return Ragged(keys.astype(np.int32), np.searchsorted(keys, np.arange(len(rows) + 1) << 32))
+    return Ragged(keys.astype(np.int32), np.searchsorted(keys, np.arange(rows + 1) << 32))
+
+
+def _with_recurring(keys: np.ndarray, distinct_words: np.ndarray) -> np.ndarray:
+    """The keys of the texts' n-grams, and for each that recurs also that of the slot beside it."""
+    offsets = run_offsets(run_starts(keys))
+    counts = np.diff(offsets)
+    repeated = np.flatnonzero(counts > 1)
+    twice = keys[offsets[repeated]]
+    recurring = twice[counts[repeated] * WORDS_PER_RECURRENCE >= distinct_words[twice >> 32]]
+    keys = np.concatenate([keys[offsets[:-1]], recurring ^ 1])
+    keys.sort(kind="stable")
+    return keys
 
 
 def held_features(texts: pa.Array, numbers: np.ndarray | None = None) -> Ragged:
@@ -69,10 +90,15 @@ def held_features(texts: pa.Array, numbers: np.ndarray | None = None) -> Ragged:
     distinct, spelled_as = words.distinct()
     by_word = _grams(distinct)
     if numbers is not None:
-        numbered = numbers[by_word.values]
-        by_word = Ragged(numbered, by_word.offsets).keep(numbered >= 0)
-    used = _as_sets(Ragged(spelled_as, words.offsets))
-    return _as_sets(by_word.take(used.values).merged(used.offsets))
+        by_word = by_word.keep((numbers[by_word.values] >= 0) | (numbers[by_word.values ^ 1] >= 0))
+    used = _as_sets(_sorted_keys(Ragged(spelled_as, words.offsets)), len(texts))
+    keys = _sorted_keys(by_word.take(used.values).merged(used.offsets))
+    keys = _with_recurring(keys, used.lengths)
+    held = _as_sets(keys, len(texts))
+    if numbers is None:
+        return held
+    numbered = numbers[held.values]
+    return Ragged(numbered, held.offsets).keep(numbered >= 0)
 
 
 def _labelled_features(

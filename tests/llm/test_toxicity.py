@@ -20,10 +20,12 @@ def said(seed: int, words: int, *inserted: str) -> str:
     return " ".join([*prose(seed, words), *inserted, *prose(-seed, 3)])
 
 
-def plain_grams(text: str | None) -> set[str]:
-    framed = [regex.sub(r"[^\pL\pM\pN]+", " ", f" {word.lower()} ") for word in words_of(text)]
-    sizes = toxicity.GRAM_CHARS
-    return {word[at : at + n] for word in framed for n in sizes for at in range(len(word) - n + 1)}
+def plain_grams(text: str | None) -> set:
+    words, sizes = set(words_of(text)), toxicity.GRAM_CHARS
+    framed = [regex.sub(r"[^\pL\pM\pN]+", " ", f" {word.lower()} ") for word in words]
+    grams = (word[at : at + n] for word in framed for n in sizes for at in range(len(word) - n + 1))
+    counts, often = Counter(grams), max(2, len(words) / toxicity.WORDS_PER_RECURRENCE)
+    return counts.keys() | {(gram, "recurs") for gram, count in counts.items() if count >= often}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,7 @@ def test_features_are_the_character_grams_of_words(monkeypatch):
     # With this many slots, no two of these grams share one.
     monkeypatch.setattr(toxicity, "_SLOTS", 2**31)
     texts = [None, "", "a", "Ab, ab!", "ÉÉé 😀 x-y z", "-- --", said(1, 200), said(2, 200)]
+    texts += ["abcd abcd", "abcd abce", *(said(seed, 2_000) for seed in (3, 4))]
     held = held_features(pa.array(texts))
     slots, grams = [set(held[row]) for row in range(len(texts))], list(map(plain_grams, texts))
     assert [len(a & b) for a in slots for b in slots] == [len(a & b) for a in grams for b in grams]
@@ -75,6 +78,18 @@ def test_ratios_and_scores_against_plain_counts(documents, labelled, model):
         assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
+def test_a_stem_that_every_text_holds_tells_by_recurring(documents):
+    def text(seed: int, toxic: int) -> str:
+        return said(seed, 40, *(f"{INSULTS[0]}{seed * 7 + n}" for n in range(4 if toxic else 1)))
+
+    labels = [int(seed % 4 == 0) for seed in range(160)]
+    rows = [(seed, text(seed, label)) for seed, label in enumerate(labels)]
+    table = documents(rows, toxic=list(map(str, labels)))
+    model = train_toxicity_model(table, table.filter("doc_id < 120"))
+    found = score_toxicity(table.filter("doc_id >= 120"), model).collect()
+    assert [row.predicted for row in sorted(found)] == labels[120:]
+
+
 def test_unseen_and_odd_texts(documents, model):
     cases = {
         **{said(900, 40, f"{insult.upper()}s!"): 1 for insult in INSULTS},
