@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperloom import schemas
 from paperloom.operators import article_messages, articles, arxiv, collection, pubmed, stages
+from paperloom.plans import derived
 from paperloom.settings import DEFAULT_AS_OF
 from paperloom.sources.job_log import logged_stage, new_job_id, report_delivery
 from paperloom.sources.scratch import materialize_measuring
@@ -90,7 +91,7 @@ def polls_to_silver(
         newcomers = collection.newcomers(published, archive.read())
     with logged_stage(warehouse, job_id, "silver"):
         silver = stages.silver(newcomers, job_id, as_of)
-        warehouse.table(schemas.ARTICLES_SILVER).insert_missing(silver)
+        derived.insert_missing(warehouse, schemas.SILVER_KEYS, silver)
         archive.append(newcomers)
     return silver.select(
         "id", "source", "poll_id", "copies", "text_combined", "publication_date", "collected_at"

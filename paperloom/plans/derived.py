@@ -55,6 +55,9 @@ _COPIES = {
     schemas.ARCHIVE_KEYS.name: (ARTICLES_RAW, {"bucket": "id"}),
     schemas.INTERACTION_KEYS.name: (schemas.INTERACTIONS, {"bucket": "id"}),
     schemas.USER_KEYS.name: (schemas.APP_USERS, {"bucket": "id"}),
+    schemas.SILVER_KEYS.name: (schemas.ARTICLES_SILVER, {"bucket": "id"}),
+    schemas.ANSWER_KEYS.name: (schemas.ANSWER_RECEIPTS, {"bucket": "id"}),
+    schemas.MATCH_KEYS.name: (schemas.QUERY_MATCHES, {"bucket": "article_id"}),
     schemas.KEYWORDS_BY_ID.name: (ARTICLES_RAW, {"bucket": "id"}),
     schemas.ARTICLES_BY_ID.name: (ARTICLES_RAW, {"bucket": "id"}),
     schemas.VECTORS_BY_ID.name: (ARTICLE_VECTORS, {"bucket": "article_id"}),
@@ -103,6 +106,22 @@ def not_archived(warehouse: Warehouse, articles: DataFrame) -> DataFrame:
     return articles.join(archived, "id", "left_anti")
 
 
+def insert_missing(
+    warehouse: Warehouse, keys: TableSpec, rows: DataFrame, label: str = ""
+) -> DataFrame:
+    """``Table.insert_missing`` into the source of a copy of ``keys``, which are never null.
+
+    Text keys come in no order that a range could use, so only the buckets of ``rows`` are read.
+    """
+    source, origins = _COPIES[keys.name]
+    table = warehouse.table(source)
+    if table.exists():
+        rows = materialize(rows)
+        stored = by_key(warehouse, keys, rows.select(origins["bucket"]))
+        rows = rows.join(stored, list(source.key), "left_anti")
+    return table.append(rows, label)
+
+
 # Keywords and gold
 
 

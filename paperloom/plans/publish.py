@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paperloom import schemas
 from paperloom.operators import article_messages, articles, audit, imports, interaction_messages
 from paperloom.operators.partitioning import flag_matches
+from paperloom.plans import derived
 from paperloom.settings import ARTICLE_TOPIC, DEFAULT_AS_OF
 from paperloom.sources.files import escape_glob
 from paperloom.sources.job_log import report_delivery
@@ -68,7 +69,7 @@ def import_articles(
     sent, unsent = offered.filter(is_sent), offered.filter(~is_sent).fillna({"reason": "too_large"})
     warehouse.table(schemas.PUBLISHED_ARTICLES).insert_missing(imports.messages(sent, origin))
     warehouse.table(schemas.QUARANTINED_IMPORTS).insert_missing(unsent)
-    added = warehouse.table(schemas.ARTICLES_RAW).insert_missing(sent)
+    added = derived.insert_missing(warehouse, schemas.ARCHIVE_KEYS, sent)
     report_delivery(warehouse, origin, counts)
     outcome = F.when(F.col("added"), "imported").when(is_sent, "duplicate")
     return flag_matches(offered, added.select("id"), "added").select(

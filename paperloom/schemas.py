@@ -316,6 +316,14 @@ ARCHIVE_KEYS = TableSpec(
 )
 INTERACTION_KEYS = replace(ARCHIVE_KEYS, name="lookup/interaction_ids")
 USER_KEYS = replace(ARCHIVE_KEYS, name="lookup/user_ids")
+SILVER_KEYS = replace(ARCHIVE_KEYS, name="lookup/silver_ids")
+ANSWER_KEYS = replace(ARCHIVE_KEYS, name="lookup/answer_ids")
+MATCH_KEYS = TableSpec(
+    "lookup/match_keys",
+    dict(bucket=INT, query_id=BIGINT, article_id=STRING),
+    key=("query_id", "article_id"),
+    cluster_by=("bucket",),
+)
 KEYWORDS_BY_ID = replace(
     ARCHIVE_KEYS, name="lookup/keywords", columns=dict(**ARCHIVE_KEYS.columns, keywords=STRINGS)
 )

@@ -3,7 +3,7 @@
 "First" and "earlier" go by ``message_id`` within a batch and by batch order across batches, so
 message files must land in the order of their messages. Uniqueness is checked against the stored
 table rather than against stream state: it holds for good, and covers rows that other jobs wrote.
-The archive's ids are kept in hash buckets for that, of which a batch reads only its own.
+Archived and matched ids are kept in hash buckets for that, of which a batch reads only its own.
 """
 
 from functools import partial
@@ -41,11 +41,11 @@ def _article_arrivals(warehouse: Warehouse, pace: Pace) -> DataFrame:
 
 
 def _store_matches(warehouse: Warehouse, preprints: DataFrame, label: str) -> None:
-    matches = warehouse.table(schemas.QUERY_MATCHES)
     queries = warehouse.read(schemas.SEARCH_QUERIES)
     shown = ["article_id", "arrival", "message_id", "title"]
     found = text_search.holding_all_terms(preprints, queries, shown)
-    matches.insert_missing(first_per_key(found, matches.spec.key, ["arrival"]), label)
+    matches = first_per_key(found, schemas.QUERY_MATCHES.key, ["arrival"])
+    derived.insert_missing(warehouse, schemas.MATCH_KEYS, matches, label)
 
 
 def stream_collect(
