@@ -4,6 +4,7 @@ While its sources stand still, nothing is read of such a table but the names of
 change, only the rows that it touches are computed and written again.
 """
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
@@ -14,9 +15,18 @@ from pyspark.sql import functions as F
 
 from paperloom import schemas
 from paperloom.functions.dates import utc_day
-from paperloom.operators import engagement, keywords, lookups, profiles, stages, text_index
+from paperloom.operators import (
+    engagement,
+    keywords,
+    lookups,
+    neighbour_lists,
+    profiles,
+    stages,
+    text_index,
+)
 from paperloom.operators.item_similarity import item_neighbours
 from paperloom.operators.latent_semantics import TermSpace, learn_term_space
+from paperloom.operators.neighbour_descent import MIN_LIST_LENGTH
 from paperloom.operators.partitioning import lookup, spread
 from paperloom.operators.vector_index import VectorIndex
 from paperloom.operators.vector_search import article_points
@@ -306,6 +316,33 @@ def profile_index(warehouse: Warehouse, as_of: datetime) -> VectorIndex:
     return _index(follower, schemas.SERVING_PROFILES, "user_id", profiles.profile_points)
 
 
+def _nearest_others(
+    warehouse: Warehouse, spec: TableSpec, source: TableSpec, index: VectorIndex, k: int
+) -> DataFrame:
+    """Each member's ``k`` nearest others, from stored lists. Each length of list has its table."""
+    length = max(k, MIN_LIST_LENGTH)
+    follower = Follower(warehouse, replace(spec, name=f"{spec.name}_{length}"), source)
+    table = follower.table
+    if not table.exists():
+        table.replace(neighbour_lists.all_lists(index, length), follower.label())
+    elif not follower.is_current:
+        table.merge(neighbour_lists.list_changes(index, table.read(), length), follower.label())
+    return neighbour_lists.nearest(table.read(), k)
+
+
+def related_articles(warehouse: Warehouse, k: int) -> DataFrame:
+    """The nearest other articles of each member of the ``vector_index``."""
+    index = vector_index(warehouse)
+    return _nearest_others(warehouse, schemas.RELATED_ARTICLES, schemas.VECTOR_INDEX, index, k)
+
+
+def similar_readers(warehouse: Warehouse, model: str, k: int, as_of: datetime) -> DataFrame:
+    """The nearest other readers of each member of the ``profile_index`` under one model."""
+    index, spec = profile_index(warehouse, as_of).of_models(model), schemas.SIMILAR_READERS
+    of_model = replace(spec, name=f"{spec.name}_{hashlib.sha256(model.encode()).hexdigest()[:12]}")
+    return _nearest_others(warehouse, of_model, schemas.PROFILE_INDEX, index, k)
+
+
 # Readers and encoders
 
 

@@ -19,7 +19,6 @@ from paperloom.operators import (
     text_search,
     trigram_search,
 )
-from paperloom.operators.neighbour_descent import mutual_neighbours
 from paperloom.operators.partitioning import flag_matches, spread
 from paperloom.operators.vector_index import VectorIndex, recall_per_query
 from paperloom.operators.vector_search import article_points, exact_neighbours, query_points
@@ -302,7 +301,7 @@ def related_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 10
 ) -> DataFrame:
     """Give every embedded article its most similar articles under the same model."""
-    neighbours = mutual_neighbours(derived.vector_index(Warehouse(spark, data_dir, out_dir)), k)
+    neighbours = derived.related_articles(Warehouse(spark, data_dir, out_dir), k)
     return neighbours.toDF("embedding_model", "article_id", "neighbour_id", "rank", "similarity")
 
 

@@ -377,6 +377,18 @@ VECTOR_INDEX = TableSpec(
 PROFILE_INDEX = replace(
     VECTOR_INDEX, name="profile_index", columns=VECTOR_INDEX.columns | dict(vector=DOUBLES)
 )
+RELATED_ARTICLES = TableSpec(
+    "neighbours/articles",
+    dict(
+        model=STRING,
+        id=STRING,
+        digest=BIGINT,
+        neighbours="array<struct<item_id: string, score: double>>",
+    ),
+    key=("model", "id"),
+    required="digest",
+)
+SIMILAR_READERS = replace(RELATED_ARTICLES, name="neighbours/readers")
 ITEM_NEIGHBOURS = TableSpec(
     "item_neighbours",
     dict(article_id=STRING, neighbour_id=STRING, rank=INT, similarity=DOUBLE, shared_users=BIGINT),
