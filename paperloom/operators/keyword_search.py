@@ -8,7 +8,7 @@ reader, which only ``max_score`` keeps from growing with the square of the corpu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.operators.engagement import PAIR, RECENT_ARTICLES, recent_pairs
+from paperloom.operators.engagement import PAIR, RECENT_ARTICLES, by_reader, recent_pairs
 from paperloom.operators.max_score import top_sums, top_weighted_sums
 from paperloom.operators.partitioning import lookup, with_column_once
 from paperloom.operators.ranking import top_scores
@@ -52,7 +52,7 @@ def similar_articles(lists: DataFrame, counts: DataFrame, deltas: DataFrame, k:
 
 def reader_keywords(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """``(user_id, term, weight)``: the keywords to which a reader's articles pass most weight."""
-    held = lookup(pairs, lists.withColumnRenamed("id", "article_id"), ["article_id"])
+    held = by_reader(lookup(pairs, lists.withColumnRenamed("id", "article_id"), ["article_id"]))
     passed = held.select("user_id", F.explode("keywords_extracted").alias("term"), "weight")
     weights = passed.groupBy("user_id", "term").agg(F.sum("weight").alias("weight"))
     return top_scores(weights, ["user_id"], "term", KEYWORDS_PER_READER, "weight").drop("rank")
