@@ -39,7 +39,9 @@ TINY_LIMITS = {
     "profiles.MAX_BROADCAST_VECTORS": 10,
     "shortlists.CODES_PER_TILE": 70,
     "shortlists.KEYS_PER_BLOCK": 1_600,
+    "shortlists.LISTS_PER_BLOCK": 40,
     "shortlists.MAX_BROADCAST_ITEMS": 10,
+    "shortlists.PICKS_PER_TILE": 1_600,
     "sparse_products.MAX_VALUES_PER_KEY": 800,
     "text_index.MAX_PUSHED_TERMS": 2,
     "vector_index.MAX_BROADCAST_CENTROIDS": 5,
