@@ -5,7 +5,7 @@ import re
 import pytest
 
 from paperloom import schemas
-from paperloom.operators import stages, text_index
+from paperloom.operators import recommenders, stages, text_index
 from paperloom.plans import collect, publish, report, search
 from paperloom.session import session_settings
 from paperloom.sources.warehouse import Warehouse
@@ -67,3 +67,13 @@ def test_gold_shuffles_its_vectors_once(spark, sample, capsys):
     stages.gold(archive, vectors, terms, extracted).explain("formatted")
     shuffled = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sum("embedding#" in columns for columns in shuffled) == 1
+
+
+def test_a_blend_shuffles_its_lists_once(spark, capsys):
+    columns = "user_id string, article_id string, score double"
+    by_content = spark.createDataFrame([("u", "a", 0.9), ("u", "b", 0.5), ("u", "c", 0.1)], columns)
+    by_readers = spark.createDataFrame([("u", "b", 3.0)], columns)
+    blended = recommenders.hybrid(by_content, by_readers, [0.5], 2)
+    blended.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(blended["article_id", "score"].collect()) == [("a", 0.5), ("b", 0.75)]
