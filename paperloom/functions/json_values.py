@@ -48,6 +48,12 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def if_array(value: Column) -> Column:
+    """The value if it is a JSON array, else null. Unlike ``as_array``, this reads one element."""
+    is_filled = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    return F.when(is_filled, value).when(as_array(value).isNotNull(), value)
+
+
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

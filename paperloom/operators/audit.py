@@ -29,7 +29,7 @@ class DocumentSchema:
         as_string = json_values.as_string
         return {
             **dict.fromkeys(self.strings, as_string),
-            **dict.fromkeys(self.arrays, json_values.as_array),
+            **dict.fromkeys(self.arrays, json_values.if_array),
             **dict.fromkeys(self.integers, json_values.as_int),
             **dict.fromkeys(self.instants, lambda value: parse_instant(as_string(value))),
             **dict.fromkeys(self.dates, lambda value: typed_date(as_string(value))),

@@ -4,8 +4,10 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperloom import schemas
+from paperloom.functions import json_values
 from paperloom.operators import audit
 from paperloom.plans import enrich, export, recommend
 from tests.helpers import assert_same_rows, only, rows_of
@@ -54,3 +56,19 @@ def test_audit_of_other_collections(spark, schema, document, violations):
     documents = spark.sql("SELECT 1 AS id, ? AS document", [json.dumps(document)])
     found = audit.audit(documents, "id", "document", schema).select("field", "violation")
     assert dict(found.collect()) == violations
+
+
+def test_an_audit_knows_an_array_without_taking_it_apart(spark, monkeypatch):
+    as_array = json_values.as_array
+
+    # Parsing takes apart a wrapper of two elements.
+    def only_if_short(value):
+        elements = as_array(value)
+        return F.when(F.array_size(elements) > 2, F.raise_error("taken apart")).otherwise(elements)
+
+    monkeypatch.setattr(json_values, "as_array", only_if_short)
+    arrays, others = ["[0.5, 1, 2]", "[null]", "[[]]", "[]", "null"], ['"[1]"', "1", '{"0": 1}']
+    texts = [(each, f'{{"user_id": "u", "profile_vector": {each}}}') for each in arrays + others]
+    documents = spark.createDataFrame(texts, ["id", "document"])
+    found = audit.audit(documents, "id", "document", audit.USER_PROFILE).collect()
+    assert sorted(found) == [(each, "profile_vector", "type") for each in others]
