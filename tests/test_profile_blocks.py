@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from paperloom.operators import engagement
+from paperloom.operators import engagement, profiles
+from paperloom.schemas import LIVE_PROFILES
+from tests.plans import shuffled_types
 
 
 def test_readers_with_short_histories_do_not_crowd_a_block(spark):
@@ -10,3 +12,22 @@ def test_readers_with_short_histories_do_not_crowd_a_block(spark):
     sizes = engagement.in_reader_blocks(pairs).groupBy("block").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert largest < 8_000 and total == 60_000
+
+
+def test_first_profiles_are_finished_in_their_block(spark, cluster_like):
+    articles = spark.range(20).selectExpr(
+        "'m' AS model", "string(id) AS id", "array(float(id), 1F) AS vector"
+    )
+    schema = "user_id string, article_id string, weight double, last_at timestamp, is_new boolean"
+    rows = [("u", "2", 1.0, None, True), ("u", "6", 3.0, None, False), ("u", "x", 9.0, None, True)]
+    nobody = spark.createDataFrame([], LIVE_PROFILES.schema)
+    shown = ["user_id", "articles_count", "total_weight", "profile_vector"]
+
+    first = profiles.refreshed(nobody, spark.createDataFrame(rows, schema), articles)
+    assert set(shuffled_types(first, "vector")) == {"binary"}
+    assert shuffled_types(first, "profile_vector") == []
+    assert first[shown].collect() == [("u", 1, 4.0, [5.0, 1.0])]
+
+    stored = spark.createDataFrame(first.collect(), first.schema)
+    more = spark.createDataFrame([("u", "1", 4.0, None, True)], schema)
+    assert profiles.refreshed(stored, more, articles)[shown].collect() == [("u", 2, 8, [3, 1])]
